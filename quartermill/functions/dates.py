@@ -2,9 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Days, bounds included, that count as one quarter and as one year between two reports.
 QUARTER_DAYS = (80, 100)
 YEAR_DAYS = (350, 380)
@@ -12,38 +9,41 @@ YEAR_DAYS = (350, 380)
 PERIOD_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
-def parse_period(text: Column) -> Column:
+def parse_period(text: str) -> str:
     """The date that the text spells as year-month-day, padded or not; null for anything else."""
-    return F.when(text.rlike(PERIOD_PATTERN) & ~text.startswith("0000"), text.try_cast("date"))
+    return f"if({text} RLIKE r'{PERIOD_PATTERN}' AND NOT startswith({text}, '0000'), try_cast({text} AS date), NULL)"
+
+
+def period_problem(text: str) -> str:
+    """Why a text for which ``parse_period`` is null gives no date."""
+    return f"""CASE WHEN {text} IS NULL THEN 'missing'
+                    WHEN {text} RLIKE r'{PERIOD_PATTERN}' THEN 'no_such_date'
+                    ELSE 'bad_format' END"""
 
 
-def period_problem(text: Column) -> Column:
-    """Why the text gives no date; null if it does."""
-    return F.when(
-        parse_period(text).isNull(),
-        F.when(text.isNull(), "missing").when(text.rlike(PERIOD_PATTERN), "no_such_date").otherwise("bad_format"),
-    )
+def amounts_to(days: str, bounds: tuple[int, int]) -> str:
+    """True if a number of days lies within ``QUARTER_DAYS`` or ``YEAR_DAYS``."""
+    return f"({days} >= {bounds[0]} AND {days} <= {bounds[1]})"
 
 
-def quarter_label(period: Column) -> Column:
+def quarter_label(period: str) -> str:
     """The calendar quarter, written like ``2023Q4``."""
-    return F.concat(F.year(period).cast("string"), F.lit("Q"), F.quarter(period).cast("string"))
+    return f"concat(string(year({period})), 'Q', string(quarter({period})))"
 
 
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def slot_start(moment: Column, length: timedelta) -> Column:
+def slot_start(moment: str, length: timedelta) -> str:
     """First instant of the moment's time slot, with slots counted from the epoch."""
-    since_epoch = F.unix_micros(moment)
-    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(length))))
+    return f"timestamp_micros(unix_micros({moment}) - pmod(unix_micros({moment}), {micros(length)}))"
 
 
-def within(earlier: Column, later: Column, duration: timedelta) -> Column:
+def within(earlier: str, later: str, duration: timedelta) -> str:
     """True if ``later`` is at most ``duration`` after ``earlier``."""
-    return F.unix_micros(later) - F.unix_micros(earlier) <= micros(duration)
+    return f"(unix_micros({later}) - unix_micros({earlier}) <= {micros(duration)})"
 
 
-def utc_date(moment: Column) -> Column:
-    return F.date_from_unix_date((F.unix_seconds(slot_start(moment, timedelta(days=1))) / 86400).cast("int"))
+def utc_date(moment: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))"

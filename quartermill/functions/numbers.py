@@ -1,80 +1,61 @@
 """Arithmetic on figures and forecast errors. Nothing here raises under ANSI mode."""
 
-import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from quartermill.functions.expressions import assigned
 from quartermill.schemas import FIGURES
 
 # Differences and deviations below this are rounding noise.
 NEGLIGIBLE = 1e-9
 
 
-def total(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
-def all_known(names: Iterable[str]) -> Column:
-    """True where none of the named columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
-
-
-def finite(value: Column) -> Column:
+def finite(value: str) -> str:
     """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
 def finite_figures() -> dict[str, Column]:
     """Argument for ``withColumns`` that turns non-finite figures into nulls."""
-    return {name: finite(F.col(name)) for name in FIGURES}
+    return assigned(**{name: finite(name) for name in FIGURES})
 
 
-def growth(old: Column, new: Column) -> Column:
+def growth(old: str, new: str) -> str:
     """Relative change over the signed old value; null when that is zero."""
-    return F.try_divide(new - old, old)
+    return f"try_divide({new} - {old}, {old})"
 
 
-def z_score(value: Column, mean: Column, deviation: Column) -> Column:
+def z_score(value: str, mean: str, deviation: str) -> str:
     """Standard score, 0 for a column that does not vary."""
-    return F.when(deviation < NEGLIGIBLE, 0.0).otherwise((value - mean) / deviation)
+    return f"if({deviation} < {NEGLIGIBLE}, 0D, ({value} - {mean}) / {deviation})"
 
 
-def magnitude_bucket(value: Column, per_doubling: int) -> Column:
+def magnitude_bucket(value: str, per_doubling: int) -> str:
     """An integer that never decreases as the value grows, with ``per_doubling`` steps for each power of two."""
-    exponent = F.least(F.log2(F.abs(value)), F.lit(1024.0)) + 1076
-    return F.when(value == 0, 0).otherwise(F.signum(value).cast("long") * F.floor(exponent * per_doubling))
+    positive_exponent = f"(least(log2(abs({value})), 1024D) + 1076)"
+    return f"if({value} = 0, 0L, bigint(signum({value})) * floor({positive_exponent} * {per_doubling}))"
 
 
-def last_near_best(candidates: Column, error: str) -> Column:
+def last_near_best(candidates: str, error: str) -> str:
     """The last struct of an array whose field ``error`` is, up to noise, the lowest."""
-    bound = F.array_min(candidates[error]) + NEGLIGIBLE
-    return F.try_element_at(F.filter(candidates, lambda candidate: candidate[error] <= bound), F.lit(-1))
+    is_near = f"candidate.{error} <= array_min({candidates}.{error}) + {NEGLIGIBLE}"
+    return f"try_element_at(filter({candidates}, candidate -> {is_near}), -1)"
 
 
-def rmse(actual: Column, forecast: Column) -> Column:
+def rmse(actual: str, forecast: str) -> str:
     """Aggregate: root mean squared error."""
-    error = actual - forecast
-    return F.sqrt(F.avg(error * error))
+    return f"sqrt(avg(pow({actual} - {forecast}, 2)))"
 
 
-def mape(actual: Column, forecast: Column) -> Column:
+def mape(actual: str, forecast: str) -> str:
     """Aggregate: mean absolute percentage error over the rows whose actual is not zero."""
-    return F.avg(F.abs(F.try_divide(actual - forecast, actual))) * 100
+    return f"(100 * avg(abs({growth(actual, forecast)})))"
 
 
-def span(value: Column) -> Column:
-    """Aggregate: largest minus smallest value."""
-    return F.max(value) - F.min(value)
+def varies(value: str) -> str:
+    """Aggregate: true if the values differ by more than noise."""
+    return f"(max({value}) - min({value}) >= {NEGLIGIBLE})"
 
 
-def correlation(left: Column, right: Column) -> Column:
+def correlation(left: str, right: str) -> str:
     """Aggregate: Pearson correlation, null for a constant column, on which ``corr`` would raise."""
-    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    return f"try_divide(covar_pop({left}, {right}), stddev_pop({left}) * stddev_pop({right}))"

@@ -6,15 +6,15 @@ counts, and values are never coerced: ``"1.5"`` is not a number and ``2024`` is
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from quartermill.functions.expressions import let, record
 from quartermill.functions.numbers import finite
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'mismatch')"
 
-# What a number, boolean, array or object looks like once it has been read into a string field.
-_NOT_FROM_A_STRING = r"^(?![0-9]{4}-)(?:[\[{]|[-+.\w]+$)"
+# What a number, NaN, boolean, array or object looks like once it has been read into a string field.
+_NOT_FROM_A_STRING = r'^(?![0-9]{4}-)(?:[\[{"]|[-+.\w]+$)'
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -22,96 +22,90 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def profile_document(body: Column) -> Column:
+def profile_document(body: str) -> str:
     """Struct of ``problem`` (null for a valid profile), ``name``, ``industry`` and ``market_cap``."""
+    shape = "struct<name variant, industry variant, marketCapitalization variant>"
+    document = record(
+        problem="CASE WHEN profile IS NULL THEN 'malformed' WHEN profile.name IS NULL THEN 'no_name' END",
+        name=_string("profile.name"),
+        industry=_string("profile.industry"),
+        market_cap=let("cap", _number("profile.marketCapitalization"), finite("cap")),
+    )
+    return let("profile", f"try_cast({_sole_value(body, 'variant')} AS {shape})", document)
 
-    def describe(profile: Column) -> Column:
-        return F.struct(
-            F.when(profile.isNull(), "malformed").when(profile["name"].isNull(), "no_name").alias("problem"),
-            _string(profile["name"]).alias("name"),
-            _string(profile["industry"]).alias("industry"),
-            finite(_number(profile["marketCapitalization"])).alias("market_cap"),
-        )
 
-    return _let(_variant(body).try_cast("struct<name variant, industry variant, marketCapitalization variant>"), describe)
+def series_outline(body: str, period_type: str) -> str:
+    """Like ``series_document``, but with empty points, which is cheaper where only keys or problems matter."""
+    return _series(body, period_type, "struct<>", "struct<>", lambda metrics: "false", lambda metrics: metrics)
 
 
-def series_document(body: Column, period_type: str, with_points: bool = True) -> Column:
+def series_document(body: str, period_type: str, verbatim_key: str | None = None) -> str:
     """Struct of ``problem`` (null for a usable reply) and ``metrics``, the object under ``series.<period_type>``.
 
-    ``metrics`` maps each key to its array of ``(period, v)`` points, or to null if the value is no array. Without
-    ``with_points`` the points are empty structs, which is much cheaper where only keys or problems matter.
-
-    Most bodies fit the declared shape and are decoded in one typed pass. Only the others are read again as variants,
-    which keep every value's JSON type but cost about three times as much.
+    ``metrics`` maps each key to its array of ``(period, v)`` points, or to null if the value is no array. A period that
+    is no string is null. With ``verbatim_key`` that is ensured for one metric only; elsewhere such a period may show as
+    its JSON text, which can never pass for a date.
     """
-    point = "struct<period string, v double>" if with_points else "struct<>"
-    shape = f"struct<series struct<{period_type} map<string, array<{point}>>>>"
 
-    def choose(metrics: Column) -> Column:
-        def is_doubtful(points: Column) -> Column:
-            if not with_points:
-                return points.isNull()
-            coerced = F.exists(points["period"], lambda text: text.rlike(_NOT_FROM_A_STRING))
-            return points.isNull() | F.coalesce(coerced, F.lit(False))
+    def has_coerced_period(metrics: str) -> str:
+        points = f"{metrics}['{verbatim_key}']" if verbatim_key else f"flatten(map_values({metrics}))"
+        return f"exists({points}, point -> point.period RLIKE r'{_NOT_FROM_A_STRING}')"
+
+    def with_plain_types(metrics: str) -> str:
+        point = record(period=_string("point.period"), v=_number("point.v"))
+        return f"transform_values({metrics}, (metric, points) -> transform(points, point -> {point}))"
 
-        keys_are_unique = F.size(F.array_distinct(F.map_keys(metrics))) == F.size(metrics)
-        fits = metrics.isNotNull() & keys_are_unique & ~F.exists(F.map_values(metrics), is_doubtful)
-        typed = F.struct(F.lit(None).cast("string").alias("problem"), metrics.alias("metrics"))
-        return F.when(fits, typed).otherwise(_irregular_series(body, period_type, with_points))
+    point_types = ("struct<period string, v double>", "struct<period variant, v variant>")
+    return _series(body, period_type, *point_types, has_coerced_period, with_plain_types)
 
-    return _let(_sole_value(body, shape)["series"][period_type], choose)
 
+def _series(
+    body: str,
+    period_type: str,
+    typed_point: str,
+    variant_point: str,
+    is_doubtful: Callable[[str], str],
+    from_variants: Callable[[str], str],
+) -> str:
+    """Decode a metric body in one typed pass if it fits the declared shape, as most do.
 
-def _irregular_series(body: Column, period_type: str, with_points: bool) -> Column:
-    point = "struct<period variant, v variant>" if with_points else "struct<>"
+    Only the others are read again as variants, which keep every value's JSON type but cost about three times as much.
+    """
 
-    def typed_point(raw: Column) -> Column:
-        return F.struct(_string(raw["period"]).alias("period"), _number(raw["v"]).alias("v"))
+    def shape(point: str) -> str:
+        return f"struct<series struct<{period_type} map<string, array<{point}>>>>"
 
-    def describe(reply: Column) -> Column:
-        metrics = reply["series"][period_type]
-        problem = (
-            F.when(reply.isNull(), "malformed")
-            .when(reply["series"].isNull(), "no_series")
-            .when(metrics.isNull(), f"no_{period_type}")
-            .when(F.exists(F.map_values(metrics), F.isnull), "bad_metric")
-        )
-        if with_points:
-            metrics = F.transform_values(metrics, lambda _, points: F.transform(points, typed_point))
-        return F.struct(problem.alias("problem"), metrics.alias("metrics"))
+    def describe(reply: str, metrics: str) -> str:
+        problem = f"""CASE WHEN {reply} IS NULL THEN 'malformed'
+                           WHEN {reply}.series IS NULL THEN 'no_series'
+                           WHEN {reply}.series.{period_type} IS NULL THEN 'no_{period_type}'
+                           WHEN exists(map_values({reply}.series.{period_type}), points -> points IS NULL)
+                           THEN 'bad_metric' END"""
+        return record(problem=problem, metrics=metrics)
 
-    shape = f"struct<series struct<{period_type} map<string, array<{point}>>>>"
-    return _let(_variant(body).try_cast(shape), describe)
+    typed, loose = f"typed.series.{period_type}", f"loose.series.{period_type}"
+    repeats_key = f"size(array_distinct(map_keys({typed}))) < size({typed})"
+    variants = f"try_cast({_sole_value(body, 'variant')} AS {shape(variant_point)})"
+    document = f"""CASE WHEN typed IS NULL OR {repeats_key} OR {is_doubtful(typed)}
+                        THEN {let("loose", variants, describe("loose", from_variants(loose)))}
+                        ELSE {describe("typed", typed)} END"""
+    return let("typed", _sole_value(body, shape(typed_point)), document)
 
 
-def _sole_value(body: Column, shape: str) -> Column:
+def _sole_value(body: str, shape: str) -> str:
     """The body's JSON value; null if there is not exactly one or it does not fit the shape.
 
     ``from_json`` ignores whatever follows the first value. Inside a frame, trailing text breaks the frame instead.
     """
-    framed = F.concat(F.lit('{"content":['), body, F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"content array<{shape}>, complete boolean, mismatch string", _OPTIONS)
-
-    def unwrap(read: Column) -> Column:
-        is_sound = read["complete"] & read["mismatch"].isNull() & (F.size(read["content"]) == 1)
-        return F.when(is_sound, F.get(read["content"], 0))
-
-    return _let(frame, unwrap)
-
-
-def _variant(body: Column) -> Column:
-    return _sole_value(body, "variant")
-
-
-def _string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    framed = f"""concat('{{"framed_body":[', {body}, '],"frame_is_closed":true}}')"""
+    fields = f"framed_body array<{shape}>, frame_is_closed boolean, mismatch string"
+    is_sound = "frame.frame_is_closed AND frame.mismatch IS NULL AND size(frame.framed_body) = 1"
+    return let("frame", f"from_json({framed}, '{fields}', {_OPTIONS})", f"if({is_sound}, frame.framed_body[0], NULL)")
 
 
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def _string(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value evaluated once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _number(value: str) -> str:
+    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quartermill.functions.numbers import NEGLIGIBLE, total
+from quartermill.functions.expressions import listed
+from quartermill.functions.numbers import NEGLIGIBLE
 from quartermill.functions.shipping import ship_with_tasks
 from quartermill.schemas import COEFFICIENTS, MODEL_FIELDS, PREDICTORS, TARGET
 
@@ -28,13 +29,13 @@ _WIDTH = len(VARIABLES)
 _MODEL = f"struct<{MODEL_FIELDS}>"
 
 
-def predict(model: Column, **replaced: Column) -> Column:
+def predict(model: str, **replaced: str) -> str:
     """Apply a struct of coefficients to the row's predictors, or to the replacements given by name."""
-    terms = (model[f"coef_{name}"] * replaced.get(name, F.col(name)) for name in PREDICTORS)
-    return model["intercept"] + total(terms)
+    terms = (f"{model}.coef_{name} * {replaced.get(name, name)}" for name in PREDICTORS)
+    return f"({' + '.join(terms)} + {model}.intercept)"
 
 
-def least_squares(history: Column) -> Column:
+def least_squares(history: str) -> Column:
     """The least-squares model of a history; of equally good slopes, those of smallest norm."""
 
     def fit(histories: pa.Array) -> pa.Array:
@@ -43,7 +44,7 @@ def least_squares(history: Column) -> Column:
     return F.arrow_udf(fit, _MODEL)(history)
 
 
-def leave_one_out_fits(history: Column) -> Column:
+def leave_one_out_fits(history: str) -> Column:
     """Array of the full model followed by the models without each predictor."""
 
     def fit(histories: pa.Array) -> pa.Array:
@@ -54,7 +55,7 @@ def leave_one_out_fits(history: Column) -> Column:
     return F.arrow_udf(fit, f"array<{_MODEL}>")(history)
 
 
-def ridge_fits(history: Column, penalties: tuple[float, ...]) -> Column:
+def ridge_fits(history: str, penalties: tuple[float, ...]) -> Column:
     """Array of one ridge model per penalty. Slopes are penalised on the standardised scale and returned unscaled."""
 
     def fit(histories: pa.Array) -> pa.Array:
@@ -71,7 +72,7 @@ def ridge_fits(history: Column, penalties: tuple[float, ...]) -> Column:
     return F.arrow_udf(fit, f"array<{_MODEL}>")(history)
 
 
-def expanding_fits(history: Column, warm_up: int) -> Column:
+def expanding_fits(history: str, warm_up: int) -> Column:
     """Array with, for each row after the first ``warm_up``, the model of all rows before it.
 
     Each row updates the previous factor, so the work is linear in the length of the history.
@@ -95,13 +96,13 @@ def expanding_fits(history: Column, warm_up: int) -> Column:
     return F.arrow_udf(fit, f"array<{_MODEL}>")(history)
 
 
-def moments() -> Column:
-    """Aggregate: the means and covariances of the variables as one array. They merge map-side, for groups of any size."""
-    covariances = (F.covar_pop(VARIABLES[row], VARIABLES[column]) for row, column in zip(*np.triu_indices(_WIDTH)))
-    return F.array(*map(F.avg, VARIABLES), *covariances)
+def moments() -> str:
+    """Aggregate: the means and covariances of the variables as one array. They merge map-side, for any group size."""
+    covariances = (f"covar_pop({VARIABLES[row]}, {VARIABLES[other]})" for row, other in zip(*np.triu_indices(_WIDTH)))
+    return f"array({listed(*(f'avg({name})' for name in VARIABLES), *covariances)})"
 
 
-def pooled_least_squares(group_moments: Column) -> Column:
+def pooled_least_squares(group_moments: str) -> Column:
     """The same model as ``least_squares``, from the ``moments`` of a non-empty group."""
 
     def fit(arrays: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _ARRAYS_PER_PRODUCT = 1024
 
 
-def share_of_means_above(values: Column, threshold: float, draws: int, seed: int) -> Column:
+def share_of_means_above(values: str, threshold: float, draws: int, seed: int) -> Column:
     """Of ``draws`` resamples of a non-empty array, drawn with replacement, the share with a mean above the threshold.
 
     Which places are drawn depends only on the seed and the array's length. So the estimate is the same however rows

@@ -1 +1 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where tables lie."""

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.numbers import NEGLIGIBLE, all_known, last_near_best, mape, rmse, span
-from quartermill.operators.features import in_period_order, whole_series, with_earlier_values
-from quartermill.operators.training import MIN_CLEAN_ROWS, is_clean, training_length
+from quartermill.functions.expressions import all_known, named, record
+from quartermill.functions.numbers import last_near_best, mape, rmse, varies
+from quartermill.operators.features import IN_PERIOD_ORDER, WHOLE_SERIES, with_earlier_values
+from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS, training_length
 from quartermill.schemas import TARGET
 
 # The large-sample 5% critical value of the Dickey-Fuller test with a constant and no trend.
@@ -19,17 +20,15 @@ EXACT_FIT = 1e-12
 
 def persistence_errors(series: DataFrame) -> DataFrame:
     """Per symbol, the errors of repeating the last quarter and of repeating the same quarter of last year."""
-    forecasts = {"naive": F.col("quarter_ago"), "seasonal": F.col("year_ago")}
-    return (
-        with_earlier_values(series, "eps", "eps", in_period_order())
-        .where(all_known(["eps", "quarter_ago", "year_ago"]))
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("cases"),
-            *(rmse(F.col("eps"), forecast).alias(f"rmse_{name}") for name, forecast in forecasts.items()),
-            *(mape(F.col("eps"), forecast).alias(f"mape_{name}") for name, forecast in forecasts.items()),
-        )
+    errors = named(
+        cases="count(*)",
+        rmse_naive=rmse("eps", "quarter_ago"),
+        rmse_seasonal=rmse("eps", "year_ago"),
+        mape_naive=mape("eps", "quarter_ago"),
+        mape_seasonal=mape("eps", "year_ago"),
     )
+    cases = with_earlier_values(series, "eps", "eps").where(all_known(["eps", "quarter_ago", "year_ago"]))
+    return cases.groupBy("symbol").agg(*errors)
 
 
 def smoothing_choices(series: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -37,39 +36,24 @@ def smoothing_choices(series: DataFrame, weights: Sequence[float]) -> DataFrame:
 
     The recurrence folds over the symbol's earnings as an array, which holds one value per reported date.
     """
-    length, cut = F.size("eps"), training_length(F.size("eps"))
-
-    def smooth(level: Column, values: Column, alpha: Column) -> Column:
-        def advance(state: Column, eps: Column) -> Column:
-            error = eps - state["level"]
-            return F.struct(
-                (alpha * eps + (1 - alpha) * state["level"]).alias("level"),
-                (state["squares"] + error * error).alias("squares"),
-            )
-
-        def finish(state: Column) -> Column:
-            error = F.sqrt(state["squares"] / F.size(values))
-            return F.struct(alpha.alias("alpha"), state["level"].alias("level"), error.alias("rmse"))
-
-        return F.aggregate(values, F.struct(level.alias("level"), F.lit(0.0).alias("squares")), advance, finish)
-
-    alphas = F.lit(sorted(map(float, weights)))
+    cut = training_length("size(eps)")
     return (
-        series.where(F.col("eps").isNotNull())
+        series.where("eps IS NOT NULL")
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("period", "eps")))["eps"].alias("eps"))
-        .where(length >= MIN_CLEAN_ROWS)
-        .withColumns({"train": F.slice("eps", 2, cut - 1), "test": F.slice("eps", cut + 1, length)})
-        .withColumn("trials", F.transform(alphas, lambda alpha: smooth(F.get("eps", 0), F.col("train"), alpha)))
-        .withColumn("choice", last_near_best(F.col("trials"), "rmse"))
-        .withColumn("tested", smooth(F.col("choice.level"), F.col("test"), F.col("choice.alpha")))
-        .select(
+        .agg(*named(eps="sort_array(collect_list(struct(period, eps))).eps"))
+        .where(f"size(eps) >= {MIN_CLEAN_ROWS}")
+        .selectExpr("*", f"slice(eps, 2, {cut} - 1) AS train", f"slice(eps, {cut} + 1, size(eps)) AS test")
+        .withColumn("weights", F.lit(sorted(map(float, weights))))
+        .selectExpr("*", f"transform(weights, weight -> {_smoothed('eps[0]', 'train', 'weight')}) AS trials")
+        .selectExpr("*", f"{last_near_best('trials', 'rmse')} AS choice")
+        .selectExpr("*", f"{_smoothed('choice.level', 'test', 'choice.alpha')} AS tested")
+        .selectExpr(
             "symbol",
-            F.size("test").cast("long").alias("test_rows"),
+            "bigint(size(test)) AS test_rows",
             "tested.alpha",
-            F.col("tested.rmse").alias("rmse_smoothed"),
-            smooth(F.element_at("train", -1), F.col("test"), F.lit(1.0))["rmse"].alias("rmse_naive"),
-            F.col("tested.level").alias("next_eps"),
+            "tested.rmse AS rmse_smoothed",
+            f"{_smoothed('element_at(train, -1)', 'test', '1D')}.rmse AS rmse_naive",
+            "tested.level AS next_eps",
         )
     )
 
@@ -79,24 +63,38 @@ def dickey_fuller(features: DataFrame) -> DataFrame:
 
     Residuals are taken row by row, because a difference of sums of squares cannot tell an exact fit from a good one.
     """
-    earlier, change, whole = F.col("earlier"), F.col("change"), whole_series()
-    residual = change - F.col("slope") * earlier
-    squares, pairs = F.sum(residual * residual), F.count("*")
-    is_defined = (span(earlier) >= NEGLIGIBLE) & (squares >= EXACT_FIT)
-    standard_error = F.sqrt(F.try_divide(squares, (pairs - 2) * F.sum(earlier * earlier)))
+    fit = named(
+        pairs="count(*)",
+        slope="max(slope)",
+        residual_variance="var_pop(change - slope * earlier)",
+        variance="var_pop(earlier)",
+        has_spread=varies("earlier"),
+    )
+    is_defined = f"has_spread AND residual_variance * pairs >= {EXACT_FIT}"
     return (
-        features.where(is_clean())
-        .withColumn("earlier", F.lag(TARGET).over(in_period_order()))
-        .where(earlier.isNotNull())
-        .withColumn("change", F.col(TARGET) - earlier)
-        .withColumns({"earlier": earlier - F.avg(earlier).over(whole), "change": change - F.avg(change).over(whole)})
-        .withColumn("slope", F.try_divide(F.sum(earlier * change).over(whole), F.sum(earlier * earlier).over(whole)))
+        features.where(IS_CLEAN)
+        .selectExpr("*", f"lag({TARGET}) OVER ({IN_PERIOD_ORDER}) AS earlier")
+        .where("earlier IS NOT NULL")
+        .selectExpr("*", f"{TARGET} - earlier AS change")
+        .selectExpr("*", f"regr_slope(change, earlier) OVER ({WHOLE_SERIES}) AS slope")
         .groupBy("symbol")
-        .agg(
-            pairs.alias("pairs"),
-            F.when(is_defined, F.max("slope")).alias("slope"),
-            F.when(is_defined, F.try_divide(F.max("slope"), standard_error)).alias("statistic"),
+        .agg(*fit)
+        .where(f"pairs >= {MIN_CLEAN_ROWS - 1}")
+        .selectExpr(
+            "symbol",
+            "pairs",
+            f"if({is_defined}, slope, NULL) AS slope",
+            f"if({is_defined}, slope * sqrt((pairs - 2) * variance / residual_variance), NULL) AS statistic",
         )
-        .where(F.col("pairs") >= MIN_CLEAN_ROWS - 1)
-        .withColumn("stationary", F.col("statistic") < DICKEY_FULLER_CRITICAL)
+        .selectExpr("*", f"statistic < {DICKEY_FULLER_CRITICAL} AS stationary")
+    )
+
+
+def _smoothed(level: str, values: str, alpha: str) -> str:
+    """Struct of ``alpha``, the ``level`` after smoothing an array of values, and the ``rmse`` of forecasting them."""
+    start = record(level=level, squares="0D")
+    step = record(
+        level=f"{alpha} * actual + (1 - {alpha}) * state.level", squares="state.squares + pow(actual - state.level, 2)"
     )
+    result = record(alpha=alpha, level="state.level", rmse=f"sqrt(state.squares / size({values}))")
+    return f"aggregate({values}, {start}, (state, actual) -> {step}, state -> {result})"

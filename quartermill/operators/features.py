@@ -5,11 +5,11 @@ table, its window therefore holds no more rows than the calendar has days, and a
 one partitioning.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS
-from quartermill.functions.numbers import NEGLIGIBLE, any_of, finite_figures, growth
+from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS, amounts_to
+from quartermill.functions.expressions import any_of, assigned, listed
+from quartermill.functions.numbers import NEGLIGIBLE, finite, growth
 from quartermill.operators.keys import first_per_key
 from quartermill.schemas import FEATURE_VALUES, FIGURES, QUARTERLY, SERIES_KEY, TARGET
 
@@ -19,105 +19,102 @@ LOOKBACK = 4
 # The figures that are filled in when missing, with the column that marks where.
 IMPUTED = {"net_margin": "margin_imputed", "total_debt_to_equity": "debt_imputed"}
 
+# Windows over a symbol's series. They share one sort.
+IN_PERIOD_ORDER = "PARTITION BY symbol ORDER BY period"
+RECENT_PAST = f"{IN_PERIOD_ORDER} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 PRECEDING"
+SO_FAR = f"{IN_PERIOD_ORDER} ROWS UNBOUNDED PRECEDING"
+WHOLE_SERIES = f"{IN_PERIOD_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-def in_period_order() -> WindowSpec:
-    return Window.partitionBy("symbol").orderBy("period")
 
-
-def whole_series() -> WindowSpec:
-    """All rows of the symbol, in a form that shares its sort with ``in_period_order``."""
-    return in_period_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def quarterly_series(facts: DataFrame) -> DataFrame:
+    """The first-loaded quarterly row of each symbol and period, with non-finite figures as nulls."""
+    quarters = first_per_key(facts.where(f"period_type = '{QUARTERLY}'"), SERIES_KEY, ["id"])
+    return quarters.selectExpr(*SERIES_KEY, *(f"{finite(name)} AS {name}" for name in FIGURES))
 
 
-def with_earlier_values(rows: DataFrame, quarter_ago: str, year_ago: str, window: WindowSpec) -> DataFrame:
-    """Add ``quarter_ago`` and ``year_ago``: the named columns one and four rows back.
+def imputed(series: DataFrame) -> DataFrame:
+    """Fill missing ratios with the mean of the stored values in the four rows before, and mark where.
 
-    Each is null unless that row is dated about a quarter or a year earlier; a missing quarter is not searched for.
+    Only the past is used, so that no later quarter leaks into a feature, and a filled value never feeds another.
     """
-    lags = {
-        "quarter_ago": F.lag(quarter_ago).over(window),
-        "year_ago": F.lag(year_ago, LOOKBACK).over(window),
-        "quarter_step": F.datediff("period", F.lag("period").over(window)),
-        "year_step": F.datediff("period", F.lag("period", LOOKBACK).over(window)),
-    }
-    guarded = {
-        "quarter_ago": F.when(F.col("quarter_step").between(*QUARTER_DAYS), F.col("quarter_ago")),
-        "year_ago": F.when(F.col("year_step").between(*YEAR_DAYS), F.col("year_ago")),
-    }
-    return rows.withColumns(lags).withColumns(guarded).drop("quarter_step", "year_step")
+    means = (f"avg({name}) OVER ({RECENT_PAST}) AS mean_{name}" for name in IMPUTED)
+    filled = {name: f"coalesce({name}, mean_{name}) AS {name}" for name in IMPUTED}
+    marks = (f"{name} IS NULL AND mean_{name} IS NOT NULL AS {mark}" for name, mark in IMPUTED.items())
+    return series.selectExpr("*", *means).selectExpr(*(filled.get(name, name) for name in series.columns), *marks)
 
 
-def quarterly_series(facts: DataFrame) -> DataFrame:
-    """The first-loaded quarterly row of each symbol and period, with non-finite figures as nulls."""
-    quarters = facts.where(F.col("period_type") == QUARTERLY).select(*SERIES_KEY, "id", *FIGURES)
-    return first_per_key(quarters, SERIES_KEY, ["id"]).drop("id").withColumns(finite_figures())
-
+def with_earlier_values(rows: DataFrame, quarter_ago: str, year_ago: str, window: str = IN_PERIOD_ORDER) -> DataFrame:
+    """Add ``quarter_ago`` and ``year_ago``: the named columns one and four rows back.
 
-def imputed(series: DataFrame) -> DataFrame:
-    """Fill missing ratios with the mean of the stored values in the four rows before, and mark where."""
-    earlier = in_period_order().rowsBetween(-LOOKBACK, -1)
-    fallbacks = {f"mean_{name}": F.avg(name).over(earlier) for name in IMPUTED}
-    marks = {mark: F.col(name).isNull() & F.col(f"mean_{name}").isNotNull() for name, mark in IMPUTED.items()}
-    filled = {name: F.coalesce(name, f"mean_{name}") for name in IMPUTED}
-    return series.withColumns(fallbacks).withColumns(marks | filled).drop(*fallbacks)
+    Each is null unless that row is dated about a quarter or a year earlier; a missing quarter is not searched for.
+    """
+    return rows.selectExpr(
+        "*",
+        f"lag({quarter_ago}) OVER ({window}) AS near_value",
+        f"lag({year_ago}, {LOOKBACK}) OVER ({window}) AS far_value",
+        f"datediff(period, lag(period) OVER ({window})) AS near_days",
+        f"datediff(period, lag(period, {LOOKBACK}) OVER ({window})) AS far_days",
+    ).selectExpr(
+        *rows.columns,
+        f"if({amounts_to('near_days', QUARTER_DAYS)}, near_value, NULL) AS quarter_ago",
+        f"if({amounts_to('far_days', YEAR_DAYS)}, far_value, NULL) AS year_ago",
+    )
 
 
 def with_growth(imputed_series: DataFrame) -> DataFrame:
     """Add the two gap-guarded growth features and the target, which looks at the next row however distant."""
-    window = in_period_order()
-    derived = {
-        "current_eps": F.col("eps"),
-        TARGET: growth(F.col("eps"), F.col("next_eps")),
-        "sales_growth_yoy": growth(F.col("year_ago"), F.col("sales_per_share")),
-        "eps_momentum_qoq": growth(F.col("quarter_ago"), F.col("eps")),
-    }
-    rows = imputed_series.withColumn("next_eps", F.lead("eps").over(window))
-    return with_earlier_values(rows, "eps", "sales_per_share", window).withColumns(derived)
+    rows = imputed_series.selectExpr("*", f"lead(eps) OVER ({IN_PERIOD_ORDER}) AS next_eps")
+    return with_earlier_values(rows, "eps", "sales_per_share").selectExpr(
+        *rows.columns,
+        "eps AS current_eps",
+        f"{growth('eps', 'next_eps')} AS {TARGET}",
+        f"{growth('year_ago', 'sales_per_share')} AS sales_growth_yoy",
+        f"{growth('quarter_ago', 'eps')} AS eps_momentum_qoq",
+    )
+
+
+def feature_columns(rows: DataFrame) -> DataFrame:
+    """The columns of the feature table, from rows ``with_growth``."""
+    return rows.selectExpr(*SERIES_KEY, *FEATURE_VALUES)
 
 
 def feature_rows(facts: DataFrame) -> DataFrame:
     """One row of model features per symbol and quarter of a fact table."""
-    return with_growth(imputed(quarterly_series(facts))).select(*SERIES_KEY, *FEATURE_VALUES)
+    return feature_columns(with_growth(imputed(quarterly_series(facts))))
 
 
 def moving_averages(series: DataFrame) -> DataFrame:
     """Mean of each stored figure over the row and the four before it."""
-    frame = in_period_order().rowsBetween(-LOOKBACK, 0)
-    return series.select(
+    frame = f"{IN_PERIOD_ORDER} ROWS {LOOKBACK} PRECEDING"
+    return series.selectExpr(
         *SERIES_KEY,
-        F.count("*").over(frame).cast("int").alias("frame_rows"),
-        *(F.avg(name).over(frame).alias(f"avg_{name}") for name in FIGURES),
+        f"int(count(*) OVER ({frame})) AS frame_rows",
+        *(f"avg({name}) OVER ({frame}) AS avg_{name}" for name in FIGURES),
     )
 
 
 def metric_growth(points: DataFrame) -> DataFrame:
     """Both guarded growth rates for every metric, given the points of one reply per symbol."""
-    window = Window.partitionBy("symbol", "metric").orderBy("period", "position")
-    first_of_date = (
-        points.where(F.col("period").isNotNull())
-        .withColumn("is_repeat", F.col("period").eqNullSafe(F.lag("period").over(window)))
-        .where(~F.col("is_repeat"))
-    )
-    return with_earlier_values(first_of_date, "v", "v", window).select(
+    window = "PARTITION BY symbol, metric ORDER BY period, position"
+    # Points without a date sort first, so they count as repeats and leave as well.
+    first_of_date = points.selectExpr("*", f"period <=> lag(period) OVER ({window}) AS is_repeat").where("NOT is_repeat")
+    return with_earlier_values(first_of_date, "v", "v", window).selectExpr(
         "symbol",
         "metric",
         "period",
         "v",
-        growth(F.col("quarter_ago"), F.col("v")).alias("growth_qoq"),
-        growth(F.col("year_ago"), F.col("v")).alias("growth_yoy"),
+        f"{growth('quarter_ago', 'v')} AS growth_qoq",
+        f"{growth('year_ago', 'v')} AS growth_yoy",
     )
 
 
 def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after`` that ``before`` lacks (``added``) or holds with other values (``changed``)."""
-    old = F.col("old")
-
-    def differs(name: str) -> Column:
-        return (F.col(name).isNull() != old[name].isNull()) | (F.abs(F.col(name) - old[name]) > NEGLIGIBLE)
-
-    change = F.when(old.isNull(), "added").when(any_of(map(differs, FEATURE_VALUES)), "changed")
+    differs = any_of(
+        f"isnull({name}) <> isnull(old.{name}) OR abs({name} - old.{name}) > {NEGLIGIBLE}" for name in FEATURE_VALUES
+    )
     return (
-        after.join(before.select(*SERIES_KEY, F.struct(*FEATURE_VALUES).alias("old")), list(SERIES_KEY), "left")
-        .select(*SERIES_KEY, change.alias("change"), *FEATURE_VALUES)
-        .where(F.col("change").isNotNull())
+        after.join(before.selectExpr(*SERIES_KEY, f"struct({listed(*FEATURE_VALUES)}) AS old"), list(SERIES_KEY), "left")
+        .where(f"old IS NULL OR {differs}")
+        .selectExpr(*SERIES_KEY, "if(old IS NULL, 'added', 'changed') AS change", *FEATURE_VALUES)
     )

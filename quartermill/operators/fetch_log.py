@@ -2,13 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import slot_start, within
+from quartermill.functions.expressions import listed, named
 from quartermill.operators.merging import REPLY_ORDER
-from quartermill.operators.replies import ENVELOPE, OK, RATE_LIMITED
+from quartermill.operators.replies import ENVELOPE
 from quartermill.operators.runs import Timeline
+from quartermill.schemas import OK, RATE_LIMITED
 
 HOUR = timedelta(hours=1)
 
@@ -19,26 +21,24 @@ RETRY_WINDOW = timedelta(seconds=120)
 def retried_calls(calls: DataFrame, crowded: Column | None) -> DataFrame:
     """One row per refused call that is no retry itself, followed through its retries."""
 
-    def is_retry(previous: Column, current: Column) -> Column:
-        return (previous["status"] == RATE_LIMITED) & within(previous["fetched_at"], current["fetched_at"], RETRY_WINDOW)
+    def is_retry(earlier: str, later: str) -> str:
+        is_soon = within(f"{earlier}.fetched_at", f"{later}.fetched_at", RETRY_WINDOW)
+        return f"({earlier}.status = {RATE_LIMITED} AND {is_soon})"
 
-    final = F.col("last.status")
+    outcome = f"CASE closing.status WHEN {OK} THEN 'recovered' WHEN {RATE_LIMITED} THEN 'abandoned' ELSE 'failed' END"
     return (
         Timeline(["source", "symbol"], "response_id", ["status"], is_retry)
         .runs(calls, crowded)
-        .where(F.col("first.status") == RATE_LIMITED)
-        .select(
+        .where(f"opening.status = {RATE_LIMITED}")
+        .selectExpr(
             "source",
-            F.col("first.response_id").alias("first_response_id"),
+            "opening.response_id AS first_response_id",
             "symbol",
-            F.col("first.fetched_at").alias("started_at"),
-            F.col("last.fetched_at").alias("ended_at"),
-            F.col("size").alias("attempts"),
-            final.alias("final_status"),
-            F.when(final == OK, "recovered")
-            .when(final == RATE_LIMITED, "abandoned")
-            .otherwise("failed")
-            .alias("outcome"),
+            "opening.fetched_at AS started_at",
+            "closing.fetched_at AS ended_at",
+            "size AS attempts",
+            "closing.status AS final_status",
+            f"{outcome} AS outcome",
         )
     )
 
@@ -46,15 +46,11 @@ def retried_calls(calls: DataFrame, crowded: Column | None) -> DataFrame:
 def hourly_health(calls: DataFrame) -> DataFrame:
     """Per source and UTC hour, how many distinct calls succeeded, were refused or failed."""
     return (
-        calls.select("source", "response_id", "fetched_at", "status")
+        calls.selectExpr("source", "response_id", f"{slot_start('fetched_at', HOUR)} AS hour_start", "status")
         .distinct()
-        .groupBy("source", slot_start(F.col("fetched_at"), HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("replies"),
-            F.count_if(F.col("status") == OK).alias("ok"),
-            F.count_if(F.col("status") == RATE_LIMITED).alias("rate_limited"),
-        )
-        .withColumn("failed", F.col("replies") - F.col("ok") - F.col("rate_limited"))
+        .groupBy("source", "hour_start")
+        .agg(*named(replies="count(*)", ok=f"count_if(status = {OK})", rate_limited=f"count_if(status = {RATE_LIMITED})"))
+        .selectExpr("*", "replies - ok - rate_limited AS failed")
     )
 
 
@@ -64,51 +60,41 @@ def refusal_bursts(refusals: DataFrame) -> DataFrame:
     Refusals in one time slot of that length always share a burst. The window that finds the breaks thus sees one row
     per slot, which the calendar bounds, and never the refusals themselves.
     """
-    slotted = refusals.select("source", *ENVELOPE).withColumn("slot", slot_start(F.col("fetched_at"), RETRY_WINDOW))
-    ordered = Window.partitionBy("source").orderBy("slot")
-    continues = F.coalesce(within(F.lag("latest").over(ordered), F.col("earliest"), RETRY_WINDOW), F.lit(False))
+    slotted = refusals.selectExpr("source", *ENVELOPE, f"{slot_start('fetched_at', RETRY_WINDOW)} AS slot")
+    ordered = "PARTITION BY source ORDER BY slot"
+    burst_start = f"if({within('previous', 'earliest', RETRY_WINDOW)}, NULL, earliest)"
     burst_of_slot = (
         slotted.groupBy("source", "slot")
-        .agg(F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest"))
-        .withColumn("start", F.when(~continues, F.col("earliest")))
-        .select("source", "slot", F.max("start").over(ordered).alias("started_at"))
+        .agg(*named(earliest="min(fetched_at)", latest="max(fetched_at)"))
+        .selectExpr("*", f"lag(latest) OVER ({ordered}) AS previous")
+        .selectExpr("source", "slot", f"max({burst_start}) OVER ({ordered}) AS started_at")
     )
     return (
-        slotted.distinct()
+        slotted.groupBy("source", "slot", "symbol")
+        .agg(*named(latest="max(fetched_at)", refusals="count(DISTINCT response_id)"))
         .join(burst_of_slot, ["source", "slot"])
         .groupBy("source", "started_at")
-        .agg(
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("refusals"),
-            F.count_distinct("symbol").alias("symbols"),
-        )
+        .agg(*named(ended_at="max(latest)", refusals="sum(refusals)", symbols="count(DISTINCT symbol)"))
     )
 
 
 def due_for_fetch(watchlist: DataFrame, decoded: DataFrame, run_at: datetime, max_age: timedelta) -> DataFrame:
     """Watchlist symbols whose metric replies are missing, all unusable or older than ``max_age`` at ``run_at``."""
-    history = (
-        decoded.select(*ENVELOPE, "status", F.col("reason").isNull().alias("is_usable"))
-        .distinct()
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("replies"),
-            F.max(F.when(F.col("is_usable"), F.col("fetched_at"))).alias("last_usable_at"),
-            F.max_by("status", F.struct(*REPLY_ORDER)).alias("last_status"),
-        )
-    )
-    reason = (
-        F.when(F.col("replies").isNull(), "never_fetched")
-        .when(F.col("last_usable_at").isNull(), "never_usable")
-        .when(~within(F.col("last_usable_at"), F.lit(run_at), max_age), "stale")
+    summary = named(
+        replies="count(DISTINCT response_id)",
+        last_usable_at="max(if(reason IS NULL, fetched_at, NULL))",
+        last_status=f"max_by(status, struct({listed(*REPLY_ORDER)}))",
     )
+    reason = f"""CASE WHEN replies IS NULL THEN 'never_fetched'
+                      WHEN last_usable_at IS NULL THEN 'never_usable'
+                      WHEN NOT {within("last_usable_at", "run_at", max_age)} THEN 'stale' END"""
     return (
         watchlist.select("symbol")
         .distinct()
-        .join(history, "symbol", "left")
-        .select("symbol", reason.alias("reason"), "replies", "last_usable_at", "last_status")
-        .where(F.col("reason").isNotNull())
-        .fillna({"replies": 0})
+        .join(decoded.groupBy("symbol").agg(*summary), "symbol", "left")
+        .withColumn("run_at", F.lit(run_at))
+        .selectExpr("symbol", f"{reason} AS reason", "coalesce(replies, 0) AS replies", "last_usable_at", "last_status")
+        .where("reason IS NOT NULL")
     )
 
 
@@ -117,33 +103,28 @@ def load_outcomes(
     decoded_profiles: DataFrame,
     added_companies: DataFrame,
     decoded_metrics: DataFrame,
-    offered: DataFrame,
-    added_facts: DataFrame,
+    first_offers: DataFrame,
 ) -> DataFrame:
-    """Per symbol that was listed or answered for, what a load did with its profile and its metrics."""
-    is_usable = F.col("reason").isNull()
+    """Per symbol that was listed or answered for, what a load did with its profile and its metrics.
+
+    Everything that happened is listed as events and counted in one aggregate, which spares four outer joins.
+    """
     events = (
-        watchlist.select("symbol", F.lit("listed").alias("event"))
-        .union(decoded_profiles.select("symbol", F.when(is_usable, "valid_profile").otherwise("invalid_profile")))
-        .union(added_companies.select("symbol", F.lit("added_company")))
-        .union(decoded_metrics.select("symbol", F.when(is_usable, "usable_reply").otherwise("unusable_reply")))
-        .union(offered.select("symbol", F.lit("offered_period")))
-        .union(added_facts.select("symbol", F.lit("added_period")))
+        watchlist.selectExpr("symbol", "'listed' AS event")
+        .union(decoded_profiles.selectExpr("symbol", "if(reason IS NULL, 'valid_profile', 'invalid_profile')"))
+        .union(added_companies.selectExpr("symbol", "'new_company'"))
+        .union(decoded_metrics.selectExpr("symbol", "if(reason IS NULL, 'usable_reply', 'unusable_reply')"))
+        .union(first_offers.selectExpr("symbol", "if(is_stored, 'stored_period', 'new_period')"))
     )
-
-    def times(event: str) -> Column:
-        return F.count_if(F.col("event") == event)
-
-    return events.groupBy("symbol").agg(
-        F.when(times("added_company") > 0, "added")
-        .when(times("valid_profile") > 0, "exists")
-        .otherwise("no_profile")
-        .alias("company_status"),
-        F.when(times("usable_reply") > 0, "ok")
-        .when(times("unusable_reply") > 0, "no_data")
-        .otherwise("no_reply")
-        .alias("metric_status"),
-        times("offered_period").alias("periods_found"),
-        times("added_period").alias("new_records"),
-        (times("offered_period") - times("added_period")).alias("already_stored"),
+    outcomes = named(
+        company_status="""CASE WHEN bool_or(event = 'new_company') THEN 'added'
+                               WHEN bool_or(event = 'valid_profile') THEN 'exists'
+                               ELSE 'no_profile' END""",
+        metric_status="""CASE WHEN bool_or(event = 'usable_reply') THEN 'ok'
+                              WHEN bool_or(event = 'unusable_reply') THEN 'no_data'
+                              ELSE 'no_reply' END""",
+        periods_found="count_if(event IN ('new_period', 'stored_period'))",
+        new_records="count_if(event = 'new_period')",
+        already_stored="count_if(event = 'stored_period')",
     )
+    return events.groupBy("symbol").agg(*outcomes)

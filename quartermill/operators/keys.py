@@ -4,10 +4,11 @@ Picking is an aggregate, never a ranking window: every task reduces its own rows
 any share of the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from quartermill.functions.expressions import assigned, listed, named
 
 # Independent id sequences, which is also the most tasks that can number rows at once.
 ID_LANES = 65536
@@ -15,43 +16,37 @@ ID_LANES = 65536
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each key. ``order`` is never null, and rows that tie in it must be copies."""
-    return _pick(rows, key, order, F.min, F.min_by)
+    return _pick(rows, key, order, "min")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The highest row of each key. ``order`` is never null, and rows that tie in it must be copies."""
-    return _pick(rows, key, order, F.max, F.max_by)
+    return _pick(rows, key, order, "max")
 
 
-def with_new_ids(rows: DataFrame, highest_id: int) -> DataFrame:
-    """Give each row whose ``id`` is null a distinct id above ``highest_id``.
+def with_new_ids(facts: DataFrame, highest_id: int) -> DataFrame:
+    """Give each row whose ``id`` is null a distinct id above ``highest_id``. The rows must have distinct keys.
 
     Symbols are hashed into lanes whose sequences interleave. That needs no global order, and a retried task hands out
     the same ids again. Rows come out clustered by symbol, which suits the files they are written to.
     """
-    lane = F.pmod(F.xxhash64("symbol"), F.lit(ID_LANES))
-    so_far = Window.partitionBy(lane).orderBy("symbol", "period_type", "period").rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.count_if(F.col("id").isNull()).over(so_far) - 1
-    return rows.withColumn("id", F.coalesce("id", turn * ID_LANES + lane + (highest_id + 1)))
+    lane = f"pmod(xxhash64(symbol), {ID_LANES})"
+    so_far = f"PARTITION BY {lane} ORDER BY symbol, period_type, period ROWS UNBOUNDED PRECEDING"
+    turn = f"(count_if(id IS NULL) OVER ({so_far}) - 1)"
+    return facts.withColumns(assigned(id=f"coalesce(id, {turn} * {ID_LANES} + {lane} + {highest_id + 1:d})"))
 
 
 def highest(rows: DataFrame, column: str) -> int:
     """The highest value of an id column, 0 without rows."""
-    return rows.agg(F.max(column)).first()[0] or 0
+    return rows.agg({column: "max"}).first()[0] or 0
 
 
-def _pick(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[..., Column],
-    value_at_extreme: Callable[..., Column],
-) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
     groups = rows.groupBy(*key)
     if len(order) == 1:
         # Numeric columns picked one by one stay in a hash aggregate, whereas a struct needs a sort.
-        picks = (value_at_extreme(name, order[0]).alias(name) for name in others)
-        return groups.agg(extreme(order[0]).alias(order[0]), *picks).select(*rows.columns)
-    picked = value_at_extreme(F.struct(*order, *others), F.struct(*order)).alias("picked")
-    return groups.agg(picked).select(*key, "picked.*").select(*rows.columns)
+        picks = {name: f"{extreme}_by({name}, {order[0]})" for name in others} | {order[0]: f"{extreme}({order[0]})"}
+        return groups.agg(*named(**picks)).selectExpr(*rows.columns)
+    picked = groups.agg(*named(picked=f"{extreme}_by(struct({listed(*order, *others)}), struct({listed(*order)}))"))
+    return picked.selectExpr(*(name if name in key else f"picked.{name}" for name in rows.columns))

@@ -1,28 +1,27 @@
-"""Reconciling arriving rows with stored ones: upserts, repeated keys, restatements and point-in-time views."""
+"""Reconciling arriving rows with stored ones: inserts, upserts, repeated keys, restatements and point-in-time views.
+
+Both sides are reduced to one row per key before they meet, so a key that is offered millions of times burdens no join.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quartermill.functions.dates import utc_date
-from quartermill.functions.numbers import any_of, finite, finite_figures
+from quartermill.functions.expressions import any_of, assigned, listed, named, record
+from quartermill.functions.numbers import finite, finite_figures
 from quartermill.operators.keys import first_per_key, last_per_key
 from quartermill.schemas import COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY
 
+# What makes one reply, or one staged row, newer than another.
 REPLY_ORDER = ("fetched_at", "response_id")
 STAGED_ORDER = ("fetched_at", "record_id")
 
 
 def dated(staged: DataFrame) -> DataFrame:
     """Staged rows that have a period, with non-finite figures as nulls."""
-    return staged.where(F.col("period").isNotNull()).withColumns(finite_figures())
-
-
-def first_staged(staged: DataFrame) -> DataFrame:
-    """Per key, the staged row that landed first."""
-    return first_per_key(dated(staged).select(*FACT_KEY, *FIGURES, "record_id"), FACT_KEY, ["record_id"])
+    return staged.where("period IS NOT NULL").withColumns(finite_figures())
 
 
 def first_stored(facts: DataFrame) -> DataFrame:
@@ -30,6 +29,20 @@ def first_stored(facts: DataFrame) -> DataFrame:
     return first_per_key(facts, FACT_KEY, ["id"]).withColumns(finite_figures())
 
 
+def first_offers(offered: DataFrame, facts: DataFrame, landing_id: str) -> DataFrame:
+    """Per offered key, the figures with the lowest ``landing_id``, and whether the key ``is_stored`` already.
+
+    The stored keys take part in the same aggregate as rows without that id, so one shuffle settles both questions.
+    """
+    figures = {name: f"min_by({name}, {landing_id})" for name in FIGURES}
+    return (
+        offered.unionByName(facts.select(*FACT_KEY), allowMissingColumns=True)
+        .groupBy(*FACT_KEY)
+        .agg(*named(**figures, **{landing_id: f"min({landing_id})"}, is_stored=f"bool_or({landing_id} IS NULL)"))
+        .where(f"{landing_id} IS NOT NULL")
+    )
+
+
 def merged_facts(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per key with its latest figures and the ``action`` taken. Inserted rows have no ``id`` yet."""
     latest = last_per_key(dated(staged), FACT_KEY, STAGED_ORDER)
@@ -46,80 +59,80 @@ def latest_with_first_time(rows: DataFrame, key: Sequence[str], order: Sequence[
 
     Applying it to its own results, in any grouping and with any repeats, gives the same rows.
     """
-    latest = F.struct(*(name for name in rows.columns if name not in (*key, first_time)))
+    values = [name for name in rows.columns if name not in (*key, first_time)]
+    latest = f"max_by(struct({listed(*values)}), struct({listed(*order)}))"
     return (
         rows.groupBy(*key)
-        .agg(F.max_by(latest, F.struct(*order)).alias("latest"), F.min(first_time).alias(first_time))
-        .select(*key, "latest.*", first_time)
-        .select(*rows.columns)
+        .agg(*named(latest=latest, **{first_time: f"min({first_time})"}))
+        .selectExpr(*(f"latest.{name}" if name in values else name for name in rows.columns))
     )
 
 
 def deduplicated(facts: DataFrame) -> DataFrame:
     """The first-loaded row of each key, with the number of its ``copies`` and whether they are ``conflicting``."""
-    copies = F.count("*")
-    disagreements = ((F.count(name) > 0) & ((F.count(name) < copies) | (F.min(name) < F.max(name))) for name in FIGURES)
+    figures = {name: f"min_by({name}, id)" for name in FIGURES}
+    disagree = any_of(f"count({name}) NOT IN (0, count(*)) OR NOT min({name}) <=> max({name})" for name in FIGURES)
     return (
         facts.withColumns(finite_figures())
         .groupBy(*FACT_KEY)
-        .agg(
-            F.min("id").alias("id"),
-            *(F.min_by(name, "id").alias(name) for name in FIGURES),
-            copies.alias("copies"),
-            any_of(disagreements).alias("conflicting"),
-        )
-        .select(*facts.columns, "copies", "conflicting")
+        .agg(*named(id="min(id)", **figures, copies="count(*)", conflicting=disagree))
+        .selectExpr(*facts.columns, "copies", "conflicting")
     )
 
 
 def later_copies(facts: DataFrame, originals: DataFrame) -> DataFrame:
     """The fact rows that share a key with one of ``originals`` but not its ``id``."""
-    originals = originals.select(*FACT_KEY, F.col("id").alias("kept_id"))
-    return facts.join(originals, list(FACT_KEY)).where(F.col("id") != F.col("kept_id")).select(*facts.columns, "kept_id")
+    kept = originals.selectExpr(*FACT_KEY, "id AS kept_id")
+    return facts.join(kept, list(FACT_KEY)).where("id <> kept_id").selectExpr(*facts.columns, "kept_id")
 
 
 def restatements(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Per stored key and figure, the latest staged value where it fills or contradicts the stored one."""
-    latest_known = (
-        F.max_by(F.struct(name, "fetched_at"), F.when(F.col(name).isNotNull(), F.struct(*STAGED_ORDER))).alias(name)
-        for name in FIGURES
-    )
-    latest = dated(staged).groupBy(*FACT_KEY).agg(F.struct(*latest_known).alias("latest"))
+    latest_known = {
+        f"latest_{name}": f"max(if({name} IS NULL, NULL, struct({listed(*STAGED_ORDER, name)})))" for name in FIGURES
+    }
     comparisons = (
-        F.struct(
-            F.lit(name).alias("figure"),
-            F.col(name).alias("stored_value"),
-            F.col(f"latest.{name}.{name}").alias("latest_value"),
-            F.col(f"latest.{name}.fetched_at"),
+        record(
+            figure=repr(name),
+            stored_value=name,
+            latest_value=f"latest_{name}.{name}",
+            fetched_at=f"latest_{name}.fetched_at",
         )
         for name in FIGURES
     )
-    old, new = F.col("stored_value"), F.col("latest_value")
     return (
         first_stored(facts)
-        .join(latest, list(FACT_KEY))
-        .select(*FACT_KEY, F.inline(F.array(*comparisons)))
-        .where(new.isNotNull() & ~new.eqNullSafe(old))
-        .withColumn("kind", F.when(old.isNull(), "filled").otherwise("restated"))
-        .withColumn("relative_change", F.try_divide(new - old, F.abs(old)))
+        .join(dated(staged).groupBy(*FACT_KEY).agg(*named(**latest_known)), list(FACT_KEY))
+        .selectExpr(*FACT_KEY, f"inline(array({listed(*comparisons)}))")
+        .where("latest_value IS NOT NULL AND latest_value IS DISTINCT FROM stored_value")
+        .selectExpr(
+            "*",
+            "if(stored_value IS NULL, 'filled', 'restated') AS kind",
+            "try_divide(latest_value - stored_value, abs(stored_value)) AS relative_change",
+        )
     )
 
 
 def stored_earnings(facts: DataFrame) -> DataFrame:
     """The ``stored_eps`` of each key whose first-loaded row has one."""
-    return facts.groupBy(*FACT_KEY).agg(finite(F.min_by("eps", "id")).alias("stored_eps")).dropna(subset="stored_eps")
+    return facts.groupBy(*FACT_KEY).agg(*named(stored_eps=finite("min_by(eps, id)"))).where("stored_eps IS NOT NULL")
 
 
 def contradictions(earnings: DataFrame, staged: DataFrame) -> DataFrame:
     """Each distinct staged earnings value that differs from its key's ``stored_eps``, with its first sighting."""
     return (
         dated(staged)
-        .groupBy(*FACT_KEY, F.col("eps").alias("new_eps"))
-        .agg(F.min("fetched_at").alias("first_seen_at"))
+        .groupBy(*FACT_KEY, "eps")
+        .agg(*named(first_seen_at="min(fetched_at)"))
         .join(earnings, list(FACT_KEY))
-        .where(F.col("new_eps") != F.col("stored_eps"))
-        .select(*FACT_KEY, "new_eps", "stored_eps", "first_seen_at")
-        .withColumn("sign_changed", F.signum("new_eps") * F.signum("stored_eps") < 0)
+        .where("eps <> stored_eps")
+        .selectExpr(
+            *FACT_KEY,
+            "eps AS new_eps",
+            "stored_eps",
+            "first_seen_at",
+            "signum(eps) * signum(stored_eps) < 0 AS sign_changed",
+        )
     )
 
 
@@ -127,38 +140,32 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per cut-off (midnight UTC) and symbol, the newest quarter as it was known strictly before then.
 
     Rows are reduced under the first cut-off that sees them, and only those summaries are repeated for the later ones.
+    A summary's set of periods is bounded by the calendar, however often the symbol is fetched.
     """
-    cutoffs = sorted(set(cutoffs))
-    first_cutoff = F.coalesce(*(F.when(F.col("fetched_on") < F.lit(cutoff), F.lit(cutoff)) for cutoff in cutoffs))
+    days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
+    first_cutoff = f"CASE {' '.join(f'WHEN fetched_on < {day} THEN {day}' for day in days)} END"
     return (
         dated(staged)
-        .where(F.col("period_type") == QUARTERLY)
-        .withColumn("fetched_on", utc_date(F.col("fetched_at")))
-        .groupBy("symbol", first_cutoff.alias("first_cutoff"))
-        .agg(
-            F.max(F.struct("period", *STAGED_ORDER, *FIGURES)).alias("newest"),
-            F.collect_set("period").alias("periods"),
-        )
-        .withColumn("as_of", F.explode(F.lit(cutoffs)))
-        .where(F.col("as_of") >= F.col("first_cutoff"))
+        .where(f"period_type = '{QUARTERLY}'")
+        .selectExpr("*", f"{utc_date('fetched_at')} AS fetched_on")
+        .groupBy("symbol", *named(first_cutoff=first_cutoff))
+        .agg(*named(newest=f"max(struct({listed('period', *STAGED_ORDER, *FIGURES)}))", periods="collect_set(period)"))
+        .selectExpr("*", f"explode(array({listed(*days)})) AS as_of")
+        .where("as_of >= first_cutoff")
         .groupBy("as_of", "symbol")
-        .agg(
-            F.max("newest").alias("newest"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("periods")))).cast("long").alias("periods_known"),
-        )
-        .select("as_of", "symbol", *(f"newest.{name}" for name in ("period", *FIGURES, "fetched_at")), "periods_known")
+        .agg(*named(newest="max(newest)", periods_known="bigint(size(array_distinct(flatten(collect_list(periods)))))"))
+        .selectExpr("as_of", "symbol", *(f"newest.{name}" for name in ("period", *FIGURES, "fetched_at")), "periods_known")
     )
 
 
 def _upsert(stored: DataFrame, arriving: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Merge two frames with unique keys. An arriving row replaces all of ``values``, nulls included."""
-    new = F.col("new")
-    differs = new.isNotNull() & any_of(~new[name].eqNullSafe(F.col(name)) for name in values)
-    action = F.when(F.col("is_stored").isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
-    merged = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in values}
+    action = f"""CASE WHEN is_stored IS NULL THEN 'inserted'
+                      WHEN arrival <> struct({listed(*values)}) THEN 'updated'
+                      ELSE 'unchanged' END"""
+    merged = {name: f"if(arrival IS NULL, {name}, arrival.{name}) AS {name}" for name in values}
     return (
-        stored.withColumn("is_stored", F.lit(True))
-        .join(arriving.select(*key, F.struct(*values).alias("new")), list(key), "full")
-        .withColumns({"action": action} | merged)
-        .select(*stored.columns, "action")
+        stored.selectExpr("*", "true AS is_stored")
+        .join(arriving.selectExpr(*key, f"struct({listed(*values)}) AS arrival"), list(key), "full")
+        .selectExpr(*(merged.get(name, name) for name in stored.columns), f"{action} AS action")
     )

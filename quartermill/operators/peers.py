@@ -1,22 +1,24 @@
 """Symbols as points in the space of their typical fundamentals: clusters and nearest neighbours."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.expressions import let, listed, named, number
 from quartermill.functions.neighbours import Cells, as_matrix, nearest
-from quartermill.functions.numbers import NEGLIGIBLE, total, z_score
+from quartermill.functions.numbers import NEGLIGIBLE, z_score
 from quartermill.operators.shared_models import in_fixed_layout
-from quartermill.operators.training import MIN_CLEAN_ROWS, is_clean
+from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS
 from quartermill.schemas import PREDICTORS
 from quartermill.sources.scratch import cached, materialize
 
 COORDINATES = tuple(f"z_{name}" for name in PREDICTORS)
+_POINT = f"array({listed(*COORDINATES)})"
 
 # Clustering ends once at most this share of the symbols is nearer to another cluster's mean than to its own.
 MAX_MISPLACED_SHARE = 0.005
@@ -31,15 +33,15 @@ _SAMPLE_PER_CELL = 16
 
 def peer_points(features: DataFrame) -> DataFrame:
     """Per modelled symbol, the medians of its predictors, standardised across symbols."""
-    per_symbol = features.where(is_clean()).groupBy("symbol")
-    medians = per_symbol.agg(F.count("*").alias("clean_rows"), *(F.median(name).alias(name) for name in PREDICTORS))
-    medians = materialize(medians.where(F.col("clean_rows") >= MIN_CLEAN_ROWS), "symbol-medians")
-    means, deviations = medians.agg(F.array(*map(F.avg, PREDICTORS)), F.array(*map(F.stddev_pop, PREDICTORS))).first()
+    summary = named(clean_rows="count(*)", **{name: f"median({name})" for name in PREDICTORS})
+    modelled = features.where(IS_CLEAN).groupBy("symbol").agg(*summary).where(f"clean_rows >= {MIN_CLEAN_ROWS}")
+    medians = materialize(modelled, "symbol-medians")
+    scales = medians.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in PREDICTORS)).first()
     scores = (
-        z_score(F.col(name), F.lit(mean), F.lit(deviation)).alias(f"z_{name}")
-        for name, mean, deviation in zip(PREDICTORS, means, deviations)
+        f"{z_score(name, number(mean or 0), number(deviation or 0))} AS z_{name}"
+        for name, (mean, deviation) in zip(PREDICTORS, scales)
     )
-    return medians.select("symbol", *scores)
+    return medians.selectExpr("symbol", *scores)
 
 
 def clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
@@ -50,34 +52,28 @@ def clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """
     size = points.count()
     if not size:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    point = F.array(*COORDINATES)
-    with cached(in_fixed_layout(points, ["symbol"], size).withColumn("features", array_to_vector(point))) as laid_out:
-        centres = [centre.tolist() for centre in KMeans(k=clusters, seed=seed, tol=0.01).fit(laid_out).clusterCenters()]
+        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
+    summary = named(mean=_array(f"avg({name})" for name in COORDINATES), low=f"min({_POINT})", high=f"max({_POINT})")
+    vectors = in_fixed_layout(points, ["symbol"], size).withColumn("features", array_to_vector(F.expr(_POINT)))
+    with cached(vectors):
+        centres = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(vectors).clusterCenters()
         while True:
-            assigned = laid_out.withColumn("cluster", _nearest_centre(centres))
-            groups = sorted(
-                assigned.groupBy("cluster")
-                .agg(F.array(*map(F.avg, COORDINATES)).alias("mean"), F.min(point).alias("low"), F.max(point).alias("high"))
-                .collect()
-            )
+            groups = sorted(_with_cluster(vectors, centres).groupBy("cluster").agg(*summary).collect())
             means = [group.mean for group in groups]
-            distance = F.get(_distances(means), "cluster")
             divisible = next((group for group in groups if group.low != group.high), None)
             if len(groups) < clusters and divisible:
-                means = [group.mean for group in groups if group is not divisible] + [divisible.low, divisible.high]
+                means.append(divisible.low if divisible.high == divisible.mean else divisible.high)
             elif len(groups) == len(centres):
-                misplaced = assigned.where(F.array_min(_distances(means)) < distance * (1 - NEGLIGIBLE)).count()
-                if misplaced <= MAX_MISPLACED_SHARE * size:
-                    return points.withColumn("cluster", _nearest_centre(centres)).withColumn("distance", distance)
+                distance = f"{_distances(means)}[cluster]"
+                is_misplaced = f"array_min({_distances(means)}) < {distance} * (1 - {NEGLIGIBLE})"
+                if _with_cluster(vectors, centres).where(is_misplaced).count() <= MAX_MISPLACED_SHARE * size:
+                    return _with_cluster(points, centres).selectExpr("*", f"{distance} AS distance")
             centres = means
 
 
 def cluster_centres(clusters: DataFrame) -> DataFrame:
     """Size and mean of each cluster."""
-    return clusters.groupBy("cluster").agg(
-        F.count("*").alias("symbols"), *(F.avg(name).alias(name) for name in COORDINATES)
-    )
+    return clusters.groupBy("cluster").agg(*named(symbols="count(*)", **{name: f"avg({name})" for name in COORDINATES}))
 
 
 def nearest_peers(points: DataFrame, peers: int, symbols_per_cell: int = SYMBOLS_PER_CELL) -> DataFrame:
@@ -87,7 +83,7 @@ def nearest_peers(points: DataFrame, peers: int, symbols_per_cell: int = SYMBOLS
     far its true peers can be, and then visits only the cells within that reach. Only the best few of each visit
     leave a task.
     """
-    located = points.select("symbol", F.array(*COORDINATES).alias("point"), _nudged_point().alias("spot"))
+    located = points.selectExpr("symbol", f"{_POINT} AS point", f"{_nudged_point()} AS spot")
     size = points.count()
     depth = min(max(size // symbols_per_cell, 1).bit_length() - 1, MAX_CELL_DEPTH)
     cells = Cells(_sample_spots(located, size, _SAMPLE_PER_CELL << depth), depth)
@@ -119,37 +115,36 @@ def nearest_peers(points: DataFrame, peers: int, symbols_per_cell: int = SYMBOLS
     results = f"{fields}, found array<struct<peer string, distance double>>"
     by_cell = located.withColumn("cell", F.arrow_udf(find_home, "bigint")("spot")).groupBy("cell")
     at_home = materialize(by_cell.applyInArrow(search_at_home, results), "peers-at-home")
-    reach = F.when(F.size("found") > peers, F.array_max("found.distance")).otherwise(np.inf)
-    visitors = at_home.select("symbol", "point", "spot", reach.alias("reach")).mapInArrow(travel, f"{fields}, cell bigint")
+    reach = f"if(size(found) > {peers:d}, array_max(found.distance), double('Infinity')) AS reach"
+    visitors = at_home.selectExpr("symbol", "point", "spot", reach).mapInArrow(travel, f"{fields}, cell bigint")
     abroad = visitors.groupBy("cell").cogroup(by_cell).applyInArrow(search, results)
-    place = F.row_number().over(Window.partitionBy("symbol").orderBy("distance", "peer"))
     return (
         at_home.union(abroad)
-        .select("symbol", F.inline("found"))
-        .where(F.col("peer") != F.col("symbol"))
-        .select("symbol", place.alias("place"), "peer", "distance")
-        .where(F.col("place") <= peers)
+        .selectExpr("symbol", "inline(found)")
+        .where("peer <> symbol")
+        .selectExpr("symbol", "row_number() OVER (PARTITION BY symbol ORDER BY distance, peer) AS place", "peer", "distance")
+        .where(f"place <= {peers:d}")
     )
 
 
-def _distances(centres: list[list[float]]) -> Column:
+def _distances(centres: Sequence[Sequence[float]]) -> str:
     """Array of the row's distance to each centre."""
+    squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(COORDINATES))
+    return f"transform({_array(_array(map(number, centre)) for centre in centres)}, centre -> sqrt({squares}))"
 
-    def distance(centre: Column) -> Column:
-        return F.sqrt(total(F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(COORDINATES)))
 
-    return F.transform(F.lit(centres), distance)
+def _with_cluster(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    nearest_centre = let("distances", _distances(centres), "int(array_position(distances, array_min(distances))) - 1")
+    return points.selectExpr("*", f"{nearest_centre} AS cluster")
 
 
-def _nearest_centre(centres: list[list[float]]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nudged_point() -> str:
+    """The point, moved by a hash of the symbol in its last digits, so that even equal points can be cut apart."""
+    return _array(f"{name} + (1 + abs({name})) * xxhash64(symbol, '{name}') * {1e-12 / 2**63}" for name in COORDINATES)
 
 
-def _nudged_point() -> Column:
-    """The point, moved by a hash of the symbol in its last digits, so that even equal points can be cut apart."""
-    nudges = (F.xxhash64("symbol", F.lit(name)) / 2.0**63 * 1e-12 for name in COORDINATES)
-    return F.array(*(F.col(name) + (1 + F.abs(name)) * nudge for name, nudge in zip(COORDINATES, nudges)))
+def _array(items: Iterable[str]) -> str:
+    return f"array({listed(*items)})"
 
 
 def _sample_spots(located: DataFrame, size: int, wanted: int) -> np.ndarray:

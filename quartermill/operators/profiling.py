@@ -2,13 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import utc_date
+from quartermill.functions.expressions import assigned, listed, named, record
 from quartermill.functions.numbers import correlation
 from quartermill.operators.ranking import average_ranks
-from quartermill.operators.training import is_clean
+from quartermill.operators.training import IS_CLEAN
 from quartermill.schemas import FACT_KEY, PREDICTORS, TARGET
 from quartermill.sources.scratch import materialize
 
@@ -20,32 +21,27 @@ SKETCH_BITS = 15
 
 
 def pairwise_correlations(features: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of each pair among target and predictors, over all clean rows."""
-    names = sorted((TARGET, *PREDICTORS))
-    clean = materialize(features.where(is_clean()).select(*names), "clean-rows")
-
-    def rounded(name: str) -> Column:
-        return F.rint(F.col(name) * 10**RANK_DECIMALS)
+    """Pearson and Spearman correlation of each pair among target and predictors, over all clean rows.
 
-    values = clean.select(F.posexplode(F.array(*map(rounded, names))).alias("column", "value"))
-    ranks = materialize(average_ranks(values, ["column"]), "ranks")
+    Only distinct values are ranked, and the ranks are joined back, so a value may be shared by any number of rows.
+    """
+    names = sorted((TARGET, *PREDICTORS))
+    rounded = [f"rint({name} * 1e{RANK_DECIMALS})" for name in names]
+    clean = materialize(features.where(IS_CLEAN).select(*names), "clean-rows")
+    values = clean.selectExpr(f"posexplode(array({listed(*rounded)})) AS (variable, value)")
+    ranks = materialize(average_ranks(values, ["variable"]), "ranks")
     ranked = clean
     for index, name in enumerate(names):
-        lookup = ranks.where(F.col("column") == index).select("value", F.col("rank").alias(f"rank_{name}"))
-        ranked = ranked.withColumn("value", rounded(name)).join(lookup, "value")
+        lookup = ranks.where(f"variable = {index}").selectExpr("value", f"rank AS rank_{name}")
+        ranked = ranked.withColumns(assigned(value=rounded[index])).join(lookup, "value", "left")
 
-    def pair(left: str, right: str) -> Column:
-        spearman = correlation(F.col(f"rank_{left}"), F.col(f"rank_{right}"))
-        return F.struct(
-            F.lit(left).alias("column_a"),
-            F.lit(right).alias("column_b"),
-            F.count("*").alias("clean_rows"),
-            F.when(spearman.isNotNull(), correlation(F.col(left), F.col(right))).alias("pearson"),
-            spearman.alias("spearman"),
-        )
+    def pair(left: str, right: str) -> str:
+        spearman = correlation(f"rank_{left}", f"rank_{right}")
+        pearson = f"if({spearman} IS NULL, NULL, {correlation(left, right)})"
+        return record(column_a=repr(left), column_b=repr(right), clean_rows="count(*)", pearson=pearson, spearman=spearman)
 
-    pairs = F.array(*(pair(left, right) for left, right in combinations(names, 2)))
-    return ranked.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    pairs = listed(*(pair(left, right) for left, right in combinations(names, 2)))
+    return ranked.agg(*named(pairs=f"array({pairs})")).selectExpr("inline(pairs)")
 
 
 def monthly_redundancy(staged: DataFrame) -> DataFrame:
@@ -53,31 +49,31 @@ def monthly_redundancy(staged: DataFrame) -> DataFrame:
 
     One pass leaves one sketch per month; the running count unites those sketches.
     """
-    to_date = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    sketches = named(
+        delivered_rows="count(*)",
+        symbols=f"hll_sketch_agg(xxhash64(symbol), {SKETCH_BITS})",
+        keys=f"hll_sketch_agg(xxhash64({listed(*FACT_KEY)}), {SKETCH_BITS})",
+    )
     return (
-        staged.where(F.col("period").isNotNull())
-        .groupBy(F.trunc(utc_date(F.col("fetched_at")), "month").alias("month"))
-        .agg(
-            F.count("*").alias("delivered_rows"),
-            F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
-            F.hll_sketch_agg(F.xxhash64(*FACT_KEY), SKETCH_BITS).alias("keys"),
-        )
-        .select(
+        staged.where("period IS NOT NULL")
+        .groupBy(*named(month=f"trunc({utc_date('fetched_at')}, 'month')"))
+        .agg(*sketches)
+        .selectExpr(
             "month",
             "delivered_rows",
-            F.hll_sketch_estimate("symbols").alias("approx_symbols"),
-            F.hll_sketch_estimate("keys").alias("approx_keys"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys").over(to_date)).alias("approx_keys_to_date"),
+            "hll_sketch_estimate(symbols) AS approx_symbols",
+            "hll_sketch_estimate(keys) AS approx_keys",
+            "hll_sketch_estimate(hll_union_agg(keys) OVER (ORDER BY month)) AS approx_keys_to_date",
         )
     )
 
 
 def heavy_symbols(staged: DataFrame, min_share: float) -> DataFrame:
-    """Symbols with at least ``min_share`` of the rows. Counts merge map-side, so exact ones cost no more than a sketch."""
+    """Symbols with at least ``min_share`` of the rows. Counts merge map-side, so exact ones need no sketch."""
     return (
         staged.groupBy("symbol")
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", staged.agg(F.count("*")).scalar())
-        .select("symbol", "approx_rows", (F.col("approx_rows") / F.col("total_rows")).alias("approx_share"), "total_rows")
+        .agg(*named(approx_rows="count(*)"))
+        .withColumn("total_rows", staged.selectExpr("count(*)").scalar())
+        .selectExpr("symbol", "approx_rows", "approx_rows / total_rows AS approx_share", "total_rows")
         .where(F.col("approx_share") >= min_share)
     )

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS
-from quartermill.functions.numbers import any_of, finite, rmse
-from quartermill.operators.features import IMPUTED, LOOKBACK, in_period_order, whole_series
+from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS, amounts_to
+from quartermill.functions.expressions import any_of, is_among, listed, named, record
+from quartermill.functions.numbers import finite, rmse
+from quartermill.operators.features import IMPUTED, IN_PERIOD_ORDER, RECENT_PAST, SO_FAR, WHOLE_SERIES
 from quartermill.operators.merging import first_stored, later_copies
-from quartermill.operators.training import MIN_CLEAN_ROWS, is_clean
+from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS
 from quartermill.schemas import ANNUAL, FACT_KEY, FIGURES, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources.scratch import materialize
 
@@ -26,170 +26,153 @@ def rule_breaches(facts: DataFrame, companies: DataFrame) -> DataFrame:
     Repeated keys and unknown symbols are found on aggregates and written down first. Being few, they are usually
     broadcast to the facts; if they are not, adaptive execution can split a hot key of that join.
     """
-    keys = facts.groupBy(*FACT_KEY).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    repeated = materialize(keys.where(F.col("copies") > 1), "repeated-keys")
+    keys = facts.groupBy(*FACT_KEY).agg(*named(id="min(id)", copies="count(*)"))
+    repeated = materialize(keys.where("copies > 1"), "repeated-keys")
     symbols = facts.select("symbol").distinct()
     unknown = materialize(_without_company(symbols, companies), "unknown-symbols")
     row_rules = {
-        "unknown_period_type": ~F.col("period_type").isin(QUARTERLY, ANNUAL),
-        "missing_eps": finite(F.col("eps")).isNull(),
-        "non_finite_figure": any_of(F.col(name).isNotNull() & finite(F.col(name)).isNull() for name in FIGURES),
+        "unknown_period_type": f"NOT {is_among('period_type', [QUARTERLY, ANNUAL])}",
+        "missing_eps": f"{finite('eps')} IS NULL",
+        "non_finite_figure": any_of(f"{name} IS DISTINCT FROM {finite(name)}" for name in FIGURES),
     }
-    broken = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in row_rules.items())))
+    broken = listed(*(f"if({condition}, '{rule}', NULL)" for rule, condition in row_rules.items()))
     breaches = [
-        facts.where(any_of(row_rules.values())).withColumn("rule", F.explode(broken)),
-        later_copies(facts, repeated).drop("kept_id").withColumn("rule", F.lit("repeated_key")),
-        facts.join(unknown, "symbol", "left_semi").withColumn("rule", F.lit("unknown_company")),
-        companies.join(symbols, "symbol", "left_anti").withColumn("rule", F.lit("no_metrics")),
-        companies.where(F.coalesce("name", F.lit("")) == "").withColumn("rule", F.lit("missing_name")),
+        facts.where(any_of(row_rules.values())).selectExpr("*", f"explode(array_compact(array({broken}))) AS rule"),
+        later_copies(facts, repeated).selectExpr(*facts.columns, "'repeated_key' AS rule"),
+        facts.join(unknown, "symbol", "left_semi").selectExpr("*", "'unknown_company' AS rule"),
+        companies.join(symbols, "symbol", "left_anti").selectExpr("*", "'no_metrics' AS rule"),
+        companies.where("coalesce(name, '') = ''").selectExpr("*", "'missing_name' AS rule"),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), breaches)
 
 
 def rule_summary(facts: DataFrame, companies: DataFrame, breaches: DataFrame) -> DataFrame:
     """One row per rule with the numbers of rows checked and failed."""
-    marks = breaches.select("rule").union(facts.select(F.lit("facts"))).union(companies.select(F.lit("companies")))
+    marks = breaches.select("rule").union(facts.selectExpr("'facts'")).union(companies.selectExpr("'companies'"))
     results = (
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.count_if(F.col("rule") == table).alias("checked"),
-            F.count_if(F.col("rule") == rule).alias("failed"),
-        )
+        record(rule=repr(rule), checked=f"coalesce(counts['{table}'], 0)", failed=f"coalesce(counts['{rule}'], 0)")
         for table, rules in (("facts", FACT_RULES), ("companies", COMPANY_RULES))
         for rule in rules
     )
-    summary = marks.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return summary.withColumn("passed", F.col("failed") == 0)
+    return (
+        marks.groupBy("rule")
+        .count()
+        .agg(*named(counts="map_from_entries(collect_list(struct(rule, count)))"))
+        .selectExpr(f"inline(array({listed(*results)}))")
+        .selectExpr("*", "failed = 0 AS passed")
+    )
 
 
 def orphans(facts: DataFrame, companies: DataFrame, decoded_profiles: DataFrame) -> DataFrame:
     """Symbols with facts but no company, and whether a landed profile could supply one."""
-    profiles = decoded_profiles.groupBy("symbol").agg(
-        F.count_distinct("response_id").alias("profile_replies"),
-        F.bool_or(F.col("reason").isNull()).alias("repairable"),
-    )
-    extents = facts.groupBy("symbol").agg(
-        F.count("*").alias("fact_rows"), F.min("period").alias("first_period"), F.max("period").alias("last_period")
-    )
+    replies = named(profile_replies="count(DISTINCT response_id)", repairable="bool_or(reason IS NULL)")
+    extents = named(fact_rows="count(*)", first_period="min(period)", last_period="max(period)")
     return (
-        _without_company(extents, companies)
-        .join(profiles, "symbol", "left")
+        _without_company(facts.groupBy("symbol").agg(*extents), companies)
+        .join(decoded_profiles.groupBy("symbol").agg(*replies), "symbol", "left")
         .fillna({"profile_replies": 0, "repairable": False})
     )
 
 
 def irregular_steps(series: DataFrame) -> DataFrame:
     """Pairs of consecutive rows that are not about a quarter apart, and whether a growth target spans them."""
-    window = in_period_order()
-    has_target = F.coalesce((F.col("eps") != 0) & F.col("next_eps").isNotNull(), F.lit(False))
     return (
-        series.withColumns({"next_period": F.lead("period").over(window), "next_eps": F.lead("eps").over(window)})
-        .withColumn("days", F.datediff("next_period", "period"))
-        .where(~F.col("days").between(*QUARTER_DAYS))
-        .select(
+        series.selectExpr("*", *(f"lead({name}) OVER ({IN_PERIOD_ORDER}) AS next_{name}" for name in ("period", "eps")))
+        .selectExpr("*", "datediff(next_period, period) AS days")
+        .where(f"NOT {amounts_to('days', QUARTER_DAYS)}")
+        .selectExpr(
             *SERIES_KEY,
             "next_period",
             "days",
-            F.when(F.col("days") < QUARTER_DAYS[0], "short").otherwise("gap").alias("kind"),
-            has_target.alias("has_target"),
+            f"if(days < {QUARTER_DAYS[0]}, 'short', 'gap') AS kind",
+            "coalesce(eps <> 0 AND next_eps IS NOT NULL, false) AS has_target",
         )
     )
 
 
 def coverage(series: DataFrame) -> DataFrame:
     """Per symbol, the span of its history, its missing figures and its runs of regularly spaced quarters."""
-    window = in_period_order()
     missing = dict(zip(("missing_sales", "missing_eps", "missing_margin", "missing_debt"), FIGURES))
-    run_start = F.when(F.col("step").between(*QUARTER_DAYS), None).otherwise(F.col("period"))
-    runs = (
-        series.withColumn("step", F.datediff("period", F.lag("period").over(window)))
-        .withColumn("run_start", F.max(run_start).over(window))
-        .groupBy("symbol", "run_start")
-        .agg(
-            F.count("*").alias("length"),
-            F.max("period").alias("run_end"),
-            *(F.count_if(F.col(figure).isNull()).alias(name) for name, figure in missing.items()),
-        )
+    per_run = named(
+        run_length="count(*)",
+        run_end="max(period)",
+        **{name: f"count_if({figure} IS NULL)" for name, figure in missing.items()},
     )
-    return runs.groupBy("symbol").agg(
-        F.sum("length").alias("quarters"),
-        F.min("run_start").alias("first_period"),
-        F.max("run_end").alias("last_period"),
-        *(F.sum(name).alias(name) for name in missing),
-        F.count("*").alias("runs"),
-        F.max("length").alias("longest_run"),
-        F.max_by("run_start", F.struct("length", "run_start")).alias("longest_run_start"),
+    per_symbol = named(
+        quarters="sum(run_length)",
+        first_period="min(run_start)",
+        last_period="max(run_end)",
+        **{name: f"sum({name})" for name in missing},
+        runs="count(*)",
+        longest_run="max(run_length)",
+        longest_run_start="max_by(run_start, struct(run_length, run_start))",
+    )
+    return (
+        series.selectExpr("*", f"datediff(period, lag(period) OVER ({IN_PERIOD_ORDER})) AS step")
+        .selectExpr("*", f"max(if({amounts_to('step', QUARTER_DAYS)}, NULL, period)) OVER ({SO_FAR}) AS run_start")
+        .groupBy("symbol", "run_start")
+        .agg(*per_run)
+        .groupBy("symbol")
+        .agg(*per_symbol)
     )
 
 
 def loss_reasons(features: DataFrame) -> DataFrame:
     """Per year, how many feature rows are used, and how many are lost for each reason."""
-    reason = (
-        F.when(F.col("current_eps").isNull(), "no_eps")
-        .when(F.col("current_eps") == 0, "zero_eps")
-        .when(F.col(TARGET).isNull(), "no_target")
-        .when(F.col("sales_growth_yoy").isNull(), "no_yoy")
-        .when(F.col("eps_momentum_qoq").isNull(), "no_qoq")
-        .when(F.col("net_margin").isNull(), "no_margin")
-        .when(F.col("total_debt_to_equity").isNull(), "no_debt")
-        .when(F.count(F.when(is_clean(), 1)).over(whole_series()) < MIN_CLEAN_ROWS, "too_few_rows")
-        .otherwise("used")
-    )
+    reason = f"""CASE WHEN current_eps IS NULL THEN 'no_eps'
+                      WHEN current_eps = 0 THEN 'zero_eps'
+                      WHEN {TARGET} IS NULL THEN 'no_target'
+                      WHEN sales_growth_yoy IS NULL THEN 'no_yoy'
+                      WHEN eps_momentum_qoq IS NULL THEN 'no_qoq'
+                      WHEN net_margin IS NULL THEN 'no_margin'
+                      WHEN total_debt_to_equity IS NULL THEN 'no_debt'
+                      WHEN sum(int({IS_CLEAN})) OVER ({WHOLE_SERIES}) < {MIN_CLEAN_ROWS} THEN 'too_few_rows'
+                      ELSE 'used' END"""
     return (
-        features.select("symbol", F.year("period").alias("year"), reason.alias("reason"))
+        features.selectExpr("symbol", "year(period) AS year", f"{reason} AS reason")
         .groupBy("year", "reason")
-        .agg(F.count("*").alias("feature_rows"), F.count_distinct("symbol").alias("symbols"))
-        .withColumn("share", F.col("feature_rows") / F.sum("feature_rows").over(Window.partitionBy("year")))
+        .agg(*named(feature_rows="count(*)", symbols="count(DISTINCT symbol)"))
+        .selectExpr("*", "feature_rows / sum(feature_rows) OVER (PARTITION BY year) AS share")
     )
 
 
 def imputation_errors(series: DataFrame) -> DataFrame:
     """Per imputed figure and method, the errors of guessing known values from the four rows before them."""
-    earlier = in_period_order().rowsBetween(-LOOKBACK, -1)
-    means = {f"mean_{name}": F.avg(name).over(earlier) for name in IMPUTED}
-    lasts = {f"last_{name}": F.last(name, ignorenulls=True).over(earlier) for name in IMPUTED}
-
-    def result(name: str, method: str, guess: Column) -> Column:
-        known = F.when(F.col(f"mean_{name}").isNotNull(), F.col(name))
-        return F.struct(
-            F.lit(name).alias("figure"),
-            F.lit(method).alias("method"),
-            F.count(known).alias("cases"),
-            F.avg(F.abs(guess - known)).alias("mae"),
-            rmse(known, guess).alias("rmse"),
-        )
-
-    results = []
+    guesses, results = [], []
     for name in IMPUTED:
-        guesses = {"trailing_mean": F.col(f"mean_{name}"), "last_value": F.col(f"last_{name}"), "zero": F.lit(0.0)}
-        results += [result(name, method, guess) for method, guess in guesses.items()]
-    return series.withColumns(means | lasts).agg(F.array(*results).alias("results")).select(F.inline("results"))
+        guesses.append(f"avg({name}) OVER ({RECENT_PAST}) AS mean_{name}")
+        guesses.append(f"last({name}) IGNORE NULLS OVER ({RECENT_PAST}) AS last_{name}")
+        known = f"if(mean_{name} IS NULL, NULL, {name})"
+        for method, guess in {"trailing_mean": f"mean_{name}", "last_value": f"last_{name}", "zero": "0"}.items():
+            errors = {"cases": f"count({known})", "mae": f"avg(abs({known} - {guess}))", "rmse": rmse(known, guess)}
+            results.append(record(figure=repr(name), method=repr(method), **errors))
+    return series.selectExpr("*", *guesses).agg(*named(results=f"array({listed(*results)})")).selectExpr("inline(results)")
 
 
 def annual_reconciliation(facts: DataFrame) -> DataFrame:
     """Each annual earnings figure beside the sum of the quarters in the year that it ends."""
-    year = Window.partitionBy("symbol").orderBy("day").rangeBetween(1 - YEAR_DAYS[0], 0)
-    quarter_eps = F.when(F.col("period_type") == QUARTERLY, F.col("eps"))
-    is_complete = F.col("eps").isNotNull() & (F.col("quarters") == 4)
-    difference = F.col("difference")
-    status = F.when(difference.isNull(), "incomplete").when(F.abs(difference) <= ANNUAL_TOLERANCE, "match")
+    year = f"PARTITION BY symbol ORDER BY day RANGE {YEAR_DAYS[0] - 1} PRECEDING"
+    is_complete = "eps IS NOT NULL AND quarters = 4"
+    status = f"""CASE WHEN difference IS NULL THEN 'incomplete'
+                      WHEN abs(difference) <= {ANNUAL_TOLERANCE} THEN 'match'
+                      ELSE 'mismatch' END"""
     return (
-        first_stored(facts.where(F.col("period_type").isin(QUARTERLY, ANNUAL)))
-        .withColumn("day", F.unix_date("period"))
-        .withColumns({"quarters": F.count(quarter_eps).over(year), "summed": F.sum(quarter_eps).over(year)})
-        .where(F.col("period_type") == ANNUAL)
-        .select(
+        first_stored(facts.where(is_among("period_type", [QUARTERLY, ANNUAL])))
+        .selectExpr("*", "unix_date(period) AS day", f"if(period_type = '{QUARTERLY}', eps, NULL) AS part")
+        .selectExpr("*", f"count(part) OVER ({year}) AS quarters", f"sum(part) OVER ({year}) AS summed")
+        .where(f"period_type = '{ANNUAL}'")
+        .selectExpr(
             *SERIES_KEY,
-            F.col("eps").alias("annual_eps"),
+            "eps AS annual_eps",
             "quarters",
-            F.when(is_complete, F.round("summed", 6)).alias("quarterly_eps"),
-            F.when(is_complete, F.round(F.col("eps") - F.col("summed"), 6)).alias("difference"),
+            f"if({is_complete}, round(summed, 6), NULL) AS quarterly_eps",
+            f"if({is_complete}, round(eps - summed, 6), NULL) AS difference",
         )
-        .withColumn("status", status.otherwise("mismatch"))
+        .selectExpr("*", f"{status} AS status")
     )
 
 
 def _without_company(per_symbol: DataFrame, companies: DataFrame) -> DataFrame:
     """An anti join spelled as an outer join, which Catalyst does not push below the aggregate onto all fact rows."""
-    known = companies.select("symbol", F.lit(True).alias("is_known"))
-    return per_symbol.join(known, "symbol", "left").where(F.col("is_known").isNull()).drop("is_known")
+    known = companies.selectExpr("symbol", "true AS is_known")
+    return per_symbol.join(known, "symbol", "left").where("is_known IS NULL").drop("is_known")

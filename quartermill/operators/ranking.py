@@ -7,9 +7,9 @@ their order, so that a task only ever sees one bucket, or one count per bucket.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from quartermill.functions.expressions import listed, named
 from quartermill.functions.numbers import magnitude_bucket
 from quartermill.sources.scratch import materialize
 
@@ -19,82 +19,65 @@ MAX_BAND = 200_000
 _SPLITS_PER_PASS = 1024
 
 
-def with_weight_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column) -> DataFrame:
+def with_weight_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: str) -> DataFrame:
     """Add ``weight_before``, the sum of ``weight`` over the key's earlier rows, and the key's ``total_weight``.
 
     ``order`` is unique within a key, and ``bucket`` never decreases along it. ``rows`` is read twice.
     """
     group = [*key, "bucket"]
-    rows = rows.withColumn("bucket", bucket)
-    offsets = _with_running_total(rows.groupBy(*group).agg(F.sum("weight").alias("size")), key).drop("size")
-    in_bucket = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    bucketed = rows.selectExpr("*", f"{bucket} AS bucket")
+    offsets = _with_running_total(bucketed.groupBy(*group).agg(*named(size="sum(weight)")), key)
+    in_bucket = f"PARTITION BY {listed(*group)} ORDER BY {listed(*order)} ROWS UNBOUNDED PRECEDING"
     return (
-        rows.withColumn("weight_before", F.sum("weight").over(in_bucket) - F.col("weight"))
+        bucketed.selectExpr("*", f"sum(weight) OVER ({in_bucket}) - weight AS before_in_bucket")
         .join(offsets, group)
-        .withColumns({"weight_before": F.col("weight_before") + F.col("below"), "total_weight": F.col("total")})
-        .drop("bucket", "below", "total")
+        .selectExpr(*rows.columns, "below + before_in_bucket AS weight_before", "total AS total_weight")
     )
 
 
 def average_ranks(values: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rank`` of each distinct ``value`` of a key, counted from 1; equal values share their average rank."""
-    distinct = materialize(values.groupBy(*key, "value").agg(F.count("*").alias("weight")), "value-counts")
-    return with_weight_before(distinct, key, ["value"], magnitude_bucket(F.col("value"), 1024)).select(
-        *key, "value", (F.col("weight_before") + (F.col("weight") + 1) / 2).alias("rank")
-    )
+    distinct = materialize(values.groupBy(*key, "value").agg(*named(weight="count(*)")), "value-counts")
+    ranked = with_weight_before(distinct, key, ["value"], magnitude_bucket("value", 1024))
+    return ranked.selectExpr(*key, "value", "weight_before + (weight + 1) / 2 AS rank")
 
 
 def exact_medians(values: DataFrame, key: Sequence[str], max_band: int = MAX_BAND) -> DataFrame:
     """The ``median`` of the non-null ``value`` column per key, whose columns are never null.
 
-    A histogram finds the band of values that holds a group's middle. Bands of over ``max_band`` values are split again
-    until they fit or hold one value only, so that only histograms and small bands are shuffled. ``values`` is read
-    twice, and twice more for every further pass, so it should be cheap to scan.
+    A histogram finds the band of values that holds a group's middle. The values of a band that has over ``max_band``
+    are set aside and split again, until the band fits or holds one value only. So nothing but histograms and small
+    bands is shuffled. ``values`` is read two or three times, and should be cheap to scan.
     """
-    key, value = list(key), F.col("value")
-    values = values.where(value.isNotNull()).select(*key, "value", magnitude_bucket(value, 4).alias("magnitude"))
-
-    def inside(bands: DataFrame) -> DataFrame:
-        return values.join(bands, [*key, "magnitude"]).where(value.between(F.col("low"), F.col("high")))
-
-    def finish(bands: DataFrame) -> DataFrame:
-        middle = F.get("sorted", F.col("lower").cast("int")) / 2 + F.get("sorted", F.col("upper").cast("int")) / 2
-        return (
-            inside(bands.where(F.col("size").between(1, max_band)))
-            .groupBy(*key, "lower", "upper")
-            .agg(F.sort_array(F.collect_list("value")).alias("sorted"))
-            .select(*key, middle.alias("median"))
-            .union(bands.where(F.col("size") == 0).select(*key, F.col("low") / 2 + F.col("high") / 2))
-        )
-
-    histogram = _histogram(values.withColumn("bucket", F.col("magnitude")), key).withColumns(
-        {"lower": F.shiftright(F.col("total") - 1, 1), "upper": F.shiftright("total", 1)}
-    )
+    values = values.where("value IS NOT NULL").selectExpr(*key, "value", f"{magnitude_bucket('value', 4)} AS magnitude")
+    middle_places = ("(total - 1) DIV 2 AS lower", "total DIV 2 AS upper")
+    histogram = _histogram(values, key, "magnitude").selectExpr("*", *middle_places)
     medians = []
     while True:
         bands = materialize(_middle_bands(histogram, key), "median-bands")
-        medians.append(finish(bands))
-        oversized = bands.where(F.col("size") > max_band)
+        medians.append(_finished(values, bands.where(f"size <= {max_band:d}"), key))
+        oversized = bands.where(f"size > {max_band:d}")
         if oversized.isEmpty():
             return reduce(DataFrame.union, medians)
-        share = F.nanvl((value - F.col("low")) / (F.col("high") - F.col("low")), (value > F.col("low")).cast("double"))
-        split = inside(oversized).withColumn("bucket", F.floor(share * _SPLITS_PER_PASS))
-        histogram = _histogram(split, [*key, "lower", "upper"])
+        remaining = materialize(_inside(values, oversized, key), "median-candidates")
+        share = "nanvl((value - low) / (high - low), double(value > low))"
+        histogram = _histogram(remaining, [*key, "lower", "upper"], f"floor({share} * {_SPLITS_PER_PASS})")
+        values = remaining.select(*values.columns)
 
 
-def _histogram(values: DataFrame, key: Sequence[str]) -> DataFrame:
-    buckets = values.groupBy(*key, "magnitude", "bucket").agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    return _with_running_total(buckets, key)
+def _histogram(values: DataFrame, key: Sequence[str], bucket: str) -> DataFrame:
+    buckets = values.selectExpr("*", f"{bucket} AS bucket").groupBy(*key, "magnitude", "bucket")
+    return _with_running_total(buckets.agg(*named(size="count(*)", low="min(value)", high="max(value)")), key)
 
 
 def _with_running_total(buckets: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the summed ``size`` of the key's buckets ``below`` this one and in ``total``."""
-    ordered = Window.partitionBy(*key).orderBy("bucket")
-    so_far = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    whole = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return buckets.withColumns({"below": so_far - F.col("size"), "total": whole})
+    ordered = f"PARTITION BY {listed(*key)} ORDER BY bucket"
+    return buckets.selectExpr(
+        "*",
+        f"sum(size) OVER ({ordered} ROWS UNBOUNDED PRECEDING) - size AS below",
+        f"sum(size) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
+    )
 
 
 def _middle_bands(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,17 +86,27 @@ def _middle_bands(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
     If they fall into two buckets, or into one of equal values, then ``low`` and ``high`` are the middle values
     themselves, and ``size`` is 0 because nothing is left to search.
     """
-    below = F.col("below")
-    is_open = (F.count("*") == 1) & (F.min("low") < F.max("high"))
-    return (
-        histogram.where((below <= F.col("upper")) & (F.col("lower") < below + F.col("size")))
-        .groupBy(*key)
-        .agg(
-            F.min("magnitude").alias("magnitude"),
-            F.least(F.min("high"), F.max("low")).alias("low"),
-            F.greatest(F.min("high"), F.max("low")).alias("high"),
-            F.when(is_open, F.sum("size")).otherwise(0).alias("size"),
-            F.max(F.col("lower") - below).alias("lower"),
-            F.max(F.col("upper") - below).alias("upper"),
-        )
+    band = named(
+        magnitude="min(magnitude)",
+        low="least(min(high), max(low))",
+        high="greatest(min(high), max(low))",
+        size="if(count(*) = 1 AND min(low) < max(high), sum(size), 0)",
+        lower="max(lower - below)",
+        upper="max(upper - below)",
+    )
+    return histogram.where("below <= upper AND lower < below + size").groupBy(*key).agg(*band)
+
+
+def _inside(values: DataFrame, bands: DataFrame, key: Sequence[str]) -> DataFrame:
+    return values.join(bands, [*key, "magnitude"]).where("value >= low AND value <= high")
+
+
+def _finished(values: DataFrame, small_bands: DataFrame, key: Sequence[str]) -> DataFrame:
+    settled = small_bands.where("size = 0").selectExpr(*key, "low / 2 + high / 2 AS median")
+    searched = (
+        _inside(values, small_bands.where("size > 0"), key)
+        .groupBy(*key, "lower", "upper")
+        .agg(*named(band="sort_array(collect_list(value))"))
+        .selectExpr(*key, "band[int(lower)] / 2 + band[int(upper)] / 2 AS median")
     )
+    return settled.union(searched)

@@ -1,158 +1,152 @@
-"""From landed replies to profiles, metric points, fact-shaped rows and rejects."""
+"""From landed replies to profiles, metric points, fact-shaped rows and rejects.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Each ``decode_`` function adds a ``reason``, which is null for a usable reply, and keeps the ``body`` only where it is
+not. A reply may have landed several times; rows with the same ``response_id`` are copies.
+"""
+
+from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import parse_period, period_problem
+from quartermill.functions.expressions import assigned, is_among, named
 from quartermill.functions.numbers import finite
-from quartermill.functions.payloads import accept_repeated_keys, profile_document, series_document
-from quartermill.operators.keys import first_per_key
-from quartermill.schemas import FIGURES, METRIC_KEYS, OK, QUARTERLY, RATE_LIMITED
+from quartermill.functions.payloads import accept_repeated_keys, profile_document, series_document, series_outline
+from quartermill.functions.points import figures_by_period, undated_points
+from quartermill.schemas import FIGURES, METRIC_KEYS, OK, QUARTERLY, RATE_LIMITED, SERIES_KEY
 
 ENVELOPE = ("response_id", "symbol", "fetched_at")
 
+_ANSWERED_BODY = f"if(status = {OK}, body, NULL)"
+_EARNINGS = METRIC_KEYS["eps"]
+
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
-    """Each reply once. Rows with the same id are copies."""
     return replies.dropDuplicates(["response_id"])
 
 
 def calls(profile_replies: DataFrame, metric_replies: DataFrame) -> DataFrame:
     """Both kinds of reply without their bodies, told apart by ``source``."""
-    return profile_replies.select(F.lit("profile").alias("source"), *ENVELOPE, "status").unionByName(
-        metric_replies.select(F.lit("metric").alias("source"), *ENVELOPE, "status")
+    return profile_replies.selectExpr("'profile' AS source", *ENVELOPE, "status").union(
+        metric_replies.selectExpr("'metric' AS source", *ENVELOPE, "status")
     )
 
 
 def decode_profiles(replies: DataFrame) -> DataFrame:
-    """Add ``name``, ``industry``, ``market_cap`` and ``reason``, which is null for a valid reply."""
-    return _decode(replies, profile_document(_answered_body()))
+    """Add ``name``, ``industry`` and ``market_cap`` to profile replies."""
+    return _decode(replies, profile_document(_ANSWERED_BODY))
+
+
+def decode_outlines(replies: DataFrame) -> DataFrame:
+    """Add the quarterly ``metrics`` map to metric replies, with its keys but without the content of its points."""
+    return _decode(replies, series_outline(_ANSWERED_BODY, QUARTERLY))
+
+
+def decode_points(replies: DataFrame, dates_only: bool = False) -> DataFrame:
+    """Add the quarterly ``metrics`` map to metric replies. ``dates_only`` is cheaper if other periods are ignored."""
+    return _decode(replies, series_document(_ANSWERED_BODY, QUARTERLY, _EARNINGS if dates_only else None))
 
 
-def decode_metrics(replies: DataFrame, period_type: str = QUARTERLY, with_points: bool = True) -> DataFrame:
-    """Add the ``metrics`` map of one period type and ``reason``, which is null for a usable reply."""
-    return _decode(replies, series_document(_answered_body(), period_type, with_points))
+def decode_offers(replies: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
+    """Add to metric replies all that a load needs: their ``offers`` and their ``undated`` earnings points."""
+    decoded = _decode(replies, series_document(_ANSWERED_BODY, period_type, _EARNINGS))
+    digest = assigned(offers=figures_by_period("metrics"), undated=undated_points(f"metrics['{_EARNINGS}']"))
+    return decoded.withColumns(digest).drop("metrics")
 
 
 def usable(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+    return decoded.where("reason IS NULL")
 
 
 def rejects(decoded: DataFrame, source: str) -> DataFrame:
     """Each unusable reply once, with its reason and its body."""
-    unusable = decoded.where(F.col("reason").isNotNull())
-    return distinct_replies(unusable.select(F.lit(source).alias("source"), *ENVELOPE, "status", "reason", "body"))
+    unusable = decoded.where("reason IS NOT NULL")
+    return distinct_replies(unusable.selectExpr(f"'{source}' AS source", *ENVELOPE, "status", "reason", "body"))
 
 
-def profiles(decoded: DataFrame) -> DataFrame:
+def profiles(decoded_profiles: DataFrame) -> DataFrame:
     """Company attributes of each valid profile reply. The provider's one industry serves as sector too."""
-    return usable(decoded).select(*ENVELOPE, "name", F.col("industry").alias("sector"), "industry", "market_cap")
+    return usable(decoded_profiles).selectExpr(*ENVELOPE, "name", "industry AS sector", "industry", "market_cap")
 
 
-def keep_loaded_metrics(decoded: DataFrame) -> DataFrame:
-    """Drop from ``metrics`` the keys that the fact table has no column for."""
-    return decoded.withColumn("metrics", F.map_filter("metrics", lambda key, _: key.isin(*METRIC_KEYS.values())))
-
-
-def metric_keys(decoded: DataFrame) -> DataFrame:
+def metric_keys(decoded_outlines: DataFrame) -> DataFrame:
     """Per metric key, how many replies and symbols have it, whatever its value."""
-    listings = decoded.where(F.col("metrics").isNotNull()).select(*ENVELOPE, F.map_keys("metrics").alias("keys"))
     return (
-        distinct_replies(listings)
-        .select("symbol", F.explode("keys").alias("metric"))
+        decoded_outlines.where("metrics IS NOT NULL")
+        .selectExpr("response_id", "symbol", "map_keys(metrics) AS keys")
+        .distinct()
+        .selectExpr("symbol", "explode(keys) AS metric")
         .groupBy("metric")
-        .agg(F.count("*").alias("replies"), F.count_distinct("symbol").alias("symbols"))
-        .withColumn("is_loaded", F.col("metric").isin(*METRIC_KEYS.values()))
+        .agg(*named(replies="count(*)", symbols="count(DISTINCT symbol)"))
+        .withColumns(assigned(is_loaded=is_among("metric", METRIC_KEYS.values())))
     )
 
 
-def points(decoded: DataFrame) -> DataFrame:
+def points(decoded_points: DataFrame) -> DataFrame:
     """One row per array element of each usable reply."""
     return (
-        usable(decoded)
-        .select(*ENVELOPE, F.explode("metrics").alias("metric", "points"))
-        .select(*ENVELOPE, "metric", F.posexplode("points").alias("position", "point"))
-        .select(
+        usable(decoded_points)
+        .selectExpr(*ENVELOPE, "explode(metrics) AS (metric, points)")
+        .selectExpr(*ENVELOPE, "metric", "posexplode(points) AS (position, point)")
+        .selectExpr(
             *ENVELOPE,
             "metric",
             "position",
-            F.col("point.period").alias("period_text"),
-            parse_period(F.col("point.period")).alias("period"),
-            finite(F.col("point.v")).alias("v"),
+            "point.period AS period_text",
+            f"{parse_period('point.period')} AS period",
+            f"{finite('point.v')} AS v",
         )
     )
 
 
-def bad_periods(decoded: DataFrame) -> DataFrame:
-    """Each earnings element whose period is no date, once, with the reason."""
-    return (
-        points(decoded)
-        .where((F.col("metric") == METRIC_KEYS["eps"]) & F.col("period").isNull())
-        .select("response_id", "symbol", "position", "period_text", "v")
-        .distinct()
-        .withColumn("reason", period_problem(F.col("period_text")))
-    )
-
-
-def stranded_periods(decoded: DataFrame) -> DataFrame:
+def stranded_periods(decoded_points: DataFrame) -> DataFrame:
     """Dates for which a symbol's replies list sales, margin or debt, but none lists earnings."""
-    flags = {"has_sales": "sales_per_share", "has_margin": "net_margin", "has_debt": "total_debt_to_equity", "has_eps": "eps"}
-    listed = points(decoded).where(F.col("metric").isin(*METRIC_KEYS.values()))
+    flags = {"has_sales": "sales_per_share", "has_margin": "net_margin", "has_debt": "total_debt_to_equity"}
+    loaded = f"map_filter(metrics, (metric, points) -> {is_among('metric', METRIC_KEYS.values())})"
+    # Most periods have earnings in the same reply, so only the earnings need to mention them.
+    unmatched = f"array_except(points.period, coalesce(metrics['{_EARNINGS}'].period, array()))"
+    texts = f"transform_values({loaded}, (metric, points) -> if(metric = '{_EARNINGS}', points.period, {unmatched}))"
     return (
-        listed.groupBy("symbol", "period", "response_id")
-        .agg(*(F.bool_or(F.col("metric") == METRIC_KEYS[name]).alias(flag) for flag, name in flags.items()))
-        .groupBy("symbol", "period")
-        .agg(*(F.bool_or(flag).alias(flag) for flag in flags), F.count("period").alias("replies"))
-        .where(~F.col("has_eps") & (F.col("replies") > 0))
-        .drop("has_eps")
-    )
-
-
-def offers(decoded: DataFrame) -> DataFrame:
-    """One fact-shaped row per usable reply and spelling of a date in its earnings array.
-
-    Metrics are aligned on the period text, and the first element with that text counts even if it has no value.
-    """
-    position_in = {name: F.when(F.col("metric") == key, F.col("position")) for name, key in METRIC_KEYS.items()}
-    return (
-        points(decoded)
-        .where(F.col("metric").isin(*METRIC_KEYS.values()))
-        .groupBy(*ENVELOPE, "period_text")
+        usable(decoded_points)
+        .selectExpr("symbol", "response_id", f"explode({texts}) AS (metric, texts)")
+        .selectExpr("symbol", "metric", f"if(metric = '{_EARNINGS}', NULL, response_id) AS lister", "explode(texts) AS text")
+        .groupBy("symbol", *named(period=parse_period("text")))
         .agg(
-            F.count(position_in["eps"]).alias("earnings_entries"),
-            *(F.min_by("v", position_in[name]).alias(name) for name in FIGURES),
+            *named(**{flag: f"bool_or(metric = '{METRIC_KEYS[name]}')" for flag, name in flags.items()}),
+            *named(replies="count(DISTINCT lister)", has_earnings="bool_or(lister IS NULL)"),
         )
-        .withColumn("period", F.when(F.col("earnings_entries") > 0, parse_period(F.col("period_text"))))
-        .where(F.col("period").isNotNull())
-        .select(*ENVELOPE, "period", "period_text", *FIGURES)
+        .where("if(has_earnings, NULL, period) IS NOT NULL")
+        .drop("has_earnings")
     )
 
 
-def pivoted(decoded: DataFrame) -> DataFrame:
-    """One fact-shaped row per usable reply and date. Of several spellings of a date, the smallest counts."""
-    return first_per_key(offers(decoded), ["response_id", "period"], ["period_text"]).drop("period_text")
+def offers(decoded_offers: DataFrame) -> DataFrame:
+    """One fact-shaped row per usable reply and date in its earnings array."""
+    return usable(decoded_offers).selectExpr(*ENVELOPE, "inline(offers)")
 
 
-def first_offers(decoded: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
-    """Per symbol and date, the figures of the first reply to land, with its ``response_id``."""
-    first = first_per_key(offers(decoded).drop("fetched_at"), ["symbol", "period"], ["response_id", "period_text"])
-    return first.select("symbol", "period", F.lit(period_type).alias("period_type"), *FIGURES, "response_id")
+def offered_facts(decoded_offers: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
+    """The ``offers`` under the fact table's key, each with the ``response_id`` that it came from."""
+    return offers(decoded_offers).selectExpr(*SERIES_KEY, f"'{period_type}' AS period_type", *FIGURES, "response_id")
 
 
-def _answered_body() -> Column:
-    return F.when(F.col("status") == OK, F.col("body"))
+def bad_periods(decoded_offers: DataFrame) -> DataFrame:
+    """Each earnings point whose period is no date, once, with the reason."""
+    return (
+        usable(decoded_offers)
+        .selectExpr("response_id", "symbol", "inline(undated)")
+        .distinct()
+        .withColumns(assigned(reason=period_problem("period_text")))
+    )
 
 
-def _decode(replies: DataFrame, document: Column) -> DataFrame:
-    """Spread the document's fields into columns, keeping the body only where the reply is rejected.
+def _decode(replies: DataFrame, document: str) -> DataFrame:
+    """Spread the document's fields into columns.
 
     The fields come out of a generator, below which Catalyst pushes no filter on them, so each body is decoded once.
     """
     accept_repeated_keys(replies.sparkSession)
-    status = F.col("status")
-    reason = F.when(status == OK, F.col("problem")).when(status == RATE_LIMITED, "rate_limited").otherwise("http_error")
+    reason = f"CASE status WHEN {OK} THEN problem WHEN {RATE_LIMITED} THEN 'rate_limited' ELSE 'http_error' END"
     return (
-        replies.select("*", F.inline(F.array(document)))
-        .withColumns({"reason": reason, "body": F.when(reason.isNotNull(), F.col("body"))})
+        replies.selectExpr("*", f"inline(array({document}))")
+        .withColumns(assigned(reason=reason, body=f"if({reason} IS NULL, NULL, body)"))
         .drop("problem")
     )

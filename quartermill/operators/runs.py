@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import slot_start
+from quartermill.functions.expressions import all_of, listed, named
 
 SLICE = timedelta(hours=1)
 
-# Symbols with more rows than this are sliced.
-CROWDED_ROWS = 10_000
+# Symbols with more rows than this are sliced. Fewer take one task about a second.
+CROWDED_ROWS = 200_000
 
 # With more crowded symbols than this, all symbols are sliced and no list of them is kept.
 MAX_LISTED_SYMBOLS = 1_000
@@ -28,89 +29,76 @@ class Timeline:
     """How rows form runs.
 
     Rows are grouped by ``key``, which includes ``symbol``, and ordered by ``fetched_at``, then ``row_id``; rows with
-    the same id are copies. ``continues`` receives two consecutive rows as structs of the order columns and
-    ``values``, and tells whether the second belongs to the run of the first.
+    the same id are copies. ``continues`` receives the names of two consecutive rows, which are structs of the order
+    columns and ``values``, and gives the condition under which the second belongs to the run of the first.
     """
 
     key: Sequence[str]
     row_id: str
     values: Sequence[str]
-    continues: Callable[[Column, Column], Column]
+    continues: Callable[[str, str], str]
 
     def runs(self, rows: DataFrame, crowded: Column | None) -> DataFrame:
-        """One row per run: the key, ``version`` from 1, ``first`` and ``last`` row, ``size`` and ``next_start``.
+        """One row per run: the key, ``version`` from 1, its ``opening`` and ``closing`` row, ``size``, ``next_start``.
 
         ``crowded`` selects the symbols to slice (see ``crowded_symbols``); it never affects the result.
         """
+        rows = rows.selectExpr(*self.key, "fetched_at", self.row_id, *self.values)
         if crowded is None:
-            return self._collapse(rows.repartition(*self.key), self.key)
+            return self._collapse(rows.repartition(*self.key).distinct(), self.key)
         return self.runs(rows.where(~crowded), None).unionByName(self._sliced_runs(rows.where(crowded)))
 
-    def _joins(self, previous: Column, current: Column) -> Column:
-        return F.coalesce(previous.isNotNull() & self.continues(previous, current), F.lit(False))
-
-    def _collapse(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        ordered = Window.partitionBy(*group).orderBy("fetched_at", self.row_id)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        fields = ("fetched_at", self.row_id, *self.values)
-        row = F.struct(*fields)
-        starts = (
-            rows.select(*group, *fields)
-            .distinct()
-            .select(
-                *group,
-                "fetched_at",
-                self.row_id,
-                row.alias("first"),
-                F.lag(row).over(ordered).alias("previous"),
-                F.last(row).over(whole).alias("final"),
-                F.row_number().over(ordered).alias("position"),
-                F.count("*").over(whole).alias("rows"),
-            )
-            .where(~self._joins(F.col("previous"), F.col("first")))
-        )
-        return starts.select(
+    def _joins(self, earlier: str, later: str) -> str:
+        return f"coalesce({earlier} IS NOT NULL AND {self.continues(earlier, later)}, false)"
+
+    def _collapse(self, distinct_rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        ordered = f"PARTITION BY {listed(*group)} ORDER BY fetched_at, {self.row_id}"
+        whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        row = f"struct({listed('fetched_at', self.row_id, *self.values)})"
+        starts = distinct_rows.selectExpr(
+            "*",
+            f"lag({row}) OVER ({ordered}) AS previous",
+            f"last({row}) OVER ({whole}) AS final",
+            f"row_number() OVER ({ordered}) AS place",
+            f"count(*) OVER ({whole}) AS places",
+        ).where(f"NOT {self._joins('previous', row)}")
+        return starts.selectExpr(
             *group,
-            F.row_number().over(ordered).alias("version"),
-            "first",
-            F.coalesce(F.lead("previous").over(ordered), "final").alias("last"),
-            (F.coalesce(F.lead("position").over(ordered), F.col("rows") + 1) - F.col("position")).alias("size"),
-            F.lead("fetched_at").over(ordered).alias("next_start"),
+            f"row_number() OVER ({ordered}) AS version",
+            f"{row} AS opening",
+            f"coalesce(lead(previous) OVER ({ordered}), final) AS closing",
+            f"coalesce(lead(place) OVER ({ordered}), places + 1) - place AS size",
+            f"lead(fetched_at) OVER ({ordered}) AS next_start",
         )
 
     def _sliced_runs(self, rows: DataFrame) -> DataFrame:
         group = [*self.key, "slice"]
-        pieces = self._collapse(rows.withColumn("slice", slot_start(F.col("fetched_at"), SLICE)), group)
-        ordered = Window.partitionBy(*self.key).orderBy("slice")
+        pieces = self._collapse(rows.distinct().selectExpr("*", f"{slot_start('fetched_at', SLICE)} AS slice"), group)
+        ordered = f"PARTITION BY {listed(*self.key)} ORDER BY slice"
         slices = (
             pieces.groupBy(*group)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("pieces"))
-            .withColumn("previous", F.lag("last").over(ordered))
-            .withColumn("new_runs", F.col("pieces") - self._joins(F.col("previous"), F.col("first")).cast("int"))
-            .select(
+            .agg(*named(opening="min(opening)", closing="max(closing)", pieces="count(*)"))
+            .selectExpr("*", f"lag(closing) OVER ({ordered}) AS previous")
+            .selectExpr(
                 *group,
-                (F.sum("new_runs").over(ordered) - F.col("pieces")).alias("offset"),
-                F.lead("first.fetched_at").over(ordered).alias("next_slice_start"),
+                f"sum(pieces - int({self._joins('previous', 'opening')})) OVER ({ordered}) - pieces AS runs_before",
+                f"lead(opening.fetched_at) OVER ({ordered}) AS next_slice_start",
             )
         )
-        return (
-            pieces.join(slices, group)
-            .withColumn("version", (F.col("version") + F.col("offset")).cast("int"))
-            .groupBy(*self.key, "version")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.sum("size").alias("size"),
-                F.max_by(F.coalesce("next_start", "next_slice_start"), "slice").alias("next_start"),
-            )
+        stitched = named(
+            opening="min(opening)",
+            closing="max(closing)",
+            size="sum(size)",
+            next_start="max_by(coalesce(next_start, next_slice_start), slice)",
         )
+        return pieces.join(slices, group).groupBy(*self.key, *named(version="int(version + runs_before)")).agg(*stitched)
 
 
 def unchanged_values(key: Sequence[str], row_id: str, values: Sequence[str]) -> Timeline:
     """A timeline whose runs last as long as all of ``values`` stay the same, with null equal to null."""
 
-    def same(previous: Column, current: Column) -> Column:
-        return F.struct(*(previous[name] for name in values)) == F.struct(*(current[name] for name in values))
+    def same(earlier: str, later: str) -> str:
+        return all_of(f"{earlier}.{name} <=> {later}.{name}" for name in values)
 
     return Timeline(key, row_id, values, same)
 

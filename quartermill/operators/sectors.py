@@ -1,17 +1,18 @@
 """Reports and samples by sector. One sector may hold a large share of all rows, so none is ever sorted whole."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import quarter_label
-from quartermill.operators.features import in_period_order
+from quartermill.functions.expressions import all_of, assigned, listed, named, record
+from quartermill.operators.features import IN_PERIOD_ORDER
 from quartermill.operators.ranking import exact_medians, with_weight_before
-from quartermill.operators.symbol_models import BEATS, INSUFFICIENT_DATA
-from quartermill.schemas import PREDICTORS, QUARTERLY, TARGET
+from quartermill.operators.symbol_models import PERCENTAGE_ERRORS
+from quartermill.schemas import PREDICTORS, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources.scratch import materialize
 
+# The sector of a symbol that has none, and the label of a total.
 NO_SECTOR = "(none)"
 ALL = "(all)"
 
@@ -28,36 +29,26 @@ def with_sector(rows: DataFrame, companies: DataFrame, *attributes: str) -> Data
 
 def quarterly_medians(features: DataFrame, companies: DataFrame) -> DataFrame:
     """Exact medians of the predictors by sector and calendar quarter, with totals over either and both."""
-    labelled = features.withColumn("quarter", quarter_label(F.col("period")))
+    labelled = features.selectExpr("*", f"{quarter_label('period')} AS quarter")
+    followed = labelled.selectExpr("*", f"lag(quarter) OVER ({IN_PERIOD_ORDER}) AS previous")
     # Marking each symbol's first row, overall and per quarter, turns the distinct counts into plain sums.
-    marked = with_sector(labelled.withColumn("previous", F.lag("quarter").over(in_period_order())), companies).select(
-        "sector",
-        "quarter",
-        *PREDICTORS,
-        F.col("previous").isNull().alias("opens_series"),
-        (~F.col("previous").eqNullSafe(F.col("quarter"))).alias("opens_quarter"),
-    )
-    cells, key = _with_totals(materialize(marked, "sector-quarters"), ["sector", "quarter"])
-    is_first = F.when(F.col("over_quarter"), F.col("opens_series")).otherwise(F.col("opens_quarter"))
-    counts = cells.groupBy(*key).agg(F.count("*").alias("feature_rows"), F.count_if(is_first).alias("symbols"))
-    return counts.join(_medians(cells, key, PREDICTORS), key, "left").drop("over_sector", "over_quarter")
+    marks = ("previous IS NULL AS opens_series", "previous IS DISTINCT FROM quarter AS opens_quarter")
+    marked = with_sector(followed, companies).selectExpr("sector", "quarter", *PREDICTORS, *marks)
+    counts = {"feature_rows": "count(*)", "symbols": "count_if(if(over_quarter, opens_series, opens_quarter))"}
+    return _summary_with_totals(materialize(marked, "sector-quarters"), ["sector", "quarter"], counts, PREDICTORS)
 
 
 def scorecard(verdicts: DataFrame, companies: DataFrame) -> DataFrame:
     """By sector and overall, how often the regression wins and the median percentage errors."""
-    errors = ("mape_lr", "mape_naive")
-    judged = materialize(with_sector(verdicts, companies).select("sector", "verdict", *errors), "sector-verdicts")
-    cells, key = _with_totals(judged, ["sector"])
-    counts = cells.groupBy(*key).agg(
-        F.count("*").alias("symbols"),
-        F.count_if(F.col("verdict") != INSUFFICIENT_DATA).alias("evaluated"),
-        F.count_if(F.col("verdict") == BEATS).alias("beats"),
-    )
-    return (
-        counts.withColumn("beat_share", F.try_divide("beats", "evaluated"))
-        .join(_medians(cells, key, errors), key, "left")
-        .drop("over_sector")
-    )
+    judged = with_sector(verdicts, companies).select("sector", "verdict", *PERCENTAGE_ERRORS)
+    evaluated, beats = "count_if(verdict <> 'INSUFFICIENT_DATA')", "count_if(verdict = 'BEATS')"
+    counts = {
+        "symbols": "count(*)",
+        "evaluated": evaluated,
+        "beats": beats,
+        "beat_share": f"try_divide({beats}, {evaluated})",
+    }
+    return _summary_with_totals(materialize(judged, "sector-verdicts"), ["sector"], counts, list(PERCENTAGE_ERRORS))
 
 
 def growth_leaders(features: DataFrame, companies: DataFrame, places: int) -> DataFrame:
@@ -68,75 +59,72 @@ def growth_leaders(features: DataFrame, companies: DataFrame, places: int) -> Da
     """
     cell = ["sector", "quarter"]
     latest_in_quarter = (
-        features.where(F.col("sales_growth_yoy").isNotNull())
-        .select("symbol", "period", "sales_growth_yoy", quarter_label(F.col("period")).alias("quarter"))
-        .withColumn("is_superseded", F.lead("quarter").over(in_period_order()).eqNullSafe(F.col("quarter")))
-        .where(~F.col("is_superseded"))
+        features.where("sales_growth_yoy IS NOT NULL")
+        .selectExpr(*SERIES_KEY, "sales_growth_yoy", f"{quarter_label('period')} AS quarter")
+        .selectExpr("*", f"lead(quarter) OVER ({IN_PERIOD_ORDER}) AS following")
+        .where("following IS DISTINCT FROM quarter")
     )
     entrants = with_sector(latest_in_quarter, companies, "name")
-    ranking = Window.partitionBy(*cell).orderBy(F.desc("sales_growth_yoy"), "symbol")
+    ranking = "PARTITION BY sector, quarter ORDER BY sales_growth_yoy DESC, symbol"
     return (
-        entrants.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .join(entrants.groupBy(*cell).agg(F.count("*").alias("candidates")), cell)
+        entrants.selectExpr("*", f"row_number() OVER ({ranking}) AS place")
+        .where(f"place <= {places:d}")
+        .join(entrants.groupBy(*cell).agg(*named(candidates="count(*)")), cell)
         .select(*cell, "place", "symbol", "name", "period", "sales_growth_yoy", "candidates")
     )
 
 
 def feature_quantiles(features: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and feature, exact count and extremes and sketched quantiles."""
+    shares = listed(*map(str, QUANTILES.values()))
     summaries = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.percentile_approx(name, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        record(
+            feature=repr(name),
+            value_count=f"count({name})",
+            min_value=f"min({name})",
+            max_value=f"max({name})",
+            quantiles=f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY})",
         )
         for name in (TARGET, *PREDICTORS)
     )
     return (
         with_sector(features, companies)
         .groupBy("sector")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("sector", F.inline("summaries"))
-        .where(F.col("value_count") > 0)
-        .withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .agg(*named(summaries=f"array({listed(*summaries)})"))
+        .selectExpr("sector", "inline(summaries)")
+        .where("value_count > 0")
+        .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
     )
 
 
 def stratified_symbols(facts: DataFrame, companies: DataFrame, one_in: int, seed: int) -> DataFrame:
     """From each sector, exactly one in ``one_in`` symbols, rounded up: those with the lowest seeded hashes."""
-    symbols = (
-        facts.where(F.col("period_type") == QUARTERLY)
-        .groupBy("symbol")
-        .agg(F.count_distinct("period").alias("quarters"))
-    )
-    lots = materialize(with_sector(symbols, companies), "sector-symbols").withColumns(
-        {"lot": F.xxhash64(F.lit(seed), "symbol"), "weight": F.lit(1)}
-    )
-    size = F.col("total_weight")
-    drawn = F.ceil(size / one_in)
+    symbols = facts.where(f"period_type = '{QUARTERLY}'").groupBy("symbol").agg(*named(quarters="count(DISTINCT period)"))
+    lots = with_sector(symbols, companies).selectExpr("*", f"xxhash64({seed:d}, symbol) AS lot", "1 AS weight")
+    drawn = f"ceil(total_weight / {one_in:d})"
     return (
-        with_weight_before(lots, ["sector"], ["lot", "symbol"], F.shiftright("lot", 48))
-        .where(F.col("weight_before") < drawn)
-        .select("symbol", "sector", size.alias("sector_symbols"), "quarters", (size / drawn).alias("weight"))
+        with_weight_before(materialize(lots, "sector-symbols"), ["sector"], ["lot", "symbol"], "shiftright(lot, 48)")
+        .where(f"weight_before < {drawn}")
+        .selectExpr("symbol", "sector", "total_weight AS sector_symbols", "quarters", f"total_weight / {drawn} AS weight")
     )
 
 
-def _with_totals(rows: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Repeat each row for every total it counts in; also return the columns that tell the groups apart."""
-    for name in dimensions:
-        rows = rows.withColumn(f"over_{name}", F.explode(F.lit([False, True])))
-        rows = rows.withColumn(name, F.when(F.col(f"over_{name}"), ALL).otherwise(F.col(name)))
-    return rows, [*dimensions, *(f"over_{name}" for name in dimensions)]
-
+def _summary_with_totals(
+    rows: DataFrame, dimensions: Sequence[str], counts: Mapping[str, str], columns: Sequence[str]
+) -> DataFrame:
+    """A cube of some aggregates and of the exact medians of some columns. The overall row exists even without rows.
 
-def _medians(cells: DataFrame, key: list[str], columns: Sequence[str]) -> DataFrame:
-    values = cells.select(*key, F.posexplode(F.array(*columns)).alias("column", "value"))
-    medians = (
-        F.max(F.when(F.col("column") == index, F.col("median"))).alias(f"median_{name}")
-        for index, name in enumerate(columns)
-    )
-    return exact_medians(values, [*key, "column"]).groupBy(*key).agg(*medians)
+    Each row is repeated for every total that it counts in; ``over_<dimension>`` tells the aggregates which that is.
+    """
+    flags = [f"over_{name}" for name in dimensions]
+    for name, flag in zip(dimensions, flags):
+        rows = rows.selectExpr("*", f"explode(array(false, true)) AS {flag}")
+        rows = rows.withColumns(assigned(**{name: f"if({flag}, '{ALL}', {name})"}))
+    key = [*dimensions, *flags]
+    overall_key = dict.fromkeys(dimensions, repr(ALL)) | dict.fromkeys(flags, "true")
+    overall = rows.where(all_of(flags)).agg(*named(**overall_key, **counts))
+    counted = rows.where(f"NOT {all_of(flags)}").groupBy(*key).agg(*named(**counts)).union(overall)
+    values = rows.selectExpr(*key, f"posexplode(array({listed(*columns)})) AS (variable, value)")
+    by_column = {f"median_{name}": f"max(if(variable = {index}, median, NULL))" for index, name in enumerate(columns)}
+    medians = exact_medians(values, [*key, "variable"]).groupBy(*key).agg(*named(**by_column))
+    return counted.join(medians, key, "left").drop(*flags)

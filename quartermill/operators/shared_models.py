@@ -1,117 +1,93 @@
-"""Models that many symbols share: one for each sector, or one for all."""
+"""Models that many symbols share: one for each sector, or one for all. Tasks only ever exchange sums of their rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.huber import SUM_COUNT, Descent, descend, design_and_target, loss_sums
+from quartermill.functions.expressions import listed, named, number, record
 from quartermill.functions.regression import moments, pooled_least_squares, predict
-from quartermill.operators.symbol_models import model_rmse, naive_rmse, next_eps
-from quartermill.schemas import COEFFICIENTS, MODEL_FIELDS, PREDICTORS, SERIES_KEY, TARGET
-from quartermill.sources.scratch import cached, materialize
-
-# A sector with at most this many training rows, about 2 MB, is fitted robustly within one task.
-MAX_ROWS_IN_TASK = 50_000
-
-# The most large sectors whose coefficients are held and sent to the tasks at one time.
-SECTORS_PER_SEARCH = 5_000
+from quartermill.operators.symbol_models import SQUARED_ERRORS, next_eps
+from quartermill.schemas import COEFFICIENTS, PREDICTORS, SERIES_KEY, TARGET
+from quartermill.sources.scratch import cached
 
 # The forest learns growth cut off at this size, and its errors are capped at it too.
-GROWTH_CAP = 1.0
+GROWTH_CAP = 1
+
+# Next quarter's earnings exceed the current ones, whatever their sign.
+RISES = f"(current_eps * {TARGET} > 0)"
 
 _ROWS_PER_TRAINING_TASK = 2_000_000
-_ROBUST_FIELDS = f"sector string, train_rows bigint, mean_loss double, {MODEL_FIELDS}"
 
 
 def linear_models(train: DataFrame, key: Sequence[str]) -> DataFrame:
     """One least-squares model per key, or one in all for an empty key, from the training part of split rows."""
     return (
         train.groupBy(*key)
-        .agg(
-            F.count_if(F.col("position") == 1).alias("symbols"),
-            F.count("*").alias("train_rows"),
-            moments().alias("moments"),
-        )
-        .where(F.col("train_rows") > 0)
-        .withColumn("model", pooled_least_squares(F.col("moments")))
-        .select(*key, "symbols", "train_rows", "model.*")
+        .agg(*named(symbols="count_if(position = 1)", train_rows="count(*)", moments=moments()))
+        .where("train_rows > 0")
+        .withColumn("model", pooled_least_squares("moments"))
+        .selectExpr(*key, "symbols", "train_rows", "model.*")
     )
 
 
-def with_model(rows: DataFrame, models: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add as ``model`` the coefficients that a model table has for the row's key; null where it has none."""
-    model = F.struct(*COEFFICIENTS).alias("model")
-    if not key:
-        return rows.withColumn("model", models.select(model).scalar())
-    return rows.join(models.select(*key, model), list(key), "left")
+def with_model(rows: DataFrame, models: DataFrame, key: Sequence[str], name: str = "model") -> DataFrame:
+    """Add as one struct the coefficients that a model table has for the row's key; null where it has none."""
+    packed = models.selectExpr(*key, f"struct({listed(*COEFFICIENTS)}) AS {name}")
+    return rows.join(packed, list(key), "left") if key else rows.withColumn(name, packed.scalar())
 
 
 def with_holdout_errors(models: DataFrame, test: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to ``linear_models`` their error on the held-out rows, beside that of forecasting no change."""
-    measures = F.struct(
-        F.count("*").alias("test_rows"), model_rmse(F.col("model")).alias("rmse_lr"), naive_rmse().alias("rmse_naive")
-    )
-    errors = with_model(test, models, key).groupBy(*key).agg(measures.alias("errors"))
+    errors = with_model(test, models, key).groupBy(*key).agg(*named(errors=record(test_rows="count(*)", **SQUARED_ERRORS)))
     tested = models.join(errors, list(key)) if key else models.withColumn("errors", errors.scalar())
-    return tested.select(
-        *key, "symbols", "train_rows", "errors.test_rows", *COEFFICIENTS, "errors.rmse_lr", "errors.rmse_naive"
+    return tested.selectExpr(
+        *key, "symbols", "train_rows", "errors.test_rows", *COEFFICIENTS, *(f"errors.{name}" for name in SQUARED_ERRORS)
     )
 
 
-def robust_models(train: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
-    """Per sector, the linear model of least Huber loss.
-
-    Sectors are counted first. Small ones, which need many steps, run them all inside a task. Large ones need only a
-    few; each is one pass in which all tasks sum up their rows, and nothing but those sums is collected.
-    """
-
-    def fit_in_task(rows: pa.Table) -> pa.Table:
-        descent = descend(*design_and_target(rows.sort_by([(name, "ascending") for name in (TARGET, *PREDICTORS)])))
-        summary = {"sector": rows["sector"][0].as_py(), "train_rows": len(rows), "mean_loss": descent.loss / len(rows)}
-        return pa.Table.from_pylist([summary | dict(zip(COEFFICIENTS, descent.best))])
-
-    rows = materialize(train.select("sector", TARGET, *PREDICTORS), "robust-training")
-    sizes = materialize(rows.groupBy("sector").count(), "sector-sizes")
-    is_small = F.col("count") <= max_rows_in_task
-    small = rows.join(sizes.where(is_small), "sector", "left_semi")
-    models = small.groupBy("sector").applyInArrow(fit_in_task, _ROBUST_FIELDS)
-    large = sizes.where(~is_small).orderBy("sector")
-    while next_sectors := large.take(SECTORS_PER_SEARCH):
-        models = models.union(materialize(_fit_across_tasks(rows, dict(next_sectors)), "robust-models"))
-        large = large.where(F.col("sector") > next_sectors[-1].sector)
-    return models
-
-
-def rises() -> Column:
-    """True if next quarter's earnings exceed the current ones, whatever their sign."""
-    return F.col("current_eps") * F.col(TARGET) > 0
+def scored_with_fallback(rows: DataFrame, by_symbol: DataFrame, by_sector: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Score feature rows that have a ``sector`` with the most specific model there is, named in ``model_scope``."""
+    rows = with_model(rows, by_symbol, ["symbol"], "own")
+    rows = with_model(rows, by_sector, ["sector"], "borrowed")
+    rows = with_model(rows, pooled, [], "pooled")
+    scope = "CASE WHEN own IS NOT NULL THEN 'symbol' WHEN borrowed IS NOT NULL THEN 'sector' ELSE 'pooled' END"
+    return (
+        rows.selectExpr("*", "coalesce(own, borrowed, pooled) AS model")
+        .where("model IS NOT NULL")
+        .selectExpr(
+            *SERIES_KEY,
+            "sector",
+            f"{scope} AS model_scope",
+            "current_eps",
+            f"{predict('model')} AS predicted_growth",
+            f"{next_eps(predict('model'))} AS forecast_eps",
+        )
+    )
 
 
 def direction_model(train: DataFrame) -> DataFrame:
-    """One row of logistic coefficients for ``rises``, penalised by half the sum of the squared slopes."""
-    labelled = train.select(_predictor_vector(), rises().cast("double").alias("label"))
-    rows, risen = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """One row of logistic coefficients for ``RISES``, penalised by half the sum of the squared slopes."""
+    rows, risen = train.selectExpr("count(*)", f"count_if({RISES})").first()
     if 0 < risen < rows:
         # MLlib averages the log loss, so the penalty is divided by the number of rows as well.
-        model = LogisticRegression(regParam=1 / rows, standardization=False, tol=1e-12, maxIter=500).fit(labelled)
+        regression = LogisticRegression(regParam=1 / rows, standardization=False, tol=1e-12, maxIter=500)
+        model = regression.fit(_labelled(train, f"double({RISES})"))
         values = [model.intercept, *model.coefficients]
     else:
         values = [math.inf if risen else -math.inf, *(0.0 for _ in PREDICTORS)]
-    columns = (F.lit(float(value)).alias(name) for name, value in zip(COEFFICIENTS, values))
-    return train.sparkSession.range(1, numPartitions=1).select(*columns)
+    columns = (f"{number(value)} AS {name}" for name, value in zip(COEFFICIENTS, values))
+    return train.sparkSession.range(1, numPartitions=1).selectExpr(*columns)
 
 
 def rise_probabilities(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Score feature rows with a ``direction_model``."""
-    probability = 1 / (1 + F.exp(-predict(F.col("model"))))
-    return with_model(rows, model, []).select(*SERIES_KEY, rises().alias("rises"), probability.alias("probability"))
+    probability = f"1 / (1 + exp(-{predict('model')}))"
+    return with_model(rows, model, []).selectExpr(*SERIES_KEY, f"{RISES} AS rises", f"{probability} AS probability")
 
 
 def growth_forest(train: DataFrame, seed: int) -> RandomForestRegressionModel | None:
@@ -123,33 +99,27 @@ def growth_forest(train: DataFrame, seed: int) -> RandomForestRegressionModel |
     rows = train.count()
     if not rows:
         return None
-    label = F.rint(F.greatest(F.lit(-GROWTH_CAP), F.least(F.col(TARGET), F.lit(GROWTH_CAP))) * 256) / 256
-    labelled = in_fixed_layout(train, SERIES_KEY, rows).select(_predictor_vector(), label.alias("label"))
-    forest = RandomForestRegressor(
-        numTrees=8, maxDepth=6, minInstancesPerNode=50, featureSubsetStrategy="all", seed=seed
-    )
-    with cached(labelled):
+    label = f"rint(greatest(-{GROWTH_CAP}, least({TARGET}, {GROWTH_CAP})) * 256) / 256"
+    forest = RandomForestRegressor(numTrees=8, maxDepth=6, minInstancesPerNode=50, featureSubsetStrategy="all", seed=seed)
+    with cached(_labelled(in_fixed_layout(train, SERIES_KEY, rows), label)) as labelled:
         return forest.fit(labelled)
 
 
 def forest_forecasts(rows: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
     """Score feature rows with a ``growth_forest``; without one, no growth is predicted."""
-    rows = rows.select(*SERIES_KEY, "current_eps", TARGET, _predictor_vector())
-    scored = forest.transform(rows) if forest else rows.withColumn("prediction", F.lit(0.0))
-    return scored.select(
-        *SERIES_KEY,
-        "current_eps",
-        TARGET,
-        F.col("prediction").alias("predicted_growth"),
-        next_eps(F.col("prediction")).alias("forecast_eps"),
+    scored = forest.transform(_with_vector(rows)) if forest else rows.selectExpr("*", "0D AS prediction")
+    return scored.selectExpr(
+        *SERIES_KEY, "current_eps", TARGET, "prediction AS predicted_growth", f"{next_eps('prediction')} AS forecast_eps"
     )
 
 
 def capped_errors(forecasts: DataFrame) -> DataFrame:
     """One row with the mean capped absolute growth error of the forecasts and of predicting no growth."""
-    guesses = {"model_error": F.col("predicted_growth"), "naive_error": F.lit(0.0)}
-    errors = (F.avg(F.least(F.abs(guess - F.col(TARGET)), F.lit(GROWTH_CAP))).alias(n) for n, guess in guesses.items())
-    return forecasts.agg(F.count("*").alias("test_rows"), *errors)
+    return forecasts.selectExpr(
+        "count(*) AS test_rows",
+        f"avg(least(abs({TARGET} - predicted_growth), {GROWTH_CAP})) AS model_error",
+        f"avg(least(abs({TARGET}), {GROWTH_CAP})) AS naive_error",
+    )
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
@@ -157,38 +127,9 @@ def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> Data
     return rows.repartition(max(8, row_count // _ROWS_PER_TRAINING_TASK), *key).sortWithinPartitions(*key)
 
 
-def _predictor_vector() -> Column:
-    return array_to_vector(F.array(*PREDICTORS)).alias("features")
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*PREDICTORS)))
 
 
-def _fit_across_tasks(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    searches = {sector: Descent() for sector in sizes}
-    while trials := {sector: search.trial for sector, search in searches.items() if not search.is_done}:
-        for sector, sums in _loss_sums_by_sector(rows, trials).collect():
-            searches[sector].advance(np.array(sums))
-    results = [
-        (sector, sizes[sector], float(search.loss / sizes[sector]), *search.best.tolist())
-        for sector, search in searches.items()
-    ]
-    return rows.sparkSession.createDataFrame(results, _ROBUST_FIELDS)
-
-
-def _loss_sums_by_sector(rows: DataFrame, trials: dict[str, np.ndarray]) -> DataFrame:
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            design, target = design_and_target(batch)
-            sectors = batch["sector"].dictionary_encode()
-            codes = sectors.indices.to_numpy()
-            members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
-            for sector, own in zip(sectors.dictionary.to_pylist(), members):
-                totals[sector] = totals.get(sector, 0) + loss_sums(design[own], target[own], trials[sector])
-        if totals:
-            yield pa.record_batch({"sector": list(totals), "sums": list(totals.values())})
-
-    return (
-        rows.where(F.col("sector").isin(*trials))
-        .mapInArrow(sum_task, "sector string, sums array<double>")
-        .groupBy("sector")
-        .agg(F.array(*(F.sum(F.get("sums", index)) for index in range(SUM_COUNT))))
-    )
+def _labelled(rows: DataFrame, label: str) -> DataFrame:
+    return _with_vector(rows).selectExpr("features", f"{label} AS label")

@@ -5,172 +5,149 @@ least 80 days after the row before it, so a history grows by at most five rows a
 model lands on the same row as the quarters it is scored on, which spares a join and a second pass over the features.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quartermill.functions.numbers import NEGLIGIBLE, all_known, correlation, last_near_best, mape, rmse, span
+from quartermill.functions.expressions import all_known, let, listed, named, number, record
+from quartermill.functions.numbers import NEGLIGIBLE, correlation, last_near_best, mape, rmse, varies
 from quartermill.functions.regression import expanding_fits, least_squares, leave_one_out_fits, predict, ridge_fits
 from quartermill.functions.resampling import share_of_means_above
-from quartermill.operators.features import in_period_order
-from quartermill.operators.training import MIN_CLEAN_ROWS, is_clean, training_length
+from quartermill.operators.features import IN_PERIOD_ORDER
+from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS, training_length
 from quartermill.schemas import FEATURE_VALUES, PREDICTORS, SERIES_KEY, TARGET
 
-BEATS = "BEATS"
-FAILS = "FAILS"
-INSUFFICIENT_DATA = "INSUFFICIENT_DATA"
-
 # A resample is a win if the regression's mean squared error is lower by more than this.
 WINNING_MARGIN = 1e-12
 
+# A feature row can be scored if it has all predictors and earnings to grow from.
+IS_SCORABLE = f"({all_known(('current_eps', *PREDICTORS))} AND current_eps <> 0)"
 
-def next_eps(growth: Column) -> Column:
-    """Earnings after the row's ``current_eps`` has grown by the given rate. Errors are measured on these."""
-    return F.col("current_eps") * (1 + growth)
-
-
-def actual_eps() -> Column:
-    return next_eps(F.col(TARGET))
 
-
-def model_rmse(model: Column, on: Column | None = None) -> Column:
-    """Aggregate: the model's root mean squared error, over the rows that meet ``on`` if given."""
-    return rmse(actual_eps() if on is None else F.when(on, actual_eps()), next_eps(predict(model)))
+def next_eps(growth: str) -> str:
+    """Earnings after the row's ``current_eps`` has grown by the given rate. Errors are measured on these."""
+    return f"(current_eps * (1 + {growth}))"
 
 
-def naive_rmse(on: Column | None = None) -> Column:
-    """Aggregate: the same for forecasting no change."""
-    return rmse(actual_eps() if on is None else F.when(on, actual_eps()), F.col("current_eps"))
+ACTUAL_EPS = next_eps(TARGET)
 
+# The regression's forecast for a row that has a ``model``, and the baseline's, which expects no change.
+FORECASTS = {"lr": next_eps(predict("model")), "naive": "current_eps"}
 
-def is_scorable() -> Column:
-    """True for a feature row that has all predictors and earnings to grow from."""
-    return all_known(("current_eps", *PREDICTORS)) & (F.col("current_eps") != 0)
+# Aggregates for both forecasts, under the names that the reports give them.
+SQUARED_ERRORS = {f"rmse_{name}": rmse(ACTUAL_EPS, forecast) for name, forecast in FORECASTS.items()}
+PERCENTAGE_ERRORS = {f"mape_{name}": mape(ACTUAL_EPS, forecast) for name, forecast in FORECASTS.items()}
 
 
 def histories(features: DataFrame) -> DataFrame:
     """Per symbol: ``total_rows``, ``clean_rows``, those rows in order as ``history``, and its ``latest`` row."""
-    row = F.struct("period", *FEATURE_VALUES)
-    return features.groupBy("symbol").agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(is_clean()).alias("clean_rows"),
-        F.sort_array(F.collect_list(F.when(is_clean(), row))).alias("history"),
-        F.max_by(row, "period").alias("latest"),
+    row = f"struct({listed('period', *FEATURE_VALUES)})"
+    packed = named(
+        total_rows="count(*)",
+        clean_rows=f"count_if({IS_CLEAN})",
+        last_period="max(period)",
+        history=f"sort_array(collect_list(if({IS_CLEAN}, {row}, NULL)))",
+        latest=f"max_by({row}, period)",
     )
+    return features.groupBy("symbol").agg(*packed)
 
 
 def modelled(packed: DataFrame, min_rows: int = MIN_CLEAN_ROWS) -> DataFrame:
     """The histories that are long enough for a model."""
-    return packed.where(F.col("clean_rows") >= min_rows)
+    return packed.where(f"clean_rows >= {min_rows:d}")
 
 
 def with_holdout(packed: DataFrame) -> DataFrame:
     """Cut each history into the arrays ``train`` and ``test``."""
-    length = F.size("history")
-    cut = training_length(length)
-    return packed.withColumns({"train": F.slice("history", 1, cut), "test": F.slice("history", cut + 1, length)})
+    return packed.selectExpr("* EXCEPT (history, latest)", *_cut("history", "train", "test"))
 
 
 def fitted(packed: DataFrame) -> DataFrame:
     """Hold out the end of each history and add the ``model`` of the rest."""
-    return with_holdout(packed).withColumn("model", least_squares(F.col("train")))
+    return with_holdout(packed).withColumn("model", least_squares("train"))
 
 
 def coefficients(fits: DataFrame) -> DataFrame:
     """The models as a table, with the extent of their training data."""
-    return modelled(fits).select(
+    return modelled(fits).selectExpr(
         "symbol",
-        F.size("train").cast("long").alias("train_rows"),
-        F.array_min("train.period").alias("train_start"),
-        F.array_max("train.period").alias("train_end"),
+        "bigint(size(train)) AS train_rows",
+        "array_min(train.period) AS train_start",
+        "array_max(train.period) AS train_end",
         "model.*",
     )
 
 
+def growth_over_time(fits: DataFrame) -> DataFrame:
+    """The target of every quarter that a model trains or is tested on, beside a zero line."""
+    return (
+        modelled(fits)
+        .selectExpr("symbol", "posexplode(concat(train, test)) AS (place, quarter)")
+        .selectExpr("symbol", "quarter.period", "place + 1 AS position", f"quarter.{TARGET}", "0D AS zero_line")
+    )
+
+
 def holdout_rows(fits: DataFrame) -> DataFrame:
     """Actual earnings, both forecasts and the regression's residual for every held-out quarter."""
     return (
         modelled(fits)
-        .select("symbol", "model", F.inline("test"))
-        .withColumn("predicted_growth", predict(F.col("model")))
-        .select(
+        .selectExpr("symbol", "model", "inline(test)")
+        .selectExpr(
             *SERIES_KEY,
-            "predicted_growth",
-            actual_eps().alias("actual_eps"),
-            next_eps(F.col("predicted_growth")).alias("forecast_lr"),
-            F.col("current_eps").alias("forecast_naive"),
+            f"{predict('model')} AS predicted_growth",
+            f"{ACTUAL_EPS} AS actual_eps",
+            *(f"{forecast} AS forecast_{name}" for name, forecast in FORECASTS.items()),
+            f"{ACTUAL_EPS} - {FORECASTS['lr']} AS residual",
         )
-        .withColumn("residual", F.col("actual_eps") - F.col("forecast_lr"))
     )
 
 
 def verdicts(fits: DataFrame) -> DataFrame:
-    """Per symbol, the errors of regression and baseline on the held-out quarters, and which of them won."""
-    is_modelled = F.col("clean_rows") >= MIN_CLEAN_ROWS
-    verdict = F.when(~is_modelled, INSUFFICIENT_DATA).when(F.col("rmse_lr") < F.col("rmse_naive"), BEATS)
+    """Per symbol, the errors of regression and baseline on the held-out quarters, and which won. A tie fails."""
+    verdict = "CASE WHEN test_rows IS NULL THEN 'INSUFFICIENT_DATA' WHEN rmse_lr < rmse_naive THEN 'BEATS' ELSE 'FAILS' END"
     return (
-        fits.select("*", F.inline_outer(F.when(is_modelled, F.col("test"))))
-        .withColumns({"actual": actual_eps(), "lr": next_eps(predict(F.col("model"))), "naive": F.col("current_eps")})
-        .groupBy("symbol", F.col("latest.period").alias("last_period"), "total_rows", "clean_rows")
-        .agg(
-            F.when(is_modelled, F.count("*")).alias("test_rows"),
-            *(rmse(F.col("actual"), F.col(name)).alias(f"rmse_{name}") for name in ("lr", "naive")),
-            *(mape(F.col("actual"), F.col(name)).alias(f"mape_{name}") for name in ("lr", "naive")),
-        )
-        .withColumn("verdict", verdict.otherwise(FAILS))
+        fits.selectExpr("*", f"inline_outer(if(clean_rows >= {MIN_CLEAN_ROWS}, test, NULL))")
+        .groupBy("symbol", "last_period", "total_rows", "clean_rows")
+        .agg(*named(test_rows="nullif(count(period), 0)", **SQUARED_ERRORS, **PERCENTAGE_ERRORS))
+        .selectExpr("*", f"{verdict} AS verdict")
     )
 
 
 def unmasked_errors(fits: DataFrame) -> DataFrame:
     """Percentage errors over all held-out quarters, which are infinite as soon as one actual is zero."""
-    has_zero = F.bool_or(actual_eps() == 0)
-    forecasts = {"mape_lr": next_eps(predict(F.col("model"))), "mape_naive": F.col("current_eps")}
+    has_zero = f"bool_or({ACTUAL_EPS} = 0)"
+    errors = {name: f"if({has_zero}, double('Infinity'), {error})" for name, error in PERCENTAGE_ERRORS.items()}
     return (
-        fits.select("symbol", "clean_rows", "model", F.inline("test"))
+        fits.selectExpr("symbol", "clean_rows", "model", "inline(test)")
         .groupBy("symbol", "clean_rows")
-        .agg(
-            F.count("*").alias("test_rows"),
-            *(
-                F.when(has_zero, math.inf).otherwise(mape(actual_eps(), forecast)).alias(name)
-                for name, forecast in forecasts.items()
-            ),
-            has_zero.alias("has_zero_actual"),
-        )
+        .agg(*named(test_rows="count(*)", **errors, has_zero_actual=has_zero))
     )
 
 
 def residual_summary(holdout: DataFrame) -> DataFrame:
     """Per symbol, the bias, spread, autocorrelation and drifting spread of the residuals."""
-    residual, step = F.col("residual"), F.col("step")
-    size = F.abs(residual)
+    summary = named(
+        test_rows="count(*)",
+        mean_residual="avg(residual)",
+        residual_stddev="stddev_samp(residual)",
+        max_abs_residual="max(miss)",
+        durbin_watson=f"if(max(miss) >= {NEGLIGIBLE}, sum(step * step) / sum(miss * miss), NULL)",
+        spread_trend=f"if({varies('miss')}, {correlation('miss', 'unix_date(period)')}, NULL)",
+    )
     return (
-        holdout.withColumn("step", residual - F.lag(residual).over(in_period_order()))
+        holdout.selectExpr("*", "abs(residual) AS miss", f"residual - lag(residual) OVER ({IN_PERIOD_ORDER}) AS step")
         .groupBy("symbol")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.avg(residual).alias("mean_residual"),
-            F.stddev_samp(residual).alias("residual_stddev"),
-            F.max(size).alias("max_abs_residual"),
-            F.when(F.max(size) >= NEGLIGIBLE, F.sum(step * step) / F.sum(residual * residual)).alias("durbin_watson"),
-            F.when(span(size) >= NEGLIGIBLE, correlation(size, F.unix_date("period"))).alias("spread_trend"),
-        )
+        .agg(*summary)
     )
 
 
 def win_chances(holdout: DataFrame, draws: int, seed: int) -> DataFrame:
     """Per symbol, how often the regression has the lower squared error when the held-out quarters are resampled."""
-    naive_error = F.col("actual_eps") - F.col("forecast_naive")
     return (
-        holdout.withColumn("gain", naive_error * naive_error - F.col("residual") * F.col("residual"))
+        holdout.selectExpr("symbol", "pow(actual_eps - forecast_naive, 2) - pow(residual, 2) AS gain")
         .groupBy("symbol")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.avg("gain").alias("mean_gain"),
-            F.sort_array(F.collect_list("gain")).alias("gains"),
-        )
-        .withColumn("win_probability", share_of_means_above(F.col("gains"), WINNING_MARGIN, draws, seed))
+        .agg(*named(test_rows="count(*)", mean_gain="avg(gain)", gains="sort_array(collect_list(gain))"))
+        .withColumn("win_probability", share_of_means_above("gains", WINNING_MARGIN, draws, seed))
         .drop("gains")
     )
 
@@ -180,87 +157,87 @@ def projections(packed: DataFrame, horizons: int) -> DataFrame:
 
     Each predicted growth is the next quarter's momentum; the other predictors keep their last values.
     """
-    model = F.col("model")
-
-    def step(growth: Column, earlier_eps: Column) -> Column:
-        return F.struct(growth.alias("predicted_growth"), (earlier_eps * (1 + growth)).alias("forecast_eps"))
-
-    def extend(path: Column, _: Column) -> Column:
-        last = F.element_at(path, -1)
-        growth = predict(model, eps_momentum_qoq=last["predicted_growth"])
-        return F.concat(path, F.array(step(growth, last["forecast_eps"])))
-
-    first = F.array(step(predict(model), F.col("current_eps")))
-    path = F.aggregate(F.array_repeat(F.lit(0), horizons - 1), first, extend)
+    reported = record(predicted_growth="eps_momentum_qoq", forecast_eps="current_eps")
+    following = let(
+        "rate",
+        predict("model", eps_momentum_qoq="path[done].predicted_growth"),
+        record(predicted_growth="rate", forecast_eps="path[done].forecast_eps * (1 + rate)"),
+    )
+    path = f"aggregate(sequence(0, {horizons - 1:d}), array({reported}), (path, done) -> array_append(path, {following}))"
     return (
         modelled(packed)
-        .select("symbol", F.col("clean_rows").alias("train_rows"), "history", "latest.*")
-        .where(is_scorable())
-        .withColumn("model", least_squares(F.col("history")))
-        .select(*SERIES_KEY, "train_rows", "current_eps", F.posexplode(path).alias("index", "step"))
-        .select(*SERIES_KEY, (F.col("index") + 1).alias("horizon"), "train_rows", "current_eps", "step.*")
+        .selectExpr("symbol", "clean_rows AS train_rows", "history", "latest.*")
+        .where(IS_SCORABLE)
+        .withColumn("model", least_squares("history"))
+        .selectExpr("*", f"posexplode({path}) AS (horizon, step)")
+        .where("horizon > 0")
+        .selectExpr(*SERIES_KEY, "horizon", "train_rows", "current_eps", "step.*")
     )
 
 
 def walk_forward_errors(packed: DataFrame) -> DataFrame:
     """Per symbol, the errors when every quarter after the first ten is forecast by a model of all earlier ones."""
-    later = F.slice("history", MIN_CLEAN_ROWS + 1, F.size("history"))
-    verdict = F.when(F.col("rmse_naive") - F.col("rmse_lr") > NEGLIGIBLE, BEATS).otherwise(FAILS)
     return (
         modelled(packed, MIN_CLEAN_ROWS + 1)
-        .select("symbol", later.alias("row"), expanding_fits(F.col("history"), MIN_CLEAN_ROWS).alias("model"))
-        .select("symbol", F.inline(F.arrays_zip("row", "model")))
-        .select("symbol", "model", "row.*")
+        .withColumn("model", expanding_fits("history", MIN_CLEAN_ROWS))
+        .selectExpr("symbol", "model", f"slice(history, {MIN_CLEAN_ROWS + 1}, size(history)) AS quarter")
+        .selectExpr("symbol", "inline(arrays_zip(quarter, model))")
+        .selectExpr("symbol", "model", "quarter.*")
         .groupBy("symbol")
-        .agg(
-            F.count("*").alias("test_rows"),
-            model_rmse(F.col("model")).alias("rmse_lr"),
-            naive_rmse().alias("rmse_naive"),
-        )
-        .withColumn("verdict", verdict)
+        .agg(*named(test_rows="count(*)", **SQUARED_ERRORS))
+        .selectExpr("*", f"if(rmse_naive - rmse_lr > {NEGLIGIBLE}, 'BEATS', 'FAILS') AS verdict")
     )
 
 
 def ablation_errors(packed: DataFrame) -> DataFrame:
     """Per symbol and predictor, the held-out error of the model with and without it."""
-    models = F.col("models")
+    errors = {name: _model_rmse(f"models[{place}]") for place, name in enumerate(("rmse_full", *PREDICTORS))}
     return (
         with_holdout(modelled(packed))
-        .withColumn("models", leave_one_out_fits(F.col("train")))
-        .select("symbol", "models", F.inline("test"))
+        .withColumn("models", leave_one_out_fits("train"))
+        .selectExpr("symbol", "models", "inline(test)")
         .groupBy("symbol")
-        .agg(*(model_rmse(models[index]).alias(name) for index, name in enumerate(("rmse_full", *PREDICTORS))))
+        .agg(*named(**errors))
         .unpivot(["symbol", "rmse_full"], list(PREDICTORS), "left_out", "rmse_without")
-        .select("symbol", "left_out", "rmse_full", "rmse_without")
+        .selectExpr("symbol", "left_out", "rmse_full", "rmse_without")
     )
 
 
 def ridge_choices(packed: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Per symbol, the penalty that does best on the last fifth of its training rows, and its held-out error."""
+    """Per symbol, the penalty that does best on the last fifth of its training rows, and its held-out error.
+
+    Of penalties that do equally well, the strongest is chosen.
+    """
     penalties = tuple(sorted(map(float, penalties)))
-    cut = training_length(F.size("train"))
-    is_test = F.col("index") >= F.col("validation_rows")
+    is_test = "(place >= validation_rows)"
     candidates = (
-        F.struct(
-            F.lit(penalty).alias("penalty"),
-            model_rmse(F.col("trials")[index], on=~is_test).alias("validation_rmse"),
-            model_rmse(F.col("refits")[index], on=is_test).alias("rmse_ridge"),
+        record(
+            penalty=number(penalty),
+            validation_rmse=_model_rmse(f"trials[{index}]", on=f"NOT {is_test}"),
+            rmse_ridge=_model_rmse(f"refits[{index}]", on=is_test),
         )
         for index, penalty in enumerate(penalties)
     )
+    naive = rmse(f"if({is_test}, {ACTUAL_EPS}, NULL)", FORECASTS["naive"])
     return (
         with_holdout(modelled(packed))
-        .select(
-            "symbol",
-            ridge_fits(F.slice("train", 1, cut), penalties).alias("trials"),
-            ridge_fits(F.col("train"), penalties).alias("refits"),
-            (F.size("train") - cut).alias("validation_rows"),
-            F.slice("history", cut + 1, F.size("history")).alias("scored"),
-        )
-        .select("*", F.posexplode("scored").alias("index", "row"))
-        .select("*", "row.*")
+        .selectExpr("*", *_cut("train", "early", "validation"))
+        .withColumns({"trials": ridge_fits("early", penalties), "refits": ridge_fits("train", penalties)})
+        .selectExpr("symbol", "trials", "refits", "size(validation) AS validation_rows", "validation || test AS scored")
+        .selectExpr("*", "posexplode_outer(scored) AS (place, quarter)")
+        .selectExpr("*", "quarter.*")
         .groupBy("symbol")
-        .agg(F.array(*candidates).alias("candidates"), naive_rmse(on=is_test).alias("rmse_naive"))
-        .withColumn("choice", last_near_best(F.col("candidates"), "validation_rmse"))
-        .select("symbol", "choice.*", "rmse_naive")
+        .agg(*named(candidates=f"array({listed(*candidates)})", rmse_naive=naive))
+        .selectExpr("symbol", f"inline(array({last_near_best('candidates', 'validation_rmse')}))", "rmse_naive")
     )
+
+
+def _cut(rows: str, head: str, tail: str) -> list[str]:
+    """Two columns with the training part of an array of rows and with the rest."""
+    length = training_length(f"size({rows})")
+    return [f"slice({rows}, 1, {length}) AS {head}", f"slice({rows}, {length} + 1, size({rows})) AS {tail}"]
+
+
+def _model_rmse(model: str, on: str = "true") -> str:
+    """Aggregate: a model's root mean squared error over the rows that meet ``on``."""
+    return rmse(f"if({on}, {ACTUAL_EPS}, NULL)", next_eps(predict(model)))

@@ -1,79 +1,66 @@
 """Which feature rows a model may use, and how they are split by time."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quartermill.functions.numbers import all_known, z_score
-from quartermill.operators.features import in_period_order, whole_series
+from quartermill.functions.expressions import all_known, assigned, named
+from quartermill.functions.numbers import z_score
+from quartermill.operators.features import SO_FAR, WHOLE_SERIES
 from quartermill.schemas import FEATURE_VALUES, PREDICTORS, SERIES_KEY, TARGET
 
 # A symbol with fewer clean rows gets no model.
 MIN_CLEAN_ROWS = 10
 
-TRAIN = "train"
-TEST = "test"
+# A feature row is clean if it holds no null.
+IS_CLEAN = all_known(FEATURE_VALUES)
 
 
-def is_clean() -> Column:
-    """True for a feature row without nulls."""
-    return all_known(FEATURE_VALUES)
-
-
-def training_length(rows: Column) -> Column:
+def training_length(rows: str) -> str:
     """How many of a symbol's rows train: the earliest 80%, rounded down."""
-    return F.floor(rows * 4 / 5).cast("int")
+    return f"int({rows} * 4 DIV 5)"
 
 
-def numbered_clean_rows(features: DataFrame) -> DataFrame:
-    """Clean rows with their ``position`` from 1 and the symbol's number of ``clean_rows``."""
-    return features.where(is_clean()).withColumns(
-        {"position": F.row_number().over(in_period_order()), "clean_rows": F.count("*").over(whole_series())}
-    )
+def with_split(features: DataFrame) -> DataFrame:
+    """Add the ``position`` among the symbol's clean rows and the ``split``: train, test, or null for an unused row."""
+    split = f"""CASE WHEN NOT {IS_CLEAN} OR clean_rows < {MIN_CLEAN_ROWS} THEN NULL
+                     WHEN position <= {training_length("clean_rows")} THEN 'train'
+                     ELSE 'test' END"""
+    return features.selectExpr(
+        "*",
+        f"int(sum(int({IS_CLEAN})) OVER ({SO_FAR})) AS position",
+        f"sum(int({IS_CLEAN})) OVER ({WHOLE_SERIES}) AS clean_rows",
+    ).selectExpr(*SERIES_KEY, "position", f"{split} AS split", *FEATURE_VALUES)
 
 
 def split_rows(features: DataFrame) -> DataFrame:
-    """The numbered clean rows of symbols that have enough of them, with ``split`` set to train or test."""
-    trains = F.col("position") <= training_length(F.col("clean_rows"))
-    return (
-        numbered_clean_rows(features)
-        .where(F.col("clean_rows") >= MIN_CLEAN_ROWS)
-        .select(*SERIES_KEY, "position", F.when(trains, TRAIN).otherwise(TEST).alias("split"), *FEATURE_VALUES)
-    )
+    """The clean rows of symbols that have enough of them, ``with_split``."""
+    return with_split(features.where(IS_CLEAN)).where("split IS NOT NULL")
 
 
 def training_part(split: DataFrame) -> DataFrame:
-    return split.where(F.col("split") == TRAIN)
+    return split.where("split = 'train'")
 
 
 def held_out_part(split: DataFrame) -> DataFrame:
-    return split.where(F.col("split") == TEST)
+    return split.where("split = 'test'")
 
 
 def readiness(features: DataFrame) -> DataFrame:
     """Per symbol, its numbers of feature rows and clean rows, and whether those are enough for a model."""
     return (
         features.groupBy("symbol")
-        .agg(F.count("*").alias("total_rows"), F.count_if(is_clean()).alias("clean_rows"))
-        .withColumn("is_modelled", F.col("clean_rows") >= MIN_CLEAN_ROWS)
+        .agg(*named(total_rows="count(*)", clean_rows=f"count_if({IS_CLEAN})"))
+        .withColumns(assigned(is_modelled=f"clean_rows >= {MIN_CLEAN_ROWS}"))
     )
 
 
 def scaling_statistics(split: DataFrame) -> DataFrame:
     """Per symbol, the mean and population deviation of each predictor over the training rows."""
-    return (
-        training_part(split)
-        .groupBy("symbol")
-        .agg(
-            *(F.avg(name).alias(f"mean_{name}") for name in PREDICTORS),
-            *(F.stddev_pop(name).alias(f"deviation_{name}") for name in PREDICTORS),
-        )
-    )
+    means = {f"mean_{name}": f"avg({name})" for name in PREDICTORS}
+    deviations = {f"deviation_{name}": f"stddev_pop({name})" for name in PREDICTORS}
+    return training_part(split).groupBy("symbol").agg(*named(**means, **deviations))
 
 
 def standardized(split: DataFrame, statistics: DataFrame) -> DataFrame:
     """Replace the predictors with their standard scores under the symbol's ``scaling_statistics``."""
-    scores = (
-        z_score(F.col(name), F.col(f"mean_{name}"), F.col(f"deviation_{name}")).alias(f"z_{name}")
-        for name in PREDICTORS
-    )
-    return split.join(statistics, "symbol").select(*SERIES_KEY, "split", *scores, TARGET)
+    scores = (f"{z_score(name, f'mean_{name}', f'deviation_{name}')} AS z_{name}" for name in PREDICTORS)
+    return split.join(statistics, "symbol").selectExpr(*SERIES_KEY, "split", *scores, TARGET)

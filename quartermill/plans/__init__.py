@@ -2,5 +2,5 @@
 
 Every job takes a session and a data folder and returns a DataFrame. Jobs that write also take ``warehouse_dir``;
 without it they write to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules restate the results in
-DuckDB SQL, which the tests compare them with.
+DuckDB SQL, which the tests compare them with; no job uses them.
 """

@@ -1,26 +1,21 @@
-"""The feature views, and the selections and tables that are made from them."""
+"""The feature views, and the selections and tables that are made from them.
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+A symbol's series is its quarterly fact rows in period order, with the first-loaded row of each period.
+"""
 
-from quartermill.functions.numbers import all_known
+from pyspark.sql import DataFrame, SparkSession
+
+from quartermill.functions.expressions import all_known, listed
+from quartermill.operators import training
 from quartermill.operators.features import (
     feature_changes,
+    feature_columns,
     feature_rows,
     imputed,
     moving_averages,
     quarterly_series,
     with_growth,
 )
-from quartermill.operators.training import (
-    held_out_part,
-    is_clean,
-    readiness,
-    scaling_statistics,
-    split_rows,
-    standardized,
-    training_part,
-)
 from quartermill.plans.loads import append_staged_metrics
 from quartermill.schemas import FEATURE_VALUES, FEATURES, FIGURES, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources.inputs import DataFolder
@@ -37,9 +32,8 @@ DEFAULT_SYMBOL = "QOVRA.XA"
 def publish_views(facts: DataFrame) -> DataFrame:
     """Create or replace the session's views of imputed rows and of features over a fact table; return the latter."""
     spark = facts.sparkSession
-    imputed(quarterly_series(facts)).select(*SERIES_KEY, *FIGURES).createOrReplaceTempView(PREPROCESSED_VIEW)
-    features = with_growth(spark.table(PREPROCESSED_VIEW)).select(*SERIES_KEY, *FEATURE_VALUES)
-    features.createOrReplaceTempView(FEATURE_VIEW)
+    imputed(quarterly_series(facts)).selectExpr(*SERIES_KEY, *FIGURES).createOrReplaceTempView(PREPROCESSED_VIEW)
+    feature_columns(with_growth(spark.table(PREPROCESSED_VIEW))).createOrReplaceTempView(FEATURE_VIEW)
     return spark.table(FEATURE_VIEW)
 
 
@@ -52,32 +46,43 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both views, and return the features and the growth target of every symbol and quarter."""
+    """Publish the views ``v_preprocessed_data`` and ``v_model_features``, and return the features of every quarter.
+
+    Earnings levels trend, so models predict growth instead: the target is the growth of earnings to the next row. The
+    predictors are sales growth over a year, earnings growth over a quarter, and the imputed margin and debt ratio. A
+    growth feature is null where a gap in the series would stretch it over another span of time.
+    """
     return publish_views(DataFolder(spark, data_dir).facts())
 
 
 def preprocessed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly rows with missing margin and debt filled from the trailing mean, and marked where filled."""
+    """Quarterly rows with missing margin and debt filled from the four rows before, and marked where filled."""
     return imputed(read_series(spark, data_dir))
 
 
 def trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backward-looking five-row averages of all four figures."""
+    """Averages of all four figures over each quarter and the four before it, for trends that use no future data."""
     return moving_averages(read_series(spark, data_dir))
 
 
 def preview_latest_features(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Rebuild both views, and show the newest rows that have year-over-year growth as a check on them."""
-    features = model_features(spark, data_dir).where(F.col("sales_growth_yoy").isNotNull())
-    preview = features.select(*SERIES_KEY, TARGET, "sales_growth_yoy", "eps_momentum_qoq")
-    return preview.orderBy(F.desc("period"), "symbol").limit(rows)
+    """Rebuild both views, and show the newest rows that have year-over-year growth as a check on them.
+
+    From the command line, a failure is reported with its cause and ends the run with status 1.
+    """
+    features = model_features(spark, data_dir).where("sales_growth_yoy IS NOT NULL")
+    preview = features.selectExpr(*SERIES_KEY, TARGET, "sales_growth_yoy", "eps_momentum_qoq")
+    return preview.orderBy(["period", "symbol"], ascending=[False, True]).limit(rows)
 
 
 def symbol_features(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    """One symbol's feature history, oldest first. The filter reaches the scan through the view's windows."""
+    """One symbol's feature history, oldest first.
+
+    The symbol is a bound parameter, and its filter reaches the scan through the view's windows.
+    """
     model_features(spark, data_dir)
     lookup = f"""
-        SELECT row_number() OVER (PARTITION BY symbol ORDER BY period) AS position, period, {", ".join(FEATURE_VALUES)}
+        SELECT row_number() OVER (PARTITION BY symbol ORDER BY period) AS position, period, {listed(*FEATURE_VALUES)}
         FROM {FEATURE_VIEW}
         WHERE symbol = :symbol
         ORDER BY period
@@ -93,56 +98,62 @@ def select_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows without any null, which are the only ones that models see."""
-    return read_features(spark, data_dir).where(is_clean())
+    return read_features(spark, data_dir).where(training.IS_CLEAN)
 
 
 def latest_clean_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The last few clean quarters of every symbol."""
-    recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("period")))
-    ranked = clean_feature_rows(spark, data_dir).select(*SERIES_KEY, recency.alias("recency"), *FEATURE_VALUES)
-    return ranked.where(F.col("recency") <= rows)
+    """The last few clean quarters of every symbol, with ``recency`` 1 for the newest."""
+    recency = "row_number() OVER (PARTITION BY symbol ORDER BY period DESC) AS recency"
+    ranked = clean_feature_rows(spark, data_dir).selectExpr(*SERIES_KEY, recency, *FEATURE_VALUES)
+    return ranked.where(f"recency <= {rows:d}")
 
 
 def model_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's numbers of feature rows and clean rows, and whether it has enough for a model."""
-    return readiness(read_features(spark, data_dir))
+    """Each symbol's numbers of feature rows and clean rows, and whether it has the ten that a model needs."""
+    return training.readiness(read_features(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write ``train_set`` and ``test_set``, split by time, and the ``symbols_left_out`` for too few rows."""
+    """Write each symbol's earliest 80% of clean rows to ``train_set`` and the rest to ``test_set``; return both.
+
+    Nothing is shuffled, so no model is tested on its past. Symbols with too few rows go to ``symbols_left_out``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    with cached(read_features(spark, data_dir)) as features:
-        warehouse.publish("symbols_left_out", readiness(features).where(~F.col("is_modelled")).drop("is_modelled"))
-        split = split_rows(features)
-        return warehouse.publish("train_set", training_part(split)).union(warehouse.publish("test_set", held_out_part(split)))
+    with cached(training.with_split(read_features(spark, data_dir))) as rows:
+        warehouse.publish("symbols_left_out", training.readiness(rows).where("NOT is_modelled").drop("is_modelled"))
+        train = warehouse.publish("train_set", training.training_part(rows))
+        return train.union(warehouse.publish("test_set", training.held_out_part(rows)))
 
 
 def standardized_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Standardise each symbol's predictors by its training rows, and keep the statistics in ``feature_scaling``."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with cached(split_rows(read_features(spark, data_dir))) as split:
-        statistics = warehouse.publish("feature_scaling", scaling_statistics(split))
-        return warehouse.publish("standardized_features", standardized(split, statistics))
+    split = materialize(training.split_rows(read_features(spark, data_dir)), "split-rows")
+    statistics = Warehouse(spark, warehouse_dir).publish("feature_scaling", training.scaling_statistics(split))
+    return training.standardized(split, statistics)
 
 
 def refresh_changed_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the staged rows, bring the stored ``features`` table up to date, and return what that changed."""
+    """Append the staged rows, bring the stored ``features`` table up to date, and return what that added or changed.
+
+    A new quarter gives the row before it a target, and a late one also revises the four rows after it. Only symbols
+    with new fact rows are recomputed.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", DataFolder(spark, data_dir))
     stored, bookmark = stored_features(warehouse), warehouse.bookmark("features")
     if not stored.exists():
         stored.upsert(feature_rows(facts.read()))
-        bookmark.advance(facts.next_commit() - 1)
+        bookmark.advance(facts.last_commit())
     append_staged_metrics(spark, data_dir, warehouse.path)
 
     # Whichever job wrote the commits after the bookmark, only the symbols in them can have other features now.
-    recent = facts.read(after_commit=bookmark.position() or 0)
-    touched = materialize(recent.where(F.col("period_type") == QUARTERLY).select("symbol").distinct(), "touched-symbols")
+    recent = facts.read(after_commit=bookmark.position() or 0).where(f"period_type = '{QUARTERLY}'")
+    touched = materialize(recent.select("symbol").distinct(), "touched-symbols")
     before = stored.read().join(touched, "symbol", "left_semi")
     after = feature_rows(facts.read().join(touched, "symbol", "left_semi"))
-    changes = warehouse.table("feature_changes").append(feature_changes(before, after))
+    changes = warehouse.publish("feature_changes", feature_changes(before, after))
     stored.upsert(changes.drop("change"))
-    bookmark.advance(facts.next_commit() - 1)
+    bookmark.advance(facts.last_commit())
     return changes
 
 

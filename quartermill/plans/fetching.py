@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartermill.operators.fetch_log import due_for_fetch, retried_calls
 from quartermill.operators.keys import highest
 from quartermill.operators.ranking import with_weight_before
-from quartermill.operators.replies import ENVELOPE, calls, decode_metrics
+from quartermill.operators.replies import ENVELOPE, calls, decode_outlines
 from quartermill.operators.runs import crowded_symbols
 from quartermill.schemas import REPLY_TABLES
 from quartermill.sources.inputs import DataFolder, spread
@@ -22,7 +22,11 @@ PLANNED_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
 def fetch_provider_replies(
     spark: SparkSession, data_dir: str, provider: Provider, landing_dir: str, callers: int = 1
 ) -> DataFrame:
-    """Fetch every watchlist symbol's profile and metrics, and land all replies as JSON lines."""
+    """Fetch every watchlist symbol's profile and metrics, and land all replies as JSON lines.
+
+    Each of the ``callers`` pauses between symbols and waits before it retries a refused call. Refusals and errors are
+    landed too, since the reports on fetching need them.
+    """
     return land_replies(DataFolder(spark, data_dir).watchlist(), provider, DataFolder(spark, landing_dir), callers)
 
 
@@ -31,15 +35,13 @@ def land_replies(symbols: DataFrame, provider: Provider, landing: DataFolder, ca
 
     Each table's replies are numbered in the order of the calls, after those that it already holds.
     """
-    fetched = materialize(fetch(symbols, provider, callers), "fetched-replies").withColumn("weight", F.lit(1))
-    in_order = with_weight_before(fetched, ["source"], ["fetched_at", "symbol"], F.date_trunc("hour", "fetched_at"))
-    last_id = F.coalesce(
-        *(
-            F.when(F.col("source") == source, highest(landing.read(table), "response_id") if landing.has(table) else 0)
-            for source, table in REPLY_TABLES.items()
-        )
+    fetched = materialize(fetch(symbols, provider, callers), "fetched-replies").selectExpr("*", "1 AS weight")
+    in_order = with_weight_before(fetched, ["source"], ["fetched_at", "symbol"], "unix_seconds(fetched_at) DIV 60")
+    last_ids = (
+        f"WHEN '{source}' THEN {highest(landing.read(table), 'response_id') if landing.has(table) else 0:d}"
+        for source, table in REPLY_TABLES.items()
     )
-    numbered = in_order.withColumn("response_id", last_id + F.col("weight_before") + 1)
+    numbered = in_order.selectExpr("*", f"CASE source {' '.join(last_ids)} END + weight_before + 1 AS response_id")
     replies = materialize(numbered.select("source", *ENVELOPE, "status", "body"), "numbered-replies")
     for source, table in REPLY_TABLES.items():
         landing.land(table, replies.where(F.col("source") == source).drop("source"))
@@ -53,9 +55,9 @@ def refetch_worklist(
     run_at: datetime = PLANNED_RUN,
     max_age_days: int = 100,
 ) -> DataFrame:
-    """Write the watchlist symbols that the next run must fetch: those without a recent usable metric reply."""
+    """Write the watchlist symbols without a recent usable metric reply to ``refetch_worklist``, for the next fetch."""
     data = DataFolder(spark, data_dir)
-    decoded = decode_metrics(spread(data.metric_replies()), with_points=False)
+    decoded = decode_outlines(spread(data.metric_replies()))
     due = due_for_fetch(data.watchlist(), decoded, run_at, timedelta(days=max_age_days))
     return Warehouse(spark, warehouse_dir).publish("refetch_worklist", due)
 

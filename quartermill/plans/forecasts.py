@@ -1,12 +1,20 @@
-"""Per-symbol earnings forecasts: fitting them, judging them against baselines, and their chart tables."""
+"""Per-symbol earnings forecasts: fitting them, judging them against baselines, and their charts.
+
+A symbol with at least ten clean feature rows gets a linear regression of next-quarter earnings growth. Its earliest 80%
+of those rows train and the rest are held out. Errors are measured on earnings, not on growth rates, and the yardstick
+is the baseline that expects no change.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.functions.expressions import named
 from quartermill.operators import symbol_models as models
 from quartermill.operators.baselines import dickey_fuller, persistence_errors, smoothing_choices
+from quartermill.operators.charts import Chart
 from quartermill.operators.sectors import scorecard
 from quartermill.plans.features import publish_views, read_features, read_series
 from quartermill.plans.loads import load_companies, load_financial_metrics
@@ -18,41 +26,54 @@ from quartermill.sources.warehouse import Warehouse
 RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 
+GROWTH_CHART = Chart("growth", "earnings growth to the next quarter", {TARGET: "Growth rate"})
+RESIDUAL_CHART = Chart("residual", "errors of the regression", {"residual": "Actual less forecast"}, connects_points=False)
+FORECAST_CHART = Chart(
+    "forecast",
+    "earnings per share in held-out quarters",
+    {"actual_eps": "Actual", "forecast_lr": "Regression", "forecast_naive": "No change"},
+)
+
 
 def refresh_and_evaluate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The whole run: load both tables from the replies, publish the views, and refit and judge every symbol."""
+    """The whole run: load both tables from the replies, publish the views, and refit and judge every symbol.
+
+    Each stage either adds only what is absent or replaces its table in one commit, so after a stop at any stage the
+    job is simply run again.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     companies = load_companies(spark, data_dir, warehouse.path)
     added = load_financial_metrics(spark, data_dir, warehouse.path)
     evaluation = evaluate(publish_views(warehouse.table("financial_metrics").read()), warehouse)
+    findings = [name for name in evaluation.columns if name not in ("symbol", "total_rows")]
     return (
         evaluation.join(companies.select("symbol", "name"), "symbol", "left")
-        .join(added.groupBy("symbol").agg(F.count("*").alias("new_records")), "symbol", "left")
-        .fillna({"new_records": 0})
-        .select("symbol", "name", "new_records", *evaluation.drop("symbol", "total_rows").columns)
+        .join(added.groupBy("symbol").agg(*named(added="count(*)")), "symbol", "left")
+        .selectExpr("symbol", "name", "coalesce(added, 0) AS new_records", *findings)
     )
 
 
 def evaluate_forecasts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, symbol: str | None = None
 ) -> DataFrame:
-    """Judge every symbol's regression, or one symbol's, against the no-change baseline, and write the chart tables."""
-    features = read_features(spark, data_dir)
-    if symbol is not None:
-        features = features.where(F.col("symbol") == symbol)
-    return evaluate(features, Warehouse(spark, warehouse_dir)).drop("last_period")
+    """Judge every symbol's regression, or one symbol's, against the baseline, and write the three chart tables.
+
+    The verdict is BEATS if the regression's root mean squared error on the held-out quarters is lower, else FAILS, or
+    INSUFFICIENT_DATA without a model. Percentage errors leave out quarters whose earnings are zero.
+    """
+    return evaluate(_features_of(spark, data_dir, symbol), Warehouse(spark, warehouse_dir)).drop("last_period")
 
 
 def evaluate(features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit once, write the three chart tables and the ``evaluation``, and return the latter."""
     with cached(models.fitted(models.histories(features))) as fits:
-        _publish_growth_chart(fits, warehouse)
+        warehouse.publish("growth_chart", models.growth_over_time(fits))
         _publish_holdout_charts(fits, warehouse)
         return warehouse.publish("evaluation", models.verdicts(fits))
 
 
 def evaluate_forecasts_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploratory evaluation: two clean rows suffice, and zero actuals stay in the percentage errors."""
+    """The exploratory evaluation: two clean rows suffice, and zero earnings stay in the percentage errors."""
     return models.unmasked_errors(models.fitted(models.modelled(_histories(spark, data_dir), min_rows=2)))
 
 
@@ -62,22 +83,32 @@ def fit_symbol_models(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def stationarity_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the chart table of each modelled symbol's earnings growth over time."""
-    return _publish_growth_chart(_histories(spark, data_dir), Warehouse(spark, warehouse_dir))
+    """Write each modelled symbol's earnings growth over time to ``growth_chart``, to see that it does not drift."""
+    return Warehouse(spark, warehouse_dir).publish("growth_chart", models.growth_over_time(_fits(spark, data_dir)))
 
 
 def holdout_forecasts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the chart tables of forecasts and residuals for every held-out quarter."""
+    """Write actual and forecast earnings of every held-out quarter to ``forecast_chart`` and ``residual_chart``."""
     return _publish_holdout_charts(_fits(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
+def draw_charts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, symbol: str | None = None
+) -> DataFrame:
+    """Draw the growth, forecast and residual charts of every modelled symbol, or of one, as SVG in ``chart_images``."""
+    with cached(models.fitted(models.histories(_features_of(spark, data_dir, symbol)))) as fits:
+        holdout = models.holdout_rows(fits)
+        images = GROWTH_CHART.draw(models.growth_over_time(fits)), FORECAST_CHART.draw(holdout), RESIDUAL_CHART.draw(holdout)
+        return Warehouse(spark, warehouse_dir).publish("chart_images", reduce(DataFrame.union, images))
+
+
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The residual chart in numbers: bias, autocorrelation and changing spread per symbol."""
+    """The residual chart in numbers: bias, autocorrelation and changing spread of each symbol's forecast errors."""
     return models.residual_summary(models.holdout_rows(_fits(spark, data_dir)))
 
 
 def bootstrap_verdict_confidence(spark: SparkSession, data_dir: str, draws: int = 4000, seed: int = 42) -> DataFrame:
-    """How often each symbol's regression still wins when its held-out quarters are resampled."""
+    """Tell firm verdicts from lucky ones: how often the regression wins when the held-out quarters are resampled."""
     return models.win_chances(models.holdout_rows(_fits(spark, data_dir)), draws, seed)
 
 
@@ -87,13 +118,16 @@ def sector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_quarter_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write each symbol's forecast for its next, unreported quarter, from a model of its whole history."""
+    """Write each symbol's forecast for its next, unreported quarter to ``next_quarter_forecasts``.
+
+    Nothing is held out here. A symbol whose last row lacks a predictor gets no forecast rather than an outdated one.
+    """
     forecasts = models.projections(_histories(spark, data_dir), horizons=1).drop("horizon")
     return Warehouse(spark, warehouse_dir).publish("next_quarter_forecasts", forecasts)
 
 
 def recursive_eps_forecast(spark: SparkSession, data_dir: str, horizons: int = 4) -> DataFrame:
-    """Project earnings several quarters ahead by feeding each forecast back into the model."""
+    """Project each symbol's earnings several quarters ahead by feeding every forecast back into its model."""
     return models.projections(_histories(spark, data_dir), horizons).drop("train_rows", "current_eps")
 
 
@@ -108,7 +142,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_model_selection(spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES) -> DataFrame:
-    """Choose each symbol's ridge penalty on its later training quarters, then test it."""
+    """Curb overfitting on short histories: choose each symbol's ridge penalty on its later training quarters."""
     return models.ridge_choices(_histories(spark, data_dir), penalties)
 
 
@@ -118,15 +152,20 @@ def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothing_baseline(spark: SparkSession, data_dir: str, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
-    """A stronger baseline: exponentially smoothed earnings, with the weight chosen per symbol."""
+    """A stronger baseline: exponentially smoothed earnings, with the weight chosen on each symbol's early quarters."""
     return smoothing_choices(read_series(spark, data_dir), weights)
 
 
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Dickey-Fuller test of each modelled symbol's earnings growth."""
+    """The growth chart in one number: a Dickey-Fuller test of each modelled symbol's earnings growth."""
     return dickey_fuller(read_features(spark, data_dir))
 
 
+def _features_of(spark: SparkSession, data_dir: str, symbol: str | None) -> DataFrame:
+    features = read_features(spark, data_dir)
+    return features if symbol is None else features.where(F.col("symbol") == symbol)
+
+
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.histories(read_features(spark, data_dir))
 
@@ -135,13 +174,7 @@ def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fitted(_histories(spark, data_dir))
 
 
-def _publish_growth_chart(histories: DataFrame, warehouse: Warehouse) -> DataFrame:
-    rows = models.modelled(histories).select("symbol", F.posexplode("history").alias("index", "row"))
-    chart = rows.select("symbol", "row.period", (F.col("index") + 1).alias("position"), f"row.{TARGET}")
-    return warehouse.publish("growth_chart", chart.withColumn("zero_line", F.lit(0.0)))
-
-
 def _publish_holdout_charts(fits: DataFrame, warehouse: Warehouse) -> DataFrame:
     forecasts = warehouse.publish("forecast_chart", models.holdout_rows(fits))
-    warehouse.publish("residual_chart", forecasts.select(*SERIES_KEY, "residual", F.lit(0.0).alias("zero_line")))
+    warehouse.publish("residual_chart", forecasts.selectExpr(*SERIES_KEY, "residual", "0D AS zero_line"))
     return forecasts

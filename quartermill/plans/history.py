@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quartermill.operators.merging import dated, known_at, restatements
 from quartermill.operators.replies import decode_profiles, profiles
@@ -18,32 +17,35 @@ CUTOFFS = tuple(date(2024 + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in
 
 
 def company_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write each company's names and industries as versions with validity intervals."""
+    """Write each company's names and industries to ``company_history``, as versions with validity intervals."""
     replies = DataFolder(spark, data_dir).profile_replies()
     timeline = unchanged_values(["symbol"], "response_id", ["name", "industry"])
-    versions = timeline.runs(profiles(decode_profiles(replies)), crowded_symbols(replies)).select(
+    versions = timeline.runs(profiles(decode_profiles(replies)), crowded_symbols(replies)).selectExpr(
         "symbol",
         "version",
-        "first.name",
-        "first.industry",
-        F.col("first.fetched_at").alias("valid_from"),
-        F.col("next_start").alias("valid_to"),
-        F.col("size").alias("replies"),
+        "opening.name",
+        "opening.industry",
+        "opening.fetched_at AS valid_from",
+        "next_start AS valid_to",
+        "size AS replies",
     )
     return Warehouse(spark, warehouse_dir).publish("company_history", versions)
 
 
 def metric_revision_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write every version of each reported period's figures, with the time during which it was the known one."""
+    """Write every version of each reported period's figures to ``metric_revisions``, with when it was known.
+
+    A row that landed late takes its place by the time of its fetch.
+    """
     staged = DataFolder(spark, data_dir).staged()
     timeline = unchanged_values(FACT_KEY, "record_id", FIGURES)
-    versions = timeline.runs(dated(staged), crowded_symbols(staged)).select(
+    versions = timeline.runs(dated(staged), crowded_symbols(staged)).selectExpr(
         *FACT_KEY,
         "version",
-        *(f"first.{name}" for name in FIGURES),
-        F.col("first.fetched_at").alias("known_from"),
-        F.col("next_start").alias("known_to"),
-        F.col("size").alias("sightings"),
+        *(f"opening.{name}" for name in FIGURES),
+        "opening.fetched_at AS known_from",
+        "next_start AS known_to",
+        "size AS sightings",
     )
     return Warehouse(spark, warehouse_dir).publish("metric_revisions", versions)
 

@@ -1,28 +1,21 @@
 """Insert-only loads of the company and fact tables.
 
-A warehouse that lacks one of the tables starts it from the data folder's rows, or empty. Every write is one commit and
-adds only keys that are absent, so a load can be repeated, or restarted after a stop, without any cleanup.
+A stored row is never changed, even if the provider restates it; of several offers for a new key, the first to land
+wins. A warehouse that lacks one of the tables starts it from the data folder's rows, or empty. Every write is one
+commit and adds only keys that are absent, so a load can be repeated, or restarted after a stop, without any cleanup.
 """
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.functions.expressions import named
 from quartermill.operators.fetch_log import load_outcomes
 from quartermill.operators.keys import first_per_key, highest, with_new_ids
-from quartermill.operators.merging import first_staged
-from quartermill.operators.replies import (
-    bad_periods,
-    decode_metrics,
-    decode_profiles,
-    first_offers,
-    keep_loaded_metrics,
-    profiles,
-    rejects,
-)
+from quartermill.operators.merging import dated, first_offers
+from quartermill.operators.replies import bad_periods, decode_offers, decode_profiles, offered_facts, profiles, rejects
 from quartermill.plans.replies import quarantine_periods, quarantine_replies
 from quartermill.schemas import ANNUAL, COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, STAGED
 from quartermill.sources.inputs import DataFolder, spread
@@ -34,37 +27,46 @@ from quartermill.sources.warehouse import Warehouse
 def extract_and_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Load landed profile and metric replies into both tables, and report the outcome per symbol.
+    """Load landed profile and metric replies into both tables, and write the outcome per symbol to ``load_report``.
 
     The replies are read from ``landing_dir``, where the fetch job leaves them as JSON lines, or else from ``data_dir``.
+    Unusable replies and bad periods go to quarantine, and a failed profile does not hold back the symbol's metrics.
     """
     data, landing = DataFolder(spark, data_dir), DataFolder(spark, landing_dir or data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
+    watchlist = data.watchlist()
     companies, facts = warehouse.adopt("companies", data), warehouse.adopt("financial_metrics", data)
     with (
         cached(decode_profiles(landing.profile_replies())) as decoded_profiles,
-        decoded_for_loading(landing.metric_replies()) as decoded_metrics,
-        cached(first_offers(decoded_metrics)) as offered,
+        cached(decode_offers(spread(landing.metric_replies()))) as decoded_metrics,
+        cached(first_offers(offered_facts(decoded_metrics), facts.read(), "response_id")) as offered,
     ):
         added_companies = insert_companies(warehouse, companies, decoded_profiles)
         quarantine_metrics(warehouse, decoded_metrics)
-        added_facts = insert_facts(facts, offered)
-        report = load_outcomes(data.watchlist(), decoded_profiles, added_companies, decoded_metrics, offered, added_facts)
+        insert_facts(facts, offered)
+        report = load_outcomes(watchlist, decoded_profiles, added_companies, decoded_metrics, offered)
         return warehouse.publish("load_report", report)
 
 
 def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add a company for each new symbol from its first valid profile, and return the whole table."""
+    """Add a company for each new symbol from its first valid profile, and return the table with ``is_new``.
+
+    Invalid replies are skipped and kept in ``rejected_replies``.
+    """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     companies = warehouse.adopt("companies", data)
     stored = companies.read()
     with cached(decode_profiles(data.profile_replies())) as decoded:
         added = insert_companies(warehouse, companies, decoded)
-    return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    return stored.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
 
 
 def load_financial_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the quarters in the metric replies that are not stored yet, and return them."""
+    """Add the quarters in the metric replies that are not stored yet, and return them.
+
+    A reply offers one row for each date in its earnings array. Unusable replies are kept in ``rejected_replies``, and
+    earnings entries without a date in ``bad_periods``.
+    """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     added = load_quarters(warehouse, warehouse.adopt("financial_metrics", data), data.metric_replies())
     return added.select(*FACT_KEY, *FIGURES)
@@ -74,8 +76,8 @@ def load_annual_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Add the years in the metric replies that are not stored yet, and return them."""
     data = DataFolder(spark, data_dir)
     facts = Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
-    offered = first_offers(decode_metrics(spread(data.metric_replies()), ANNUAL), ANNUAL)
-    return insert_facts(facts, offered).select(*FACT_KEY, *FIGURES)
+    offered = offered_facts(decode_offers(spread(data.metric_replies()), ANNUAL), ANNUAL)
+    return insert_facts(facts, first_offers(offered, facts.read(), "response_id")).select(*FACT_KEY, *FIGURES)
 
 
 def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,39 +86,40 @@ def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
     Rows without a period are set aside in ``undated_staged_metrics``.
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    undated = data.staged().where(F.col("period").isNull()).dropDuplicates(["record_id"])
+    staged, facts = data.staged(), warehouse.adopt("financial_metrics", data)
+    undated = staged.where("period IS NULL").distinct()
     warehouse.table("undated_staged_metrics", STAGED).append_absent(undated, ["record_id"])
-    return insert_facts(warehouse.adopt("financial_metrics", data), first_staged(data.staged())).drop("id")
+    return insert_facts(facts, first_offers(dated(staged), facts.read(), "record_id")).drop("id")
+
+
+def load_new_replies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Load, in batches, only the metric replies after the last finished batch, and return the added rows.
+
+    This is the load to schedule: it never decodes a reply twice, and a stop costs at most one batch of work.
+    """
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    facts = warehouse.adopt("financial_metrics", data)
+    before = facts.last_commit()
+    for _ in load_in_batches(warehouse, facts, data.metric_replies(), batches):
+        pass
+    return facts.read(after_commit=before).select(*FACT_KEY, *FIGURES)
 
 
 def resume_stopped_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3, stop_in: int = 2
 ) -> DataFrame:
-    """Rehearse a recovery: stop a batched load midway, start it again, and count each symbol's rows.
+    """Rehearse a recovery: stop a batched load midway, start it again, and count each symbol's rows in the table.
 
     The first attempt ends at the worst moment, with batch ``stop_in`` written but not yet recorded as done.
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", data)
-    was_stored = F.col("id") <= highest(facts.read(), "id")
+    was_stored = f"id <= {highest(facts.read(), 'id'):d}"
     for _ in islice(load_in_batches(warehouse, facts, data.metric_replies(), batches), stop_in):
         pass
     load_new_replies(spark, data_dir, warehouse.path, max(batches - stop_in + 1, 1))
-    return facts.read().groupBy("symbol").agg(
-        F.count_if(was_stored).alias("stored_rows"),
-        F.count_if(~was_stored).alias("added_rows"),
-        F.max("period").alias("last_period"),
-    )
-
-
-def load_new_replies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Load, in batches, only the metric replies after the last finished batch, and return the added rows."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    facts = warehouse.adopt("financial_metrics", data)
-    is_new = F.col("id") > highest(facts.read(), "id")
-    for _ in load_in_batches(warehouse, facts, data.metric_replies(), batches):
-        pass
-    return facts.read().where(is_new).select(*FACT_KEY, *FIGURES)
+    counts = named(stored_rows=f"count_if({was_stored})", added_rows=f"count_if(NOT {was_stored})")
+    return facts.read().groupBy("symbol").agg(*counts, *named(last_period="max(period)"))
 
 
 def load_in_batches(warehouse: Warehouse, facts: Table, replies: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -141,33 +144,27 @@ def load_in_batches(warehouse: Warehouse, facts: Table, replies: DataFrame, batc
 
 def load_quarters(warehouse: Warehouse, facts: Table, replies: DataFrame) -> DataFrame:
     """Quarantine what is unusable in some metric replies, insert their new quarters, and return those."""
-    with decoded_for_loading(replies) as decoded:
+    with cached(decode_offers(spread(replies))) as decoded:
         quarantine_metrics(warehouse, decoded)
-        return insert_facts(facts, first_offers(decoded))
-
-
-def decoded_for_loading(replies: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Metric replies decoded once for the several writes of a load, and cut down to the stored figures."""
-    return cached(keep_loaded_metrics(decode_metrics(spread(replies))))
+        return insert_facts(facts, first_offers(offered_facts(decoded), facts.read(), "response_id"))
 
 
-def quarantine_metrics(warehouse: Warehouse, decoded: DataFrame) -> None:
-    quarantine_replies(warehouse, rejects(decoded, "metric"))
-    quarantine_periods(warehouse, bad_periods(decoded))
+def quarantine_metrics(warehouse: Warehouse, decoded_offers: DataFrame) -> None:
+    quarantine_replies(warehouse, rejects(decoded_offers, "metric"))
+    quarantine_periods(warehouse, bad_periods(decoded_offers))
 
 
-def insert_companies(warehouse: Warehouse, companies: Table, decoded: DataFrame) -> DataFrame:
+def insert_companies(warehouse: Warehouse, companies: Table, decoded_profiles: DataFrame) -> DataFrame:
     """Quarantine invalid profiles, insert each new symbol from its first valid one, and return the new companies."""
-    quarantine_replies(warehouse, rejects(decoded, "profile"))
-    first = first_per_key(profiles(decoded), ["symbol"], ["response_id"])
+    quarantine_replies(warehouse, rejects(decoded_profiles, "profile"))
+    first = first_per_key(profiles(decoded_profiles), ["symbol"], ["response_id"])
     return companies.append_absent(first.select("symbol", *COMPANY_ATTRIBUTES), ["symbol"])
 
 
 def insert_facts(facts: Table, offered: DataFrame) -> DataFrame:
-    """Insert, with unused ids, those of some rows with distinct keys that are not stored yet, and return them.
+    """Insert, with unused ids, those of some ``first_offers`` that are not stored yet, and return them.
 
-    Columns beyond the table's own, such as the id of the offering reply, stay in the files as provenance.
+    The id of the offering reply or staged row stays in the files as provenance, outside the table's own columns.
     """
-    stored = facts.read()
-    absent = offered.join(stored.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_anti")
-    return facts.append(with_new_ids(absent.select(F.lit(None).cast("long").alias("id"), "*"), highest(stored, "id")))
+    absent = offered.where("NOT is_stored").selectExpr("bigint(NULL) AS id", "* EXCEPT (is_stored)")
+    return facts.append(with_new_ids(absent, highest(facts.read(), "id")))

@@ -1,85 +1,89 @@
-"""Looking into landed replies, before anything is loaded."""
+"""Looking into landed replies, before anything is loaded.
+
+A profile reply is valid if its status is 200 and its body is a JSON object with the key ``name``. A metric reply is
+usable if its status is 200 and ``series.quarterly`` in its body is an object that holds only arrays. A reply that
+landed twice counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartermill.operators import replies
 from quartermill.operators.features import metric_growth
 from quartermill.operators.keys import last_per_key
 from quartermill.operators.merging import REPLY_ORDER
-from quartermill.operators.replies import (
-    bad_periods,
-    decode_metrics,
-    decode_profiles,
-    distinct_replies,
-    metric_keys,
-    pivoted,
-    points,
-    profiles,
-    rejects,
-    stranded_periods,
-    usable,
-)
-from quartermill.schemas import BAD_PERIODS, REJECTED_REPLIES
+from quartermill.schemas import BAD_PERIODS, OK, REJECTED_REPLIES
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.tables import Table
 from quartermill.sources.warehouse import Warehouse
 
 
 def parse_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company attributes in each valid profile reply."""
-    return profiles(decode_profiles(distinct_replies(DataFolder(spark, data_dir).profile_replies())))
+    """The company attributes in each valid profile reply, as the loads see them."""
+    landed = replies.distinct_replies(DataFolder(spark, data_dir).profile_replies())
+    return replies.profiles(replies.decode_profiles(landed))
 
 
 def list_metric_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which quarterly metrics the provider delivers, for how many symbols, and which of them are loaded."""
-    return metric_keys(_decoded(spark, data_dir, with_points=False))
+    """Which quarterly metrics the provider delivers, in how many replies, for how many symbols, and which are loaded.
+
+    Run it to choose further figures, or to notice that the provider has renamed one.
+    """
+    return replies.metric_keys(replies.decode_outlines(_metric_replies(spark, data_dir)))
 
 
 def flatten_metric_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write every quarterly value of every usable reply as a long table, unloaded metrics included."""
-    replies = distinct_replies(DataFolder(spark, data_dir).metric_replies())
-    return Warehouse(spark, warehouse_dir).publish("metric_points", points(decode_metrics(replies)))
+    """Write every quarterly value of every usable reply to the long table ``metric_points``.
+
+    It keeps what the loads leave out: other metrics, repeated periods and periods that are no date.
+    """
+    answered = replies.distinct_replies(DataFolder(spark, data_dir).metric_replies().where(f"status = {OK}"))
+    return Warehouse(spark, warehouse_dir).publish("metric_points", replies.points(replies.decode_points(answered)))
 
 
 def pivot_quarterly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact-shaped rows that each usable reply offers, one for each of its earnings periods."""
-    return pivoted(_decoded(spark, data_dir))
+    """The fact-shaped rows that each usable reply offers, one for each date in its earnings array."""
+    decoded = replies.usable(replies.decode_offers(_metric_replies(spark, data_dir)))
+    return replies.offers(replies.distinct_replies(decoded))
 
 
 def periods_without_eps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters that loads lose because they come with other figures but never with earnings."""
-    return stranded_periods(_decoded(spark, data_dir))
+    """The quarters that loads lose because they come with sales, margin or debt but never with earnings."""
+    return replies.stranded_periods(replies.decode_points(_metric_replies(spark, data_dir), dates_only=True))
 
 
 def growth_for_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-guarded quarterly and yearly growth of every metric in each symbol's latest usable reply."""
-    return metric_growth(points(last_per_key(usable(_decoded(spark, data_dir)), ["symbol"], REPLY_ORDER)))
+    decoded = replies.usable(replies.decode_points(_metric_replies(spark, data_dir), dates_only=True))
+    return metric_growth(replies.points(last_per_key(decoded, ["symbol"], REPLY_ORDER)))
 
 
 def reject_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine every reply that loads cannot use, with reason and body, and list the quarantine."""
-    decoded_profiles = decode_profiles(DataFolder(spark, data_dir).profile_replies())
-    found = rejects(decoded_profiles, "profile").union(rejects(_decoded(spark, data_dir, with_points=False), "metric"))
+    """Keep every reply that loads cannot use in ``rejected_replies``, with reason and body, and list them."""
+    decoded_profiles = replies.decode_profiles(DataFolder(spark, data_dir).profile_replies())
+    decoded_metrics = replies.decode_outlines(_metric_replies(spark, data_dir))
+    found = replies.rejects(decoded_profiles, "profile").union(replies.rejects(decoded_metrics, "metric"))
     return quarantine_replies(Warehouse(spark, warehouse_dir), found).read().drop("body")
 
 
 def quarantine_bad_periods(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine the earnings entries whose period is no date, and list the quarantine."""
-    return quarantine_periods(Warehouse(spark, warehouse_dir), bad_periods(_decoded(spark, data_dir))).read()
+    """Keep the earnings entries whose period is no date in ``bad_periods``, with the reason, and list them."""
+    found = replies.bad_periods(replies.decode_offers(_metric_replies(spark, data_dir)))
+    return quarantine_periods(Warehouse(spark, warehouse_dir), found).read()
 
 
-def quarantine_replies(warehouse: Warehouse, found: DataFrame) -> Table:
-    """Add the ``rejects`` that the quarantine does not hold yet."""
+def quarantine_replies(warehouse: Warehouse, rejects: DataFrame) -> Table:
+    """Add the rejects that the quarantine does not hold yet."""
     table = warehouse.table("rejected_replies", REJECTED_REPLIES)
-    table.append_absent(found, ["source", "response_id"])
+    table.append_absent(rejects, ["source", "response_id"])
     return table
 
 
-def quarantine_periods(warehouse: Warehouse, found: DataFrame) -> Table:
-    """Add the ``bad_periods`` that the quarantine does not hold yet."""
+def quarantine_periods(warehouse: Warehouse, bad_periods: DataFrame) -> Table:
+    """Add the bad periods that the quarantine does not hold yet."""
     table = warehouse.table("bad_periods", BAD_PERIODS)
-    table.append_absent(found, ["response_id", "position"])
+    table.append_absent(bad_periods, ["response_id", "position"])
     return table
 
 
-def _decoded(spark: SparkSession, data_dir: str, with_points: bool = True) -> DataFrame:
-    return decode_metrics(spread(DataFolder(spark, data_dir).metric_replies()), with_points=with_points)
+def _metric_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DataFolder(spark, data_dir).metric_replies())

@@ -1,14 +1,21 @@
-"""Models and groupings across symbols, so that short histories can borrow from their peers."""
+"""Models and groupings across symbols, so that short histories can borrow from their peers.
+
+They train and are tested on the same quarters as the per-symbol models, which makes their errors comparable.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators import shared_models as models
+from quartermill.operators.keys import last_per_key
 from quartermill.operators.peers import cluster_centres, clustered, nearest_peers, peer_points
+from quartermill.operators.robust_models import robust_models
 from quartermill.operators.sectors import with_sector
+from quartermill.operators.symbol_models import IS_SCORABLE
 from quartermill.operators.training import held_out_part, split_rows, training_part
 from quartermill.plans.features import read_features
+from quartermill.plans.forecasts import fit_symbol_models
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import materialize
 from quartermill.sources.warehouse import Warehouse
@@ -24,13 +31,30 @@ def sector_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _fit_and_test(_sector_split(spark, data_dir), ["sector"], Warehouse(spark, warehouse_dir), "sector_models")
 
 
+def score_latest_quarters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Forecast each symbol's next quarter with its stored model, or else its sector's, or else the pooled one.
+
+    So a history that is too short for a model of its own still gets a forecast. Only models that the warehouse lacks
+    are fitted. The result is written to ``latest_scores``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    trainers = {"symbol_models": fit_symbol_models, "sector_models": sector_models, "pooled_model": pooled_model}
+    for name, train in trainers.items():
+        if not warehouse.table(name).exists():
+            train(spark, data_dir, warehouse.path)
+    latest = last_per_key(read_features(spark, data_dir), ["symbol"], ["period"]).where(IS_SCORABLE)
+    stored = (warehouse.table(name).read() for name in trainers)
+    scores = models.scored_with_fallback(with_sector(latest, DataFolder(spark, data_dir).companies()), *stored)
+    return warehouse.publish("latest_scores", scores)
+
+
 def robust_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a Huber regression per sector, which the huge growth after near-zero earnings cannot dominate."""
-    return models.robust_models(training_part(_sector_split(spark, data_dir)))
+    return robust_models(training_part(_sector_split(spark, data_dir)))
 
 
 def growth_direction_classifier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate the chance that earnings rise in each held-out quarter, and save the ``direction_model``."""
+    """Estimate the chance that earnings rise in each held-out quarter, and save the logistic ``direction_model``."""
     split = materialize(_split(spark, data_dir), "split-rows")
     model = Warehouse(spark, warehouse_dir).publish("direction_model", models.direction_model(training_part(split)))
     return models.rise_probabilities(held_out_part(split), model)
@@ -39,7 +63,10 @@ def growth_direction_classifier(spark: SparkSession, data_dir: str, warehouse_di
 def nonlinear_growth_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """Forecast the held-out quarters with one random forest; save it, and its error beside the baseline's."""
+    """Forecast the held-out quarters with one random forest, for where straight lines fail to beat the baseline.
+
+    The model is saved as ``growth_forest``, and its error is written beside the baseline's to ``growth_forest_errors``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     split = materialize(_split(spark, data_dir), "split-rows")
     forest = models.growth_forest(training_part(split), seed)
@@ -53,7 +80,7 @@ def nonlinear_growth_model(
 def peer_clusters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 8, seed: int = 42
 ) -> DataFrame:
-    """Group symbols with similar fundamentals by k-means, and write the members and the centres."""
+    """Group symbols with similar fundamentals by k-means, and write ``peer_clusters`` and ``peer_cluster_centres``."""
     warehouse = Warehouse(spark, warehouse_dir)
     members = warehouse.publish("peer_clusters", clustered(peer_points(read_features(spark, data_dir)), clusters, seed))
     warehouse.publish("peer_cluster_centres", cluster_centres(members))

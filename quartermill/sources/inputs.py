@@ -16,7 +16,8 @@ READ_OPTIONS = {"mode": "FAILFAST"}
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, as JSON lines in ``<name>.jsonl`` or as a written table.
 
-    The first two may be single files or folders of files. The third makes every warehouse a data folder too.
+    The first two may be single files or folders of files. The third makes every warehouse a data folder too, and is
+    preferred, because it is the one that loads keep current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,10 +36,10 @@ class DataFolder:
         return self.locate(name) is not None or self._written(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        if located := self.locate(name):
-            return self.spark.read.load(*located, schema=INPUT_SCHEMAS[name], **READ_OPTIONS)
         if self._written(name).exists():
             return self._written(name).read()
+        if located := self.locate(name):
+            return self.spark.read.load(*located, schema=INPUT_SCHEMAS[name], **READ_OPTIONS)
         raise FileNotFoundError(f"{self.path} holds no table {name}")
 
     def facts(self) -> DataFrame:

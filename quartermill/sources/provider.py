@@ -1,6 +1,7 @@
 """Calling the data provider from Spark tasks."""
 
 import http.client
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -17,6 +18,9 @@ from quartermill.schemas import RATE_LIMITED
 
 ship_with_tasks(__name__)
 
+# The environment variable that holds the access token, which keeps it out of command lines and code.
+TOKEN_VARIABLE = "QUARTERMILL_TOKEN"
+
 # Takes a URL and returns status and body; both are None if no answer came.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
@@ -50,7 +54,7 @@ class Provider:
 
     profile_url: str
     metric_url: str
-    token: str = field(default="", repr=False)
+    token: str = field(default_factory=lambda: os.environ.get(TOKEN_VARIABLE, ""), repr=False)
     symbol_pause: float = 1
     retry_pause: float = 60
     max_attempts: int = 10

@@ -1,20 +1,27 @@
-"""Written tables: folders of numbered Parquet commits.
+"""Written tables: plain Parquet, with one numbered folder for each write.
 
-A commit is a ``snapshot`` of the whole table or an ``addition`` to it, and counts once Spark has put ``_SUCCESS`` in
-it. No commit is ever changed or removed, so a job that stops midway leaves the table as it was, and a job may read
-the table that it is replacing. A table takes one writer at a time.
+Overwriting Parquet in place loses the table if the job stops, and a stopped append can leave half its files. So each
+write, a commit, goes to a new folder: a ``snapshot`` of the whole table or an ``addition`` to it. It counts once Spark
+has put ``_SUCCESS`` there. Nothing is ever changed or removed, so a job that stops midway leaves the table as it was,
+and a job may read the table that it is replacing. A table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators.keys import last_per_key
 from quartermill.sources import files
 
+# A merged table is folded into one snapshot when it has this many commits.
+MAX_COMMITS = 64
+
 _COMMIT_NAME = re.compile(r"[0-9]{10}-(snapshot|addition)")
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+logger = logging.getLogger(__name__)
 
 
 class Table:
@@ -47,31 +54,31 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **write_options: int | str) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        return self._commit(rows, "snapshot")
+        return self._commit(rows, "snapshot", write_options)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as written."""
-        return self._commit(rows, "addition")
+        return self._commit(rows, "addition", {})
 
     def append_absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and return those."""
         if self.exists():
-            rows = rows.join(self.read(), list(key), "left_anti").select(*rows.columns)
+            rows = rows.join(self.read(), list(key), "left_anti").selectExpr(*rows.columns)
         return self.append(rows)
 
-    def next_commit(self) -> int:
-        """A number above that of every commit begun so far, finished or not."""
-        names = self._commit_names()
-        return _number(names[-1]) + 1 if names else 1
+    def last_commit(self) -> int:
+        """The number of the last commit begun so far, finished or not; 0 without any."""
+        return max(map(_number, self._commit_names()), default=0)
 
     def next_folder(self, kind: str) -> str:
-        return f"{self.path}/{self.next_commit():010d}-{kind}"
+        return f"{self.path}/{self.last_commit() + 1:010d}-{kind}"
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, write_options: dict[str, int | str]) -> DataFrame:
         folder = self.next_folder(kind)
-        rows.write.parquet(folder)
+        rows.write.options(**_WRITE_OPTIONS, **write_options).parquet(folder)
+        logger.info("wrote %s", folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _commit_names(self) -> list[str]:
@@ -79,14 +86,13 @@ class Table:
 
 
 class MergedTable:
-    """A table with one row per key that is updated by writing only what arrived.
+    """A table with one row per key that is updated by appending only what arrived to its ``log``.
 
     ``reduce`` leaves one row per key of the rows it is given, in the same columns, and is applied when the table is
-    read. If it ignores repeats and order, as a minimum or maximum does, then so does the table. Once there are
-    ``max_commits`` commits, they are folded into a snapshot.
+    read. If it ignores repeats and order, as a minimum or maximum does, then so does the table.
     """
 
-    def __init__(self, log: Table, reduce: Callable[[DataFrame], DataFrame], max_commits: int = 64):
+    def __init__(self, log: Table, reduce: Callable[[DataFrame], DataFrame], max_commits: int = MAX_COMMITS):
         self.log = log
         self.reduce = reduce
         self.max_commits = max_commits
@@ -108,11 +114,12 @@ class MergedTable:
 class KeyedTable:
     """A merged table in which the row written last for a key counts, and which can withdraw keys."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_commits: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_commits: int = MAX_COMMITS):
+        def current(versions: DataFrame) -> DataFrame:
+            return last_per_key(versions, key, ["revision"]).where("NOT withdrawn")
+
         log = Table(spark, path, f"{schema}, revision bigint, withdrawn boolean")
-        self._versions = MergedTable(
-            log, lambda rows: last_per_key(rows, key, ["revision"]).where(~F.col("withdrawn")), max_commits
-        )
+        self._versions = MergedTable(log, current, max_commits)
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -120,11 +127,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._versions.read().drop("revision", "withdrawn")
 
-    def upsert(self, rows: DataFrame, withdraw: Column | None = None) -> None:
-        """Write rows with distinct keys. The keys of those that meet ``withdraw`` leave the table."""
-        revision = F.lit(self._versions.log.next_commit()).cast("long")
-        withdrawn = F.lit(False) if withdraw is None else withdraw
-        self._versions.merge(rows.withColumns({"revision": revision, "withdrawn": withdrawn}))
+    def upsert(self, rows: DataFrame, withdraw_if: str = "false") -> None:
+        """Write rows with distinct keys. The keys of those that meet the SQL condition leave the table."""
+        revision = self._versions.log.last_commit() + 1
+        self._versions.merge(rows.selectExpr("*", f"bigint({revision}) AS revision", f"{withdraw_if} AS withdrawn"))
 
 
 class Bookmark:

@@ -38,8 +38,7 @@ def open_stream(data: DataFolder, name: str, warehouse: Warehouse, pace: Pace) -
     replay = warehouse.table(f"replays/{name}")
     if not replay.exists():
         archive = data.read(name)
-        rows_per_file = math.ceil(archive.count() / pace.archive_batches)
-        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(replay.next_folder("snapshot"))
+        replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.archive_batches))
     (folder,) = replay.folders()
     file_count = sum(entry.endswith(".parquet") for entry in files.names_in(data.spark, folder))
     return reader.option("maxFilesPerTrigger", math.ceil(file_count / pace.archive_batches)).parquet(folder)

@@ -1,16 +1,23 @@
 """Features and forecasts that follow the staging stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quartermill.functions.expressions import named
 from quartermill.functions.regression import predict
-from quartermill.operators.features import LOOKBACK, imputed, in_period_order, quarterly_series, with_growth
+from quartermill.operators.features import (
+    IN_PERIOD_ORDER,
+    LOOKBACK,
+    feature_columns,
+    imputed,
+    quarterly_series,
+    with_growth,
+)
 from quartermill.operators.keys import first_per_key
-from quartermill.operators.merging import first_staged
+from quartermill.operators.merging import dated
 from quartermill.operators.shared_models import with_model
-from quartermill.operators.symbol_models import is_scorable, next_eps
+from quartermill.operators.symbol_models import IS_SCORABLE, next_eps
 from quartermill.plans.forecasts import fit_symbol_models
-from quartermill.schemas import FEATURE_VALUES, FEATURES, FIGURE_FIELDS, FIGURES, QUARTERLY, SERIES_KEY
+from quartermill.schemas import FEATURES, FIGURE_FIELDS, FIGURES, QUARTERLY, SERIES_KEY
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.tables import KeyedTable, MergedTable
 from quartermill.sources.warehouse import Warehouse
@@ -27,7 +34,7 @@ class GrowingSeries:
         log = warehouse.table(name, f"symbol string, period date, {FIGURE_FIELDS}, record_id bigint")
         self.table = MergedTable(log, lambda rows: first_per_key(rows, SERIES_KEY, ["record_id"]))
         if not self.table.exists():
-            self.table.merge(quarterly_series(facts).withColumn("record_id", F.lit(_STORED)))
+            self.table.merge(quarterly_series(facts).selectExpr("*", f"{_STORED} AS record_id"))
 
     def extend(self, staged: DataFrame) -> DataFrame:
         """Take in staged rows, and return the feature rows that they may have added or revised.
@@ -35,21 +42,24 @@ class GrowingSeries:
         Only the symbols in the batch are recomputed. A quarter bears on the target of the row before it and on the
         features of the four rows after it, and only those rows are returned; the same ones if the batch is repeated.
         """
-        arrived = self.table.merge(first_staged(staged.where(F.col("period_type") == QUARTERLY)).drop("period_type"))
+        quarters = dated(staged).where(f"period_type = '{QUARTERLY}'").select(*SERIES_KEY, *FIGURES, "record_id")
+        arrived = self.table.merge(self.table.reduce(quarters))
         known = self.table.log.read().join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+        firsts = named(
+            **{name: f"min_by({name}, record_id)" for name in FIGURES},
+            is_streamed=f"min(record_id) <> {_STORED}",
+            is_arrival="min(record_id) <=> min(arrived_id)",
+        )
         # Every commit has at most one row per symbol and date, so one shuffle by symbol serves all further steps.
         series = (
-            known.unionByName(arrived.withColumn("arrived_id", F.col("record_id")), allowMissingColumns=True)
+            known.unionByName(arrived.selectExpr("*", "record_id AS arrived_id"), allowMissingColumns=True)
             .repartition("symbol")
             .groupBy(*SERIES_KEY)
-            .agg(
-                *(F.min_by(name, "record_id").alias(name) for name in FIGURES),
-                (F.min("record_id") != _STORED).alias("is_streamed"),
-                F.min("record_id").eqNullSafe(F.min("arrived_id")).alias("is_arrival"),
-            )
+            .agg(*firsts)
         )
-        is_affected = F.bool_or("is_arrival").over(in_period_order().rowsBetween(-LOOKBACK, 1))
-        return with_growth(imputed(series)).withColumn("is_affected", is_affected).where("is_affected")
+        neighbours = f"{IN_PERIOD_ORDER} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 FOLLOWING"
+        marked = with_growth(imputed(series)).selectExpr("*", f"max(is_arrival) OVER ({neighbours}) AS is_affected")
+        return marked.where("is_affected")
 
 
 def streamed_features(warehouse: Warehouse) -> KeyedTable:
@@ -66,14 +76,14 @@ def streamed_forecasts(warehouse: Warehouse) -> KeyedTable:
 def stream_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Maintain the feature table while staged rows arrive, revising the neighbours of each new or late quarter."""
+    """Maintain ``streamed_features`` while staged rows arrive, revising the neighbours of each new or late quarter."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     series, table = GrowingSeries(warehouse, "feature_series", data.facts()), streamed_features(warehouse)
     if not table.exists():
-        table.upsert(with_growth(imputed(series.table.log.read())).select(*SERIES_KEY, *FEATURE_VALUES))
+        table.upsert(feature_columns(with_growth(imputed(series.table.log.read()))))
 
     def revise(staged: DataFrame) -> None:
-        table.upsert(series.extend(staged).select(*SERIES_KEY, *FEATURE_VALUES))
+        table.upsert(feature_columns(series.extend(staged)))
 
     run(open_stream(data, "staged_metrics", warehouse, pace), revise, warehouse, "features", pace)
     return table.read()
@@ -84,7 +94,8 @@ def stream_score_forecasts(
 ) -> DataFrame:
     """Score arriving quarters with the stored models, and fill in each error once the following quarter comes.
 
-    Models are fitted only if the warehouse has none. A forecast is withdrawn if a late quarter voids its features.
+    Models are fitted only if the warehouse has none. Forecasts are kept in ``streamed_forecasts``, and one is withdrawn
+    if a late quarter voids its features.
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.table("symbol_models").exists():
@@ -95,18 +106,18 @@ def stream_score_forecasts(
     def score(staged: DataFrame) -> None:
         forecasts = (
             with_model(series.extend(staged).where("is_streamed"), models, ["symbol"])
-            .where(F.col("model").isNotNull())
-            .withColumn("predicted_growth", F.when(is_scorable(), predict(F.col("model"))))
-            .select(
+            .where("model IS NOT NULL")
+            .selectExpr("*", f"if({IS_SCORABLE}, {predict('model')}, NULL) AS predicted_growth")
+            .selectExpr(
                 *SERIES_KEY,
                 "current_eps",
                 "predicted_growth",
-                next_eps(F.col("predicted_growth")).alias("forecast_eps"),
-                F.col("next_eps").alias("actual_eps"),
+                f"{next_eps('predicted_growth')} AS forecast_eps",
+                "next_eps AS actual_eps",
             )
-            .withColumn("residual", F.col("actual_eps") - F.col("forecast_eps"))
+            .selectExpr("*", "actual_eps - forecast_eps AS residual")
         )
-        table.upsert(forecasts, withdraw=F.col("predicted_growth").isNull())
+        table.upsert(forecasts, withdraw_if="predicted_growth IS NULL")
 
     run(open_stream(data, "staged_metrics", warehouse, pace), score, warehouse, "score_forecasts", pace)
     return table.read()

@@ -5,7 +5,6 @@ the batch touches. That stretch reaches as far back as the latest straggler, how
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quartermill.functions.dates import micros, slot_start
 from quartermill.operators.fetch_log import HOUR, RETRY_WINDOW, hourly_health, refusal_bursts
@@ -34,17 +33,17 @@ def rate_limit_bursts(warehouse: Warehouse) -> KeyedTable:
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count successful, rate-limited and failed calls per source and hour."""
+    """Count successful, rate-limited and failed calls per source and hour in ``fetch_health``."""
     warehouse = Warehouse(spark, warehouse_dir)
-    log, table = _call_log(warehouse, "seen_calls"), fetch_health(warehouse)
-    hour = F.unix_micros(slot_start(F.col("fetched_at"), HOUR))
+    seen, table = _call_log(warehouse, "seen_calls"), fetch_health(warehouse)
+    hour = f"unix_micros({slot_start('fetched_at', HOUR)}) AS hour"
 
     def recount(batch: DataFrame) -> None:
-        touched = log.merge(batch).select("source", hour.alias("hour")).distinct()
-        since = touched.agg(F.min("hour")).first()[0]
+        touched = seen.merge(batch).selectExpr("source", hour)
+        (since,) = touched.selectExpr("min(hour)").first()
         if since is not None:
-            recent = log.log.read().where(F.col("moment") >= since).withColumn("hour", hour)
-            table.upsert(hourly_health(recent.join(touched, ["source", "hour"], "left_semi")))
+            recent = seen.log.read().where(f"moment >= {since:d}").selectExpr("*", hour)
+            table.upsert(hourly_health(recent.join(touched.distinct(), ["source", "hour"], "left_semi")))
 
     run(_call_stream(DataFolder(spark, data_dir), warehouse, pace), recount, warehouse, "fetch_health", pace)
     return table.read()
@@ -53,22 +52,24 @@ def stream_fetch_health(
 def stream_rate_limit_bursts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Detect spells in which the provider keeps refusing calls. A late refusal may unite two of them."""
+    """Keep the spells in which the provider refuses calls in ``rate_limit_bursts``, to tune the pace of fetching.
+
+    A late refusal may unite two of them.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    log, table = _call_log(warehouse, "seen_refusals"), rate_limit_bursts(warehouse)
-    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    seen, table = _call_log(warehouse, "seen_refusals"), rate_limit_bursts(warehouse)
 
     def regroup(batch: DataFrame) -> None:
-        earliest = log.merge(batch).agg(F.min("moment")).first()[0]
+        (earliest,) = seen.merge(batch).selectExpr("min(moment)").first()
         if earliest is None:
             return
-        reachable = table.read().where(end >= earliest - micros(RETRY_WINDOW))
-        since = reachable.agg(F.least(F.min(start), F.lit(earliest))).first()[0]
-        bursts = refusal_bursts(log.log.read().where(F.col("moment") >= since))
+        reachable = table.read().where(f"unix_micros(ended_at) >= {earliest - micros(RETRY_WINDOW):d}")
+        (since,) = reachable.selectExpr(f"least(unix_micros(min(started_at)), {earliest:d})").first()
+        bursts = refusal_bursts(seen.log.read().where(f"moment >= {since:d}"))
         revised = bursts.join(reachable.select(*_BURST_KEY), list(_BURST_KEY), "full")
-        table.upsert(revised, withdraw=F.col("ended_at").isNull())
+        table.upsert(revised, withdraw_if="ended_at IS NULL")
 
-    refusals = _call_stream(DataFolder(spark, data_dir), warehouse, pace).where(F.col("status") == RATE_LIMITED)
+    refusals = _call_stream(DataFolder(spark, data_dir), warehouse, pace).where(f"status = {RATE_LIMITED}")
     run(refusals, regroup, warehouse, "rate_limit_bursts", pace)
     return table.read()
 
@@ -76,7 +77,7 @@ def stream_rate_limit_bursts(
 def _call_stream(data: DataFolder, warehouse: Warehouse, pace: Pace) -> DataFrame:
     """Both reply streams. ``moment`` repeats the time as a number, by which Parquet can skip old files."""
     streams = (open_stream(data, name, warehouse, pace) for name in ("profile_responses", "metric_responses"))
-    return calls(*streams).withColumn("moment", F.unix_micros("fetched_at"))
+    return calls(*streams).selectExpr("*", "unix_micros(fetched_at) AS moment")
 
 
 def _call_log(warehouse: Warehouse, name: str) -> MergedTable:

@@ -1,7 +1,6 @@
 """Tables that follow the reply and staging streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quartermill.operators.keys import first_per_key
 from quartermill.operators.merging import (
@@ -12,10 +11,10 @@ from quartermill.operators.merging import (
     latest_with_first_time,
     stored_earnings,
 )
-from quartermill.operators.replies import decode_profiles, first_offers, profiles
-from quartermill.plans.loads import decoded_for_loading, quarantine_metrics
+from quartermill.operators.replies import decode_offers, decode_profiles, offered_facts, profiles
+from quartermill.plans.loads import quarantine_metrics
 from quartermill.schemas import COMPANIES, FACT_KEY, FIGURE_FIELDS
-from quartermill.sources.inputs import DataFolder
+from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.scratch import cached
 from quartermill.sources.tables import MergedTable
 from quartermill.sources.warehouse import Warehouse
@@ -55,14 +54,17 @@ def restatement_alerts(warehouse: Warehouse) -> MergedTable:
 def stream_load_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load quarters from metric replies as they land, starting from nothing and ignoring restatements."""
+    """Load quarters into ``first_reported_metrics`` as metric replies land, ignoring restatements.
+
+    The table starts empty. Unusable replies and bad periods go to quarantine and do not stop the stream.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = first_reported_metrics(warehouse)
 
     def load(replies: DataFrame) -> None:
-        with decoded_for_loading(replies) as decoded:
+        with cached(decode_offers(spread(replies))) as decoded:
             quarantine_metrics(warehouse, decoded)
-            table.merge(first_offers(decoded))
+            table.merge(table.reduce(offered_facts(decoded)))
 
     stream = open_stream(DataFolder(spark, data_dir), "metric_responses", warehouse, pace)
     run(stream, load, warehouse, "load_metrics", pace)
@@ -72,11 +74,11 @@ def stream_load_metrics(
 def stream_company_profiles(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each company's newest profile; a late reply never replaces a newer one."""
+    """Keep each company's newest profile in ``current_profiles``; a late reply never replaces a newer one."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = current_profiles(warehouse)
     replies = open_stream(DataFolder(spark, data_dir), "profile_responses", warehouse, pace)
-    stream = profiles(decode_profiles(replies)).withColumn("first_seen_at", F.col("fetched_at"))
+    stream = profiles(decode_profiles(replies)).selectExpr("*", "fetched_at AS first_seen_at")
     run(stream, lambda batch: table.merge(table.reduce(batch)), warehouse, "company_profiles", pace)
     return table.read().drop("response_id")
 
@@ -84,11 +86,11 @@ def stream_company_profiles(
 def stream_upsert_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the latest known figures of every reported period, despite late and repeated deliveries."""
+    """Keep every reported period's newest figures in ``latest_metrics``, despite late and repeated deliveries."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = latest_metrics(warehouse)
     staged = open_stream(DataFolder(spark, data_dir), "staged_metrics", warehouse, pace)
-    stream = dated(staged).withColumn("first_fetched_at", F.col("fetched_at"))
+    stream = dated(staged).selectExpr("*", "fetched_at AS first_fetched_at")
     run(stream, lambda batch: table.merge(table.reduce(batch)), warehouse, "upsert_metrics", pace)
     return table.read()
 
@@ -96,7 +98,7 @@ def stream_upsert_metrics(
 def stream_restatement_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Raise one alert for each new earnings value that contradicts the stored one.
+    """Add one row to ``restatement_alerts`` for each new earnings value that contradicts the stored one.
 
     A known alert is written again only if a late row shows that the value was seen earlier.
     """
@@ -104,10 +106,9 @@ def stream_restatement_alerts(
     table = restatement_alerts(warehouse)
 
     def alert(staged: DataFrame) -> None:
-        known = table.read().select(*_ALERT_KEY, F.col("first_seen_at").alias("known_since"))
+        known = table.read().selectExpr(*_ALERT_KEY, "first_seen_at AS known_since")
         found = contradictions(earnings, staged).join(known, list(_ALERT_KEY), "left")
-        is_news = F.col("known_since").isNull() | (F.col("first_seen_at") < F.col("known_since"))
-        table.merge(found.where(is_news).drop("known_since"))
+        table.merge(found.where("known_since IS NULL OR first_seen_at < known_since").drop("known_since"))
 
     with cached(stored_earnings(data.facts())) as earnings:
         run(open_stream(data, "staged_metrics", warehouse, pace), alert, warehouse, "restatement_alerts", pace)

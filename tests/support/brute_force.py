@@ -264,7 +264,7 @@ def sector_models(data_dir: str) -> Iterator[dict]:
 
 
 def sector_scorecard(data_dir: str) -> Iterator[dict]:
-    groups, sector_of = defaultdict(list), sectors(data_dir)
+    groups, sector_of = defaultdict(list, {"(all)": []}), sectors(data_dir)
     for row in evaluate_forecasts(data_dir):
         groups[sector_of[row["symbol"]]].append(row)
         groups["(all)"].append(row)
