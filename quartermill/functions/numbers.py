@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from quartermill.functions.expressions import assigned
+from quartermill.functions.expressions import assigned, let
 from quartermill.schemas import FIGURES
 
 # Differences and deviations below this are rounding noise.
@@ -35,6 +35,12 @@ def magnitude_bucket(value: str, per_doubling: int) -> str:
     return f"if({value} = 0, 0L, bigint(signum({value})) * floor({positive_exponent} * {per_doubling}))"
 
 
+def array_median(values: str) -> str:
+    """The median of a non-empty array: the mean of the middle two if their number is even."""
+    middle = "(get(ordered, int((size(ordered) - 1) / 2)) + get(ordered, int(size(ordered) / 2))) / 2"
+    return let("ordered", f"sort_array({values})", middle)
+
+
 def last_near_best(candidates: str, error: str) -> str:
     """The last struct of an array whose field ``error`` is, up to noise, the lowest."""
     is_near = f"candidate.{error} <= array_min({candidates}.{error}) + {NEGLIGIBLE}"

@@ -5,6 +5,7 @@ counts, and values are never coerced: ``"1.5"`` is not a number and ``2024`` is
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,13 @@ _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'mism
 _NOT_FROM_A_STRING = r'^(?![0-9]{4}-)(?:[\[{"]|[-+.\w]+$)'
 
 
+class _Reading(NamedTuple):
+    """The type as which a metric's points are read, and what is made of the resulting map of metrics."""
+
+    point_type: str
+    result: Callable[[str], str]
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the session read an object that repeats a key as a variant. Spark has no per-call option for this."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -35,8 +43,12 @@ def profile_document(body: str) -> str:
 
 
 def series_outline(body: str, period_type: str) -> str:
-    """Like ``series_document``, but with empty points, which is cheaper where only keys or problems matter."""
-    return _series(body, period_type, "struct<>", "struct<>", lambda metrics: "false", lambda metrics: metrics)
+    """Like ``series_document``, but ``metrics`` is only the array of keys, which is about twice as fast."""
+
+    def keys(metrics: str) -> str:
+        return f"map_keys({metrics})"
+
+    return _series(body, period_type, _Reading("struct<>", keys), _Reading("struct<>", keys), lambda metrics: "false")
 
 
 def series_document(body: str, period_type: str, verbatim_key: str | None = None) -> str:
@@ -55,41 +67,31 @@ def series_document(body: str, period_type: str, verbatim_key: str | None = None
         point = record(period=_string("point.period"), v=_number("point.v"))
         return f"transform_values({metrics}, (metric, points) -> transform(points, point -> {point}))"
 
-    point_types = ("struct<period string, v double>", "struct<period variant, v variant>")
-    return _series(body, period_type, *point_types, has_coerced_period, with_plain_types)
+    typed = _Reading("struct<period string, v double>", lambda metrics: metrics)
+    loose = _Reading("struct<period variant, v variant>", with_plain_types)
+    return _series(body, period_type, typed, loose, has_coerced_period)
 
 
-def _series(
-    body: str,
-    period_type: str,
-    typed_point: str,
-    variant_point: str,
-    is_doubtful: Callable[[str], str],
-    from_variants: Callable[[str], str],
-) -> str:
+def _series(body: str, period_type: str, typed: _Reading, loose: _Reading, is_doubtful: Callable[[str], str]) -> str:
     """Decode a metric body in one typed pass if it fits the declared shape, as most do.
 
     Only the others are read again as variants, which keep every value's JSON type but cost about three times as much.
     """
+    metrics = f"reply.series.{period_type}"
+    problem = f"""CASE WHEN reply IS NULL THEN 'malformed'
+                       WHEN reply.series IS NULL THEN 'no_series'
+                       WHEN {metrics} IS NULL THEN 'no_{period_type}'
+                       WHEN exists(map_values({metrics}), points -> points IS NULL) THEN 'bad_metric' END"""
+
+    def shape(reading: _Reading) -> str:
+        return f"struct<series struct<{period_type} map<string, array<{reading.point_type}>>>>"
+
+    def document(reading: _Reading) -> str:
+        return record(problem=problem, metrics=reading.result(metrics))
 
-    def shape(point: str) -> str:
-        return f"struct<series struct<{period_type} map<string, array<{point}>>>>"
-
-    def describe(reply: str, metrics: str) -> str:
-        problem = f"""CASE WHEN {reply} IS NULL THEN 'malformed'
-                           WHEN {reply}.series IS NULL THEN 'no_series'
-                           WHEN {reply}.series.{period_type} IS NULL THEN 'no_{period_type}'
-                           WHEN exists(map_values({reply}.series.{period_type}), points -> points IS NULL)
-                           THEN 'bad_metric' END"""
-        return record(problem=problem, metrics=metrics)
-
-    typed, loose = f"typed.series.{period_type}", f"loose.series.{period_type}"
-    repeats_key = f"size(array_distinct(map_keys({typed}))) < size({typed})"
-    variants = f"try_cast({_sole_value(body, 'variant')} AS {shape(variant_point)})"
-    document = f"""CASE WHEN typed IS NULL OR {repeats_key} OR {is_doubtful(typed)}
-                        THEN {let("loose", variants, describe("loose", from_variants(loose)))}
-                        ELSE {describe("typed", typed)} END"""
-    return let("typed", _sole_value(body, shape(typed_point)), document)
+    misfits = f"reply IS NULL OR size(array_distinct(map_keys({metrics}))) < size({metrics}) OR {is_doubtful(metrics)}"
+    second_reading = let("reply", f"try_cast({_sole_value(body, 'variant')} AS {shape(loose)})", document(loose))
+    return let("reply", _sole_value(body, shape(typed)), f"if({misfits}, {second_reading}, {document(typed)})")
 
 
 def _sole_value(body: str, shape: str) -> str:

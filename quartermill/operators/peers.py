@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import let, listed, named, number
 from quartermill.functions.neighbours import Cells, as_matrix, nearest
-from quartermill.functions.numbers import NEGLIGIBLE, z_score
+from quartermill.functions.numbers import NEGLIGIBLE, array_median, z_score
 from quartermill.operators.shared_models import in_fixed_layout
-from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS
+from quartermill.operators.symbol_models import histories, modelled
 from quartermill.schemas import PREDICTORS
 from quartermill.sources.scratch import cached, materialize
 
@@ -33,9 +33,8 @@ _SAMPLE_PER_CELL = 16
 
 def peer_points(features: DataFrame) -> DataFrame:
     """Per modelled symbol, the medians of its predictors, standardised across symbols."""
-    summary = named(clean_rows="count(*)", **{name: f"median({name})" for name in PREDICTORS})
-    modelled = features.where(IS_CLEAN).groupBy("symbol").agg(*summary).where(f"clean_rows >= {MIN_CLEAN_ROWS}")
-    medians = materialize(modelled, "symbol-medians")
+    typical = (f"{array_median(f'history.{name}')} AS {name}" for name in PREDICTORS)
+    medians = materialize(modelled(histories(features)).selectExpr("symbol", *typical), "symbol-medians")
     scales = medians.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in PREDICTORS)).first()
     scores = (
         f"{z_score(name, number(mean or 0), number(deviation or 0))} AS z_{name}"

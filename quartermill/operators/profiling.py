@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import utc_date
-from quartermill.functions.expressions import assigned, listed, named, record
+from quartermill.functions.expressions import listed, named, record
 from quartermill.functions.numbers import correlation
 from quartermill.operators.ranking import average_ranks
 from quartermill.operators.training import IS_CLEAN
@@ -26,22 +26,26 @@ def pairwise_correlations(features: DataFrame) -> DataFrame:
     Only distinct values are ranked, and the ranks are joined back, so a value may be shared by any number of rows.
     """
     names = sorted((TARGET, *PREDICTORS))
-    rounded = [f"rint({name} * 1e{RANK_DECIMALS})" for name in names]
+    pairs = list(combinations(names, 2))
+    coefficients = f"array({listed(*(correlation(left, right) for left, right in pairs))})"
     clean = materialize(features.where(IS_CLEAN).select(*names), "clean-rows")
-    values = clean.selectExpr(f"posexplode(array({listed(*rounded)})) AS (variable, value)")
-    ranks = materialize(average_ranks(values, ["variable"]), "ranks")
-    ranked = clean
-    for index, name in enumerate(names):
-        lookup = ranks.where(f"variable = {index}").selectExpr("value", f"rank AS rank_{name}")
-        ranked = ranked.withColumns(assigned(value=rounded[index])).join(lookup, "value", "left")
-
-    def pair(left: str, right: str) -> str:
-        spearman = correlation(f"rank_{left}", f"rank_{right}")
-        pearson = f"if({spearman} IS NULL, NULL, {correlation(left, right)})"
-        return record(column_a=repr(left), column_b=repr(right), clean_rows="count(*)", pearson=pearson, spearman=spearman)
-
-    pairs = listed(*(pair(left, right) for left, right in combinations(names, 2)))
-    return ranked.agg(*named(pairs=f"array({pairs})")).selectExpr("inline(pairs)")
+    rounded = clean.selectExpr(*(f"rint({name} * 1e{RANK_DECIMALS}) AS {name}" for name in names))
+    results = (
+        record(
+            column_a=repr(left),
+            column_b=repr(right),
+            clean_rows="clean_rows",
+            pearson=f"if(by_rank[{index}] IS NULL, NULL, by_value[{index}])",
+            spearman=f"by_rank[{index}]",
+        )
+        for index, (left, right) in enumerate(pairs)
+    )
+    return (
+        _ranked(rounded)
+        .agg(*named(clean_rows="count(*)", by_rank=coefficients))
+        .withColumn("by_value", clean.selectExpr(coefficients).scalar())
+        .selectExpr(f"inline(array({listed(*results)}))")
+    )
 
 
 def monthly_redundancy(staged: DataFrame) -> DataFrame:
@@ -77,3 +81,13 @@ def heavy_symbols(staged: DataFrame, min_share: float) -> DataFrame:
         .selectExpr("symbol", "approx_rows", "approx_rows / total_rows AS approx_share", "total_rows")
         .where(F.col("approx_share") >= min_share)
     )
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Every value replaced with its average rank in its column."""
+    values = rows.selectExpr(f"posexplode(array({listed(*rows.columns)})) AS (variable, value)")
+    ranks = materialize(average_ranks(values, ["variable"]), "ranks")
+    for index, name in enumerate(rows.columns):
+        lookup = ranks.where(f"variable = {index}").selectExpr("value", f"rank AS {name}")
+        rows = rows.withColumnRenamed(name, "value").join(lookup, "value").drop("value")
+    return rows

@@ -36,7 +36,7 @@ def decode_profiles(replies: DataFrame) -> DataFrame:
 
 
 def decode_outlines(replies: DataFrame) -> DataFrame:
-    """Add the quarterly ``metrics`` map to metric replies, with its keys but without the content of its points."""
+    """Add the keys of their quarterly ``metrics`` to metric replies."""
     return _decode(replies, series_outline(_ANSWERED_BODY, QUARTERLY))
 
 
@@ -71,9 +71,9 @@ def metric_keys(decoded_outlines: DataFrame) -> DataFrame:
     """Per metric key, how many replies and symbols have it, whatever its value."""
     return (
         decoded_outlines.where("metrics IS NOT NULL")
-        .selectExpr("response_id", "symbol", "map_keys(metrics) AS keys")
+        .select("response_id", "symbol", "metrics")
         .distinct()
-        .selectExpr("symbol", "explode(keys) AS metric")
+        .selectExpr("symbol", "explode(metrics) AS metric")
         .groupBy("metric")
         .agg(*named(replies="count(*)", symbols="count(DISTINCT symbol)"))
         .withColumns(assigned(is_loaded=is_among("metric", METRIC_KEYS.values())))
@@ -120,7 +120,7 @@ def stranded_periods(decoded_points: DataFrame) -> DataFrame:
 
 def offers(decoded_offers: DataFrame) -> DataFrame:
     """One fact-shaped row per usable reply and date in its earnings array."""
-    return usable(decoded_offers).selectExpr(*ENVELOPE, "inline(offers)")
+    return _unnested(usable(decoded_offers), "offers", *ENVELOPE)
 
 
 def offered_facts(decoded_offers: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
@@ -130,12 +130,13 @@ def offered_facts(decoded_offers: DataFrame, period_type: str = QUARTERLY) -> Da
 
 def bad_periods(decoded_offers: DataFrame) -> DataFrame:
     """Each earnings point whose period is no date, once, with the reason."""
-    return (
-        usable(decoded_offers)
-        .selectExpr("response_id", "symbol", "inline(undated)")
-        .distinct()
-        .withColumns(assigned(reason=period_problem("period_text")))
-    )
+    undated = _unnested(usable(decoded_offers), "undated", "response_id", "symbol")
+    return undated.distinct().withColumns(assigned(reason=period_problem("period_text")))
+
+
+def _unnested(rows: DataFrame, array: str, *kept: str) -> DataFrame:
+    """One row per struct of an array. Under a plain ``inline``, Catalyst would compute the array three times."""
+    return rows.selectExpr(*kept, f"explode_outer({array}) AS item").where("item IS NOT NULL").selectExpr(*kept, "item.*")
 
 
 def _decode(replies: DataFrame, document: str) -> DataFrame:

@@ -21,6 +21,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """How many entries of a folder Spark would read, which leaves out markers and hidden files."""
+    system, pattern = _resolve(spark, f"{folder}/[^._]*")
+    return len(system.globStatus(pattern))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, location = _resolve(spark, path)

@@ -87,4 +87,4 @@ def fetch(symbols: DataFrame, provider: Provider, callers: int) -> DataFrame:
             for symbol in batch["symbol"].to_pylist():
                 yield pa.RecordBatch.from_pylist(list(provider.calls_for(symbol)), _CALL_SCHEMA)
 
-    return symbols.select("symbol").distinct().repartition(callers, "symbol").mapInArrow(call, _CALL_FIELDS)
+    return symbols.select("symbol").distinct().repartition(callers).mapInArrow(call, _CALL_FIELDS)

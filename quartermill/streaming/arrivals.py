@@ -1,7 +1,7 @@
 """Reading a table as a stream of arriving files, and running a handler on each batch."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,32 +16,34 @@ from quartermill.sources.warehouse import Warehouse
 class Pace:
     """How a stream is cut into batches, and whether it ends.
 
-    A batch takes up to ``files_per_batch`` files of a folder; an archive is replayed in about ``archive_batches``.
-    With ``poll_seconds`` the job keeps looking for new files; without, it returns once it has caught up.
+    Without ``poll_seconds`` the job catches up with its input in about ``batches`` batches and returns. With it, the job
+    keeps looking for new files. Either way no batch takes more than ``max_files_per_batch``.
     """
 
-    files_per_batch: int = 1000
-    archive_batches: int = 3
+    batches: int = 3
+    max_files_per_batch: int = 1000
     poll_seconds: float | None = None
 
 
-def open_stream(data: DataFolder, name: str, warehouse: Warehouse, pace: Pace) -> DataFrame:
-    """Stream a table with its declared schema.
+def open_stream(data: DataFolder, name: str, warehouse: Warehouse, pace: Pace, without: Sequence[str] = ()) -> DataFrame:
+    """Stream a table with its declared schema, ``without`` some columns.
 
     A folder of files is followed where it lies. Spark cannot follow anything else, such as an archive in one file, so
     that is cut into files in the warehouse, once, and replayed from there.
     """
-    reader = data.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**READ_OPTIONS)
-    located = data.locate(name)
-    if located and files.is_folder(data.spark, located[0]):
-        return reader.option("maxFilesPerTrigger", pace.files_per_batch).load(*located)
-    replay = warehouse.table(f"replays/{name}")
-    if not replay.exists():
-        archive = data.read(name)
-        replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.archive_batches))
-    (folder,) = replay.folders()
-    file_count = sum(entry.endswith(".parquet") for entry in files.names_in(data.spark, folder))
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / pace.archive_batches)).parquet(folder)
+    spark, located = data.spark, data.locate(name)
+    if not located or not files.is_folder(spark, located[0]):
+        replay = warehouse.table(f"replays/{'-without-'.join([name, *without])}")
+        if not replay.exists():
+            archive = data.read(name).drop(*without)
+            replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches))
+        located = replay.folders()[0], "parquet"
+    files_per_batch = pace.max_files_per_batch
+    if pace.poll_seconds is None:
+        present = files.count_data_files(spark, located[0])
+        files_per_batch = min(files_per_batch, max(math.ceil(present / pace.batches), 1))
+    stream = spark.readStream.load(*located, INPUT_SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
+    return stream.drop(*without)
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame], None], warehouse: Warehouse, job: str, pace: Pace) -> None:

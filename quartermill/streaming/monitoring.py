@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.functions.dates import micros, slot_start
 from quartermill.operators.fetch_log import HOUR, RETRY_WINDOW, hourly_health, refusal_bursts
 from quartermill.operators.replies import calls
-from quartermill.schemas import RATE_LIMITED
+from quartermill.schemas import RATE_LIMITED, REPLY_TABLES
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.tables import KeyedTable, MergedTable
 from quartermill.sources.warehouse import Warehouse
@@ -76,7 +76,7 @@ def stream_rate_limit_bursts(
 
 def _call_stream(data: DataFolder, warehouse: Warehouse, pace: Pace) -> DataFrame:
     """Both reply streams. ``moment`` repeats the time as a number, by which Parquet can skip old files."""
-    streams = (open_stream(data, name, warehouse, pace) for name in ("profile_responses", "metric_responses"))
+    streams = (open_stream(data, name, warehouse, pace, without=["body"]) for name in REPLY_TABLES.values())
     return calls(*streams).selectExpr("*", "unix_micros(fetched_at) AS moment")
 
 

@@ -263,6 +263,26 @@ def sector_models(data_dir: str) -> Iterator[dict]:
     return ({"sector": name} | _shared_model(*parts) for name, parts in pooled_splits(data_dir, by_sector=True).items())
 
 
+def score_latest_quarters(data_dir: str) -> Iterator[dict]:
+    own = {symbol: fit(split(rows)[0]) for symbol, rows in histories(data_dir).items()}
+    pools = pooled_splits(data_dir, by_sector=True) | pooled_splits(data_dir, by_sector=False)
+    shared, sector_of = {name: fit(train) for name, (train, _) in pools.items()}, sectors(data_dir)
+    for symbol, (*_, last) in feature_series(data_dir).items():
+        choices = {"symbol": own.get(symbol), "sector": shared.get(sector_of[symbol]), "pooled": shared.get(None)}
+        scope = next((name for name, model in choices.items() if model is not None), None)
+        if scope and is_scorable(last):
+            (growth,) = predict(choices[scope], [last])
+            yield {
+                "symbol": symbol,
+                "period": last["period"],
+                "sector": sector_of[symbol],
+                "model_scope": scope,
+                "current_eps": last["current_eps"],
+                "predicted_growth": growth,
+                "forecast_eps": last["current_eps"] * (1 + growth),
+            }
+
+
 def sector_scorecard(data_dir: str) -> Iterator[dict]:
     groups, sector_of = defaultdict(list, {"(all)": []}), sectors(data_dir)
     for row in evaluate_forecasts(data_dir):
