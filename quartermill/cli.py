@@ -57,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         command.add_argument("--output", help="a new folder to save the whole result in, instead of printing it")
@@ -70,10 +71,12 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(parameter.annotation):
             _add_options(command, parameter.annotation)
         elif parameter.annotation in _OPTION_TYPES and name != "token":
+            flag, reading = f"--{name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
             # Without a warehouse a job writes to scratch space, which is never what a scheduled run wants.
-            is_required = parameter.default is parameter.empty or name == "warehouse_dir"
-            usage = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(f"--{name.replace('_', '-')}", **_OPTION_TYPES[parameter.annotation], **usage)
+            if parameter.default is parameter.empty or name == "warehouse_dir":
+                command.add_argument(flag, **reading, required=True)
+            else:
+                command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
 
 
 def _values_for(target: Callable, options: argparse.Namespace) -> dict:

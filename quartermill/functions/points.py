@@ -29,7 +29,8 @@ def figures_by_period(metrics: str) -> str:
 def undated_points(points: str) -> str:
     """Array of ``position``, ``period_text`` and ``v`` of the points whose period is no date."""
     entry = record(position="place", period_text="point.period", v=finite("point.v"))
-    return f"array_compact(transform({points}, (point, place) -> if({parse_period('point.period')} IS NULL, {entry}, NULL)))"
+    is_undated = f"{parse_period('point.period')} IS NULL"
+    return f"array_compact(transform({points}, (point, place) -> if({is_undated}, {entry}, NULL)))"
 
 
 def _value_by_text(points: str) -> str:

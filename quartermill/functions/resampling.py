@@ -19,7 +19,8 @@ def share_of_means_above(values: str, threshold: float, draws: int, seed: int) -
         flat, lengths = arrays.flatten().to_numpy(), arrays.value_lengths().to_numpy()
         starts, shares = np.cumsum(lengths) - lengths, np.empty(len(lengths))
         for length in np.unique(lengths):
-            weights = np.random.default_rng([seed, length]).multinomial(length, np.ones(length) / length, draws) / length
+            generator = np.random.default_rng([seed, length])
+            weights = generator.multinomial(length, np.ones(length) / length, draws) / length
             alike = np.flatnonzero(lengths == length)
             for chosen in np.array_split(alike, len(alike) // _ARRAYS_PER_PRODUCT + 1):
                 means = flat[starts[chosen, None] + np.arange(length)] @ weights.T

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import listed, named
 
-_COLOURS = ("#0072b2", "#d55e00", "#009e73")
+# Colour and dash pattern of the first, second and third line. They stay apart without colour vision too.
+_STYLES = (("#0072b2", "none"), ("#d55e00", "8 4"), ("#009e73", "2 3"))
 
 # The plot area, in pixels of an image of 800 by 400.
 _LEFT, _TOP, _WIDTH, _HEIGHT = 80, 70, 700, 290
 
+_ESCAPED_SYMBOL = r"regexp_replace(replace(replace(symbol, '&', '&amp;'), '<', '&lt;'), r'\p{Cntrl}', ' ')"
+
 
 @dataclass(frozen=True)
 class Chart:
@@ -21,7 +24,7 @@ class Chart:
     name: str
     title: str
     labels: Mapping[str, str]
-    connects_points: bool = True
+    is_scatter: bool = False
 
     def draw(self, rows: DataFrame) -> DataFrame:
         """One row of ``symbol``, ``chart``, ``points`` and ``svg`` per symbol. A symbol has one row per period."""
@@ -32,14 +35,11 @@ class Chart:
             low=f"min(least({listed('0D', *self.labels)}))",
             high=f"max(greatest({listed('0D', *self.labels)}))",
         )
-        escaped_symbol = F.expr(r"regexp_replace(replace(replace(symbol, '&', '&amp;'), '<', '&lt;'), r'\p{Cntrl}', ' ')")
-        lines = (F.expr(_pixels(column)) for column in self.labels)
-        svg = F.format_string(self._template(), escaped_symbol, "high", "low", "first_period", "last_period", "zero", *lines)
+        frame = (_ESCAPED_SYMBOL, "high", "low", "string(first_period)", "string(last_period)", _height_of("0"))
+        svg = F.format_string(self._template(), *map(F.expr, (*frame, *map(_pixels, self.labels))))
         return (
             rows.groupBy("symbol")
             .agg(*extents)
-            .selectExpr("*", f"{_height_of('0')} AS zero", "first_period AS origin", "datediff(last_period, first_period) AS days")
-            .withColumns({name: F.col(name).cast("string") for name in ("first_period", "last_period")})
             .select("symbol", F.lit(self.name).alias("chart"), F.size("points").alias("points"), svg.alias("svg"))
         )
 
@@ -54,16 +54,17 @@ class Chart:
             f'<text x="{_LEFT}" y="{bottom + 24}">%s</text>',
             f'<text x="{right}" y="{bottom + 24}" text-anchor="end">%s</text>',
             f'<path d="M{_LEFT} {_TOP}V{bottom}H{right}" fill="none" stroke="#ccc"/>',
-            f'<path d="M{_LEFT} %dH{right}" stroke="#666" stroke-dasharray="4"/>',
+            f'<path d="M{_LEFT} %dH{right}" stroke="#888"/>',
         ]
-        for index, (label, colour) in enumerate(zip(self.labels.values(), _COLOURS)):
-            stroke = colour if self.connects_points else "none"
-            parts += [
-                f'<marker id="dot{index}" overflow="visible"><circle r="1.5" fill="{colour}"/></marker>',
-                f'<polyline points="%s" fill="none" stroke="{stroke}" stroke-width="2" style="marker:url(#dot{index})"/>',
-                f'<circle cx="{_LEFT + 5 + 150 * index}" cy="46" r="5" fill="{colour}"/>',
-                f'<text x="{_LEFT + 16 + 150 * index}" y="50">{label}</text>',
-            ]
+        for index, (label, (colour, dashes)) in enumerate(zip(self.labels.values(), _STYLES)):
+            style = f'fill="none" stroke="{colour}" stroke-width="2" stroke-dasharray="{dashes}"'
+            if self.is_scatter:
+                parts.append(f'<marker id="dot{index}" overflow="visible"><circle r="4" fill="{colour}"/></marker>')
+                style = f'fill="none" style="marker:url(#dot{index})"'
+            parts.append(f'<polyline points="%s" {style}/>')
+            if len(self.labels) > 1:
+                left = _LEFT + 150 * index
+                parts.append(f'<path d="M{left} 46h28" {style}/><text x="{left + 36}" y="50">{label}</text>')
         return "".join(parts) + "</svg>"
 
 
@@ -72,5 +73,6 @@ def _height_of(value: str) -> str:
 
 
 def _pixels(column: str) -> str:
-    across = f"int({_LEFT} + {_WIDTH} * datediff(point.period, origin) / greatest(days, 1))"
-    return f"array_join(transform(points, point -> concat_ws(',', {across}, {_height_of(f'point.{column}')})), ' ')"
+    elapsed = "datediff(point.period, first_period) / greatest(datediff(last_period, first_period), 1)"
+    pixel = f"concat_ws(',', int({_LEFT} + {elapsed} * {_WIDTH}), {_height_of(f'point.{column}')})"
+    return f"array_join(transform(points, point -> {pixel}), ' ')"

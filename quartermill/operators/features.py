@@ -8,7 +8,7 @@ one partitioning.
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS, amounts_to
-from quartermill.functions.expressions import any_of, assigned, listed
+from quartermill.functions.expressions import any_of, listed
 from quartermill.functions.numbers import NEGLIGIBLE, finite, growth
 from quartermill.operators.keys import first_per_key
 from quartermill.schemas import FEATURE_VALUES, FIGURES, QUARTERLY, SERIES_KEY, TARGET
@@ -78,9 +78,9 @@ def feature_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*SERIES_KEY, *FEATURE_VALUES)
 
 
-def feature_rows(facts: DataFrame) -> DataFrame:
-    """One row of model features per symbol and quarter of a fact table."""
-    return feature_columns(with_growth(imputed(quarterly_series(facts))))
+def feature_rows(series: DataFrame) -> DataFrame:
+    """One row of model features for each row of the ``quarterly_series``."""
+    return feature_columns(with_growth(imputed(series)))
 
 
 def moving_averages(series: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def metric_growth(points: DataFrame) -> DataFrame:
     """Both guarded growth rates for every metric, given the points of one reply per symbol."""
     window = "PARTITION BY symbol, metric ORDER BY period, position"
     # Points without a date sort first, so they count as repeats and leave as well.
-    first_of_date = points.selectExpr("*", f"period <=> lag(period) OVER ({window}) AS is_repeat").where("NOT is_repeat")
-    return with_earlier_values(first_of_date, "v", "v", window).selectExpr(
+    marked = points.selectExpr("*", f"period <=> lag(period) OVER ({window}) AS is_repeat")
+    return with_earlier_values(marked.where("NOT is_repeat"), "v", "v", window).selectExpr(
         "symbol",
         "metric",
         "period",
@@ -113,8 +113,9 @@ def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     differs = any_of(
         f"isnull({name}) <> isnull(old.{name}) OR abs({name} - old.{name}) > {NEGLIGIBLE}" for name in FEATURE_VALUES
     )
+    old_rows = before.selectExpr(*SERIES_KEY, f"struct({listed(*FEATURE_VALUES)}) AS old")
     return (
-        after.join(before.selectExpr(*SERIES_KEY, f"struct({listed(*FEATURE_VALUES)}) AS old"), list(SERIES_KEY), "left")
+        after.join(old_rows, list(SERIES_KEY), "left")
         .where(f"old IS NULL OR {differs}")
         .selectExpr(*SERIES_KEY, "if(old IS NULL, 'added', 'changed') AS change", *FEATURE_VALUES)
     )

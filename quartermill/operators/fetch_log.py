@@ -45,11 +45,12 @@ def retried_calls(calls: DataFrame, crowded: Column | None) -> DataFrame:
 
 def hourly_health(calls: DataFrame) -> DataFrame:
     """Per source and UTC hour, how many distinct calls succeeded, were refused or failed."""
+    counts = named(replies="count(*)", ok=f"count_if(status = {OK})", rate_limited=f"count_if(status = {RATE_LIMITED})")
     return (
         calls.selectExpr("source", "response_id", f"{slot_start('fetched_at', HOUR)} AS hour_start", "status")
         .distinct()
         .groupBy("source", "hour_start")
-        .agg(*named(replies="count(*)", ok=f"count_if(status = {OK})", rate_limited=f"count_if(status = {RATE_LIMITED})"))
+        .agg(*counts)
         .selectExpr("*", "replies - ok - rate_limited AS failed")
     )
 

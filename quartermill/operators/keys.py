@@ -7,12 +7,17 @@ any share of the table.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import assigned, listed, named
 
 # Independent id sequences, which is also the most tasks that can number rows at once.
 ID_LANES = 65536
 
+# The largest list of symbols that is broadcast, and what a symbol takes in it beyond its own bytes.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each key. ``order`` is never null, and rows that tie in it must be copies."""
@@ -24,6 +29,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, "max")
 
 
+def narrowed_to_symbols(rows: DataFrame, arrivals: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """At least the rows whose symbol occurs in ``arrivals``.
+
+    If those symbols are few enough to broadcast, the other rows are left out at the scan, so that a small load does not
+    shuffle a large table. If they are not, all rows are returned.
+    """
+    symbols = arrivals.select("symbol").distinct()
+    (size,) = symbols.selectExpr(f"coalesce(sum(octet_length(symbol) + {_BYTES_PER_ENTRY}), 0)").first()
+    return rows.join(F.broadcast(symbols), "symbol", "left_semi") if size <= max_bytes else rows
+
+
 def with_new_ids(facts: DataFrame, highest_id: int) -> DataFrame:
     """Give each row whose ``id`` is null a distinct id above ``highest_id``. The rows must have distinct keys.
 

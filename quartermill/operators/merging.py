@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import utc_date
-from quartermill.functions.expressions import any_of, assigned, listed, named, record
+from quartermill.functions.expressions import any_of, listed, named, record
 from quartermill.functions.numbers import finite, finite_figures
 from quartermill.operators.keys import first_per_key, last_per_key
 from quartermill.schemas import COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY
@@ -144,6 +144,7 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """
     days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
     first_cutoff = f"CASE {' '.join(f'WHEN fetched_on < {day} THEN {day}' for day in days)} END"
+    newest_values = (f"newest.{name}" for name in ("period", *FIGURES, "fetched_at"))
     return (
         dated(staged)
         .where(f"period_type = '{QUARTERLY}'")
@@ -154,7 +155,7 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .where("as_of >= first_cutoff")
         .groupBy("as_of", "symbol")
         .agg(*named(newest="max(newest)", periods_known="bigint(size(array_distinct(flatten(collect_list(periods)))))"))
-        .selectExpr("as_of", "symbol", *(f"newest.{name}" for name in ("period", *FIGURES, "fetched_at")), "periods_known")
+        .selectExpr("as_of", "symbol", *newest_values, "periods_known")
     )
 
 

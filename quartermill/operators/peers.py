@@ -117,11 +117,12 @@ def nearest_peers(points: DataFrame, peers: int, symbols_per_cell: int = SYMBOLS
     reach = f"if(size(found) > {peers:d}, array_max(found.distance), double('Infinity')) AS reach"
     visitors = at_home.selectExpr("symbol", "point", "spot", reach).mapInArrow(travel, f"{fields}, cell bigint")
     abroad = visitors.groupBy("cell").cogroup(by_cell).applyInArrow(search, results)
+    place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, peer) AS place"
     return (
         at_home.union(abroad)
         .selectExpr("symbol", "inline(found)")
         .where("peer <> symbol")
-        .selectExpr("symbol", "row_number() OVER (PARTITION BY symbol ORDER BY distance, peer) AS place", "peer", "distance")
+        .selectExpr("symbol", place, "peer", "distance")
         .where(f"place <= {peers:d}")
     )
 
@@ -150,4 +151,4 @@ def _sample_spots(located: DataFrame, size: int, wanted: int) -> np.ndarray:
     """At most ``wanted`` spots, drawn by hash. They only decide where the cuts fall, never what is found."""
     lot = F.pmod(F.xxhash64("symbol"), F.lit(max(size, 1)))
     sample = located.where(lot < 2 * wanted).orderBy(lot, "symbol").limit(wanted)
-    return np.array([row.spot for row in sample.select("spot").collect()])
+    return as_matrix(sample.select("spot").toArrow()["spot"], len(COORDINATES))

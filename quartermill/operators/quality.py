@@ -146,7 +146,8 @@ def imputation_errors(series: DataFrame) -> DataFrame:
         for method, guess in {"trailing_mean": f"mean_{name}", "last_value": f"last_{name}", "zero": "0"}.items():
             errors = {"cases": f"count({known})", "mae": f"avg(abs({known} - {guess}))", "rmse": rmse(known, guess)}
             results.append(record(figure=repr(name), method=repr(method), **errors))
-    return series.selectExpr("*", *guesses).agg(*named(results=f"array({listed(*results)})")).selectExpr("inline(results)")
+    summary = series.selectExpr("*", *guesses).agg(*named(results=f"array({listed(*results)})"))
+    return summary.selectExpr("inline(results)")
 
 
 def annual_reconciliation(facts: DataFrame) -> DataFrame:

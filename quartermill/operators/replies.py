@@ -107,7 +107,7 @@ def stranded_periods(decoded_points: DataFrame) -> DataFrame:
     return (
         usable(decoded_points)
         .selectExpr("symbol", "response_id", f"explode({texts}) AS (metric, texts)")
-        .selectExpr("symbol", "metric", f"if(metric = '{_EARNINGS}', NULL, response_id) AS lister", "explode(texts) AS text")
+        .selectExpr("*", f"if(metric = '{_EARNINGS}', NULL, response_id) AS lister", "explode(texts) AS text")
         .groupBy("symbol", *named(period=parse_period("text")))
         .agg(
             *named(**{flag: f"bool_or(metric = '{METRIC_KEYS[name]}')" for flag, name in flags.items()}),
@@ -136,7 +136,8 @@ def bad_periods(decoded_offers: DataFrame) -> DataFrame:
 
 def _unnested(rows: DataFrame, array: str, *kept: str) -> DataFrame:
     """One row per struct of an array. Under a plain ``inline``, Catalyst would compute the array three times."""
-    return rows.selectExpr(*kept, f"explode_outer({array}) AS item").where("item IS NOT NULL").selectExpr(*kept, "item.*")
+    items = rows.selectExpr(*kept, f"explode_outer({array}) AS item")
+    return items.where("item IS NOT NULL").selectExpr(*kept, "item.*")
 
 
 def _decode(replies: DataFrame, document: str) -> DataFrame:

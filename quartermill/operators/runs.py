@@ -91,7 +91,8 @@ class Timeline:
             size="sum(size)",
             next_start="max_by(coalesce(next_start, next_slice_start), slice)",
         )
-        return pieces.join(slices, group).groupBy(*self.key, *named(version="int(version + runs_before)")).agg(*stitched)
+        version = named(version="int(version + runs_before)")
+        return pieces.join(slices, group).groupBy(*self.key, *version).agg(*stitched)
 
 
 def unchanged_values(key: Sequence[str], row_id: str, values: Sequence[str]) -> Timeline:

@@ -99,13 +99,15 @@ def feature_quantiles(features: DataFrame, companies: DataFrame) -> DataFrame:
 
 def stratified_symbols(facts: DataFrame, companies: DataFrame, one_in: int, seed: int) -> DataFrame:
     """From each sector, exactly one in ``one_in`` symbols, rounded up: those with the lowest seeded hashes."""
-    symbols = facts.where(f"period_type = '{QUARTERLY}'").groupBy("symbol").agg(*named(quarters="count(DISTINCT period)"))
+    quarters = facts.where(f"period_type = '{QUARTERLY}'")
+    symbols = quarters.groupBy("symbol").agg(*named(quarters="count(DISTINCT period)"))
     lots = with_sector(symbols, companies).selectExpr("*", f"xxhash64({seed:d}, symbol) AS lot", "1 AS weight")
-    drawn = f"ceil(total_weight / {one_in:d})"
+    drawn = f"ceil(sector_symbols / {one_in:d})"
     return (
         with_weight_before(materialize(lots, "sector-symbols"), ["sector"], ["lot", "symbol"], "shiftright(lot, 48)")
+        .withColumnRenamed("total_weight", "sector_symbols")
         .where(f"weight_before < {drawn}")
-        .selectExpr("symbol", "sector", "total_weight AS sector_symbols", "quarters", f"total_weight / {drawn} AS weight")
+        .selectExpr("symbol", "sector", "sector_symbols", "quarters", f"sector_symbols / {drawn} AS weight")
     )
 
 

@@ -43,7 +43,8 @@ def with_model(rows: DataFrame, models: DataFrame, key: Sequence[str], name: str
 
 def with_holdout_errors(models: DataFrame, test: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add to ``linear_models`` their error on the held-out rows, beside that of forecasting no change."""
-    errors = with_model(test, models, key).groupBy(*key).agg(*named(errors=record(test_rows="count(*)", **SQUARED_ERRORS)))
+    measures = named(errors=record(test_rows="count(*)", **SQUARED_ERRORS))
+    errors = with_model(test, models, key).groupBy(*key).agg(*measures)
     tested = models.join(errors, list(key)) if key else models.withColumn("errors", errors.scalar())
     return tested.selectExpr(
         *key, "symbols", "train_rows", "errors.test_rows", *COEFFICIENTS, *(f"errors.{name}" for name in SQUARED_ERRORS)
@@ -100,7 +101,9 @@ def growth_forest(train: DataFrame, seed: int) -> RandomForestRegressionModel |
     if not rows:
         return None
     label = f"rint(greatest(-{GROWTH_CAP}, least({TARGET}, {GROWTH_CAP})) * 256) / 256"
-    forest = RandomForestRegressor(numTrees=8, maxDepth=6, minInstancesPerNode=50, featureSubsetStrategy="all", seed=seed)
+    forest = RandomForestRegressor(
+        numTrees=8, maxDepth=6, minInstancesPerNode=50, featureSubsetStrategy="all", seed=seed
+    )
     with cached(_labelled(in_fixed_layout(train, SERIES_KEY, rows), label)) as labelled:
         return forest.fit(labelled)
 
@@ -108,9 +111,8 @@ def growth_forest(train: DataFrame, seed: int) -> RandomForestRegressionModel |
 def forest_forecasts(rows: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
     """Score feature rows with a ``growth_forest``; without one, no growth is predicted."""
     scored = forest.transform(_with_vector(rows)) if forest else rows.selectExpr("*", "0D AS prediction")
-    return scored.selectExpr(
-        *SERIES_KEY, "current_eps", TARGET, "prediction AS predicted_growth", f"{next_eps('prediction')} AS forecast_eps"
-    )
+    forecasts = ("prediction AS predicted_growth", f"{next_eps('prediction')} AS forecast_eps")
+    return scored.selectExpr(*SERIES_KEY, "current_eps", TARGET, *forecasts)
 
 
 def capped_errors(forecasts: DataFrame) -> DataFrame:

@@ -104,7 +104,9 @@ def holdout_rows(fits: DataFrame) -> DataFrame:
 
 def verdicts(fits: DataFrame) -> DataFrame:
     """Per symbol, the errors of regression and baseline on the held-out quarters, and which won. A tie fails."""
-    verdict = "CASE WHEN test_rows IS NULL THEN 'INSUFFICIENT_DATA' WHEN rmse_lr < rmse_naive THEN 'BEATS' ELSE 'FAILS' END"
+    verdict = """CASE WHEN test_rows IS NULL THEN 'INSUFFICIENT_DATA'
+                      WHEN rmse_lr < rmse_naive THEN 'BEATS'
+                      ELSE 'FAILS' END"""
     return (
         fits.selectExpr("*", f"inline_outer(if(clean_rows >= {MIN_CLEAN_ROWS}, test, NULL))")
         .groupBy("symbol", "last_period", "total_rows", "clean_rows")
@@ -163,7 +165,8 @@ def projections(packed: DataFrame, horizons: int) -> DataFrame:
         predict("model", eps_momentum_qoq="path[done].predicted_growth"),
         record(predicted_growth="rate", forecast_eps="path[done].forecast_eps * (1 + rate)"),
     )
-    path = f"aggregate(sequence(0, {horizons - 1:d}), array({reported}), (path, done) -> array_append(path, {following}))"
+    extended = f"(path, done) -> array_append(path, {following})"
+    path = f"aggregate(sequence(0, {horizons - 1:d}), array({reported}), {extended})"
     return (
         modelled(packed)
         .selectExpr("symbol", "clean_rows AS train_rows", "history", "latest.*")

@@ -61,7 +61,11 @@ def _imputation_errors(figure: str, method: str, guess: str) -> str:
 IMPUTATION_ERRORS = f"WITH {FEATURE_CLAUSES}" + "UNION ALL".join(
     _imputation_errors(figure, method, guess)
     for figure in ("net_margin", "total_debt_to_equity")
-    for method, guess in (("trailing_mean", f"avg(b.{figure})"), ("last_value", f"arg_max(b.{figure}, b.n)"), ("zero", "0"))
+    for method, guess in (
+        ("trailing_mean", f"avg(b.{figure})"),
+        ("last_value", f"arg_max(b.{figure}, b.n)"),
+        ("zero", "0"),
+    )
 )
 
 FEATURE_CORRELATIONS = f"""
@@ -88,7 +92,8 @@ FROM ({_SECTOR_ROWS}) r GROUP BY CUBE (r.sector, r.quarter)
 
 GROWTH_LEADERS = f"""
 WITH {FEATURE_CLAUSES}, entrants AS (
-    FROM ({_SECTOR_ROWS}) WHERE sales_growth_yoy IS NOT NULL QUALIFY period = max(period) OVER (PARTITION BY symbol, quarter)
+    FROM ({_SECTOR_ROWS}) WHERE sales_growth_yoy IS NOT NULL
+    QUALIFY period = max(period) OVER (PARTITION BY symbol, quarter)
 )
 SELECT sector, quarter,
        (row_number() OVER (PARTITION BY sector, quarter ORDER BY sales_growth_yoy DESC, symbol))::INT AS place,
@@ -98,6 +103,7 @@ FROM entrants QUALIFY place <= 10
 
 HEAVY_SYMBOLS = """
 SELECT symbol, approx_rows, approx_rows / total_rows AS approx_share, total_rows
-FROM (SELECT symbol, count(*) AS approx_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows FROM staged_metrics GROUP BY symbol)
+FROM (SELECT symbol, count(*) AS approx_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
+      FROM staged_metrics GROUP BY symbol)
 WHERE approx_share >= 0.002
 """

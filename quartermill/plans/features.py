@@ -42,7 +42,7 @@ def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(DataFolder(spark, data_dir).facts())
+    return feature_rows(read_series(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def refresh_changed_features(spark: SparkSession, data_dir: str, warehouse_dir:
     facts = warehouse.adopt("financial_metrics", DataFolder(spark, data_dir))
     stored, bookmark = stored_features(warehouse), warehouse.bookmark("features")
     if not stored.exists():
-        stored.upsert(feature_rows(facts.read()))
+        stored.upsert(feature_rows(quarterly_series(facts.read())))
         bookmark.advance(facts.last_commit())
     append_staged_metrics(spark, data_dir, warehouse.path)
 
@@ -150,7 +150,8 @@ def refresh_changed_features(spark: SparkSession, data_dir: str, warehouse_dir:
     recent = facts.read(after_commit=bookmark.position() or 0).where(f"period_type = '{QUARTERLY}'")
     touched = materialize(recent.select("symbol").distinct(), "touched-symbols")
     before = stored.read().join(touched, "symbol", "left_semi")
-    after = feature_rows(facts.read().join(touched, "symbol", "left_semi"))
+    # Catalyst moves this join down to the scan if it is a broadcast; otherwise it meets each key only once.
+    after = feature_rows(quarterly_series(facts.read()).join(touched, "symbol", "left_semi"))
     changes = warehouse.publish("feature_changes", feature_changes(before, after))
     stored.upsert(changes.drop("change"))
     bookmark.advance(facts.last_commit())

@@ -103,10 +103,13 @@ SELECT symbol, period, split, {", ".join(map(_standard_score, PREDICTORS))}, tar
 FROM split_rows WINDOW own AS (PARTITION BY symbol)
 """
 
+_DIFFERS = " OR ".join(
+    f"(a.{name} IS NULL) <> (b.{name} IS NULL) OR abs(a.{name} - b.{name}) > 1e-9" for name in FEATURE_VALUES
+)
+
 FEATURE_CHANGES = f"""
 SELECT a.symbol, a.period, CASE WHEN b.symbol IS NULL THEN 'added' ELSE 'changed' END AS change,
        a.* EXCLUDE (symbol, period)
 FROM ({FEATURES_WITH_STAGED_ROWS}) a LEFT JOIN ({MODEL_FEATURES}) b ON a.symbol = b.symbol AND a.period = b.period
-WHERE b.symbol IS NULL
-   OR {" OR ".join(f"(a.{name} IS NULL) <> (b.{name} IS NULL) OR abs(a.{name} - b.{name}) > 1e-9" for name in FEATURE_VALUES)}
+WHERE b.symbol IS NULL OR {_DIFFERS}
 """

@@ -20,14 +20,21 @@ PLANNED_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def fetch_provider_replies(
-    spark: SparkSession, data_dir: str, provider: Provider, landing_dir: str, callers: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    provider: Provider,
+    landing_dir: str,
+    callers: int = 1,
+    symbols_from: str = "watchlist",
 ) -> DataFrame:
     """Fetch every watchlist symbol's profile and metrics, and land all replies as JSON lines.
 
     Each of the ``callers`` pauses between symbols and waits before it retries a refused call. Refusals and errors are
-    landed too, since the reports on fetching need them.
+    landed too, since the reports on fetching need them. To fetch only what is due, give the warehouse as ``data_dir``
+    and take the ``symbols_from`` its ``refetch_worklist``.
     """
-    return land_replies(DataFolder(spark, data_dir).watchlist(), provider, DataFolder(spark, landing_dir), callers)
+    symbols = DataFolder(spark, data_dir).read(symbols_from)
+    return land_replies(symbols, provider, DataFolder(spark, landing_dir), callers)
 
 
 def land_replies(symbols: DataFrame, provider: Provider, landing: DataFolder, callers: int = 1) -> DataFrame:

@@ -15,9 +15,11 @@ WITH {series_clauses()}, histories AS (
     FROM (SELECT DISTINCT symbol FROM watchlist) LEFT JOIN judged_replies USING (symbol) GROUP BY symbol
 )
 SELECT symbol,
-       CASE WHEN replies = 0 THEN 'never_fetched' WHEN last_usable_at IS NULL THEN 'never_usable' ELSE 'stale' END AS reason,
+       CASE WHEN replies = 0 THEN 'never_fetched' WHEN last_usable_at IS NULL THEN 'never_usable'
+            ELSE 'stale' END AS reason,
        replies, last_usable_at, last_status
-FROM histories WHERE last_usable_at IS NULL OR last_usable_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 2400 HOUR
+FROM histories
+WHERE last_usable_at IS NULL OR last_usable_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 2400 HOUR
 """
 
 RETRY_CHAINS = f"""
@@ -25,7 +27,8 @@ WITH {CALLS_CLAUSE}, marked AS (
     SELECT *, lag(status) OVER w = 429 AND fetched_at <= lag(fetched_at) OVER w + INTERVAL 120 SECOND AS is_retry
     FROM calls WINDOW w AS (PARTITION BY source, symbol ORDER BY fetched_at, response_id)
 ), chained AS (
-    SELECT *, count_if(is_retry IS NOT TRUE) OVER (PARTITION BY source, symbol ORDER BY fetched_at, response_id) AS chain
+    SELECT *,
+           count_if(is_retry IS NOT TRUE) OVER (PARTITION BY source, symbol ORDER BY fetched_at, response_id) AS chain
     FROM marked
 )
 SELECT source, first(response_id ORDER BY fetched_at, response_id) AS first_response_id, symbol,

@@ -6,7 +6,6 @@ is the baseline that expects no change.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 
 GROWTH_CHART = Chart("growth", "earnings growth to the next quarter", {TARGET: "Growth rate"})
-RESIDUAL_CHART = Chart("residual", "errors of the regression", {"residual": "Actual less forecast"}, connects_points=False)
+RESIDUAL_CHART = Chart("residual", "actual less forecast earnings", {"residual": "Residual"}, is_scatter=True)
 FORECAST_CHART = Chart(
     "forecast",
     "earnings per share in held-out quarters",
@@ -98,8 +97,9 @@ def draw_charts(
     """Draw the growth, forecast and residual charts of every modelled symbol, or of one, as SVG in ``chart_images``."""
     with cached(models.fitted(models.histories(_features_of(spark, data_dir, symbol)))) as fits:
         holdout = models.holdout_rows(fits)
-        images = GROWTH_CHART.draw(models.growth_over_time(fits)), FORECAST_CHART.draw(holdout), RESIDUAL_CHART.draw(holdout)
-        return Warehouse(spark, warehouse_dir).publish("chart_images", reduce(DataFrame.union, images))
+        images = GROWTH_CHART.draw(models.growth_over_time(fits))
+        images = images.union(FORECAST_CHART.draw(holdout)).union(RESIDUAL_CHART.draw(holdout))
+        return Warehouse(spark, warehouse_dir).publish("chart_images", images)
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,9 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ablation_errors(_histories(spark, data_dir))
 
 
-def ridge_model_selection(spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES) -> DataFrame:
+def ridge_model_selection(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES
+) -> DataFrame:
     """Curb overfitting on short histories: choose each symbol's ridge penalty on its later training quarters."""
     return models.ridge_choices(_histories(spark, data_dir), penalties)
 

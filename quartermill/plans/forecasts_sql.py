@@ -9,7 +9,8 @@ WITH {FEATURE_CLAUSES}, cases AS (
     JOIN series a ON a.symbol = q.symbol AND a.n = q.n - 1 AND q.period - a.period BETWEEN 80 AND 100
     JOIN series b ON b.symbol = q.symbol AND b.n = q.n - 4 AND q.period - b.period BETWEEN 350 AND 380
 )
-SELECT symbol, count(*) AS cases, sqrt(avg(naive_miss ** 2)) AS rmse_naive, sqrt(avg(seasonal_miss ** 2)) AS rmse_seasonal,
+SELECT symbol, count(*) AS cases,
+       sqrt(avg(naive_miss ** 2)) AS rmse_naive, sqrt(avg(seasonal_miss ** 2)) AS rmse_seasonal,
        100 * avg(abs(naive_miss / actual)) FILTER (actual <> 0) AS mape_naive,
        100 * avg(abs(seasonal_miss / actual)) FILTER (actual <> 0) AS mape_seasonal
 FROM cases WHERE naive_miss IS NOT NULL AND seasonal_miss IS NOT NULL GROUP BY symbol

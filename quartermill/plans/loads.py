@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import named
 from quartermill.operators.fetch_log import load_outcomes
-from quartermill.operators.keys import first_per_key, highest, with_new_ids
+from quartermill.operators.keys import first_per_key, highest, narrowed_to_symbols, with_new_ids
 from quartermill.operators.merging import dated, first_offers
 from quartermill.operators.replies import bad_periods, decode_offers, decode_profiles, offered_facts, profiles, rejects
 from quartermill.plans.replies import quarantine_periods, quarantine_replies
-from quartermill.schemas import ANNUAL, COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, STAGED
+from quartermill.schemas import ANNUAL, COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY, STAGED
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.scratch import cached
 from quartermill.sources.tables import Table
@@ -34,12 +34,12 @@ def extract_and_load(
     """
     data, landing = DataFolder(spark, data_dir), DataFolder(spark, landing_dir or data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    watchlist = data.watchlist()
+    watchlist, metric_replies = data.watchlist(), landing.metric_replies()
     companies, facts = warehouse.adopt("companies", data), warehouse.adopt("financial_metrics", data)
     with (
         cached(decode_profiles(landing.profile_replies())) as decoded_profiles,
-        cached(decode_offers(spread(landing.metric_replies()))) as decoded_metrics,
-        cached(first_offers(offered_facts(decoded_metrics), facts.read(), "response_id")) as offered,
+        cached(decode_offers(spread(metric_replies))) as decoded_metrics,
+        cached(_checked_offers(facts, metric_replies, decoded_metrics, QUARTERLY)) as offered,
     ):
         added_companies = insert_companies(warehouse, companies, decoded_profiles)
         quarantine_metrics(warehouse, decoded_metrics)
@@ -75,9 +75,9 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, warehouse_dir: st
 def load_annual_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the years in the metric replies that are not stored yet, and return them."""
     data = DataFolder(spark, data_dir)
-    facts = Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
-    offered = offered_facts(decode_offers(spread(data.metric_replies()), ANNUAL), ANNUAL)
-    return insert_facts(facts, first_offers(offered, facts.read(), "response_id")).select(*FACT_KEY, *FIGURES)
+    replies, facts = data.metric_replies(), Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
+    offered = _checked_offers(facts, replies, decode_offers(spread(replies), ANNUAL), ANNUAL)
+    return insert_facts(facts, offered).select(*FACT_KEY, *FIGURES)
 
 
 def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -89,10 +89,13 @@ def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
     staged, facts = data.staged(), warehouse.adopt("financial_metrics", data)
     undated = staged.where("period IS NULL").distinct()
     warehouse.table("undated_staged_metrics", STAGED).append_absent(undated, ["record_id"])
-    return insert_facts(facts, first_offers(dated(staged), facts.read(), "record_id")).drop("id")
+    offered = first_offers(dated(staged), narrowed_to_symbols(facts.read(), staged), "record_id")
+    return insert_facts(facts, offered).drop("id")
 
 
-def load_new_replies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3) -> DataFrame:
+def load_new_replies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load, in batches, only the metric replies after the last finished batch, and return the added rows.
 
     This is the load to schedule: it never decodes a reply twice, and a stop costs at most one batch of work.
@@ -146,7 +149,7 @@ def load_quarters(warehouse: Warehouse, facts: Table, replies: DataFrame) -> Dat
     """Quarantine what is unusable in some metric replies, insert their new quarters, and return those."""
     with cached(decode_offers(spread(replies))) as decoded:
         quarantine_metrics(warehouse, decoded)
-        return insert_facts(facts, first_offers(offered_facts(decoded), facts.read(), "response_id"))
+        return insert_facts(facts, _checked_offers(facts, replies, decoded, QUARTERLY))
 
 
 def quarantine_metrics(warehouse: Warehouse, decoded_offers: DataFrame) -> None:
@@ -168,3 +171,9 @@ def insert_facts(facts: Table, offered: DataFrame) -> DataFrame:
     """
     absent = offered.where("NOT is_stored").selectExpr("bigint(NULL) AS id", "* EXCEPT (is_stored)")
     return facts.append(with_new_ids(absent, highest(facts.read(), "id")))
+
+
+def _checked_offers(facts: Table, replies: DataFrame, decoded_offers: DataFrame, period_type: str) -> DataFrame:
+    """The ``first_offers`` of some metric replies, checked against the stored keys that they could repeat."""
+    stored = narrowed_to_symbols(facts.read().where(f"period_type = '{period_type}'"), replies)
+    return first_offers(offered_facts(decoded_offers, period_type), stored, "response_id")

@@ -29,7 +29,8 @@ SELECT symbol,
        (SELECT count(*) FROM added a WHERE a.symbol = s.symbol) AS new_records,
        (SELECT count(*) FROM first_offers o SEMI JOIN financial_metrics USING ({KEY}) WHERE o.symbol = s.symbol)
            AS already_stored
-FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM profile_responses UNION SELECT symbol FROM metric_responses) s
+FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM profile_responses
+      UNION SELECT symbol FROM metric_responses) s
 """
 
 ROWS_AFTER_LOAD = f"""

@@ -58,7 +58,8 @@ metric_replies AS (
     SELECT response_id, symbol, fetched_at, status,
            CASE WHEN failure IS NOT NULL THEN failure WHEN series IS NULL THEN 'no_series'
                 WHEN metrics IS NULL THEN 'no_{period_type}'
-                WHEN response_id IN (SELECT response_id FROM listings WHERE json_type(elements) IS DISTINCT FROM 'ARRAY')
+                WHEN response_id IN (SELECT response_id FROM listings
+                                     WHERE json_type(elements) IS DISTINCT FROM 'ARRAY')
                 THEN 'bad_metric' END AS reason
     FROM metric_replies
 ), entries AS (
@@ -126,7 +127,8 @@ FROM kept WINDOW w AS (PARTITION BY symbol, metric ORDER BY period)
 
 REJECTED_REPLIES = f"""
 WITH {PROFILE_CLAUSES}, {series_clauses()}
-SELECT 'profile' AS source, response_id, symbol, fetched_at, status, reason FROM profile_replies WHERE reason IS NOT NULL
+SELECT 'profile' AS source, response_id, symbol, fetched_at, status, reason
+FROM profile_replies WHERE reason IS NOT NULL
 UNION ALL SELECT 'metric', * FROM judged_replies WHERE reason IS NOT NULL
 """
 

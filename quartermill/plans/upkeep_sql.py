@@ -35,7 +35,8 @@ WITH {PROFILE_CLAUSES}, newest AS (
 )
 SELECT n.symbol, n.name, n.sector, n.industry, n.market_cap,
        CASE WHEN c.symbol IS NULL THEN 'inserted'
-            WHEN (n.name, n.sector, n.industry, n.market_cap) IS DISTINCT FROM (c.name, c.sector, c.industry, c.market_cap)
+            WHEN (n.name, n.sector, n.industry, n.market_cap)
+                 IS DISTINCT FROM (c.name, c.sector, c.industry, c.market_cap)
             THEN 'updated' ELSE 'unchanged' END AS action
 FROM newest n LEFT JOIN companies c ON n.symbol = c.symbol
 UNION ALL SELECT *, 'unchanged' FROM companies ANTI JOIN newest USING (symbol)
@@ -64,7 +65,8 @@ FROM financial_metrics f ANTI JOIN companies USING (symbol) GROUP BY symbol
 
 RULE_COUNTS = f"""
 SELECT *, failed = 0 AS passed FROM (
-    SELECT 'repeated_key' AS rule, count(*) AS checked, count(*) - count(DISTINCT ({KEY})) AS failed FROM financial_metrics
+    SELECT 'repeated_key' AS rule, count(*) AS checked, count(*) - count(DISTINCT ({KEY})) AS failed
+    FROM financial_metrics
     UNION ALL SELECT 'unknown_company', count(*), count(*) FILTER (symbol NOT IN (SELECT symbol FROM companies))
               FROM financial_metrics
     UNION ALL SELECT 'unknown_period_type', count(*), count(*) FILTER (period_type NOT IN ('quarterly', 'annual'))
@@ -84,10 +86,13 @@ WITH {STORED_CLAUSES}, years AS (
     SELECT a.symbol, a.period, a.eps AS annual_eps, count(q.eps) AS quarters,
            CASE WHEN a.eps IS NOT NULL AND count(q.eps) = 4 THEN sum(q.eps ORDER BY q.period) END AS summed
     FROM (FROM stored WHERE period_type = 'annual') a
-    LEFT JOIN (FROM stored WHERE period_type = 'quarterly') q ON a.symbol = q.symbol AND a.period - q.period BETWEEN 0 AND 349
+    LEFT JOIN (FROM stored WHERE period_type = 'quarterly') q
+           ON a.symbol = q.symbol AND a.period - q.period BETWEEN 0 AND 349
     GROUP BY a.symbol, a.period, a.eps
 )
-SELECT symbol, period, annual_eps, quarters, round(summed, 6) AS quarterly_eps, round(annual_eps - summed, 6) AS difference,
-       CASE WHEN summed IS NULL THEN 'incomplete' WHEN abs(difference) <= 0.02 THEN 'match' ELSE 'mismatch' END AS status
+SELECT symbol, period, annual_eps, quarters, round(summed, 6) AS quarterly_eps,
+       round(annual_eps - summed, 6) AS difference,
+       CASE WHEN summed IS NULL THEN 'incomplete' WHEN abs(difference) <= 0.02 THEN 'match'
+            ELSE 'mismatch' END AS status
 FROM years
 """

@@ -2,22 +2,25 @@
 
 from pyspark.sql import SparkSession
 
-# Jobs give the same results without these settings.
-SETTINGS = {
-    "spark.ui.enabled": "false",
+_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Jobs give the same results without these, and whatever the cluster or the caller sets comes first.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Per-symbol aggregates follow a window that has already sorted the rows.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("quartermill").config(map=SETTINGS | (settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("quartermill").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _SQL_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -65,7 +65,7 @@ class DataFolder:
         rows.write.json(f"{self.path}/{name}.jsonl", mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
     def _written(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", INPUT_SCHEMAS[name])
+        return Table(self.spark, f"{self.path}/{name}", INPUT_SCHEMAS.get(name))
 
 
 def spread(scan: DataFrame) -> DataFrame:

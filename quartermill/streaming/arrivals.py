@@ -16,8 +16,8 @@ from quartermill.sources.warehouse import Warehouse
 class Pace:
     """How a stream is cut into batches, and whether it ends.
 
-    Without ``poll_seconds`` the job catches up with its input in about ``batches`` batches and returns. With it, the job
-    keeps looking for new files. Either way no batch takes more than ``max_files_per_batch``.
+    Without ``poll_seconds`` the job catches up with its input in about ``batches`` batches and returns. With it, the
+    job keeps looking for new files. Either way no batch takes more than ``max_files_per_batch``.
     """
 
     batches: int = 3
@@ -25,7 +25,9 @@ class Pace:
     poll_seconds: float | None = None
 
 
-def open_stream(data: DataFolder, name: str, warehouse: Warehouse, pace: Pace, without: Sequence[str] = ()) -> DataFrame:
+def open_stream(
+    data: DataFolder, name: str, warehouse: Warehouse, pace: Pace, without: Sequence[str] = ()
+) -> DataFrame:
     """Stream a table with its declared schema, ``without`` some columns.
 
     A folder of files is followed where it lies. Spark cannot follow anything else, such as an archive in one file, so
@@ -51,7 +53,8 @@ def run(stream: DataFrame, handle: Callable[[DataFrame], None], warehouse: Wareh
 
     After a stop the last batch is delivered again, so ``handle`` must be safe to repeat.
     """
-    trigger = {"availableNow": True} if pace.poll_seconds is None else {"processingTime": f"{pace.poll_seconds} seconds"}
+    keeps_polling = pace.poll_seconds is not None
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if keeps_polling else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{job}")

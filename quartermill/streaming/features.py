@@ -8,6 +8,7 @@ from quartermill.operators.features import (
     IN_PERIOD_ORDER,
     LOOKBACK,
     feature_columns,
+    feature_rows,
     imputed,
     quarterly_series,
     with_growth,
@@ -80,7 +81,7 @@ def stream_features(
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     series, table = GrowingSeries(warehouse, "feature_series", data.facts()), streamed_features(warehouse)
     if not table.exists():
-        table.upsert(feature_columns(with_growth(imputed(series.table.log.read()))))
+        table.upsert(feature_rows(series.table.log.read()))
 
     def revise(staged: DataFrame) -> None:
         table.upsert(feature_columns(series.extend(staged)))

@@ -12,7 +12,8 @@ FROM calls GROUP BY ALL
 
 REFUSAL_BURSTS = f"""
 WITH {CALLS_CLAUSE}, marked AS (
-    SELECT *, fetched_at <= lag(fetched_at) OVER (PARTITION BY source ORDER BY fetched_at) + INTERVAL 120 SECOND AS follows
+    SELECT *, fetched_at <= lag(fetched_at) OVER (PARTITION BY source ORDER BY fetched_at)
+                            + INTERVAL 120 SECOND AS follows
     FROM calls WHERE status = 429
 )
 SELECT source, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS refusals,

@@ -7,7 +7,8 @@ FIRST_REPORTED_METRICS = f"WITH {series_clauses()} SELECT {KEY}, {FIGURE_LIST},
 
 CURRENT_PROFILES = f"""
 WITH {PROFILE_CLAUSES}
-SELECT symbol, name, sector, industry, market_cap, fetched_at, min(fetched_at) OVER (PARTITION BY symbol) AS first_seen_at
+SELECT symbol, name, sector, industry, market_cap, fetched_at,
+       min(fetched_at) OVER (PARTITION BY symbol) AS first_seen_at
 FROM profiles QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 

@@ -29,10 +29,11 @@ ODD_METRIC_BODIES = [
     '{"series":{"quarterly":{}}}',
     '{"series":{"quarterly":{"eps":null}}}',
     '{"series":{"quarterly":{"eps":[{"period":"2024-03-31","v":1}],"roe":"[]"}}}',
-    '{"series":{"annual":{"eps":5},"quarterly":{"EPS":[{"period":"2024-03-31","v":1}],"netMargin":[{"period":"2024-3-31"}]}}}',
+    '{"series":{"annual":{"eps":5},"quarterly":{"EPS":[{"period":"2024-03-31","v":1}],'
+    '"netMargin":[{"period":"2024-3-31"}]}}}',
     '{"series":{"quarterly":{"eps":5,"eps":[{"period":"2024-03-31","v":1,"v":2}]}}}',
     '{"series":{"quarterly":{"eps":[7,null,{},{"v":1},{"period":2024,"v":2},{"period":"2024-06-30","v":"3"}]}}}',
-    metric_body(eps=[("2025-02-30", 1), ("2024-Q4", 2), (" 2024-03-31", 3), ("2024-03-31T00:00", 4), ("0000-01-01", 5)]),
+    metric_body(eps=[(text, 1) for text in ("2025-02-30", "2024-Q4", " 2024-03-31", "2024-03-31T00:00", "0000-01-01")]),
     metric_body(eps=[("2024-6-30", 1), ("2024-06-30", None), ("2024-06-30", 3)], netMargin=[("2024-6-30", 0.5)]),
     metric_body(eps=[("2024-9-30", math.nan)], salesPerShare=[("2024-09-30", 1), ("2024-9-30", 2), ("2024-12-31", 3)]),
 ]
@@ -76,7 +77,7 @@ def _series(luck: random.Random) -> dict[str, list[list]]:
     series["LONE"] = regular(1)
     series["NO_DEBT"] = [[*row[:4], 0.0] for row in regular(24)]
     series["DEBT_UNKNOWN"] = [[*row[:4], None] for row in regular(24)]
-    series["SAME_MARGIN"] = [[*row[:3], None if index % 4 == 3 else 0.1, row[4]] for index, row in enumerate(regular(24))]
+    series["SAME_MARGIN"] = [[*row[:3], None if n % 4 == 3 else 0.1, row[4]] for n, row in enumerate(regular(24))]
     series["COLLINEAR"] = [[*row[:4], 2 * row[3]] for row in regular(24)]
     series["FLAT"] = [[*row[:2], 0.25, *row[3:]] for row in regular(20)]
     series["ENDS_AT_ZERO"] = [*regular(19), [quarter(19), 9.0, 0.0, 0.1, 0.5]]
@@ -100,7 +101,8 @@ def _facts(series: dict[str, list[list]], luck: random.Random) -> list[tuple]:
     rows += [(*row[:3], *luck.choice([row[3:], _figures(luck), [None, *row[4:]]])) for row in luck.sample(plain, 60)]
     for symbol in PLAIN_SYMBOLS[:8]:
         for end in range(3, len(series[symbol]), 4):
-            total = sum(row[2] or 0 for row in series[symbol][end - 3 : end + 1]) + luck.choice([0, 0.02, -0.02, 0.0201])
+            total = sum(row[2] or 0 for row in series[symbol][end - 3 : end + 1])
+            total += luck.choice([0, 0.02, -0.02, 0.0201])
             rows.append((symbol, series[symbol][end][0], "annual", 40.0, round(total, 4), 0.1, None))
     rows += [("YEARLY", quarter(3), "annual", 1.0, 1.0, 1.0, 1.0), ("S00", quarter(2), "Quarterly", 1.0, 9.0, 1.0, 1.0)]
     return [(row_id, *row) for row_id, row in zip(luck.sample(range(-50, 5000), len(rows)), rows)]
@@ -137,7 +139,8 @@ def _calls(symbols: list[str], bodies: list[str | None], luck: random.Random) ->
 
 
 def _profile_calls(luck: random.Random) -> list[tuple]:
-    bodies = [profile_body(luck.choice(["Alpha Works"] * 3 + ["Beta Works"]), luck.choice(SECTORS[:5])) for _ in range(70)]
+    names = ["Alpha Works"] * 3 + ["Beta Works"]
+    bodies = [profile_body(luck.choice(names), luck.choice(SECTORS[:5])) for _ in range(70)]
     calls = _calls([*PLAIN_SYMBOLS[1:14], *["QOVRA.XA"] * 6, "NEW0"], bodies + ODD_PROFILE_BODIES + BROKEN_BODIES, luck)
     return calls + [(f"ODD{index}", at(), 200, body) for index, body in enumerate(ODD_PROFILE_BODIES)]
 

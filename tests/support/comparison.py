@@ -38,7 +38,7 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, in the same order and of the same types, and its rows."""
     actual, expected = frame.toArrow(), sql_table(statement, data_dir)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
@@ -59,6 +59,6 @@ def assert_same_rows(actual: list[dict], expected: list[dict], relative: float =
 
 def _sort_key(values: Sequence) -> tuple:
     """Exact values come first, so that rounding error cannot change the order of rows with different keys."""
-    exact = [(place, value) for place, value in enumerate(values) if value is not None and not isinstance(value, float)]
-    inexact = [(place, value) for place, value in enumerate(values) if isinstance(value, float) and not math.isnan(value)]
-    return exact, inexact
+    known = [(place, value) for place, value in enumerate(values) if value is not None]
+    exact = [(place, value) for place, value in known if not isinstance(value, float)]
+    return exact, [(place, value) for place, value in known if isinstance(value, float) and not math.isnan(value)]

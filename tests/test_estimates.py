@@ -29,7 +29,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
     assert sorted((row["sector"], row["feature"]) for row in found) == sorted(filter(groups.get, groups))
     for row in found:
         values = sorted(groups[row["sector"], row["feature"]])
-        assert (row["value_count"], row["min_value"], row["max_value"]) == pytest.approx((len(values), values[0], values[-1]))
+        assert row["value_count"] == len(values)
+        assert (row["min_value"], row["max_value"]) == pytest.approx((values[0], values[-1]))
         for name, share in QUANTILES.items():
             lowest, highest = bisect_left(values, row[name] - 1e-12) + 1, bisect_right(values, row[name] + 1e-12)
             slack = 0.005 * len(values) + 1

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quartermill.operators.features import feature_rows
+from quartermill.operators.features import feature_rows, quarterly_series
 from quartermill.plans import features
 from quartermill.schemas import FACTS, FEATURE_VALUES, PREDICTORS, SERIES_KEY
 from tests.support.comparison import assert_same_rows, rows_of, tuples_of
@@ -45,8 +45,12 @@ FEATURE_ROWS = [
 ]
 
 
+def _features_of(spark, fact_rows: list[tuple]):
+    return feature_rows(quarterly_series(frame(spark, FACTS, fact_rows)))
+
+
 def test_hand_checked_features(spark):
-    assert_same_rows(rows_of(feature_rows(frame(spark, FACTS, FACT_ROWS))), FEATURE_ROWS)
+    assert_same_rows(rows_of(_features_of(spark, FACT_ROWS)), FEATURE_ROWS)
 
 
 def test_years_later_copies_other_symbols_and_row_order_change_nothing(spark):
@@ -55,14 +59,14 @@ def test_years_later_copies_other_symbols_and_row_order_change_nothing(spark):
         (99, "A", quarter(2), "quarterly", 5.0, 5.0, 5.0, 5.0),
         (2, "a", quarter(6), "quarterly", 5.0, 5.0, 5.0, 5.0),
     ]
-    found = feature_rows(frame(spark, FACTS, intruders + FACT_ROWS[::-1]))
+    found = _features_of(spark, intruders + FACT_ROWS[::-1])
     assert_same_rows([row for row in rows_of(found) if row["symbol"] == "A"], FEATURE_ROWS)
 
 
 @pytest.mark.parametrize("known", [3, 7])
 def test_later_quarters_never_change_a_predictor(spark, known):
     columns = (*SERIES_KEY, *PREDICTORS)
-    early = feature_rows(frame(spark, FACTS, FACT_ROWS[:known])).select(*columns)
+    early = _features_of(spark, FACT_ROWS[:known]).select(*columns)
     assert_same_rows(rows_of(early), [{name: row[name] for name in columns} for row in FEATURE_ROWS[:known]])
 
 
@@ -75,7 +79,11 @@ def test_views_answer_sql_and_are_replaced_by_a_rerun(spark):
 
 @pytest.mark.parametrize(
     ("job", "newest_first"),
-    [(features.preview_latest_features, True), (features.symbol_features, False), (features.select_training_rows, False)],
+    [
+        (features.preview_latest_features, True),
+        (features.symbol_features, False),
+        (features.select_training_rows, False),
+    ],
 )
 def test_rows_are_delivered_in_period_order(spark, awkward_dir, job, newest_first):
     periods = [row.period for row in job(spark, awkward_dir).collect()]

@@ -12,6 +12,8 @@ from quartermill.sources.provider import Provider, fetch, http_get
 from tests.support.comparison import tuples_of
 from tests.support.made_up import metric_body, profile_body, quarter, write_tables
 
+NO_ANSWER = (None, None)
+
 
 def _scripted(statuses: list[int | None], **settings) -> tuple[Provider, list]:
     """A provider that answers with the given statuses, and the list of its URLs and pauses."""
@@ -45,7 +47,7 @@ def test_the_token_comes_from_the_environment_and_is_never_shown(monkeypatch):
 
 @pytest.mark.parametrize(
     ("failure", "expected"),
-    [(urllib.error.HTTPError("url", 429, "", {}, io.BytesIO(b"slow")), (429, "slow")), (TimeoutError(), (None, None))],
+    [(urllib.error.HTTPError("url", 429, "", {}, io.BytesIO(b"slow")), (429, "slow")), (TimeoutError(), NO_ANSWER)],
 )
 def test_failed_calls_become_replies(monkeypatch, failure, expected):
     def fail(url, timeout):
@@ -62,10 +64,8 @@ def test_the_number_of_callers_is_the_number_of_tasks(spark, callers):
 
 
 def test_fetched_replies_are_numbered_landed_and_loaded(spark, warehouse, tmp_path):
-    bodies = {"p/A": profile_body("Ä Inc"), "m/A": metric_body(eps=[(quarter(0), 2)])}
-    provider = Provider(
-        "p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: (200 if url in bodies else None, bodies.get(url))
-    )
+    answers = {"p/A": (200, profile_body("Ä Inc")), "m/A": (200, metric_body(eps=[(quarter(0), 2)]))}
+    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: answers.get(url, NO_ANSWER))
     data_dir = write_tables(tmp_path / "data", watchlist=[("A", None), ("A", None), ("B", None)])
     for _ in range(2):
         assert fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, callers=2).count() == 4

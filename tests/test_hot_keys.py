@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators import runs
 from quartermill.operators.fetch_log import retried_calls
+from quartermill.operators.keys import narrowed_to_symbols
 from quartermill.operators.ranking import average_ranks, exact_medians
 from tests.support.comparison import tuples_of
 from tests.support.made_up import at, frame
@@ -34,6 +35,12 @@ def test_only_crowded_symbols_are_selected(calls, monkeypatch):
     assert calls.where(runs.crowded_symbols(calls, 1000)).count() == calls.count()
 
 
+def test_rows_are_narrowed_only_while_the_symbols_fit_a_broadcast(calls):
+    arrivals = calls.where("symbol = 'A'")
+    assert narrowed_to_symbols(calls, arrivals).count() == arrivals.count()
+    assert narrowed_to_symbols(calls, arrivals, max_bytes=10) is calls
+
+
 def test_sliced_retry_chains_are_stitched_together(calls):
     assert tuples_of(retried_calls(calls, F.col("symbol") == "HOT")) == tuples_of(retried_calls(calls, None))
 

@@ -4,7 +4,6 @@ import math
 
 import pytest
 
-from quartermill.operators.features import feature_rows
 from quartermill.operators.keys import with_new_ids
 from quartermill.plans import features, features_sql, forecasts, loads, loads_sql, replies_sql, upkeep
 from quartermill.schemas import FACT_KEY, FACTS, FIGURES, REPLY_TABLES
@@ -89,7 +88,8 @@ def test_the_whole_run_survives_a_stop_at_every_stage(spark, awkward_dir, wareho
     assert_holds_stored_and_added_rows(warehouse, awkward_dir, loads_sql.ADDED_QUARTERS)
     companies = f"SELECT * EXCLUDE (is_new) FROM ({loads_sql.LOADED_COMPANIES})"
     assert_matches_sql(warehouse.table("companies").read(), companies, awkward_dir)
-    assert_matches_sql(warehouse.table("rejected_replies").read().drop("body"), replies_sql.REJECTED_REPLIES, awkward_dir)
+    rejected = warehouse.table("rejected_replies").read()
+    assert_matches_sql(rejected.drop("body"), replies_sql.REJECTED_REPLIES, awkward_dir)
 
 
 def test_the_whole_run_judges_the_table_as_loaded(spark, data_dir, warehouse, tmp_path):
@@ -102,7 +102,8 @@ def test_the_whole_run_judges_the_table_as_loaded(spark, data_dir, warehouse, tm
     expected = []
     for verdict in brute_force.evaluate_forecasts(loaded_dir):
         symbol, _ = verdict.pop("symbol"), verdict.pop("total_rows")
-        extent = {"new_records": sum(row["symbol"] == symbol for row in added), "last_period": series[symbol][-1]["period"]}
+        new_records = sum(row["symbol"] == symbol for row in added)
+        extent = {"new_records": new_records, "last_period": series[symbol][-1]["period"]}
         expected.append({"symbol": symbol, "name": names.get(symbol)} | extent | verdict)
     assert_same_rows(result, expected, relative=1e-7)
     assert spark.table(features.FEATURE_VIEW).count() == sum(map(len, series.values()))
@@ -162,5 +163,5 @@ def test_the_feature_table_follows_every_load(spark, awkward_dir, warehouse, sto
 
     loads.load_financial_metrics(spark, awkward_dir, warehouse.path)
     assert features.refresh_changed_features(spark, awkward_dir, warehouse.path).count() > 0
-    rebuilt = feature_rows(warehouse.table("financial_metrics").read())
+    rebuilt = features.read_features(spark, warehouse.path)
     assert_same_rows(rows_of(features.stored_features(warehouse).read()), rows_of(rebuilt))

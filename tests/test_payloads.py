@@ -16,7 +16,8 @@ from tests.support.made_up import at, frame, metric_body
 
 SCALARS = ["null", "true", "0", "-7", "1.5", "1E-5", "1e400", "12345678901234567890123", "NaN", "-Infinity", "[]", "{}"]
 TEXTS = ['""', '"N/A"', '"1.5"', '"NaN"', '"2024"', '"[1]"', '"\\u00e9\\n"', '"2024-02-30"', '"2024-03-31\\n"']
-DATES = ['"2024-03-01"', '"2024-3-01"', '"2024-03-1"', '"2024-3-1"', '"2024-12-31"', '"0001-01-01"', '"2024\\u002d06-30"']
+SPELLINGS_OF_ONE_DAY = ['"2024-03-01"', '"2024-3-01"', '"2024-03-1"', '"2024-3-1"']
+DATES = [*SPELLINGS_OF_ONE_DAY, '"2024-12-31"', '"0001-01-01"', '"2024\\u002d06-30"']
 
 
 def _object(luck: random.Random, members: dict) -> str:
@@ -45,7 +46,10 @@ def _metric_bodies() -> list[str | None]:
         keys = [*METRIC_KEYS.values(), "EPS"]
         return _object(luck, dict.fromkeys(keys, lambda: f"[{','.join(point() for _ in range(luck.randrange(4)))}]"))
 
-    made = (_object(luck, {"series": lambda: _object(luck, {"annual": metrics, "quarterly": metrics})}) for _ in range(2000))
+    def series() -> str:
+        return _object(luck, {"annual": metrics, "quarterly": metrics})
+
+    made = (_object(luck, {"series": series}) for _ in range(2000))
     return [*(_damaged(luck, body) for body in made), *ODD_METRIC_BODIES, *BROKEN_BODIES]
 
 

@@ -28,7 +28,8 @@ def assert_true_nearest(found: list[tuple], points: dict[str, np.ndarray]) -> No
 
 
 def test_peers_are_the_true_nearest(spark, data_dir):
-    assert_true_nearest(tuples_of(shared_models.approx_nearest_peers(spark, data_dir)), brute_force.peer_points(data_dir))
+    found = tuples_of(shared_models.approx_nearest_peers(spark, data_dir))
+    assert_true_nearest(found, brute_force.peer_points(data_dir))
 
 
 def test_peers_are_found_across_cells_and_among_equal_points(spark):
@@ -68,6 +69,7 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, distinct):
 
 
 def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark):
-    points = _points_frame(spark, {f"P{n}": point for n, point in enumerate(np.random.default_rng(6).normal(size=(400, 4)))})
-    first, second = (tuples_of(clustered(points.repartition(parts), 8, seed=1), "symbol", "cluster") for parts in (1, 5))
-    assert first == second
+    coordinates = np.random.default_rng(6).normal(size=(400, 4))
+    points = _points_frame(spark, {f"P{index}": point for index, point in enumerate(coordinates)})
+    first, second = (clustered(points.repartition(parts), 8, seed=1) for parts in (1, 5))
+    assert tuples_of(first, "symbol", "cluster") == tuples_of(second, "symbol", "cluster")

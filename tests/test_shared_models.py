@@ -64,7 +64,7 @@ def test_rise_probabilities_match_newtons_method(spark, data_dir, warehouse):
     assert tuples_of(warehouse.table("direction_model").read())[0] == pytest.approx(weights, abs=1e-4)
 
 
-@pytest.mark.parametrize(("condition", "probability"), [(models.RISES, 1), (f"NOT {models.RISES}", 0)], ids=["up", "down"])
+@pytest.mark.parametrize(("condition", "probability"), [(models.RISES, 1), (f"NOT {models.RISES}", 0)])
 def test_a_single_label_gives_certainty(spark, awkward_dir, condition, probability):
     split = split_rows(read_features(spark, awkward_dir))
     scored = models.rise_probabilities(held_out_part(split), models.direction_model(split.where(condition)))

@@ -40,7 +40,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_keyed_table_updates_withdraws_and_folds_its_commits(spark, warehouse):
     schema = "name string, amount double"
     table = KeyedTable(spark, f"{warehouse.path}/amounts", schema, ["name"], max_commits=3)
-    for rows in ([("a", 1.0), ("b", 1.0), ("c", 1.0)], [("a", None), ("b", -1.0), ("c", -1.0)], [("d", 2.0)], [("c", 3.0)]):
+    table.upsert(frame(spark, schema, [("a", 1.0), ("b", 1.0), ("c", 1.0)]))
+    for rows in ([("a", None), ("b", -1.0), ("c", -1.0)], [("d", 2.0)], [("c", 3.0)]):
         table.upsert(frame(spark, schema, rows), withdraw_if="amount <=> -1")
     assert tuples_of(table.read()) == [("a", None), ("c", 3), ("d", 2)]
     assert len(warehouse.table("amounts").folders()) == 2
