@@ -16,6 +16,12 @@ from quartermill.session import build_session
 logger = logging.getLogger(__name__)
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is no whole number above 0")
+    return int(text)
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -25,7 +31,7 @@ def _moment(text: str) -> datetime:
 _OPTION_TYPES = {
     str: {"type": str},
     str | None: {"type": str},
-    int: {"type": int},
+    int: {"type": _positive},
     float: {"type": float},
     float | None: {"type": float},
     datetime: {"type": _moment},

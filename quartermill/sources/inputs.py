@@ -1,5 +1,7 @@
 """Reading the input tables of a data folder, always with their declared schemas."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.schemas import INPUT_SCHEMAS
@@ -16,32 +18,32 @@ READ_OPTIONS = {"mode": "FAILFAST"}
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, as JSON lines in ``<name>.jsonl`` or as a written table.
 
-    The first two may be single files or folders of files. The third makes every warehouse a data folder too, and is
-    preferred, because it is the one that loads keep current.
+    The first two may be single files or folders of files, and a table that is delivered in both has the rows of both.
+    The third makes every warehouse a data folder too. It takes their place, because it is what loads keep current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def locate(self, name: str) -> tuple[str, str] | None:
-        """Path and Spark format of a table's delivered files, if there are any."""
-        for suffix, file_format in FORMATS.items():
-            path = f"{self.path}/{name}.{suffix}"
-            if files.exists(self.spark, path):
-                return path, file_format
-        return None
+    def deliveries(self, name: str) -> list[tuple[str, str]]:
+        """Path and Spark format of each form in which a table's files have been delivered."""
+        candidates = ((f"{self.path}/{name}.{suffix}", file_format) for suffix, file_format in FORMATS.items())
+        return [(path, file_format) for path, file_format in candidates if files.exists(self.spark, path)]
 
     def has(self, name: str) -> bool:
-        return self.locate(name) is not None or self._written(name).exists()
+        return bool(self.deliveries(name)) or self._written(name).exists()
 
     def read(self, name: str) -> DataFrame:
         if self._written(name).exists():
             return self._written(name).read()
-        if located := self.locate(name):
-            return self.spark.read.load(*located, schema=INPUT_SCHEMAS[name], **READ_OPTIONS)
+        if deliveries := self.deliveries(name):
+            return reduce(DataFrame.union, (self.read_delivery(name, *delivery) for delivery in deliveries))
         raise FileNotFoundError(f"{self.path} holds no table {name}")
 
+    def read_delivery(self, name: str, path: str, file_format: str) -> DataFrame:
+        return self.spark.read.load(path, file_format, INPUT_SCHEMAS.get(name), **READ_OPTIONS)
+
     def facts(self) -> DataFrame:
         return self.read("financial_metrics")
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -24,28 +25,33 @@ class Pace:
     max_files_per_batch: int = 1000
     poll_seconds: float | None = None
 
+    def files_per_batch(self, files_present: int) -> int:
+        if self.poll_seconds is not None:
+            return self.max_files_per_batch
+        return min(self.max_files_per_batch, max(math.ceil(files_present / self.batches), 1))
+
 
 def open_stream(
     data: DataFolder, name: str, warehouse: Warehouse, pace: Pace, without: Sequence[str] = ()
 ) -> DataFrame:
     """Stream a table with its declared schema, ``without`` some columns.
 
-    A folder of files is followed where it lies. Spark cannot follow anything else, such as an archive in one file, so
-    that is cut into files in the warehouse, once, and replayed from there.
+    A folder of files is followed where it lies. Spark cannot follow an archive in one file, so that is cut into files
+    in the warehouse, once, and replayed from there.
     """
-    spark, located = data.spark, data.locate(name)
-    if not located or not files.is_folder(spark, located[0]):
-        replay = warehouse.table(f"replays/{'-without-'.join([name, *without])}")
-        if not replay.exists():
-            archive = data.read(name).drop(*without)
-            replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches))
-        located = replay.folders()[0], "parquet"
-    files_per_batch = pace.max_files_per_batch
-    if pace.poll_seconds is None:
-        present = files.count_data_files(spark, located[0])
-        files_per_batch = min(files_per_batch, max(math.ceil(present / pace.batches), 1))
-    stream = spark.readStream.load(*located, INPUT_SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
-    return stream.drop(*without)
+    streams = []
+    for path, file_format in data.deliveries(name):
+        if not files.is_folder(data.spark, path):
+            replay = warehouse.table(f"replays/{file_format}/{'-without-'.join([name, *without])}")
+            if not replay.exists():
+                archive = data.read_delivery(name, path, file_format).drop(*without)
+                replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches))
+            path, file_format = replay.folders()[0], "parquet"
+        options = READ_OPTIONS | {"maxFilesPerTrigger": pace.files_per_batch(files.count_data_files(data.spark, path))}
+        streams.append(data.spark.readStream.load(path, file_format, INPUT_SCHEMAS[name], **options))
+    if not streams:
+        raise FileNotFoundError(f"{data.path} holds no files of table {name} to stream")
+    return reduce(DataFrame.union, streams).drop(*without)
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame], None], warehouse: Warehouse, job: str, pace: Pace) -> None:

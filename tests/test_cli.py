@@ -34,6 +34,12 @@ def test_a_job_that_writes_needs_a_warehouse(awkward_dir):
         main(["load_companies", "--data-dir", awkward_dir])
 
 
+def test_counts_must_be_positive(awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["recursive_eps_forecast", "--data-dir", awkward_dir, "--horizons", "0"])
+    assert "--horizons: '0' is no whole number above 0" in capsys.readouterr().err
+
+
 def test_written_tables_and_views_answer_sql(spark, awkward_dir, warehouse, tmp_path):
     folders = ["--data-dir", awkward_dir, "--warehouse-dir", warehouse.path]
     assert main(["append_staged_metrics", *folders]) == 0

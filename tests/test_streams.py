@@ -4,11 +4,13 @@ import pytest
 
 from quartermill.catalog import read_table
 from quartermill.plans import features_sql
+from quartermill.schemas import REPLIES
+from quartermill.sources.inputs import DataFolder
 from quartermill.streaming import features, monitoring, monitoring_sql, tables, tables_sql
 from quartermill.streaming.arrivals import Pace
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparison import assert_matches_sql, tuples_of
-from tests.support.made_up import at, deliver, quarter, write_tables
+from tests.support.made_up import at, deliver, frame, profile_body, quarter, write_tables
 
 STREAMS = {
     tables.stream_load_metrics: ("first_reported_metrics", tables_sql.FIRST_REPORTED_METRICS),
@@ -57,6 +59,13 @@ def test_an_archive_is_replayed_in_batches_and_only_once(spark, awkward_dir, war
         assert len(warehouse.table("latest_metrics").folders()) == 4
 
 
+def test_replies_landed_beside_an_archive_count_too(spark, warehouse, tmp_path):
+    data = DataFolder(spark, write_tables(tmp_path, profile_responses=[(1, "OLD", at(), 200, profile_body("Old"))]))
+    data.land("profile_responses", frame(spark, REPLIES, [(2, "NEW", at(), 200, profile_body("New"))]))
+    streamed = tables.stream_company_profiles(spark, data.path, warehouse.path)
+    assert tuples_of(streamed, "symbol") == tuples_of(data.profile_replies(), "symbol") == [("NEW",), ("OLD",)]
+
+
 def test_a_late_refusal_unites_two_bursts(spark, warehouse, tmp_path):
     def bursts_after(*refusals: tuple) -> list[tuple]:
         deliver(tmp_path, "profile_responses", [(*refusal, 429, None) for refusal in refusals])
