@@ -1,10 +1,10 @@
-"""One row per key, and ids for new rows.
+"""One row per key, the rows of some symbols, and ids for new rows.
 
 Picking is an aggregate, never a ranking window: every task reduces its own rows before the shuffle, so a key may hold
 any share of the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, "max")
 
 
-def narrowed_to_symbols(rows: DataFrame, arrivals: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """At least the rows whose symbol occurs in ``arrivals``.
+def symbol_filter(arrivals: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps at least the rows whose symbol occurs in ``arrivals``.
 
-    If those symbols are few enough to broadcast, the other rows are left out at the scan, so that a small load does not
-    shuffle a large table. If they are not, all rows are returned.
+    If those symbols are few enough to broadcast, it leaves the other rows out at the scan, so that a small batch does
+    not shuffle a large table. If they are not, it keeps all rows.
     """
     symbols = arrivals.select("symbol").distinct()
     (size,) = symbols.selectExpr(f"coalesce(sum(octet_length(symbol) + {_BYTES_PER_ENTRY}), 0)").first()
-    return rows.join(F.broadcast(symbols), "symbol", "left_semi") if size <= max_bytes else rows
+    return lambda rows: rows.join(F.broadcast(symbols), "symbol", "left_semi") if size <= max_bytes else rows
 
 
 def with_new_ids(facts: DataFrame, highest_id: int) -> DataFrame:

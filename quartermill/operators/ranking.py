@@ -42,32 +42,39 @@ def average_ranks(values: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.selectExpr(*key, "value", "weight_before + (weight + 1) / 2 AS rank")
 
 
-def exact_medians(values: DataFrame, key: Sequence[str], max_band: int = MAX_BAND) -> DataFrame:
-    """The ``median`` of the non-null ``value`` column per key, whose columns are never null.
+def exact_medians(values: DataFrame, cell: Sequence[str], groups: str, max_band: int = MAX_BAND) -> DataFrame:
+    """The ``median`` of the non-null ``value`` column for each ``group``. Groups may overlap, as totals do.
 
-    A histogram finds the band of values that holds a group's middle. The values of a band that has over ``max_band``
-    are set aside and split again, until the band fits or holds one value only. So nothing but histograms and small
-    bands is shuffled. ``values`` is read two or three times, and should be cheap to scan.
+    The ``cell`` columns are never null, and ``groups`` makes of them the array of groups in which a row counts. The
+    cells' histograms are added up to find the band of values that holds each group's middle. A band of over
+    ``max_band`` values is split again, until it fits or holds one value only. So nothing but histograms and small bands
+    is shuffled. ``values`` is read two or three times, and should be cheap to scan.
     """
-    values = values.where("value IS NOT NULL").selectExpr(*key, "value", f"{magnitude_bucket('value', 4)} AS magnitude")
+    values = values.where("value IS NOT NULL").selectExpr("*", f"{magnitude_bucket('value', 4)} AS bucket")
+    counted = materialize(_counted(values, cell), "median-buckets").selectExpr("*", f"explode({groups}) AS group")
+    merged = counted.groupBy("group", "bucket").agg(*named(size="sum(size)", low="min(low)", high="max(high)"))
     middle_places = ("(total - 1) DIV 2 AS lower", "total DIV 2 AS upper")
-    histogram = _histogram(values, key, "magnitude").selectExpr("*", *middle_places)
+    bands = _middle_bands(_with_running_total(merged, ["group"]).selectExpr("*", *middle_places))
+    # Each band is listed once for every cell that feeds it, so that one lookup finds all the bands of a value.
+    route = [*cell, "bucket"]
+    feeders = counted.select(*route, "group").join(bands.hint("merge"), ["group", "bucket"])
+    bands = materialize(feeders, "median-bands")
     medians = []
     while True:
-        bands = materialize(_middle_bands(histogram, key), "median-bands")
-        medians.append(_finished(values, bands.where(f"size <= {max_band:d}"), key))
+        medians.append(_finished(values, bands.where(f"size <= {max_band:d}"), route))
         oversized = bands.where(f"size > {max_band:d}")
         if oversized.isEmpty():
             return reduce(DataFrame.union, medians)
-        remaining = materialize(_inside(values, oversized, key), "median-candidates")
         share = "nanvl((value - low) / (high - low), double(value > low))"
-        histogram = _histogram(remaining, [*key, "lower", "upper"], f"floor({share} * {_SPLITS_PER_PASS})")
-        values = remaining.select(*values.columns)
+        finer = ("group", "lower", "upper", "value", f"floor({share} * {_SPLITS_PER_PASS}) AS bucket")
+        remaining = materialize(values.join(oversized, route).selectExpr(*finer), "median-candidates")
+        histogram = _with_running_total(_counted(remaining, ["group", "lower", "upper"]), ["group"])
+        bands = materialize(_middle_bands(histogram), "median-bands")
+        values, route = remaining.drop("lower", "upper"), ["group", "bucket"]
 
 
-def _histogram(values: DataFrame, key: Sequence[str], bucket: str) -> DataFrame:
-    buckets = values.selectExpr("*", f"{bucket} AS bucket").groupBy(*key, "magnitude", "bucket")
-    return _with_running_total(buckets.agg(*named(size="count(*)", low="min(value)", high="max(value)")), key)
+def _counted(values: DataFrame, key: Sequence[str]) -> DataFrame:
+    return values.groupBy(*key, "bucket").agg(*named(size="count(*)", low="min(value)", high="max(value)"))
 
 
 def _with_running_total(buckets: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,33 +87,29 @@ def _with_running_total(buckets: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _middle_bands(histogram: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the bucket that holds the middle places ``lower`` and ``upper``, which are recounted from its start.
+def _middle_bands(histogram: DataFrame) -> DataFrame:
+    """Per group, the bucket that holds the middle places ``lower`` and ``upper``, which are recounted from its start.
 
     If they fall into two buckets, or into one of equal values, then ``low`` and ``high`` are the middle values
     themselves, and ``size`` is 0 because nothing is left to search.
     """
     band = named(
-        magnitude="min(magnitude)",
+        bucket="min(bucket)",
         low="least(min(high), max(low))",
         high="greatest(min(high), max(low))",
         size="if(count(*) = 1 AND min(low) < max(high), sum(size), 0)",
         lower="max(lower - below)",
         upper="max(upper - below)",
     )
-    return histogram.where("below <= upper AND lower < below + size").groupBy(*key).agg(*band)
+    return histogram.where("below <= upper AND lower < below + size").groupBy("group").agg(*band)
 
 
-def _inside(values: DataFrame, bands: DataFrame, key: Sequence[str]) -> DataFrame:
-    return values.join(bands, [*key, "magnitude"]).where("value >= low AND value <= high")
-
-
-def _finished(values: DataFrame, small_bands: DataFrame, key: Sequence[str]) -> DataFrame:
-    settled = small_bands.where("size = 0").selectExpr(*key, "low / 2 + high / 2 AS median")
+def _finished(values: DataFrame, small_bands: DataFrame, route: list[str]) -> DataFrame:
+    settled = small_bands.where("size = 0").selectExpr("group", "low / 2 + high / 2 AS median").distinct()
     searched = (
-        _inside(values, small_bands.where("size > 0"), key)
-        .groupBy(*key, "lower", "upper")
+        values.join(small_bands.where("size > 0"), route)
+        .groupBy("group", "lower", "upper")
         .agg(*named(band="sort_array(collect_list(value))"))
-        .selectExpr(*key, "band[int(lower)] / 2 + band[int(upper)] / 2 AS median")
+        .selectExpr("group", "band[int(lower)] / 2 + band[int(upper)] / 2 AS median")
     )
     return settled.union(searched)

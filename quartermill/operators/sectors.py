@@ -1,11 +1,12 @@
 """Reports and samples by sector. One sector may hold a large share of all rows, so none is ever sorted whole."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import quarter_label
-from quartermill.functions.expressions import all_of, assigned, listed, named, record
+from quartermill.functions.expressions import listed, named, record
 from quartermill.operators.features import IN_PERIOD_ORDER
 from quartermill.operators.ranking import exact_medians, with_weight_before
 from quartermill.operators.symbol_models import PERCENTAGE_ERRORS
@@ -34,7 +35,7 @@ def quarterly_medians(features: DataFrame, companies: DataFrame) -> DataFrame:
     # Marking each symbol's first row, overall and per quarter, turns the distinct counts into plain sums.
     marks = ("previous IS NULL AS opens_series", "previous IS DISTINCT FROM quarter AS opens_quarter")
     marked = with_sector(followed, companies).selectExpr("sector", "quarter", *PREDICTORS, *marks)
-    counts = {"feature_rows": "count(*)", "symbols": "count_if(if(over_quarter, opens_series, opens_quarter))"}
+    counts = {"feature_rows": "count(*)", "symbols": "count_if(if(label.quarter IS NULL, opens_series, opens_quarter))"}
     return _summary_with_totals(materialize(marked, "sector-quarters"), ["sector", "quarter"], counts, PREDICTORS)
 
 
@@ -116,17 +117,20 @@ def _summary_with_totals(
 ) -> DataFrame:
     """A cube of some aggregates and of the exact medians of some columns. The overall row exists even without rows.
 
-    Each row is repeated for every total that it counts in; ``over_<dimension>`` tells the aggregates which that is.
+    The aggregates may refer to ``label``, a struct of the group's dimensions in which null stands for a total.
     """
-    flags = [f"over_{name}" for name in dimensions]
-    for name, flag in zip(dimensions, flags):
-        rows = rows.selectExpr("*", f"explode(array(false, true)) AS {flag}")
-        rows = rows.withColumns(assigned(**{name: f"if({flag}, '{ALL}', {name})"}))
-    key = [*dimensions, *flags]
-    overall_key = dict.fromkeys(dimensions, repr(ALL)) | dict.fromkeys(flags, "true")
-    overall = rows.where(all_of(flags)).agg(*named(**overall_key, **counts))
-    counted = rows.where(f"NOT {all_of(flags)}").groupBy(*key).agg(*named(**counts)).union(overall)
-    values = rows.selectExpr(*key, f"posexplode(array({listed(*columns)})) AS (variable, value)")
-    by_column = {f"median_{name}": f"max(if(variable = {index}, median, NULL))" for index, name in enumerate(columns)}
-    medians = exact_medians(values, [*key, "variable"]).groupBy(*key).agg(*named(**by_column))
-    return counted.join(medians, key, "left").drop(*flags)
+    choices = product(*((name, "string(NULL)") for name in dimensions))
+    *details, overall = labels = [record(**dict(zip(dimensions, choice))) for choice in choices]
+    counted = (
+        rows.selectExpr("*", f"explode(array({listed(*details)})) AS label")
+        .groupBy("label")
+        .agg(*named(**counts))
+        .union(rows.selectExpr("*", f"{overall} AS label").agg(*named(label=overall, **counts)))
+    )
+    values = rows.selectExpr(*dimensions, f"posexplode(array({listed(*columns)})) AS (variable, value)")
+    groups = f"array({listed(*(record(label=label, variable='variable') for label in labels))})"
+    medians = {f"median_{name}": f"max(if(variable = {index}, median, NULL))" for index, name in enumerate(columns)}
+    by_variable = exact_medians(values, [*dimensions, "variable"], groups).selectExpr("group.*", "median")
+    return counted.join(by_variable.groupBy("label").agg(*named(**medians)), "label", "left").selectExpr(
+        *(f"coalesce(label.{name}, '{ALL}') AS {name}" for name in dimensions), *counts, *medians
+    )

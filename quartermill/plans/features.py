@@ -16,6 +16,7 @@ from quartermill.operators.features import (
     quarterly_series,
     with_growth,
 )
+from quartermill.operators.keys import symbol_filter
 from quartermill.plans.loads import append_staged_metrics
 from quartermill.schemas import FEATURE_VALUES, FEATURES, FIGURES, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources.inputs import DataFolder
@@ -135,8 +136,8 @@ def standardized_features(spark: SparkSession, data_dir: str, warehouse_dir: str
 def refresh_changed_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the staged rows, bring the stored ``features`` table up to date, and return what that added or changed.
 
-    A new quarter gives the row before it a target, and a late one also revises the four rows after it. Only symbols
-    with new fact rows are recomputed.
+    A new quarter gives the row before it a target, and a late one also revises the four rows after it. Unless they
+    are very many, only the symbols with new fact rows are recomputed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", DataFolder(spark, data_dir))
@@ -148,10 +149,8 @@ def refresh_changed_features(spark: SparkSession, data_dir: str, warehouse_dir:
 
     # Whichever job wrote the commits after the bookmark, only the symbols in them can have other features now.
     recent = facts.read(after_commit=bookmark.position() or 0).where(f"period_type = '{QUARTERLY}'")
-    touched = materialize(recent.select("symbol").distinct(), "touched-symbols")
-    before = stored.read().join(touched, "symbol", "left_semi")
-    # Catalyst moves this join down to the scan if it is a broadcast; otherwise it meets each key only once.
-    after = feature_rows(quarterly_series(facts.read()).join(touched, "symbol", "left_semi"))
+    touched = symbol_filter(recent)
+    before, after = stored.read(touched), feature_rows(quarterly_series(touched(facts.read())))
     changes = warehouse.publish("feature_changes", feature_changes(before, after))
     stored.upsert(changes.drop("change"))
     bookmark.advance(facts.last_commit())

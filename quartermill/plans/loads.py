@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import named
 from quartermill.operators.fetch_log import load_outcomes
-from quartermill.operators.keys import first_per_key, highest, narrowed_to_symbols, with_new_ids
+from quartermill.operators.keys import first_per_key, highest, symbol_filter, with_new_ids
 from quartermill.operators.merging import dated, first_offers
 from quartermill.operators.replies import bad_periods, decode_offers, decode_profiles, offered_facts, profiles, rejects
 from quartermill.plans.replies import quarantine_periods, quarantine_replies
@@ -89,7 +89,7 @@ def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
     staged, facts = data.staged(), warehouse.adopt("financial_metrics", data)
     undated = staged.where("period IS NULL").distinct()
     warehouse.table("undated_staged_metrics", STAGED).append_absent(undated, ["record_id"])
-    offered = first_offers(dated(staged), narrowed_to_symbols(facts.read(), staged), "record_id")
+    offered = first_offers(dated(staged), facts.read().transform(symbol_filter(staged)), "record_id")
     return insert_facts(facts, offered).drop("id")
 
 
@@ -175,5 +175,5 @@ def insert_facts(facts: Table, offered: DataFrame) -> DataFrame:
 
 def _checked_offers(facts: Table, replies: DataFrame, decoded_offers: DataFrame, period_type: str) -> DataFrame:
     """The ``first_offers`` of some metric replies, checked against the stored keys that they could repeat."""
-    stored = narrowed_to_symbols(facts.read().where(f"period_type = '{period_type}'"), replies)
+    stored = facts.read().where(f"period_type = '{period_type}'").transform(symbol_filter(replies))
     return first_offers(offered_facts(decoded_offers, period_type), stored, "response_id")

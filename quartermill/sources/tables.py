@@ -21,6 +21,8 @@ MAX_COMMITS = 64
 _COMMIT_NAME = re.compile(r"[0-9]{10}-(snapshot|addition)")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 logger = logging.getLogger(__name__)
 
 
@@ -92,7 +94,7 @@ class MergedTable:
     read. If it ignores repeats and order, as a minimum or maximum does, then so does the table.
     """
 
-    def __init__(self, log: Table, reduce: Callable[[DataFrame], DataFrame], max_commits: int = MAX_COMMITS):
+    def __init__(self, log: Table, reduce: Transformation, max_commits: int = MAX_COMMITS):
         self.log = log
         self.reduce = reduce
         self.max_commits = max_commits
@@ -100,8 +102,9 @@ class MergedTable:
     def exists(self) -> bool:
         return self.log.exists()
 
-    def read(self) -> DataFrame:
-        return self.reduce(self.log.read())
+    def read(self, key_filter: Transformation | None = None) -> DataFrame:
+        """The current rows. A ``key_filter`` is applied before they are reduced, and must keep or drop whole keys."""
+        return self.reduce(key_filter(self.log.read()) if key_filter else self.log.read())
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Take the rows in, and return them as written."""
@@ -124,8 +127,8 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._versions.exists()
 
-    def read(self) -> DataFrame:
-        return self._versions.read().drop("revision", "withdrawn")
+    def read(self, key_filter: Transformation | None = None) -> DataFrame:
+        return self._versions.read(key_filter).drop("revision", "withdrawn")
 
     def upsert(self, rows: DataFrame, withdraw_if: str = "false") -> None:
         """Write rows with distinct keys. The keys of those that meet the SQL condition leave the table."""

@@ -13,7 +13,7 @@ from quartermill.operators.features import (
     quarterly_series,
     with_growth,
 )
-from quartermill.operators.keys import first_per_key
+from quartermill.operators.keys import first_per_key, symbol_filter
 from quartermill.operators.merging import dated
 from quartermill.operators.shared_models import with_model
 from quartermill.operators.symbol_models import IS_SCORABLE, next_eps
@@ -40,12 +40,12 @@ class GrowingSeries:
     def extend(self, staged: DataFrame) -> DataFrame:
         """Take in staged rows, and return the feature rows that they may have added or revised.
 
-        Only the symbols in the batch are recomputed. A quarter bears on the target of the row before it and on the
-        features of the four rows after it, and only those rows are returned; the same ones if the batch is repeated.
+        A quarter bears on the target of the row before it and on the features of the four rows after it. Only those
+        rows are returned, and the same ones if the batch is repeated.
         """
         quarters = dated(staged).where(f"period_type = '{QUARTERLY}'").select(*SERIES_KEY, *FIGURES, "record_id")
         arrived = self.table.merge(self.table.reduce(quarters))
-        known = self.table.log.read().join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+        known = self.table.log.read().transform(symbol_filter(arrived))
         firsts = named(
             **{name: f"min_by({name}, record_id)" for name in FIGURES},
             is_streamed=f"min(record_id) <> {_STORED}",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.operators.keys import first_per_key
+from quartermill.operators.keys import first_per_key, symbol_filter
 from quartermill.operators.merging import (
     REPLY_ORDER,
     STAGED_ORDER,
@@ -106,7 +106,7 @@ def stream_restatement_alerts(
     table = restatement_alerts(warehouse)
 
     def alert(staged: DataFrame) -> None:
-        known = table.read().selectExpr(*_ALERT_KEY, "first_seen_at AS known_since")
+        known = table.read(symbol_filter(staged)).selectExpr(*_ALERT_KEY, "first_seen_at AS known_since")
         found = contradictions(earnings, staged).join(known, list(_ALERT_KEY), "left")
         table.merge(found.where("known_since IS NULL OR first_seen_at < known_since").drop("known_since"))
 

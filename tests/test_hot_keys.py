@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from quartermill.operators import runs
 from quartermill.operators.fetch_log import retried_calls
-from quartermill.operators.keys import narrowed_to_symbols
+from quartermill.operators.keys import symbol_filter
 from quartermill.operators.ranking import average_ranks, exact_medians
-from tests.support.comparison import tuples_of
+from quartermill.plans import features_sql
+from quartermill.plans.features import refresh_changed_features
+from quartermill.streaming.features import stream_features
+from tests.support.comparison import assert_matches_sql, tuples_of
 from tests.support.made_up import at, frame
 
 CALLS = "source string, response_id bigint, symbol string, fetched_at timestamp, status int"
@@ -37,8 +40,8 @@ def test_only_crowded_symbols_are_selected(calls, monkeypatch):
 
 def test_rows_are_narrowed_only_while_the_symbols_fit_a_broadcast(calls):
     arrivals = calls.where("symbol = 'A'")
-    assert narrowed_to_symbols(calls, arrivals).count() == arrivals.count()
-    assert narrowed_to_symbols(calls, arrivals, max_bytes=10) is calls
+    assert calls.transform(symbol_filter(arrivals)).count() == arrivals.count()
+    assert calls.transform(symbol_filter(arrivals, max_bytes=10)) is calls
 
 
 def test_sliced_retry_chains_are_stitched_together(calls):
@@ -70,8 +73,9 @@ def values(spark):
 
 @pytest.mark.parametrize("max_band", [5, 100_000])
 def test_medians_are_exact_however_small_a_band_must_be(values, max_band):
-    expected = {name: statistics.median(own) for name, own in _groups().items()}
-    assert tuples_of(exact_medians(values, ["name"], max_band)) == sorted(expected.items())
+    groups = _groups() | {"all": [value for own in _groups().values() for value in own]}
+    found = exact_medians(values, ["name"], "array(name, 'all')", max_band)
+    assert tuples_of(found) == sorted((name, statistics.median(own)) for name, own in groups.items())
 
 
 def test_equal_values_share_their_average_rank(values):
@@ -80,3 +84,16 @@ def test_equal_values_share_their_average_rank(values):
         (name, value, own.index(value) + (own.count(value) + 1) / 2) for name, own in ordered.items() for value in own
     }
     assert tuples_of(average_ranks(values, ["name"])) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (refresh_changed_features, features_sql.FEATURE_CHANGES),
+        (stream_features, features_sql.FEATURES_WITH_STAGED_ROWS),
+    ],
+    ids=["batch", "stream"],
+)
+def test_features_stay_right_when_the_touched_symbols_fit_no_broadcast(spark, awkward_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(symbol_filter, "__defaults__", (0,))
+    assert_matches_sql(job(spark, awkward_dir), statement, awkward_dir)
