@@ -1,4 +1,4 @@
-"""Reading any table of a data folder or warehouse by name, and querying them in SQL."""
+"""The tables of a data folder or warehouse by name: reading, compacting and querying them in SQL."""
 
 import re
 
@@ -33,6 +33,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (MAINTAINED_TABLES[name](warehouse) if name in MAINTAINED_TABLES else warehouse.table(name)).read()
 
 
+def compact_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fold the additions to a written table into one snapshot, which speeds up reading after many small loads.
+
+    Tables that streams and the feature refresh maintain do this by themselves.
+    """
+    table = Warehouse(spark, data_dir).table(name)
+    if len(table.folders()) > 1:
+        table.replace(table.read())
+    return read_table(spark, data_dir, name)
+
+
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over a folder's tables and the views ``v_preprocessed_data`` and ``v_model_features``."""
     data = DataFolder(spark, data_dir)

@@ -25,6 +25,10 @@ def listed(*expressions: str) -> str:
     return ", ".join(expressions)
 
 
+def array_of(expressions: Iterable[str]) -> str:
+    return f"array({listed(*expressions)})"
+
+
 def record(**fields: str) -> str:
     """A struct with the given fields."""
     return f"struct({listed(*(f'{sql} AS {name}' for name, sql in fields.items()))})"

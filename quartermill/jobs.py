@@ -95,6 +95,7 @@ _FUNCTIONS = (
     monitoring.stream_rate_limit_bursts,
     catalog.read_table,
     catalog.run_sql,
+    catalog.compact_table,
 )
 
 JOBS = {function.__name__: function for function in _FUNCTIONS}

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import utc_date
-from quartermill.functions.expressions import any_of, listed, named, record
+from quartermill.functions.expressions import any_of, array_of, listed, named, record
 from quartermill.functions.numbers import finite, finite_figures
 from quartermill.operators.keys import first_per_key, last_per_key
 from quartermill.schemas import COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY
@@ -103,7 +103,7 @@ def restatements(facts: DataFrame, staged: DataFrame) -> DataFrame:
     return (
         first_stored(facts)
         .join(dated(staged).groupBy(*FACT_KEY).agg(*named(**latest_known)), list(FACT_KEY))
-        .selectExpr(*FACT_KEY, f"inline(array({listed(*comparisons)}))")
+        .selectExpr(*FACT_KEY, f"inline({array_of(comparisons)})")
         .where("latest_value IS NOT NULL AND latest_value IS DISTINCT FROM stored_value")
         .selectExpr(
             "*",
@@ -151,7 +151,7 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .selectExpr("*", f"{utc_date('fetched_at')} AS fetched_on")
         .groupBy("symbol", *named(first_cutoff=first_cutoff))
         .agg(*named(newest=f"max(struct({listed('period', *STAGED_ORDER, *FIGURES)}))", periods="collect_set(period)"))
-        .selectExpr("*", f"explode(array({listed(*days)})) AS as_of")
+        .selectExpr("*", f"explode({array_of(days)}) AS as_of")
         .where("as_of >= first_cutoff")
         .groupBy("as_of", "symbol")
         .agg(*named(newest="max(newest)", periods_known="bigint(size(array_distinct(flatten(collect_list(periods)))))"))

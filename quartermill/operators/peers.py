@@ -1,16 +1,13 @@
-"""Symbols as points in the space of their typical fundamentals: clusters and nearest neighbours."""
+"""Symbols as points in the space of their typical fundamentals, and clusters of such points."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import let, listed, named, number
-from quartermill.functions.neighbours import Cells, as_matrix, nearest
+from quartermill.functions.expressions import array_of, let, named, number
 from quartermill.functions.numbers import NEGLIGIBLE, array_median, z_score
 from quartermill.operators.shared_models import in_fixed_layout
 from quartermill.operators.symbol_models import histories, modelled
@@ -18,17 +15,12 @@ from quartermill.schemas import PREDICTORS
 from quartermill.sources.scratch import cached, materialize
 
 COORDINATES = tuple(f"z_{name}" for name in PREDICTORS)
-_POINT = f"array({listed(*COORDINATES)})"
+POINT = array_of(COORDINATES)
 
 # Clustering ends once at most this share of the symbols is nearer to another cluster's mean than to its own.
 MAX_MISPLACED_SHARE = 0.005
 
-# The neighbour search aims at cells of this many symbols, and cuts space into at most 2^16 of them.
-SYMBOLS_PER_CELL = 256
-MAX_CELL_DEPTH = 16
-
-# The cuts are placed on a sample of this many points per cell, which comes to 32 MB at most.
-_SAMPLE_PER_CELL = 16
+Centres = Sequence[Sequence[float]]
 
 
 def peer_points(features: DataFrame) -> DataFrame:
@@ -44,30 +36,15 @@ def peer_points(features: DataFrame) -> DataFrame:
 
 
 def clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add a k-means ``cluster`` and the ``distance`` to that cluster's mean.
-
-    MLlib may leave a cluster empty, and reports centres that lag one step behind its assignment. Its result is
-    therefore checked, and refined with further steps until no cluster is empty and the assignment has settled.
-    """
+    """Add a k-means ``cluster`` and the ``distance`` to that cluster's mean."""
     size = points.count()
     if not size:
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    summary = named(mean=_array(f"avg({name})" for name in COORDINATES), low=f"min({_POINT})", high=f"max({_POINT})")
-    vectors = in_fixed_layout(points, ["symbol"], size).withColumn("features", array_to_vector(F.expr(_POINT)))
+    vectors = in_fixed_layout(points, ["symbol"], size).withColumn("features", array_to_vector(F.expr(POINT)))
     with cached(vectors):
-        centres = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(vectors).clusterCenters()
-        while True:
-            groups = sorted(_with_cluster(vectors, centres).groupBy("cluster").agg(*summary).collect())
-            means = [group.mean for group in groups]
-            divisible = next((group for group in groups if group.low != group.high), None)
-            if len(groups) < clusters and divisible:
-                means.append(divisible.low if divisible.high == divisible.mean else divisible.high)
-            elif len(groups) == len(centres):
-                distance = f"{_distances(means)}[cluster]"
-                is_misplaced = f"array_min({_distances(means)}) < {distance} * (1 - {NEGLIGIBLE})"
-                if _with_cluster(vectors, centres).where(is_misplaced).count() <= MAX_MISPLACED_SHARE * size:
-                    return _with_cluster(points, centres).selectExpr("*", f"{distance} AS distance")
-            centres = means
+        found = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(vectors).clusterCenters()
+        centres, means = _settled(vectors, found, clusters, MAX_MISPLACED_SHARE * size)
+    return _with_cluster(points, centres).selectExpr("*", f"{_distances(means)}[cluster] AS distance")
 
 
 def cluster_centres(clusters: DataFrame) -> DataFrame:
@@ -75,80 +52,33 @@ def cluster_centres(clusters: DataFrame) -> DataFrame:
     return clusters.groupBy("cluster").agg(*named(symbols="count(*)", **{name: f"avg({name})" for name in COORDINATES}))
 
 
-def nearest_peers(points: DataFrame, peers: int, symbols_per_cell: int = SYMBOLS_PER_CELL) -> DataFrame:
-    """Each symbol's nearest other symbols, exact up to rounding error.
+def _settled(points: DataFrame, centres: Centres, clusters: int, max_misplaced: float) -> tuple[Centres, Centres]:
+    """Centres by which to assign the points, and the means of the clusters that this gives.
 
-    Space is cut into cells of about equally many symbols. A symbol first finds peers in its own cell, which bounds how
-    far its true peers can be, and then visits only the cells within that reach. Only the best few of each visit
-    leave a task.
+    MLlib may leave a cluster empty, and reports centres that lag one step behind its assignment. So further steps are
+    taken until no cluster is empty, as far as there are distinct points, and few points would still move.
     """
-    located = points.selectExpr("symbol", f"{_POINT} AS point", f"{_nudged_point()} AS spot")
-    size = points.count()
-    depth = min(max(size // symbols_per_cell, 1).bit_length() - 1, MAX_CELL_DEPTH)
-    cells = Cells(_sample_spots(located, size, _SAMPLE_PER_CELL << depth), depth)
-
-    def find_home(spots: pa.Array) -> pa.Array:
-        return pa.array(cells.home(as_matrix(spots, len(COORDINATES))))
-
-    def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, visited = cells.abroad(as_matrix(batch["spot"], len(COORDINATES)), batch["reach"].to_numpy())
-            yield batch.take(rows).select(["symbol", "point", "spot"]).append_column("cell", pa.array(visited))
-
-    def search(askers: pa.Table, residents: pa.Table) -> pa.Table:
-        def matrix(table: pa.Table, name: str) -> np.ndarray:
-            return as_matrix(table[name], len(COORDINATES))
-
-        # One more than asked for, because a symbol finds itself in its own cell.
-        found = nearest(matrix(residents, "spot"), matrix(askers, "spot"), peers + 1)
-        distances = np.linalg.norm(matrix(askers, "point")[:, None] - matrix(residents, "point")[found], axis=2)
-        names = residents["symbol"].combine_chunks().take(found.ravel())
-        pairs = pa.StructArray.from_arrays([names, pa.array(distances.ravel())], ["peer", "distance"])
-        lists = pa.ListArray.from_arrays(np.arange(len(askers) + 1, dtype=np.int32) * found.shape[1], pairs)
-        return askers.select(["symbol", "point", "spot"]).append_column("found", lists)
-
-    def search_at_home(residents: pa.Table) -> pa.Table:
-        return search(residents, residents)
-
-    fields = "symbol string, point array<double>, spot array<double>"
-    results = f"{fields}, found array<struct<peer string, distance double>>"
-    by_cell = located.withColumn("cell", F.arrow_udf(find_home, "bigint")("spot")).groupBy("cell")
-    at_home = materialize(by_cell.applyInArrow(search_at_home, results), "peers-at-home")
-    reach = f"if(size(found) > {peers:d}, array_max(found.distance), double('Infinity')) AS reach"
-    visitors = at_home.selectExpr("symbol", "point", "spot", reach).mapInArrow(travel, f"{fields}, cell bigint")
-    abroad = visitors.groupBy("cell").cogroup(by_cell).applyInArrow(search, results)
-    place = "row_number() OVER (PARTITION BY symbol ORDER BY distance, peer) AS place"
-    return (
-        at_home.union(abroad)
-        .selectExpr("symbol", "inline(found)")
-        .where("peer <> symbol")
-        .selectExpr("symbol", place, "peer", "distance")
-        .where(f"place <= {peers:d}")
-    )
-
-
-def _distances(centres: Sequence[Sequence[float]]) -> str:
+    summary = named(mean=array_of(f"avg({name})" for name in COORDINATES), low=f"min({POINT})", high=f"max({POINT})")
+    while True:
+        assigned = _with_cluster(points, centres)
+        groups = sorted(assigned.groupBy("cluster").agg(*summary).collect())
+        means = [group.mean for group in groups]
+        divisible = next((group for group in groups if group.low != group.high), None)
+        if len(groups) < clusters and divisible:
+            means.append(divisible.low if divisible.high == divisible.mean else divisible.high)
+        elif len(groups) == len(centres):
+            is_misplaced = let("gaps", _distances(means), f"array_min(gaps) < gaps[cluster] * (1 - {NEGLIGIBLE})")
+            if assigned.where(is_misplaced).count() <= max_misplaced:
+                return centres, means
+        centres = means
+
+
+def _distances(centres: Centres) -> str:
     """Array of the row's distance to each centre."""
     squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(COORDINATES))
-    return f"transform({_array(_array(map(number, centre)) for centre in centres)}, centre -> sqrt({squares}))"
+    return f"transform({array_of(array_of(map(number, centre)) for centre in centres)}, centre -> sqrt({squares}))"
 
 
-def _with_cluster(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+def _with_cluster(points: DataFrame, centres: Centres) -> DataFrame:
     nearest_centre = let("distances", _distances(centres), "int(array_position(distances, array_min(distances))) - 1")
     return points.selectExpr("*", f"{nearest_centre} AS cluster")
-
-
-def _nudged_point() -> str:
-    """The point, moved by a hash of the symbol in its last digits, so that even equal points can be cut apart."""
-    return _array(f"{name} + (1 + abs({name})) * xxhash64(symbol, '{name}') * {1e-12 / 2**63}" for name in COORDINATES)
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({listed(*items)})"
-
-
-def _sample_spots(located: DataFrame, size: int, wanted: int) -> np.ndarray:
-    """At most ``wanted`` spots, drawn by hash. They only decide where the cuts fall, never what is found."""
-    lot = F.pmod(F.xxhash64("symbol"), F.lit(max(size, 1)))
-    sample = located.where(lot < 2 * wanted).orderBy(lot, "symbol").limit(wanted)
-    return as_matrix(sample.select("spot").toArrow()["spot"], len(COORDINATES))

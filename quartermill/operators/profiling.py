@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.dates import utc_date
-from quartermill.functions.expressions import listed, named, record
+from quartermill.functions.expressions import array_of, listed, named, record
 from quartermill.functions.numbers import correlation
 from quartermill.operators.ranking import average_ranks
 from quartermill.operators.training import IS_CLEAN
@@ -27,7 +27,7 @@ def pairwise_correlations(features: DataFrame) -> DataFrame:
     """
     names = sorted((TARGET, *PREDICTORS))
     pairs = list(combinations(names, 2))
-    coefficients = f"array({listed(*(correlation(left, right) for left, right in pairs))})"
+    coefficients = array_of(correlation(left, right) for left, right in pairs)
     clean = materialize(features.where(IS_CLEAN).select(*names), "clean-rows")
     rounded = clean.selectExpr(*(f"rint({name} * 1e{RANK_DECIMALS}) AS {name}" for name in names))
     results = (
@@ -44,7 +44,7 @@ def pairwise_correlations(features: DataFrame) -> DataFrame:
         _ranked(rounded)
         .agg(*named(clean_rows="count(*)", by_rank=coefficients))
         .withColumn("by_value", clean.selectExpr(coefficients).scalar())
-        .selectExpr(f"inline(array({listed(*results)}))")
+        .selectExpr(f"inline({array_of(results)})")
     )
 
 
@@ -85,7 +85,7 @@ def heavy_symbols(staged: DataFrame, min_share: float) -> DataFrame:
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Every value replaced with its average rank in its column."""
-    values = rows.selectExpr(f"posexplode(array({listed(*rows.columns)})) AS (variable, value)")
+    values = rows.selectExpr(f"posexplode({array_of(rows.columns)}) AS (variable, value)")
     ranks = materialize(average_ranks(values, ["variable"]), "ranks")
     for index, name in enumerate(rows.columns):
         lookup = ranks.where(f"variable = {index}").selectExpr("value", f"rank AS {name}")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS, amounts_to
-from quartermill.functions.expressions import any_of, is_among, listed, named, record
+from quartermill.functions.expressions import any_of, array_of, is_among, named, record
 from quartermill.functions.numbers import finite, rmse
 from quartermill.operators.features import IMPUTED, IN_PERIOD_ORDER, RECENT_PAST, SO_FAR, WHOLE_SERIES
 from quartermill.operators.merging import first_stored, later_copies
@@ -35,9 +35,9 @@ def rule_breaches(facts: DataFrame, companies: DataFrame) -> DataFrame:
         "missing_eps": f"{finite('eps')} IS NULL",
         "non_finite_figure": any_of(f"{name} IS DISTINCT FROM {finite(name)}" for name in FIGURES),
     }
-    broken = listed(*(f"if({condition}, '{rule}', NULL)" for rule, condition in row_rules.items()))
+    broken = array_of(f"if({condition}, '{rule}', NULL)" for rule, condition in row_rules.items())
     breaches = [
-        facts.where(any_of(row_rules.values())).selectExpr("*", f"explode(array_compact(array({broken}))) AS rule"),
+        facts.where(any_of(row_rules.values())).selectExpr("*", f"explode(array_compact({broken})) AS rule"),
         later_copies(facts, repeated).selectExpr(*facts.columns, "'repeated_key' AS rule"),
         facts.join(unknown, "symbol", "left_semi").selectExpr("*", "'unknown_company' AS rule"),
         companies.join(symbols, "symbol", "left_anti").selectExpr("*", "'no_metrics' AS rule"),
@@ -58,7 +58,7 @@ def rule_summary(facts: DataFrame, companies: DataFrame, breaches: DataFrame) ->
         marks.groupBy("rule")
         .count()
         .agg(*named(counts="map_from_entries(collect_list(struct(rule, count)))"))
-        .selectExpr(f"inline(array({listed(*results)}))")
+        .selectExpr(f"inline({array_of(results)})")
         .selectExpr("*", "failed = 0 AS passed")
     )
 
@@ -146,7 +146,7 @@ def imputation_errors(series: DataFrame) -> DataFrame:
         for method, guess in {"trailing_mean": f"mean_{name}", "last_value": f"last_{name}", "zero": "0"}.items():
             errors = {"cases": f"count({known})", "mae": f"avg(abs({known} - {guess}))", "rmse": rmse(known, guess)}
             results.append(record(figure=repr(name), method=repr(method), **errors))
-    summary = series.selectExpr("*", *guesses).agg(*named(results=f"array({listed(*results)})"))
+    summary = series.selectExpr("*", *guesses).agg(*named(results=array_of(results)))
     return summary.selectExpr("inline(results)")
 
 

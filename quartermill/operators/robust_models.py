@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import listed, named
+from quartermill.functions.expressions import array_of, named
 from quartermill.functions.huber import SUM_COUNT, Descent, descend, design_and_target, loss_sums
 from quartermill.schemas import COEFFICIENTS, MODEL_FIELDS, PREDICTORS, TARGET
 from quartermill.sources.scratch import materialize
@@ -70,10 +70,10 @@ def _loss_sums_by_sector(rows: DataFrame, trials: dict[str, np.ndarray]) -> Data
         if totals:
             yield pa.record_batch({"sector": list(totals), "sums": list(totals.values())})
 
-    added_up = listed(*(f"sum(sums[{index}])" for index in range(SUM_COUNT)))
+    added_up = array_of(f"sum(sums[{index}])" for index in range(SUM_COUNT))
     return (
         rows.where(F.col("sector").isin(*trials))
         .mapInArrow(sum_task, "sector string, sums array<double>")
         .groupBy("sector")
-        .agg(*named(sums=f"array({added_up})"))
+        .agg(*named(sums=added_up))
     )

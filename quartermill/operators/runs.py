@@ -1,21 +1,18 @@
 """Runs of consecutive fetches: attribute versions, figure revisions and retry chains.
 
 A symbol that is polled without pause has no bound on its number of fetches, so its timeline cannot go through one
-window. Such symbols are cut into hourly slices, which are collapsed in parallel and then stitched together from one
-summary row per slice. All other symbols take a single shuffle.
+window. Such timelines are cut into slices of about equally many rows, which are collapsed in parallel and then stitched
+together from one summary row per slice. All other symbols take a single shuffle.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.dates import slot_start
 from quartermill.functions.expressions import all_of, listed, named
-
-SLICE = timedelta(hours=1)
+from quartermill.sources.scratch import materialize
 
 # Symbols with more rows than this are sliced. Fewer take one task about a second.
 CROWDED_ROWS = 200_000
@@ -73,7 +70,9 @@ class Timeline:
 
     def _sliced_runs(self, rows: DataFrame) -> DataFrame:
         group = [*self.key, "slice"]
-        pieces = self._collapse(rows.distinct().selectExpr("*", f"{slot_start('fetched_at', SLICE)} AS slice"), group)
+        ranged = rows.distinct().repartitionByRange(*self.key, "fetched_at", self.row_id)
+        # Spark samples the borders of the ranges anew for every job, so the pieces are written before they are reused.
+        pieces = materialize(self._collapse(ranged.withColumn("slice", F.spark_partition_id()), group), "run-pieces")
         ordered = f"PARTITION BY {listed(*self.key)} ORDER BY slice"
         slices = (
             pieces.groupBy(*group)

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import quarter_label
-from quartermill.functions.expressions import listed, named, record
+from quartermill.functions.expressions import array_of, listed, named, record
 from quartermill.operators.features import IN_PERIOD_ORDER
 from quartermill.operators.ranking import exact_medians, with_weight_before
 from quartermill.operators.symbol_models import PERCENTAGE_ERRORS
@@ -91,7 +91,7 @@ def feature_quantiles(features: DataFrame, companies: DataFrame) -> DataFrame:
     return (
         with_sector(features, companies)
         .groupBy("sector")
-        .agg(*named(summaries=f"array({listed(*summaries)})"))
+        .agg(*named(summaries=array_of(summaries)))
         .selectExpr("sector", "inline(summaries)")
         .where("value_count > 0")
         .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
@@ -122,13 +122,13 @@ def _summary_with_totals(
     choices = product(*((name, "string(NULL)") for name in dimensions))
     *details, overall = labels = [record(**dict(zip(dimensions, choice))) for choice in choices]
     counted = (
-        rows.selectExpr("*", f"explode(array({listed(*details)})) AS label")
+        rows.selectExpr("*", f"explode({array_of(details)}) AS label")
         .groupBy("label")
         .agg(*named(**counts))
         .union(rows.selectExpr("*", f"{overall} AS label").agg(*named(label=overall, **counts)))
     )
-    values = rows.selectExpr(*dimensions, f"posexplode(array({listed(*columns)})) AS (variable, value)")
-    groups = f"array({listed(*(record(label=label, variable='variable') for label in labels))})"
+    values = rows.selectExpr(*dimensions, f"posexplode({array_of(columns)}) AS (variable, value)")
+    groups = array_of(record(label=label, variable="variable") for label in labels)
     medians = {f"median_{name}": f"max(if(variable = {index}, median, NULL))" for index, name in enumerate(columns)}
     by_variable = exact_medians(values, [*dimensions, "variable"], groups).selectExpr("group.*", "median")
     return counted.join(by_variable.groupBy("label").agg(*named(**medians)), "label", "left").selectExpr(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quartermill.functions.expressions import all_known, let, listed, named, number, record
+from quartermill.functions.expressions import all_known, array_of, let, listed, named, number, record
 from quartermill.functions.numbers import NEGLIGIBLE, correlation, last_near_best, mape, rmse, varies
 from quartermill.functions.regression import expanding_fits, least_squares, leave_one_out_fits, predict, ridge_fits
 from quartermill.functions.resampling import share_of_means_above
@@ -230,7 +230,7 @@ def ridge_choices(packed: DataFrame, penalties: Sequence[float]) -> DataFrame:
         .selectExpr("*", "posexplode_outer(scored) AS (place, quarter)")
         .selectExpr("*", "quarter.*")
         .groupBy("symbol")
-        .agg(*named(candidates=f"array({listed(*candidates)})", rmse_naive=naive))
+        .agg(*named(candidates=array_of(candidates), rmse_naive=naive))
         .selectExpr("symbol", f"inline(array({last_near_best('candidates', 'validation_rmse')}))", "rmse_naive")
     )
 

@@ -11,59 +11,95 @@ from quartermill.sources.warehouse import Warehouse
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Irregular steps between quarters, where momentum is withheld while the target still crosses the gap."""
+    """Irregular steps between quarters, where momentum is withheld while the target still crosses the gap.
+
+    A step is ``short`` below 80 days and a ``gap`` above 100. Where ``has_target`` is true, a model learns a growth
+    rate that does not span one quarter.
+    """
     return irregular_steps(read_series(spark, data_dir))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's span, missing figures and longest unbroken run of quarters."""
+    """Each symbol's span, missing figures and longest unbroken run of quarters.
+
+    Figures are counted before imputation. A run is a stretch of rows 80 to 100 days apart; of equally long runs the
+    latest is reported.
+    """
     return coverage(read_series(spark, data_dir))
 
 
 def feature_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why feature rows never reach a model, year by year."""
+    """Why feature rows never reach a model, year by year.
+
+    Each row counts under the first thing that it lacks, or under ``too_few_rows`` if its symbol gets no model, or as
+    ``used``.
+    """
     return loss_reasons(read_features(spark, data_dir))
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the trailing mean recovers known ratios, against the last known value and against zero."""
+    """How well the trailing mean recovers known ratios, against the last known value and against zero.
+
+    Every known margin and debt ratio that could have been imputed is guessed from the four rows before it.
+    """
     return imputation_errors(read_series(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How target and predictors relate to each other over all clean rows, by value and by rank."""
+    """How target and predictors relate to each other over all clean rows, by value and by rank.
+
+    Outliers stay in, so a pair whose Spearman correlation far exceeds its Pearson correlation is being masked by them.
+    """
     return pairwise_correlations(read_features(spark, data_dir))
 
 
 def sector_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median growth, margin and debt by sector and calendar quarter, with totals over each."""
+    """Median growth, margin and debt by sector and calendar quarter, with totals over each.
+
+    Medians are exact, and totals come from the rows. A total is labelled ``(all)``, and an unknown sector ``(none)``.
+    """
     return quarterly_medians(read_features(spark, data_dir), DataFolder(spark, data_dir).companies())
 
 
 def sector_growth_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The companies whose sales grow fastest in every sector and calendar quarter."""
+    """The companies whose sales grow fastest in every sector and calendar quarter.
+
+    A symbol competes with its latest period in the quarter, and ties go to the smaller symbol.
+    """
     return growth_leaders(read_features(spark, data_dir), DataFolder(spark, data_dir).companies(), places)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of target and predictors by sector, which shows their heavy tails."""
+    """The approximate distribution of target and predictors by sector, which shows their heavy tails.
+
+    Counts and extremes are exact. Each quantile is a real value whose rank is off by at most a thousandth of the group.
+    """
     return feature_quantiles(read_features(spark, data_dir), DataFolder(spark, data_dir).companies())
 
 
 def approx_fetch_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows staged per month, against estimates of the distinct symbols and keys that they cover."""
+    """Rows staged per month, against estimates of the distinct symbols and keys that they cover.
+
+    The further the rows exceed the keys, the more of the collectors' work repeats what was delivered before.
+    """
     return monthly_redundancy(DataFolder(spark, data_dir).staged())
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The symbols that flood the staging table through constant polling."""
+    """The symbols that flood the staging table through constant polling.
+
+    These are the symbols with at least ``min_share`` of all staged rows, repeated ones included.
+    """
     return heavy_symbols(DataFolder(spark, data_dir).staged(), min_share)
 
 
 def sample_symbols_by_sector(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, one_in: int = 10, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable share of every sector's symbols, and write their whole histories to ``sampled_metrics``."""
+    """Draw a repeatable share of every sector's symbols, and write their whole histories to ``sampled_metrics``.
+
+    Experiments can run on that table instead of the full one. ``weight`` is how many symbols a drawn one stands for.
+    """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = data.facts()
     drawn = warehouse.publish("sampled_symbols", stratified_symbols(facts, data.companies(), one_in, seed))

@@ -70,7 +70,11 @@ def refetch_worklist(
 
 
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each rate-limited call through its retries, to see how long it waited and how it ended."""
+    """Follow each rate-limited call through its retries, to see how long it waited and how it ended.
+
+    A call is a retry if it follows a refusal for the same symbol within two minutes. A chain ends ``recovered``,
+    ``abandoned`` or ``failed``.
+    """
     data = DataFolder(spark, data_dir)
     log = calls(data.profile_replies(), data.metric_replies())
     return retried_calls(log, crowded_symbols(log))

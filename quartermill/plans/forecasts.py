@@ -58,7 +58,8 @@ def evaluate_forecasts(
     """Judge every symbol's regression, or one symbol's, against the baseline, and write the three chart tables.
 
     The verdict is BEATS if the regression's root mean squared error on the held-out quarters is lower, else FAILS, or
-    INSUFFICIENT_DATA without a model. Percentage errors leave out quarters whose earnings are zero.
+    INSUFFICIENT_DATA without a model. Percentage errors leave out quarters whose earnings are zero. The tables are
+    replaced, so give a run for one symbol a warehouse of its own.
     """
     return evaluate(_features_of(spark, data_dir, symbol), Warehouse(spark, warehouse_dir)).drop("last_period")
 

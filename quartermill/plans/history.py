@@ -17,7 +17,11 @@ CUTOFFS = tuple(date(2024 + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in
 
 
 def company_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write each company's names and industries to ``company_history``, as versions with validity intervals."""
+    """Write each company's names and industries to ``company_history``, as versions with validity intervals.
+
+    A version lasts from its first valid profile until one with another name or industry. Market cap moves daily and
+    starts no version.
+    """
     replies = DataFolder(spark, data_dir).profile_replies()
     timeline = unchanged_values(["symbol"], "response_id", ["name", "industry"])
     versions = timeline.runs(profiles(decode_profiles(replies)), crowded_symbols(replies)).selectExpr(
@@ -51,11 +55,17 @@ def metric_revision_history(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def ignored_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored figures that collectors have since changed or filled in, which insert-only loads ignore."""
+    """The stored figures that collectors have since changed or filled in, which insert-only loads ignore.
+
+    Each figure is compared with its latest staged value that is not null. Run it to see what an upsert would correct.
+    """
     data = DataFolder(spark, data_dir)
     return restatements(data.facts(), data.staged())
 
 
 def metrics_as_of(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = CUTOFFS) -> DataFrame:
-    """Each symbol's newest quarter as it was known at each cut-off, for backtests without hindsight."""
+    """Each symbol's newest quarter as it was known at each cut-off, for backtests without hindsight.
+
+    A cut-off is midnight UTC, and sees only the staged rows fetched before it.
+    """
     return known_at(DataFolder(spark, data_dir).staged(), cutoffs)

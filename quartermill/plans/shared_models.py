@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators import shared_models as models
 from quartermill.operators.keys import last_per_key
-from quartermill.operators.peers import cluster_centres, clustered, nearest_peers, peer_points
+from quartermill.operators.nearest_peers import nearest_peers
+from quartermill.operators.peers import cluster_centres, clustered, peer_points
 from quartermill.operators.robust_models import robust_models
 from quartermill.operators.sectors import with_sector
 from quartermill.operators.symbol_models import IS_SCORABLE

@@ -1,11 +1,16 @@
 """The regression jobs return what fitting one symbol at a time with numpy gives."""
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
+from quartermill.operators.training import split_rows, training_part
 from quartermill.plans import forecasts, shared_models
+from quartermill.plans.features import read_features
+from quartermill.schemas import COEFFICIENTS, PREDICTORS, TARGET
 from quartermill.streaming.features import stream_score_forecasts
 from tests.support import brute_force
-from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.comparison import assert_same_rows, rows_of, tuples_of
 from tests.support.made_up import write_tables
 
 PLAIN_VERSIONS = {
@@ -37,3 +42,11 @@ def test_job_matches_its_plain_version(spark, data_dir, job):
 def test_empty_tables_give_no_models(spark, tmp_path, job):
     empty_dir = write_tables(tmp_path, financial_metrics=[], companies=[])
     assert_same_rows(rows_of(job(spark, empty_dir)), list(PLAIN_VERSIONS[job](empty_dir)))
+
+
+def test_a_symbols_model_is_the_one_that_mllib_fits(spark, awkward_dir):
+    train = training_part(split_rows(read_features(spark, awkward_dir))).where("symbol = 'S01'")
+    vectors = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(train)
+    model = LinearRegression(labelCol=TARGET, solver="normal").fit(vectors)
+    (found,) = tuples_of(forecasts.fit_symbol_models(spark, awkward_dir).where("symbol = 'S01'"), *COEFFICIENTS)
+    assert found == pytest.approx((model.intercept, *model.coefficients))

@@ -21,14 +21,18 @@ CALLS = "source string, response_id bigint, symbol string, fetched_at timestamp,
 
 @pytest.fixture(scope="module")
 def calls(spark):
-    """Ten hours of made-up polling, with copies, shared times and a chain that lasts for hours."""
+    """Ten hours of made-up polling, with copies, a third of all calls at one instant, and a very long chain."""
     luck = random.Random(3)
     rows = []
     for response_id in range(3000):
-        minute = luck.randrange(600)
+        minute = luck.choice([400, luck.randrange(600), luck.randrange(600)])
         status = 429 if 100 < minute < 300 else luck.choice([429, 429, 429, 200, None])
         rows.append(("metric", response_id, luck.choice(["HOT"] * 8 + ["A", "B"]), at(minute * 60), status))
-    return frame(spark, CALLS, rows + rows[:200])
+    # Adaptive execution would merge slices this small into one.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    return frame(session, CALLS, rows + rows[:200])
 
 
 def test_only_crowded_symbols_are_selected(calls, monkeypatch):

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from quartermill.operators.peers import COORDINATES, clustered, nearest_peers
+from quartermill.operators.nearest_peers import nearest_peers
+from quartermill.operators.peers import COORDINATES, clustered
 from quartermill.plans import shared_models
 from tests.support import brute_force
 from tests.support.comparison import tuples_of
@@ -32,11 +33,12 @@ def test_peers_are_the_true_nearest(spark, data_dir):
     assert_true_nearest(found, brute_force.peer_points(data_dir))
 
 
-def test_peers_are_found_across_cells_and_among_equal_points(spark):
+@pytest.mark.parametrize("cell_size", [4, 1000])
+def test_peers_are_found_in_cells_of_any_size_and_among_equal_points(spark, cell_size):
     coordinates = np.random.default_rng(5).standard_t(2, (900, 4))
     coordinates[:300] = 0
     points = {f"P{index}": point for index, point in enumerate(coordinates)}
-    assert_true_nearest(tuples_of(nearest_peers(_points_frame(spark, points), 5, symbols_per_cell=4)), points)
+    assert_true_nearest(tuples_of(nearest_peers(_points_frame(spark, points), 5, cell_size)), points)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
@@ -60,6 +62,14 @@ def test_clusters_have_settled(spark, data_dir, warehouse):
     assert np.array([row[2:] for row in centres]) == pytest.approx(means, abs=1e-9)
 
 
+def test_of_many_points_hardly_any_is_nearer_to_another_cluster(spark):
+    coordinates = np.random.default_rng(7).normal(size=(4000, 4))
+    points = _points_frame(spark, {f"P{index:04d}": point for index, point in enumerate(coordinates)})
+    labels = np.array([cluster for _, cluster in tuples_of(clustered(points, 8, seed=1), "symbol", "cluster")])
+    means = np.array([coordinates[labels == label].mean(axis=0) for label in range(8)])
+    assert (np.linalg.norm(coordinates[:, None] - means, axis=2).argmin(axis=1) != labels).mean() <= 0.005
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 3])
 def test_there_are_no_more_clusters_than_distinct_points(spark, distinct):
     points = {f"P{index}": np.full(4, 0.1 * (index % distinct + 1)) for index in range(10 * distinct)}

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quartermill.catalog import compact_table
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import materialize, scratch_path
 from quartermill.sources.tables import KeyedTable
@@ -47,6 +48,14 @@ def test_a_keyed_table_updates_withdraws_and_folds_its_commits(spark, warehouse)
     assert len(warehouse.table("amounts").folders()) == 2
 
 
+def test_compacting_leaves_the_same_rows_in_one_folder(spark, warehouse):
+    table = warehouse.table("numbers")
+    for start in range(3):
+        table.append(spark.range(start, start + 1))
+    assert tuples_of(compact_table(spark, warehouse.path, "numbers")) == [(0,), (1,), (2,)]
+    assert len(table.folders()) == 1
+
+
 def test_a_bookmark_holds_the_highest_position(warehouse):
     bookmark = warehouse.bookmark("job")
     assert bookmark.position() is None
