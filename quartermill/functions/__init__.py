@@ -1,5 +1,5 @@
 """Formulas that the operators share.
 
 Most take and return Spark SQL text: arguments are column names or self-contained expressions, and so are results. The
-few that need matrix algebra are Arrow functions and return columns.
+few that need matrix algebra or a recurrence are Arrow functions and return columns.
 """

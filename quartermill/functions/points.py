@@ -1,40 +1,45 @@
 """Reshaping the ``(period, v)`` points of one reply. All of it happens within the reply's row, without a shuffle."""
 
 from quartermill.functions.dates import parse_period
-from quartermill.functions.expressions import let, record
+from quartermill.functions.expressions import let, listed, record
 from quartermill.functions.numbers import finite
-from quartermill.schemas import FIGURES, METRIC_KEYS
+from quartermill.schemas import FIGURE_FIELDS, FIGURES, METRIC_KEYS
 
 
-def figures_by_period(metrics: str) -> str:
-    """Array with one struct of ``period`` and the four figures for each date in a reply's earnings array.
+def offered_and_undated(metrics: str) -> str:
+    """Struct of two arrays that sort out a reply's earnings points.
 
-    Metrics are matched on the period text, and the first point with that text counts even if it has no value. If
-    several texts spell one date, the smallest counts.
+    ``offers`` has the ``period`` and the four figures for each date among them. ``undated`` has the ``position``,
+    ``period_text`` and ``v`` of those whose period is no date, and is null if every point made an offer.
     """
-    order = ["eps", *(name for name in FIGURES if name != "eps")]
-    earnings, *others = (_value_by_text(f"{metrics}['{METRIC_KEYS[name]}']") for name in order)
-    matched = f"transform_values({earnings}, (text, v) -> array(v))"
-    for other in others:
-        # A text that the earnings lack has no array to append to, and so stays null.
-        matched = f"map_zip_with({matched}, {other}, (text, figures, v) -> array_append(figures, v))"
-    dated = record(
-        period=f"if(entry.value IS NULL, NULL, {parse_period('entry.key')})", text="entry.key", figures="entry.value"
-    )
-    winners = _lowest_per_period(f"transform(map_entries({matched}), entry -> {dated})")
-    figures = {name: finite(f"winner.figures[{order.index(name)}]") for name in FIGURES}
-    return f"transform({winners}, winner -> {record(period='winner.period', **figures)})"
-
-
-def undated_points(points: str) -> str:
-    """Array of ``position``, ``period_text`` and ``v`` of the points whose period is no date."""
+    earnings = f"{metrics}['{METRIC_KEYS['eps']}']"
+    undated = f"if(size(offered) < size({earnings}), {_undated(earnings)}, NULL)"
+    return let("offered", _figures_by_period(metrics), record(offers="offered", undated=undated))
+
+
+def _figures_by_period(metrics: str) -> str:
+    """Match the other metrics to the earnings on the period text; if several texts spell one date, take the smallest.
+
+    ``map_zip_with`` lists the keys of its first map first, so each metric's values line up with the earnings' texts.
+    Values under other texts come after them, get no date and are dropped.
+    """
+    by_text = {name: _value_by_text(f"{metrics}['{METRIC_KEYS[name]}']") for name in FIGURES}
+    aligned = {name: f"map_zip_with(earnings, {by_text[name]}, (text, own, v) -> v)" for name in FIGURES}
+    figures = (f"map_values({values})" for values in (aligned | {"eps": "earnings"}).values())
+    dates = f"transform(map_keys(earnings), text -> {parse_period('text')})"
+    zipped = f"arrays_zip({listed(dates, 'map_keys(earnings)', *figures)})"
+    entries = f"cast({zipped} AS array<struct<period date, period_text string, {FIGURE_FIELDS}>>)"
+    return let("earnings", by_text["eps"], _lowest_per_period(entries))
+
+
+def _undated(points: str) -> str:
     entry = record(position="place", period_text="point.period", v=finite("point.v"))
     is_undated = f"{parse_period('point.period')} IS NULL"
     return f"array_compact(transform({points}, (point, place) -> if({is_undated}, {entry}, NULL)))"
 
 
 def _value_by_text(points: str) -> str:
-    """Map from each period text to the value of its first point."""
+    """Map from each period text to the value of its first point, even if that has none and a later one does."""
     numbered = "transform(points, (point, place) -> struct(point.period AS period, place, point.v AS v))"
     firsts = f"transform({_lowest_per_period(numbered)}, point -> struct(point.period AS period, point.v AS v))"
     are_distinct = "size(array_except(points.period, array(NULL))) = size(points)"

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import all_known, named, record
+from quartermill.functions.expressions import all_known, named
 from quartermill.functions.numbers import last_near_best, mape, rmse, varies
+from quartermill.functions.smoothing import smoothing_trials
 from quartermill.operators.features import IN_PERIOD_ORDER, WHOLE_SERIES, with_earlier_values
 from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS, training_length
 from quartermill.schemas import TARGET
@@ -34,26 +34,27 @@ def persistence_errors(series: DataFrame) -> DataFrame:
 def smoothing_choices(series: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Per symbol, the exponential smoothing weight that does best on the training quarters, and its held-out error.
 
-    The recurrence folds over the symbol's earnings as an array, which holds one value per reported date.
+    The symbol's earnings are packed into an array, which holds one value per reported date. Of weights that do equally
+    well, the largest is chosen.
     """
-    cut = training_length("size(eps)")
+    # The first trial is the baseline, since a weight of 1 repeats the last value.
+    trials = smoothing_trials("eps", "train_rows", [1, *sorted(weights)])
+    choice = last_near_best(f"slice(trials, 2, {len(weights)})", "train_rmse")
     return (
         series.where("eps IS NOT NULL")
         .groupBy("symbol")
-        .agg(*named(eps="sort_array(collect_list(struct(period, eps))).eps"))
-        .where(f"size(eps) >= {MIN_CLEAN_ROWS}")
-        .selectExpr("*", f"slice(eps, 2, {cut} - 1) AS train", f"slice(eps, {cut} + 1, size(eps)) AS test")
-        .withColumn("weights", F.lit(sorted(map(float, weights))))
-        .selectExpr("*", f"transform(weights, weight -> {_smoothed('eps[0]', 'train', 'weight')}) AS trials")
-        .selectExpr("*", f"{last_near_best('trials', 'rmse')} AS choice")
-        .selectExpr("*", f"{_smoothed('choice.level', 'test', 'choice.alpha')} AS tested")
+        .agg(*named(quarters="count(*)", eps="sort_array(collect_list(struct(period, eps))).eps"))
+        .where(f"quarters >= {MIN_CLEAN_ROWS}")
+        .selectExpr("*", f"{training_length('quarters')} AS train_rows")
+        .withColumn("trials", trials)
+        .selectExpr("*", f"{choice} AS choice")
         .selectExpr(
             "symbol",
-            "bigint(size(test)) AS test_rows",
-            "tested.alpha",
-            "tested.rmse AS rmse_smoothed",
-            f"{_smoothed('element_at(train, -1)', 'test', '1D')}.rmse AS rmse_naive",
-            "tested.level AS next_eps",
+            "quarters - train_rows AS test_rows",
+            "choice.alpha",
+            "choice.test_rmse AS rmse_smoothed",
+            "trials[0].test_rmse AS rmse_naive",
+            "choice.level AS next_eps",
         )
     )
 
@@ -88,13 +89,3 @@ def dickey_fuller(features: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"statistic < {DICKEY_FULLER_CRITICAL} AS stationary")
     )
-
-
-def _smoothed(level: str, values: str, alpha: str) -> str:
-    """Struct of ``alpha``, the ``level`` after smoothing an array of values, and the ``rmse`` of forecasting them."""
-    start = record(level=level, squares="0D")
-    step = record(
-        level=f"{alpha} * actual + (1 - {alpha}) * state.level", squares="state.squares + pow(actual - state.level, 2)"
-    )
-    result = record(alpha=alpha, level="state.level", rmse=f"sqrt(state.squares / size({values}))")
-    return f"aggregate({values}, {start}, (state, actual) -> {step}, state -> {result})"

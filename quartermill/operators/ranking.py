@@ -50,7 +50,7 @@ def exact_medians(values: DataFrame, cell: Sequence[str], groups: str, max_band:
     ``max_band`` values is split again, until it fits or holds one value only. So nothing but histograms and small bands
     is shuffled. ``values`` is read two or three times, and should be cheap to scan.
     """
-    values = values.where("value IS NOT NULL").selectExpr("*", f"{magnitude_bucket('value', 4)} AS bucket")
+    values = values.where("value IS NOT NULL").selectExpr("*", f"{magnitude_bucket('value', 8)} AS bucket")
     counted = materialize(_counted(values, cell), "median-buckets").selectExpr("*", f"explode({groups}) AS group")
     merged = counted.groupBy("group", "bucket").agg(*named(size="sum(size)", low="min(low)", high="max(high)"))
     middle_places = ("(total - 1) DIV 2 AS lower", "total DIV 2 AS upper")

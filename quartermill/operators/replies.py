@@ -7,10 +7,10 @@ not. A reply may have landed several times; rows with the same ``response_id`` a
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import parse_period, period_problem
-from quartermill.functions.expressions import assigned, is_among, named
-from quartermill.functions.numbers import finite
+from quartermill.functions.expressions import assigned, is_among, let, named, record
+from quartermill.functions.numbers import finite, finite_figures
 from quartermill.functions.payloads import accept_repeated_keys, profile_document, series_document, series_outline
-from quartermill.functions.points import figures_by_period, undated_points
+from quartermill.functions.points import offered_and_undated
 from quartermill.schemas import FIGURES, METRIC_KEYS, OK, QUARTERLY, RATE_LIMITED, SERIES_KEY
 
 ENVELOPE = ("response_id", "symbol", "fetched_at")
@@ -47,9 +47,9 @@ def decode_points(replies: DataFrame, dates_only: bool = False) -> DataFrame:
 
 def decode_offers(replies: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
     """Add to metric replies all that a load needs: their ``offers`` and their ``undated`` earnings points."""
-    decoded = _decode(replies, series_document(_ANSWERED_BODY, period_type, _EARNINGS))
-    digest = assigned(offers=figures_by_period("metrics"), undated=undated_points(f"metrics['{_EARNINGS}']"))
-    return decoded.withColumns(digest).drop("metrics")
+    document = series_document(_ANSWERED_BODY, period_type, _EARNINGS)
+    digest = record(problem="document.problem", earnings=offered_and_undated("document.metrics"))
+    return _decode(replies, let("document", document, digest)).selectExpr("* EXCEPT (earnings)", "earnings.*")
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def stranded_periods(decoded_points: DataFrame) -> DataFrame:
 
 def offers(decoded_offers: DataFrame) -> DataFrame:
     """One fact-shaped row per usable reply and date in its earnings array."""
-    return _unnested(usable(decoded_offers), "offers", *ENVELOPE)
+    rows = usable(decoded_offers).selectExpr(*ENVELOPE, "inline(offers)")
+    return rows.withColumns(finite_figures()).drop("period_text")
 
 
 def offered_facts(decoded_offers: DataFrame, period_type: str = QUARTERLY) -> DataFrame:
@@ -130,16 +131,10 @@ def offered_facts(decoded_offers: DataFrame, period_type: str = QUARTERLY) -> Da
 
 def bad_periods(decoded_offers: DataFrame) -> DataFrame:
     """Each earnings point whose period is no date, once, with the reason."""
-    undated = _unnested(usable(decoded_offers), "undated", "response_id", "symbol")
+    undated = usable(decoded_offers).selectExpr("response_id", "symbol", "inline(undated)")
     return undated.distinct().withColumns(assigned(reason=period_problem("period_text")))
 
 
-def _unnested(rows: DataFrame, array: str, *kept: str) -> DataFrame:
-    """One row per struct of an array. Under a plain ``inline``, Catalyst would compute the array three times."""
-    items = rows.selectExpr(*kept, f"explode_outer({array}) AS item")
-    return items.where("item IS NOT NULL").selectExpr(*kept, "item.*")
-
-
 def _decode(replies: DataFrame, document: str) -> DataFrame:
     """Spread the document's fields into columns.
 

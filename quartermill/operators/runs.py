@@ -42,30 +42,37 @@ class Timeline:
         """
         rows = rows.selectExpr(*self.key, "fetched_at", self.row_id, *self.values)
         if crowded is None:
-            return self._collapse(rows.repartition(*self.key).distinct(), self.key)
+            return self._collapse(rows, self.key)
         return self.runs(rows.where(~crowded), None).unionByName(self._sliced_runs(rows.where(crowded)))
 
     def _joins(self, earlier: str, later: str) -> str:
         return f"coalesce({earlier} IS NOT NULL AND {self.continues(earlier, later)}, false)"
 
-    def _collapse(self, distinct_rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    def _collapse(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Keep the rows that start a run and each group's last row; a run learns its end from the next of them."""
         ordered = f"PARTITION BY {listed(*group)} ORDER BY fetched_at, {self.row_id}"
-        whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         row = f"struct({listed('fetched_at', self.row_id, *self.values)})"
-        starts = distinct_rows.selectExpr(
-            "*",
-            f"lag({row}) OVER ({ordered}) AS previous",
-            f"last({row}) OVER ({whole}) AS final",
-            f"row_number() OVER ({ordered}) AS place",
-            f"count(*) OVER ({whole}) AS places",
-        ).where(f"NOT {self._joins('previous', row)}")
-        return starts.selectExpr(
-            *group,
-            f"row_number() OVER ({ordered}) AS version",
-            f"{row} AS opening",
-            f"coalesce(lead(previous) OVER ({ordered}), final) AS closing",
-            f"coalesce(lead(place) OVER ({ordered}), places + 1) - place AS size",
-            f"lead(fetched_at) OVER ({ordered}) AS next_start",
+        is_copy = f"previous.{self.row_id} <=> {self.row_id}"
+        return (
+            rows.selectExpr(
+                "*",
+                f"lag({row}) OVER ({ordered}) AS previous",
+                f"bigint(dense_rank() OVER ({ordered})) AS place",
+                f"lead({self.row_id}) OVER ({ordered}) IS NULL AS is_last",
+            )
+            .selectExpr("*", f"NOT ({is_copy} OR {self._joins('previous', row)}) AS is_start")
+            .where("is_start OR is_last")
+            .selectExpr(
+                *group,
+                "is_start",
+                f"row_number() OVER ({ordered}) AS version",
+                f"{row} AS opening",
+                f"coalesce(lead(if(is_start, previous, {row})) OVER ({ordered}), {row}) AS closing",
+                f"coalesce(lead(if(is_start, place, place + 1)) OVER ({ordered}), place + 1) - place AS size",
+                f"lead(if(is_start, fetched_at, NULL)) OVER ({ordered}) AS next_start",
+            )
+            .where("is_start")
+            .drop("is_start")
         )
 
     def _sliced_runs(self, rows: DataFrame) -> DataFrame:

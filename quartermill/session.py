@@ -2,7 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches repeat their plans, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 # Jobs give the same results without these, and whatever the cluster or the caller sets comes first.
 _SQL_DEFAULTS = {

@@ -36,14 +36,12 @@ def stream_fetch_health(
     """Count successful, rate-limited and failed calls per source and hour in ``fetch_health``."""
     warehouse = Warehouse(spark, warehouse_dir)
     seen, table = _call_log(warehouse, "seen_calls"), fetch_health(warehouse)
-    hour = f"unix_micros({slot_start('fetched_at', HOUR)}) AS hour"
+    first_hour = f"unix_micros({slot_start('min(fetched_at)', HOUR)})"
 
     def recount(batch: DataFrame) -> None:
-        touched = seen.merge(batch).selectExpr("source", hour)
-        (since,) = touched.selectExpr("min(hour)").first()
+        (since,) = seen.merge(batch).selectExpr(first_hour).first()
         if since is not None:
-            recent = seen.log.read().where(f"moment >= {since:d}").selectExpr("*", hour)
-            table.upsert(hourly_health(recent.join(touched.distinct(), ["source", "hour"], "left_semi")))
+            table.upsert(hourly_health(seen.log.read().where(f"moment >= {since:d}")))
 
     run(_call_stream(DataFolder(spark, data_dir), warehouse, pace), recount, warehouse, "fetch_health", pace)
     return table.read()
@@ -81,5 +79,6 @@ def _call_stream(data: DataFolder, warehouse: Warehouse, pace: Pace) -> DataFram
 
 
 def _call_log(warehouse: Warehouse, name: str) -> MergedTable:
+    """The calls seen so far. They are folded in order of time, so that old files can still be skipped afterwards."""
     fields = "source string, response_id bigint, symbol string, fetched_at timestamp, status int, moment bigint"
-    return MergedTable(warehouse.table(name, fields), lambda rows: rows.distinct())
+    return MergedTable(warehouse.table(name, fields), lambda rows: rows.distinct().orderBy("moment"))
