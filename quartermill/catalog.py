@@ -5,8 +5,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.features import publish_views, stored_features
-from quartermill.schemas import INPUT_SCHEMAS
-from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.warehouse import Warehouse
 from quartermill.streaming import features, monitoring, tables
@@ -27,10 +25,9 @@ MAINTAINED_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of an input table or of any table that a job has written."""
-    if name in INPUT_SCHEMAS:
-        return DataFolder(spark, data_dir).read(name)
-    warehouse = Warehouse(spark, data_dir)
-    return (MAINTAINED_TABLES[name](warehouse) if name in MAINTAINED_TABLES else warehouse.table(name)).read()
+    if name in MAINTAINED_TABLES:
+        return MAINTAINED_TABLES[name](Warehouse(spark, data_dir)).read()
+    return DataFolder(spark, data_dir).read(name)
 
 
 def compact_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +46,6 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     if data.has("financial_metrics"):
         publish_views(data.facts())
-    present = {entry.partition(".")[0] for entry in files.names_in(spark, data.path)}
-    for name in present & set(re.findall(r"\w+", statement.lower())):
+    for name in filter(data.has, set(re.findall(r"\w+", statement.lower()))):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(statement)

@@ -1,9 +1,9 @@
 """Fetching from the provider, and planning and reviewing the fetches."""
 
+import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quartermill.operators.fetch_log import due_for_fetch, retried_calls
 from quartermill.operators.keys import highest
@@ -25,34 +25,31 @@ def fetch_provider_replies(
     provider: Provider,
     landing_dir: str,
     callers: int = 1,
+    symbols_per_task: int = 500,
     symbols_from: str = "watchlist",
 ) -> DataFrame:
-    """Fetch every watchlist symbol's profile and metrics, and land all replies as JSON lines.
+    """Fetch every watchlist symbol's profile and metrics, land all replies as JSON lines, and return them.
 
     Each of the ``callers`` pauses between symbols and waits before it retries a refused call. Refusals and errors are
-    landed too, since the reports on fetching need them. To fetch only what is due, give the warehouse as ``data_dir``
-    and take the ``symbols_from`` its ``refetch_worklist``.
-    """
-    symbols = DataFolder(spark, data_dir).read(symbols_from)
-    return land_replies(symbols, provider, DataFolder(spark, landing_dir), callers)
-
-
-def land_replies(symbols: DataFrame, provider: Provider, landing: DataFolder, callers: int = 1) -> DataFrame:
-    """Fetch the symbols and add the replies to the landing folder; return them with their ``source``.
+    landed too, since the reports on fetching need them. Replies are landed whenever each caller has been through about
+    ``symbols_per_task`` symbols, so a lost executor or a stop wastes no more calls than that.
 
-    Each table's replies are numbered in the order of the calls, after those that it already holds.
+    To fetch only what is due, give the warehouse as ``data_dir`` and ``refetch_worklist`` as ``symbols_from``.
     """
-    fetched = materialize(fetch(symbols, provider, callers), "fetched-replies").selectExpr("*", "1 AS weight")
-    in_order = with_weight_before(fetched, ["source"], ["fetched_at", "symbol"], "unix_seconds(fetched_at) DIV 60")
-    last_ids = (
-        f"WHEN '{source}' THEN {highest(landing.read(table), 'response_id') if landing.has(table) else 0:d}"
+    symbols = materialize(DataFolder(spark, data_dir).read(symbols_from).select("symbol").distinct(), "symbols-due")
+    waves = max(math.ceil(symbols.count() / (callers * symbols_per_task)), 1)
+    landing, this_run = DataFolder(spark, landing_dir), Warehouse(spark).table("replies")
+    last_ids = {
+        source: highest(landing.read(table), "response_id") if landing.has(table) else 0
         for source, table in REPLY_TABLES.items()
-    )
-    numbered = in_order.selectExpr("*", f"CASE source {' '.join(last_ids)} END + weight_before + 1 AS response_id")
-    replies = materialize(numbered.select("source", *ENVELOPE, "status", "body"), "numbered-replies")
-    for source, table in REPLY_TABLES.items():
-        landing.land(table, replies.where(F.col("source") == source).drop("source"))
-    return replies
+    }
+    for wave in range(waves):
+        fetched = fetch(symbols.where(f"pmod(xxhash64(symbol), {waves}) = {wave}"), provider, callers)
+        replies = this_run.append(_numbered(materialize(fetched, "fetched-replies"), last_ids))
+        for source, table in REPLY_TABLES.items():
+            landing.land(table, replies.where(f"source = '{source}'").drop("source"))
+        last_ids |= dict(replies.groupBy("source").max("response_id").collect())
+    return this_run.read()
 
 
 def refetch_worklist(
@@ -78,3 +75,12 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     log = calls(data.profile_replies(), data.metric_replies())
     return retried_calls(log, crowded_symbols(log))
+
+
+def _numbered(fetched: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+    """Number each source's replies in the order of the calls, after its last id so far."""
+    offsets = " ".join(f"WHEN '{source}' THEN {last_id:d}" for source, last_id in last_ids.items())
+    counted = fetched.selectExpr("*", "1 AS weight")
+    in_order = with_weight_before(counted, ["source"], ["fetched_at", "symbol"], "unix_seconds(fetched_at)")
+    numbered = in_order.selectExpr("*", f"CASE source {offsets} END + weight_before + 1 AS response_id")
+    return numbered.select("source", *ENVELOPE, "status", "body")

@@ -15,7 +15,15 @@ from quartermill.functions.expressions import named
 from quartermill.operators.fetch_log import load_outcomes
 from quartermill.operators.keys import first_per_key, highest, symbol_filter, with_new_ids
 from quartermill.operators.merging import dated, first_offers
-from quartermill.operators.replies import bad_periods, decode_offers, decode_profiles, offered_facts, profiles, rejects
+from quartermill.operators.replies import (
+    bad_periods,
+    decode_offers,
+    decode_profiles,
+    offered_facts,
+    profiles,
+    rejects,
+    usable,
+)
 from quartermill.plans.replies import quarantine_periods, quarantine_replies
 from quartermill.schemas import ANNUAL, COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY, STAGED
 from quartermill.sources.inputs import DataFolder, spread
@@ -34,12 +42,12 @@ def extract_and_load(
     """
     data, landing = DataFolder(spark, data_dir), DataFolder(spark, landing_dir or data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    watchlist, metric_replies = data.watchlist(), landing.metric_replies()
+    watchlist = data.watchlist()
     companies, facts = warehouse.adopt("companies", data), warehouse.adopt("financial_metrics", data)
     with (
         cached(decode_profiles(landing.profile_replies())) as decoded_profiles,
-        cached(decode_offers(spread(metric_replies))) as decoded_metrics,
-        cached(_checked_offers(facts, metric_replies, decoded_metrics, QUARTERLY)) as offered,
+        cached(decode_offers(spread(landing.metric_replies()))) as decoded_metrics,
+        cached(_checked_offers(facts, decoded_metrics, QUARTERLY)) as offered,
     ):
         added_companies = insert_companies(warehouse, companies, decoded_profiles)
         quarantine_metrics(warehouse, decoded_metrics)
@@ -75,9 +83,9 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, warehouse_dir: st
 def load_annual_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the years in the metric replies that are not stored yet, and return them."""
     data = DataFolder(spark, data_dir)
-    replies, facts = data.metric_replies(), Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
-    offered = _checked_offers(facts, replies, decode_offers(spread(replies), ANNUAL), ANNUAL)
-    return insert_facts(facts, offered).select(*FACT_KEY, *FIGURES)
+    facts = Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
+    with cached(decode_offers(spread(data.metric_replies()), ANNUAL).drop("body")) as decoded:
+        return insert_facts(facts, _checked_offers(facts, decoded, ANNUAL)).select(*FACT_KEY, *FIGURES)
 
 
 def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -149,7 +157,7 @@ def load_quarters(warehouse: Warehouse, facts: Table, replies: DataFrame) -> Dat
     """Quarantine what is unusable in some metric replies, insert their new quarters, and return those."""
     with cached(decode_offers(spread(replies))) as decoded:
         quarantine_metrics(warehouse, decoded)
-        return insert_facts(facts, _checked_offers(facts, replies, decoded, QUARTERLY))
+        return insert_facts(facts, _checked_offers(facts, decoded, QUARTERLY))
 
 
 def quarantine_metrics(warehouse: Warehouse, decoded_offers: DataFrame) -> None:
@@ -173,7 +181,7 @@ def insert_facts(facts: Table, offered: DataFrame) -> DataFrame:
     return facts.append(with_new_ids(absent, highest(facts.read(), "id")))
 
 
-def _checked_offers(facts: Table, replies: DataFrame, decoded_offers: DataFrame, period_type: str) -> DataFrame:
+def _checked_offers(facts: Table, decoded_offers: DataFrame, period_type: str) -> DataFrame:
     """The ``first_offers`` of some metric replies, checked against the stored keys that they could repeat."""
-    stored = facts.read().where(f"period_type = '{period_type}'").transform(symbol_filter(replies))
+    stored = facts.read().where(f"period_type = '{period_type}'").transform(symbol_filter(usable(decoded_offers)))
     return first_offers(offered_facts(decoded_offers, period_type), stored, "response_id")

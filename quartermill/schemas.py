@@ -20,6 +20,7 @@ METRIC_KEYS = {
     "total_debt_to_equity": "totalDebtToEquity",
 }
 
+# What the models predict, and the feature columns that they predict it from.
 TARGET = "target_eps_growth"
 PREDICTORS = ("sales_growth_yoy", "eps_momentum_qoq", "net_margin", "total_debt_to_equity")
 FEATURE_VALUES = ("current_eps", TARGET, *PREDICTORS)

@@ -14,7 +14,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following aggregate its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Per-symbol aggregates follow a window that has already sorted the rows.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
 }

@@ -50,7 +50,10 @@ def http_get(url: str, timeout: float = 30) -> tuple[int | None, str | None]:
 
 @dataclass(frozen=True)
 class Provider:
-    """Where and how politely to fetch. The URLs are templates with ``{symbol}`` and, if needed, ``{token}``."""
+    """Where and how politely to fetch. The URLs are templates with ``{symbol}`` and, if needed, ``{token}``.
+
+    A caller waits ``symbol_pause`` seconds before each symbol, and ``retry_pause`` seconds after each refusal.
+    """
 
     profile_url: str
     metric_url: str
@@ -77,7 +80,7 @@ class Provider:
 
 
 def fetch(symbols: DataFrame, provider: Provider, callers: int) -> DataFrame:
-    """The replies for each distinct symbol. At most ``callers`` tasks call at once, which bounds the request rate.
+    """The replies for each symbol. At most ``callers`` tasks call at once, which bounds the request rate.
 
     Every action on the result calls the provider anew, so write it down before doing anything else with it.
     """
@@ -87,4 +90,4 @@ def fetch(symbols: DataFrame, provider: Provider, callers: int) -> DataFrame:
             for symbol in batch["symbol"].to_pylist():
                 yield pa.RecordBatch.from_pylist(list(provider.calls_for(symbol)), _CALL_SCHEMA)
 
-    return symbols.select("symbol").distinct().repartition(callers).mapInArrow(call, _CALL_FIELDS)
+    return symbols.select("symbol").repartition(callers).mapInArrow(call, _CALL_FIELDS)

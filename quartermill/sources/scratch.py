@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -32,8 +34,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    """Cache rows for the actions inside the block. The lineage stays, so lost blocks are recomputed.
+
+    Adaptive execution may merge small partitions of the cache, each of which would become a file in every write.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_ADAPT_CACHED_PLANS)
+    settings.set(_ADAPT_CACHED_PLANS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPT_CACHED_PLANS, earlier)
     try:
         yield rows
     finally:

@@ -106,8 +106,9 @@ def stream_restatement_alerts(
     table = restatement_alerts(warehouse)
 
     def alert(staged: DataFrame) -> None:
-        known = table.read(symbol_filter(staged)).selectExpr(*_ALERT_KEY, "first_seen_at AS known_since")
-        found = contradictions(earnings, staged).join(known, list(_ALERT_KEY), "left")
+        touched = symbol_filter(staged)
+        known = table.read(touched).selectExpr(*_ALERT_KEY, "first_seen_at AS known_since")
+        found = contradictions(touched(earnings), staged).join(known, list(_ALERT_KEY), "left")
         table.merge(found.where("known_since IS NULL OR first_seen_at < known_since").drop("known_since"))
 
     with cached(stored_earnings(data.facts())) as earnings:

@@ -75,3 +75,13 @@ def test_fetched_replies_are_numbered_landed_and_loaded(spark, warehouse, tmp_pa
         ("A", "added", "ok", 1, 1, 0),
         ("B", "no_profile", "no_data", 0, 0, 0),
     ]
+
+
+def test_a_long_list_is_landed_in_waves_that_miss_no_symbol(spark, tmp_path):
+    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: (200, url))
+    symbols = [f"S{number:02d}" for number in range(30)]
+    data_dir = write_tables(tmp_path, watchlist=[(symbol, None) for symbol in symbols])
+    returned = fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, callers=2, symbols_per_task=5)
+    ids, bodies = zip(*tuples_of(DataFolder(spark, data_dir).profile_replies(), "response_id", "body"))
+    assert ids == tuple(range(1, 31)) and sorted(bodies) == [f"p/{symbol}" for symbol in symbols]
+    assert returned.count() == 60
