@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.plans.features import publish_views, stored_features
+from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.warehouse import Warehouse
 from quartermill.streaming import features, monitoring, tables
@@ -46,6 +47,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     if data.has("financial_metrics"):
         publish_views(data.facts())
-    for name in filter(data.has, set(re.findall(r"\w+", statement.lower()))):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    for name in set(re.findall(r"\w+", statement.lower())):
+        if data.has(name) or (name in MAINTAINED_TABLES and files.exists(spark, f"{data.path}/{name}")):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(statement)

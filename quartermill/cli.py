@@ -23,7 +23,7 @@ def _positive(text: str) -> int:
 
 
 def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
@@ -82,7 +82,8 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             if parameter.default is parameter.empty or name == "warehouse_dir":
                 command.add_argument(flag, **reading, required=True)
             else:
-                command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
+                default = "now" if parameter.annotation is datetime else parameter.default
+                command.add_argument(flag, **reading, default=default, help="default: %(default)s")
 
 
 def _values_for(target: Callable, options: argparse.Namespace) -> dict:

@@ -14,6 +14,7 @@ from quartermill.schemas import REPLY_TABLES
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.provider import Provider, fetch
 from quartermill.sources.scratch import materialize
+from quartermill.sources.tables import Bookmark
 from quartermill.sources.warehouse import Warehouse
 
 PLANNED_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -39,16 +40,13 @@ def fetch_provider_replies(
     symbols = materialize(DataFolder(spark, data_dir).read(symbols_from).select("symbol").distinct(), "symbols-due")
     waves = max(math.ceil(symbols.count() / (callers * symbols_per_task)), 1)
     landing, this_run = DataFolder(spark, landing_dir), Warehouse(spark).table("replies")
-    last_ids = {
-        source: highest(landing.read(table), "response_id") if landing.has(table) else 0
-        for source, table in REPLY_TABLES.items()
-    }
+    last_ids = {source: _last_id(landing, table) for source, table in REPLY_TABLES.items()}
     for wave in range(waves):
         fetched = fetch(symbols.where(f"pmod(xxhash64(symbol), {waves}) = {wave}"), provider, callers)
         replies = this_run.append(_numbered(materialize(fetched, "fetched-replies"), last_ids))
-        for source, table in REPLY_TABLES.items():
-            landing.land(table, replies.where(f"source = '{source}'").drop("source"))
-        last_ids |= dict(replies.groupBy("source").max("response_id").collect())
+        for source, last_id in replies.groupBy("source").max("response_id").collect():
+            last_ids[source].advance(last_id)
+            landing.land(REPLY_TABLES[source], replies.where(f"source = '{source}'").drop("source"))
     return this_run.read()
 
 
@@ -77,9 +75,16 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return retried_calls(log, crowded_symbols(log))
 
 
-def _numbered(fetched: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+def _last_id(landing: DataFolder, table: str) -> Bookmark:
+    """The highest id of a reply table, kept beside it so that no wave has to scan the landed files again."""
+    bookmark = Bookmark(landing.spark, f"{landing.path}/last_ids/{table}")
+    bookmark.advance(highest(landing.read(table), "response_id") if landing.has(table) else 0)
+    return bookmark
+
+
+def _numbered(fetched: DataFrame, last_ids: dict[str, Bookmark]) -> DataFrame:
     """Number each source's replies in the order of the calls, after its last id so far."""
-    offsets = " ".join(f"WHEN '{source}' THEN {last_id:d}" for source, last_id in last_ids.items())
+    offsets = " ".join(f"WHEN '{source}' THEN {last_id.position():d}" for source, last_id in last_ids.items())
     counted = fetched.selectExpr("*", "1 AS weight")
     in_order = with_weight_before(counted, ["source"], ["fetched_at", "symbol"], "unix_seconds(fetched_at)")
     numbered = in_order.selectExpr("*", f"CASE source {offsets} END + weight_before + 1 AS response_id")

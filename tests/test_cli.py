@@ -1,10 +1,13 @@
 """Running jobs from the command line."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from quartermill.cli import build_parser, main
 from quartermill.jobs import JOBS
 from tests.support.comparison import tuples_of
+from tests.support.made_up import START
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,6 +37,13 @@ def test_a_job_that_writes_needs_a_warehouse(awkward_dir):
         main(["load_companies", "--data-dir", awkward_dir])
 
 
+def test_a_refetch_is_planned_for_now_unless_told_otherwise():
+    arguments = ["refetch_worklist", "--data-dir", "data", "--warehouse-dir", "warehouse"]
+    before = datetime.now(timezone.utc)
+    assert before <= build_parser().parse_args(arguments).run_at <= datetime.now(timezone.utc)
+    assert build_parser().parse_args([*arguments, "--run-at", "2024-03-01"]).run_at == START
+
+
 def test_counts_must_be_positive(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["recursive_eps_forecast", "--data-dir", awkward_dir, "--horizons", "0"])

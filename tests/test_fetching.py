@@ -85,3 +85,17 @@ def test_a_long_list_is_landed_in_waves_that_miss_no_symbol(spark, tmp_path):
     ids, bodies = zip(*tuples_of(DataFolder(spark, data_dir).profile_replies(), "response_id", "body"))
     assert ids == tuple(range(1, 31)) and sorted(bodies) == [f"p/{symbol}" for symbol in symbols]
     assert returned.count() == 60
+
+
+def test_ids_continue_after_a_fetch_that_ended_in_the_meantime(spark, tmp_path, monkeypatch):
+    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: (200, url))
+    data_dir = write_tables(tmp_path, watchlist=[("A", None), ("B", None)])
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        fetching.fetch_provider_replies(spark, data_dir, provider, data_dir)
+        return fetch(*arguments)
+
+    monkeypatch.setattr(fetching, "fetch", overtaken)
+    fetching.fetch_provider_replies(spark, data_dir, provider, data_dir)
+    assert tuples_of(DataFolder(spark, data_dir).metric_replies(), "response_id") == [(1,), (2,), (3,), (4,)]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from quartermill.catalog import compact_table
+from quartermill.catalog import compact_table, run_sql
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import materialize, scratch_path
 from quartermill.sources.tables import KeyedTable
@@ -56,6 +56,11 @@ def test_compacting_leaves_the_same_rows_in_one_folder(spark, warehouse):
     assert len(table.folders()) == 1
 
 
+def test_a_streamed_table_is_empty_during_its_first_write(spark, warehouse):
+    Path(warehouse.table("restatement_alerts").next_folder("addition")).mkdir(parents=True)
+    assert run_sql(spark, warehouse.path, "SELECT new_eps FROM restatement_alerts").count() == 0
+
+
 def test_a_bookmark_holds_the_highest_position(warehouse):
     bookmark = warehouse.bookmark("job")
     assert bookmark.position() is None
