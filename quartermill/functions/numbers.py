@@ -32,7 +32,7 @@ def z_score(value: str, mean: str, deviation: str) -> str:
 def magnitude_bucket(value: str, per_doubling: int) -> str:
     """An integer that never decreases as the value grows, with ``per_doubling`` steps for each power of two."""
     positive_exponent = f"(least(log2(abs({value})), 1024D) + 1076)"
-    return f"if({value} = 0, 0L, bigint(signum({value})) * floor({positive_exponent} * {per_doubling}))"
+    return f"if({value} = 0, 0L, if({value} < 0, -1, 1) * floor({positive_exponent} * {per_doubling}))"
 
 
 def array_median(values: str) -> str:

@@ -12,6 +12,9 @@ from quartermill.sources import files
 from quartermill.sources.inputs import READ_OPTIONS, DataFolder
 from quartermill.sources.warehouse import Warehouse
 
+# Small row groups let all cores share a batch of only a few files.
+_SPLITTABLE = {"parquet.block.size": 2**20}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,7 +48,7 @@ def open_stream(
             replay = warehouse.table(f"replays/{file_format}/{'-without-'.join([name, *without])}")
             if not replay.exists():
                 archive = data.read_delivery(name, path, file_format).drop(*without)
-                replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches))
+                replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches), **_SPLITTABLE)
             path, file_format = replay.folders()[0], "parquet"
         options = READ_OPTIONS | {"maxFilesPerTrigger": pace.files_per_batch(files.count_data_files(data.spark, path))}
         streams.append(data.spark.readStream.load(path, file_format, INPUT_SCHEMAS[name], **options))

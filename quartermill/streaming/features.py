@@ -44,8 +44,9 @@ class GrowingSeries:
         rows are returned, and the same ones if the batch is repeated.
         """
         quarters = dated(staged).where(f"period_type = '{QUARTERLY}'").select(*SERIES_KEY, *FIGURES, "record_id")
+        earlier = self.table.log.read()
         arrived = self.table.merge(self.table.reduce(quarters))
-        known = self.table.log.read().transform(symbol_filter(arrived))
+        known = earlier.transform(symbol_filter(arrived))
         firsts = named(
             **{name: f"min_by({name}, record_id)" for name in FIGURES},
             is_streamed=f"min(record_id) <> {_STORED}",

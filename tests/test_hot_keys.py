@@ -1,5 +1,6 @@
 """The routes that large groups take give the same results as the plain ones."""
 
+import math
 import random
 import statistics
 
@@ -82,6 +83,11 @@ def test_medians_are_exact_however_small_a_band_must_be(values, max_band):
     assert tuples_of(found) == sorted((name, statistics.median(own)) for name, own in groups.items())
 
 
+def test_an_overflowed_value_counts_as_the_largest(spark):
+    values = frame(spark, "name string, value double", [("A", each) for each in (math.nan, 1.0, 2.0, 3.0, math.inf)])
+    assert tuples_of(exact_medians(values, ["name"], "array(name)")) == [("A", 3.0)]
+
+
 def test_equal_values_share_their_average_rank(values):
     ordered = {name: sorted(own) for name, own in _groups().items()}
     expected = {
