@@ -32,6 +32,8 @@ _FUNCTIONS = (
     upkeep.orphan_metrics,
     upkeep.validate_store,
     upkeep.reconcile_annual_eps,
+    upkeep.mistyped_symbols,
+    upkeep.suspected_share_splits,
     history.company_history,
     history.metric_revision_history,
     history.ignored_restatements,

@@ -29,6 +29,11 @@ def first_stored(facts: DataFrame) -> DataFrame:
     return first_per_key(facts, FACT_KEY, ["id"]).withColumns(finite_figures())
 
 
+def latest_staged(staged: DataFrame) -> DataFrame:
+    """Per key, the ``dated`` staged row that was fetched last."""
+    return last_per_key(dated(staged), FACT_KEY, STAGED_ORDER)
+
+
 def first_offers(offered: DataFrame, facts: DataFrame, landing_id: str) -> DataFrame:
     """Per offered key, the figures with the lowest ``landing_id``, and whether the key ``is_stored`` already.
 
@@ -45,8 +50,7 @@ def first_offers(offered: DataFrame, facts: DataFrame, landing_id: str) -> DataF
 
 def merged_facts(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per key with its latest figures and the ``action`` taken. Inserted rows have no ``id`` yet."""
-    latest = last_per_key(dated(staged), FACT_KEY, STAGED_ORDER)
-    return _upsert(first_stored(facts), latest, FACT_KEY, FIGURES)
+    return _upsert(first_stored(facts), latest_staged(staged), FACT_KEY, FIGURES)
 
 
 def merged_companies(companies: DataFrame, profiles: DataFrame) -> DataFrame:

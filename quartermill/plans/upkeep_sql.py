@@ -96,3 +96,24 @@ SELECT symbol, period, annual_eps, quarters, round(summed, 6) AS quarterly_eps,
             ELSE 'mismatch' END AS status
 FROM years
 """
+
+MISTYPED_SYMBOLS = """
+SELECT source, symbol,
+       (SELECT min(c.symbol) FROM companies c WHERE upper(trim(c.symbol)) = upper(trim(m.symbol))) AS likely_symbol,
+       mentions
+FROM (SELECT 'watchlist' AS source, symbol, count(*) AS mentions FROM watchlist GROUP BY symbol
+      UNION ALL SELECT 'staged_metrics', symbol, count(*) FROM staged_metrics GROUP BY symbol
+      UNION ALL SELECT 'financial_metrics', symbol, count(*) FROM financial_metrics GROUP BY symbol) m
+WHERE symbol NOT IN (SELECT symbol FROM companies)
+  AND upper(trim(symbol)) IN (SELECT upper(trim(symbol)) FROM companies)
+"""
+
+SHARE_SPLITS = f"""
+WITH {STORED_CLAUSES}, {STAGED_CLAUSES}
+SELECT symbol, round(s.sales_per_share / nullif(l.sales_per_share, 0), 2) AS ratio, count(*) AS quarters,
+       min(period) AS first_period, max(period) AS last_period
+FROM stored s JOIN latest_staged l USING ({KEY})
+WHERE period_type = 'quarterly' AND (ratio >= 1.2 OR ratio BETWEEN 0.01 AND 0.83)
+  AND abs(s.eps - ratio * l.eps) <= (1 + ratio) / 200
+GROUP BY symbol, ratio HAVING count(*) >= 4
+"""

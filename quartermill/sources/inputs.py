@@ -14,6 +14,8 @@ FORMATS = {"parquet": "parquet", "jsonl": "json"}
 # A broken line has lost its id and symbol, so it cannot be quarantined as a reply; reading it fails loudly instead.
 READ_OPTIONS = {"mode": "FAILFAST"}
 
+_TASKS_PER_SPLIT = 16
+
 
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, as JSON lines in ``<name>.jsonl`` or as a written table.
@@ -71,9 +73,9 @@ class DataFolder:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than cores; a large scan is left unshuffled.
+    """Deal a scan out to more tasks if it would leave most cores idle; a large scan is left unshuffled.
 
     Reply bodies compress tenfold and are costly to decode, so a small file is a lot of work for one task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else scan
