@@ -47,7 +47,7 @@ class PieceModel:
 
 
 class Neighbours(dict):
-    """Maps two piece ids to whether BPE, run on their joined text, ends with exactly these two pieces.
+    """Maps two piece ids, as ``left << 32 | right``, to whether BPE turns their joined text into exactly these two.
 
     A sequence of pieces is the BPE encoding of its text if and only if that holds for all its neighbours. An id that is
     no normal piece stands for a border that nothing merges with. Answers are worked out on first use.
@@ -58,10 +58,10 @@ class Neighbours(dict):
         self._texts = {i: model.pieces[i] for i in model.ids_of(NORMAL).tolist()}
         self._scores = {text: model.scores[i] for i, text in self._texts.items()}
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= _MAX_REMEMBERED_PAIRS:
             self.clear()
-        texts = [self._texts[piece] for piece in pair if piece in self._texts]
+        texts = [self._texts[piece] for piece in divmod(pair, 1 << 32) if piece in self._texts]
         self[pair] = self._merged("".join(texts)) == texts
         return self[pair]
 

@@ -32,10 +32,10 @@ class Training:
     their distinct features add up to more than ``max_features``, at 8 bytes each. That bounds the memory of the fit.
     """
 
-    max_examples: int = 6_000
-    max_features: int = 12_000_000
+    max_examples: int = 4_000
+    max_features: int = 10_000_000
     dimensions: int = 8
-    steps: int = 18_000
+    steps: int = 12_000
     learning_rate: float = 0.05
     seed: int = 0
 

@@ -81,14 +81,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, indices, offsets - np.searchsorted(blanks, offsets))
 
 
-def cut_before_spaces(texts: pa.Array, after: np.ndarray) -> Words:
-    """Cut texts before each space that follows a byte marked in ``after``. The pieces add up to the texts."""
-    content, offsets = utf8_bytes(texts)
+def cut_points(content: np.ndarray, offsets: np.ndarray, separable: np.ndarray) -> np.ndarray:
+    """The offsets, and every position between two bytes that the 256 by 256 table marks as separable."""
     is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content == ord(" "))
-    is_cut[spaces] = after[content[spaces - 1]]
+    is_cut[1:-1] = separable.take(content[:-1].astype(np.uint16) << 8 | content[1:])
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    return np.flatnonzero(is_cut)
+
+
+def cut_words(texts: pa.Array, separable: np.ndarray) -> Words:
+    """Cut texts between all separable bytes, but never inside a character. The pieces add up to the texts."""
+    content, offsets = utf8_bytes(texts)
+    cuts = cut_points(content, offsets, separable & (np.arange(256) >> 6 != 0b10))
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     encoded = pieces.dictionary_encode()
     return Words(encoded.dictionary, np.asarray(encoded.indices), np.searchsorted(cuts, offsets))

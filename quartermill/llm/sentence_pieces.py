@@ -2,13 +2,13 @@
 
 The distinct words of a batch are concatenated and indexed by a suffix array. Two binary searches for each piece give
 the range of its occurrences, and each occurrence is an edge between two positions. The edges are sorted by position and
-relaxed. Under a unigram model an edge wins by its path's score. Under a BPE model, whose scores are merge ranks that
-cannot be added, the edge wins that can follow the path's last piece, which gives exactly the ids of merging.
+relaxed, all words in step. Under a unigram model an edge wins by its path's score. A BPE model's scores are merge ranks
+that cannot be added; there the edge wins that can follow the path's last piece, which gives exactly the ids of merging.
 """
 
-import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from quartermill.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, Neigh
 # What a unigram model charges for an unknown character, beyond its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
-Edges = Iterable[tuple[int, int, int]]
+# Starts, ends and piece ids of the edges that end at the same position of their words, position by position.
+Edges = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
@@ -58,14 +59,14 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.normal = model.ids_of(NORMAL).astype(np.int32)
+        self.lengths = np.where(model.types == NORMAL, list(map(len, model.pieces)), 1).astype(np.int32)
+        self.shortest_first = np.array(sorted(model.ids_of(NORMAL), key=self.lengths.item), np.int32)
         self.unknown = int(model.ids_of(UNKNOWN)[0])
         self.byte_ids = {model.surface(i)[0]: i for i in model.ids_of(BYTE).tolist()}
-        self.lengths = np.where(model.types == NORMAL, list(map(len, model.pieces)), 1).astype(np.int32)
         self.neighbours = Neighbours(model)
 
         # Characters are numbered from 1 in two bytes; 0 stands for a border between words or an unknown character.
-        texts = [model.pieces[i] for i in self.normal]
+        texts = [model.pieces[i] for i in self.shortest_first]
         alphabet = sorted(set(map(ord, "".join(texts))))
         self.codes = np.zeros(alphabet[-1] + 2, np.uint16)
         self.codes[alphabet] = range(1, len(alphabet) + 1)
@@ -74,88 +75,93 @@ class Encoder:
         self.first_suffixes = spelled.astype(">u2").view(f"S{2 * self.depth}")
         self.last_suffixes = np.where(spelled > 0, spelled, 0xFFFF).astype(">u2").view(f"S{2 * self.depth}")
 
-        # A word ends before a space unless some piece has a space after the same byte.
-        self.ends_word = np.ones(256, bool)
-        self.ends_word[[part[-1] for text in texts for part in re.findall(b"(?s).(?= )", text.encode())]] = False
+        # Words end between two bytes that stand side by side in no piece.
+        self.separable = np.ones((256, 256), bool)
+        for left, right in {pair for text in texts for pair in pairwise(text.encode())}:
+            self.separable[left, right] = False
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         if self.model.adds_space:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        words = ragged.cut_before_spaces(texts, self.ends_word)
-        per_word = self._encode_words(words.vocabulary.cast(pa.string())).take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        words = ragged.cut_words(texts, self.separable)
+        ids, offsets = ragged.from_lists(self._encode_words(words.vocabulary.cast(pa.string())).take(words.indices))
+        offsets = offsets[words.offsets]
+        repeats = np.setdiff1d(np.flatnonzero((ids[1:] == self.unknown) & (ids[:-1] == self.unknown)) + 1, offsets)
+        return ragged.as_lists(np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         characters, offsets = ragged.code_points(pc.binary_join_element_wise(words, " ", ""))
-        codes, borders = self.codes.take(characters, mode="clip"), offsets[1:] - 1
-        codes[borders] = 0
+        codes = self.codes.take(characters, mode="clip")
+        codes[offsets[1:] - 1] = 0
+        last_pieces = np.full(len(codes), self.unknown, np.int32)
         relax = self._relax_by_neighbours if self.model.is_bpe else self._relax_by_score
-        starts, ids = self._best_path(relax(self._edges(codes), len(codes)))
-        inside = ~np.isin(starts, borders, kind="table")
-        starts, ids = self._spell_out_unknown(starts[inside], ids[inside], characters)
-        return ragged.as_lists(ids, np.searchsorted(starts, offsets))
+        relax(self._edges(codes, offsets), last_pieces)
+        ends = self._path_ends(last_pieces, offsets)
+        ends, ids = self._spell_out_unknown(ends, last_pieces[ends], characters)
+        return ragged.as_lists(ids, np.searchsorted(ends, offsets))
 
-    def _edges(self, codes: np.ndarray) -> Edges:
-        """Start, end and id of every occurrence of a piece, ordered by end and then by start."""
+    def _occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and id of every occurrence of a piece. Suffixes are sorted only as deep as the longest piece."""
         size, padded = len(codes), np.pad(codes, (0, self.depth))
         suffix_array = np.lexsort([padded[shift : shift + size] for shift in reversed(range(self.depth))])
-        suffixes = np.ndarray(size, self.first_suffixes.dtype, padded.astype(">u2"), strides=2)
+        suffixes = np.ndarray(size, self.first_suffixes.dtype, padded.astype(">u2"), strides=2).copy()
         first = np.searchsorted(suffixes, self.first_suffixes, "left", suffix_array)
         counts = np.searchsorted(suffixes, self.last_suffixes, "right", suffix_array) - first
-        starts, ids = suffix_array.astype(np.int32)[ragged.ranges(first, counts)], np.repeat(self.normal, counts)
-
-        unmatched = np.delete(np.arange(size, dtype=np.int32), starts[self.lengths[ids] == 1])
-        starts = np.concatenate([starts, unmatched])
-        ids = np.concatenate([ids, np.full(len(unmatched), self.unknown, np.int32)])
-
-        # One sortable number for each edge: its end, then its piece's place among the pieces from longest to shortest.
-        longest_first = np.argsort(-self.lengths).astype(np.int32)
-        keys = (starts + self.lengths[ids]).astype(np.int64) << 32
-        keys |= np.argsort(longest_first).astype(np.int32)[ids]
-        keys.sort()
-        ends, ids = (keys >> 32).astype(np.int32), longest_first[keys.astype(np.int32)]
-        return zip(memoryview(ends - self.lengths[ids]), memoryview(ends), memoryview(ids))
-
-    def _relax_by_neighbours(self, edges: Edges, size: int) -> list[int]:
-        """For each position, the last piece of the BPE encoding of the text before it."""
-        last, neighbours = [-1] * (size + 1), self.neighbours
-        for start, end, piece in edges:
-            if last[end] < 0 and neighbours[last[start], piece]:
-                last[end] = piece
-        return last
-
-    def _relax_by_score(self, edges: Edges, size: int) -> list[int]:
-        """For each position, the last piece of the best-scoring path to it; the longer piece on a tie."""
-        scores = list(self.model.scores)
-        scores[self.unknown] = min(scores[i] for i in self.normal) - _UNKNOWN_PENALTY
-        last, best = [-1] * (size + 1), [0.0] + [-math.inf] * size
-        for start, end, piece in edges:
-            if (score := best[start] + scores[piece]) > best[end]:
-                last[end], best[end] = piece, score
-        return last
-
-    def _best_path(self, last: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, on_path, position = self.lengths.tolist(), bytearray(len(last)), len(last) - 1
-        while position:
-            on_path[position] = 1
-            position -= lengths[last[position]]
-        ends = np.flatnonzero(on_path)
-        ids = np.array(last, np.int32)[ends]
-        return ends - self.lengths[ids], ids
+        return suffix_array.astype(np.int32).take(ragged.ranges(first, counts)), np.repeat(self.shortest_first, counts)
+
+    def _edges(self, codes: np.ndarray, offsets: np.ndarray) -> Edges:
+        starts, ids = self._occurrences(codes)
+        covered = np.concatenate([starts[self.lengths.take(ids) == 1], offsets[1:] - 1])
+        unmatched = np.delete(np.arange(len(codes), dtype=np.int32), covered)
+        starts = np.concatenate([unmatched, starts])
+        ids = np.concatenate([np.full(len(unmatched), self.unknown, np.int32), ids])
+        ends, sizes = starts + self.lengths.take(ids), np.diff(offsets)
+        positions = ragged.ranges(0, sizes).astype(np.min_scalar_type(sizes.max(initial=0))).take(ends)
+        order = np.argsort(positions, kind="stable")
+        for low, high in pairwise(ragged.offsets_of(np.bincount(positions))):
+            yield starts.take(order[low:high]), ends.take(order[low:high]), ids.take(order[low:high])
+
+    def _relax_by_neighbours(self, edges: Edges, last_pieces: np.ndarray) -> None:
+        """Note at each position the last piece of the BPE encoding of its word up to there."""
+        for starts, ends, ids in edges:
+            pairs = pa.array(last_pieces[starts].astype(np.int64) << 32 | ids).dictionary_encode()
+            answers = map(self.neighbours.__getitem__, pairs.dictionary.to_numpy().tolist())
+            wins = np.fromiter(answers, bool)[pairs.indices.to_numpy()]
+            last_pieces[ends[wins]] = ids[wins]
+
+    def _relax_by_score(self, edges: Edges, last_pieces: np.ndarray) -> None:
+        """Note at each position the last piece of the best-scoring path to it; the longer piece on a tie."""
+        scores = np.array(self.model.scores)
+        scores[self.unknown] = scores[self.shortest_first].min() - _UNKNOWN_PENALTY
+        best = np.zeros(len(last_pieces))
+        for starts, ends, ids in edges:
+            offers = best[starts] + scores[ids]
+            best[ends] = -np.inf
+            np.maximum.at(best, ends, offers)
+            wins = offers == best[ends]
+            last_pieces[ends[wins]] = ids[wins]
+
+    def _path_ends(self, last_pieces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the chosen pieces end, found by walking back from the end of every word."""
+        on_path, starts, positions = np.zeros(len(last_pieces), bool), offsets[:-1], offsets[1:] - 1
+        while len(positions):
+            on_path[positions] = True
+            positions = positions - self.lengths[last_pieces[positions]]
+            starts, positions = starts[positions > starts], positions[positions > starts]
+        return np.flatnonzero(on_path)
 
     def _spell_out_unknown(
-        self, starts: np.ndarray, ids: np.ndarray, characters: np.ndarray
+        self, ends: np.ndarray, ids: np.ndarray, characters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        unknown, repeats = np.flatnonzero(ids == self.unknown), np.ones(len(ids), np.int64)
         if not self.byte_ids:
-            repeats[unknown] = np.diff(starts[unknown], prepend=-2) > 1
-            return np.repeat(starts, repeats), np.repeat(ids, repeats)
-        spelled = [chr(point).encode() for point in characters[starts[unknown]].tolist()]
+            return ends, ids
+        unknown, repeats = np.flatnonzero(ids == self.unknown), np.ones(len(ids), np.int64)
+        spelled = [chr(point).encode() for point in characters[ends[unknown] - 1].tolist()]
         repeats[unknown] = list(map(len, spelled))
         ids = np.repeat(ids, repeats)
         ids[ids == self.unknown] = [self.byte_ids[byte] for byte in b"".join(spelled)]
-        return np.repeat(starts, repeats), ids
+        return np.repeat(ends, repeats), ids
 
 
 class Decoder:

@@ -16,13 +16,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from quartermill.llm.columns import batch_function, text_of, with_fields
-from quartermill.llm.ragged import cut_before_spaces, offsets_of, segment_sums, utf8_bytes
+from quartermill.llm.ragged import cut_points, cut_words, offsets_of, segment_sums, utf8_bytes
 
 # How byte-level tokenizers split a text into pre-tokens, which no merge crosses.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A space after one of these bytes, the visible ASCII characters, always starts a pre-token.
-_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+# A space after a visible ASCII character always starts a pre-token, so the pattern can run on distinct words alone.
+_WORD_BREAKS = np.outer(np.isin(range(256), range(0x21, 0x7F)), np.arange(256) == 0x20)
 
 # Bytes that vocabulary files write as themselves. The others are written as U+0100 onwards, in order.
 _PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -89,17 +89,13 @@ def token_counts(texts: pa.Array, table: MergeTable) -> np.ndarray:
 
 
 def _ordinary_token_counts(texts: pa.Array, table: MergeTable) -> np.ndarray:
-    words = cut_before_spaces(texts, _VISIBLE)
+    words = cut_words(texts, _WORD_BREAKS)
     split = list(map(regex.compile(PRE_TOKEN).findall, words.vocabulary.to_numpy(zero_copy_only=False)))
     pre_tokens = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
     content, offsets = utf8_bytes(pre_tokens.dictionary)
 
     # No merge crosses two bytes that no token joins, and cutting there keeps huge pre-tokens from taking many steps.
-    is_cut = np.ones(len(content) + 1, bool)
-    is_cut[1:-1] = ~table.joinable[content[:-1], content[1:]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-
+    cuts = cut_points(content, offsets, ~table.joinable)
     survivors = _surviving_symbols(content.astype(np.int32), np.diff(cuts), table)
     per_pre_token = segment_sums(survivors, np.searchsorted(cuts, offsets))
     per_word = segment_sums(per_pre_token[np.asarray(pre_tokens.indices)], offsets_of(list(map(len, split))))
