@@ -5,13 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.llm import chat, mixing, quality, sentence_pieces, token_counts
+from quartermill.llm import chat, language, mixing, permutation_index, pii, quality, sentence_pieces, token_counts
 from quartermill.llm.columns import text_of
+from quartermill.llm.minhash import Similarity
+from quartermill.llm.near_duplicates import near_duplicate_groups
 from quartermill.llm.piece_model import PieceModel, read_piece_model
+from quartermill.llm.pii_examples import planted_examples
+from quartermill.llm.pii_patterns import KINDS
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.scratch import materialize
 
 TOKEN_LIMIT = 1024
+NEIGHBOURS = 20
+QUERY_ID_DIVISOR = 20
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -26,6 +32,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, under a text model counted from all documents."""
+    data = DataFolder(spark, data_dir)
+    return language.identify_languages(data.read("pages"), language.fit_language_model(data.read("documents")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from every document, repeats counted."""
     documents = DataFolder(spark, data_dir).read("documents")
@@ -34,6 +46,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed(sizes, F.col("size")).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest neighbours by inner product, among all embeddings, of each one whose id is a multiple of 20."""
+    vectors = DataFolder(spark, data_dir).read("embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0)
+    return permutation_index.search(permutation_index.build_index(vectors), queries, NEIGHBOURS)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and a digest of the patterns' spans, and all spans as ``kind:start:end``."""
+    found = pii.find_personal_data(_texts(spark, data_dir), personal_data_model(spark, data_dir))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, which share at least 85% of their three-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text from the side of each of its participants."""
     return chat.rotate_perspectives(DataFolder(spark, data_dir).read("conversations"))
@@ -53,6 +91,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit_quality_model(data.read("documents"), data.read("labels").where(~_is_held_out()))
 
 
+def personal_data_model(spark: SparkSession, data_dir: str) -> pii.SpanModel:
+    """The tagger, trained on spans planted in excerpts of a folder's documents."""
+    return pii.fit_span_model(planted_examples(DataFolder(spark, data_dir).read("documents")))
+
+
 def mixed(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """The production mix: sources weigh 3, 1 and 2 in turn and share 150% of the corpus, each taken at most twice."""
     return mixing.mix_sources(docs, mixing.cycled_weights([3, 1, 2]), total_share=1.5, max_copies=2, size=size)

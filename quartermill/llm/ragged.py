@@ -60,7 +60,8 @@ def matrix_from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of Arrow strings, not copied, and their offsets."""
-    _, offsets, content = strings.cast(pa.large_binary()).buffers()
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
