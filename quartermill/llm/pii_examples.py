@@ -55,7 +55,7 @@ def planted_examples(docs: DataFrame, count: int = 8_000, text_col: str = "text"
         return [[[_plant(excerpt, variant) for variant in range(variants)] for excerpt in batch.to_pylist()]]
 
     examples = batch_function(plant_in_all, f"examples array<struct<text:string,spans:{SPANS}>>")
-    return with_fields(excerpts, examples("excerpt")).select(F.inline("examples"))
+    return materialize(with_fields(excerpts, examples("excerpt")).select(F.inline("examples")), "planted-examples")
 
 
 def _plant(excerpt: str, variant: int) -> tuple[str, list[Span]]:
