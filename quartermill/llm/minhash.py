@@ -66,7 +66,7 @@ class CirculantMinHash:
 
 
 def sketch(text: Column, similarity: Similarity) -> Column:
-    """A struct of a text's ``n_shingles``, a 128-bit ``digest`` of its set, and the bucket key of each of its ``bands``."""
+    """A struct of a text's ``n_shingles``, a 128-bit ``digest`` of its set, and the keys of its ``bands``."""
     minhash, length = CirculantMinHash(similarity.coordinates, similarity.seed), similarity.band_length()
     bands = similarity.coordinates // length
 

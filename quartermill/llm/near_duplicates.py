@@ -59,7 +59,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps, with all their columns. Rows equal in id and text stay once."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Rows equal in id and text stay once."""
     key, place = private_name("id"), private_name("place")
     groups = near_duplicate_groups(docs, similarity, id_col, text_col).select(column(id_col).alias(key), "kept")
     fates = groups.dropna().groupBy(key, "kept").count()

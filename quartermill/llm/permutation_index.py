@@ -184,7 +184,7 @@ class _Shard:
         return self.prefix * (self.prefix + 1) - 2 * saved
 
     def rerank(self, members: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of the members and their scores. Unlike a matrix product, this scores equal vectors equally."""
+        """The best ``k`` members and their scores. Unlike a matrix product, this scores equal vectors equally."""
         scores = np.einsum("ij,j->i", self.vectors.take(members, axis=0), query)
         if len(members) > k:
             leading = ~(scores < np.partition(scores, -k)[-k])

@@ -26,7 +26,10 @@ SPELLINGS = {
         *("W [at] W [dot] S", "W.W(at)W(dot)S", "W##[at]W.S", "W (at) W.S"),
     ),
     "ip": ("N.N.N.N", "N[.]N[.]N[.]N", "N.N.N[.]N", "2001:H:H:H:H:H:H:H", "2a0#:H::H:H", "fe80::H:H:H:H"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": (
+        *("################", "#### #### #### ####", "####-####-####-####"),
+        *("####.####.####.####", "#### ###### #####"),
+    ),
     "phone": (
         *("+# (###) ###-####", "+## ### #######", "+###########", "(###) ###-####", "###-###-####", "###.###.####"),
         *("0## #### ####", "0# ## ## ## ##", "0###/#######", "(0##) #### ####"),

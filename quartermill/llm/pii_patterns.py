@@ -9,8 +9,8 @@ import regex
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-# A match starts only where a run of its characters does, or where the match before it ended, and gives back nothing that
-# cannot help. That finds the same spans as the plain patterns, but in linear time on long runs of letters or digits.
+# A match starts only where a run of its characters does, or where the match before it ended, and gives back nothing in
+# vain. That finds the same spans as the plain patterns, but in linear time on long runs of letters or digits.
 _PATTERNS = {
     "email": regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     "ip": regex.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),

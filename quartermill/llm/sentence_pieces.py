@@ -170,13 +170,17 @@ class Decoder:
     def __init__(self, model: PieceModel):
         self.size, self.unknown = len(model.pieces), int(model.ids_of(UNKNOWN)[0])
         surfaces = [model.surface(i) for i in range(self.size)]
-        self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.surfaces = pa.array([*surfaces, b"\xff"], pa.large_binary())
+        self.is_silent = np.array([not surface for surface in surfaces])
+        self.continues_character = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
         self.opens_with_added_space = np.array([model.adds_space and piece[:1] == " " for piece in model.pieces])
 
     def __call__(self, lists: pa.Array) -> list[str]:
         ids = np.asarray(lists.flatten().fill_null(self.unknown))
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown)
-        content, piece_offsets = ragged.utf8_bytes(self.surfaces.take(ids))
+        # A control piece ends a run of byte pieces, so a character's further byte after it becomes an invalid one.
+        orphaned = self.continues_character.take(ids) & np.roll(self.is_silent.take(ids), 1)
+        content, piece_offsets = ragged.utf8_bytes(self.surfaces.take(np.where(orphaned, self.size, ids)))
         bounds = piece_offsets[ragged.offsets_of(np.asarray(lists.value_lengths()))]
         starts, filled = bounds[:-1].copy(), bounds[:-1] < bounds[1:]
         first_visible = ids[np.searchsorted(piece_offsets, starts[filled], "right") - 1]

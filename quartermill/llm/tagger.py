@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The network reads ASCII characters as they are, except that all digits are one symbol and all other characters another.
+# The network reads ASCII characters as they are, except that all digits are one symbol. So is all else.
 SYMBOLS = np.array([ord("0") if chr(point).isdigit() else point for point in range(129)], np.uint8)
 PADDING = ord("\n")
 

@@ -23,7 +23,8 @@ def _errors(spark, pairs: list[tuple]) -> list[tuple[float, float, float]]:
     texts = frame(spark, "a string, b string", pairs)
     sketched = texts.select("*", sketch(F.col("a")).alias("x"), sketch(F.col("b")).alias("y"))
     x, y, errors = F.col("x"), F.col("y"), []
-    for a, b, *estimates in sketched.select("a", "b", resemblance(x, y), containment(x, y), distinct_shingles(x)).collect():
+    estimated = sketched.select("a", "b", resemblance(x, y), containment(x, y), distinct_shingles(x))
+    for a, b, *estimates in estimated.collect():
         a, b = _shingles(a), _shingles(b)
         true = len(a & b) / len(a | b) if a | b else 1, len(a & b) / len(a) if a else 1
         errors.append((estimates[0] - true[0], estimates[1] - true[1], (estimates[2] - len(a)) / max(len(a), 1)))

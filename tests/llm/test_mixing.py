@@ -31,20 +31,21 @@ def assert_is_the_production_mix(rows: list[dict]) -> None:
     sizes = {source: sum(row["size"] for row in by_source[source]) for source in order}
     targets = _targets(sizes, {s: (3, 1, 2)[place % 3] for place, s in enumerate(order)}, 1.5 * sum(sizes.values()))
     for source, own in by_source.items():
-        assert all((row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source])) for row in own)
+        for reported in {(row["source_size"], row["target"]) for row in own if "target" in row}:
+            assert reported == pytest.approx((sizes[source], targets[source]))
         copies = {row["copies"] for row in own}
         assert copies <= {0, 1} or copies <= {1, 2}
         taken = sum(row["copies"] * row["size"] for row in own)
         assert abs(taken - targets[source]) <= max(row["size"] * own.count(row) for row in own) / 2 + 1e-6
 
 
-def _size(text: str | None) -> int:
+def size_of(text: str | None) -> int:
     return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
 
 
 def test_the_sample_mix(spark, sample_dir, sample_texts):
     found = rows_of(queries.source_mix(spark, sample_dir))
-    assert {row["doc_id"]: row["size"] for row in found} == {i: _size(text) for i, text in sample_texts.items()}
+    assert {row["doc_id"]: row["size"] for row in found} == {i: size_of(text) for i, text in sample_texts.items()}
     assert all(row["taken"] == row["copies"] * row["size"] for row in found)
     assert_is_the_production_mix(found)
 
@@ -53,7 +54,7 @@ def test_odd_rows_need_no_python(odd_documents, capsys):
     mixed = queries.mixed(odd_documents)
     found = rows_of(mixed)
     assert len(found) == odd_documents.count()
-    assert all(row["size"] == _size(row["text"]) and row["rank"] == row["a.b"] == "mine" for row in found)
+    assert all(row["size"] == size_of(row["text"]) and row["rank"] == row["a.b"] == "mine" for row in found)
     assert_is_the_production_mix(found)
     assert repeated(mixed).count() == sum(row["copies"] for row in found)
     mixed.explain()

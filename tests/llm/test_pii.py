@@ -55,7 +55,6 @@ def test_huge_runs_take_linear_time():
 def _tiny_network() -> tuple[tagger.Network, np.ndarray]:
     random = np.random.default_rng(0)
     network = tagger.Network(*(random.normal(0, 0.7, part.shape) for part in tagger.initial_network(2, 3, random)))
-    network.bias[0] += 2
     return network, random.integers(32, 127, (4, 40))
 
 
@@ -66,10 +65,14 @@ def _path_scores(network: tagger.Network, symbols: np.ndarray) -> dict[tuple, np
 
 
 def test_decoding_finds_the_best_of_all_paths():
-    network, symbols = _tiny_network()
-    scores = _path_scores(network, symbols)
-    best = [max(scores, key=lambda path: scores[path][window]) for window in range(symbols.shape[1])]
-    assert list(map(tuple, tagger.best_tags(network, symbols).T.tolist())) == best and len(set(best)) > 1
+    (network, symbols), seen = _tiny_network(), set()
+    for lead in np.arange(-4, 5, 0.5):
+        network.bias[0] = lead
+        scores = _path_scores(network, symbols)
+        best = [max(scores, key=lambda path: scores[path][window]) for window in range(symbols.shape[1])]
+        assert list(map(tuple, tagger.best_tags(network, symbols).T.tolist())) == best
+        seen.update(best)
+    assert len(seen) > 5 and (0, 0, 0, 0) in seen
 
 
 def test_the_gradient_matches_finite_differences():

@@ -1,6 +1,5 @@
 """The pipeline's stages take effect one after the other. The planted texts and their personal data are made up."""
 
-import re
 import shutil
 from collections import Counter
 
@@ -13,6 +12,7 @@ import corpus_pipeline
 from quartermill.llm.pii_patterns import pattern_spans
 from quartermill.sources.scratch import materialize
 from tests.llm.conftest import CLASHING, DOCUMENTS, ODD_TEXTS
+from tests.llm.test_mixing import assert_is_the_production_mix, size_of
 from tests.llm.test_near_duplicates import all_pairs_groups
 from tests.support.comparison import rows_of
 from tests.support.made_up import arrow_table
@@ -81,10 +81,12 @@ def test_only_personal_data_is_masked(stages):
     assert any((row["text"] or "").endswith("call [PHONE] or [EMAIL]") for row in stages[3])
 
 
-def test_the_mix_is_half_as_large_again(stages):
-    before, after = (sum(len(re.findall(r"\S+", row["text"] or "")) for row in rows) for rows in stages[3:5])
-    assert after == pytest.approx(1.5 * before, rel=0.05)
-    assert set(Counter(row["doc_id"] for row in stages[4]).values()) == {1, 2}
+def test_documents_are_repeated_as_the_mix_demands(stages):
+    copies = Counter(row["doc_id"] for row in stages[4])
+    assert_is_the_production_mix(
+        [{"source": row["source"], "size": size_of(row["text"]), "copies": copies[row["doc_id"]]} for row in stages[3]]
+    )
+    assert set(copies.values()) == {1, 2}
 
 
 def test_every_mixed_row_is_encoded(stages, tokenizer_dir):

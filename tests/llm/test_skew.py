@@ -25,7 +25,8 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark,
 
 
 def test_running_totals_over_nested_cells(spark):
-    rows = spark.range(300).selectExpr("id % 2 AS side", "id DIV 100 AS wide", "id DIV 10 AS fine", "id", "id AS amount")
+    cells = ("id % 2 AS side", "id DIV 100 AS wide", "id DIV 10 AS fine")
+    rows = spark.range(300).selectExpr(*cells, "id", "id AS amount")
     found = dict(skew.totals_before(rows, "side", ["wide", "fine", "id"]).select("id", "before").collect())
     for side in (0, 1):
         own = range(side, 300, 2)
@@ -37,4 +38,5 @@ def test_a_graph_too_large_for_one_task_is_contracted(spark, monkeypatch):
     chain = random.Random(0).sample(range(-100, 200), 300)
     links = [*pairwise(chain), *((5000, leaf) for leaf in range(1000, 1400)), (9000, 9000), (7001, 7000), (7000, 7001)]
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([5000, *range(1000, 1400)], 1000) | {7000: 7000, 7001: 7000}
-    assert tuples_of(components.connected_components(frame(spark, "a bigint, b bigint", links))) == sorted(expected.items())
+    found = components.connected_components(frame(spark, "a bigint, b bigint", links))
+    assert tuples_of(found) == sorted(expected.items())
