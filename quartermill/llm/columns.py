@@ -63,6 +63,7 @@ def batch_function(kernel: Kernel, fields: str, batch_size: int = 4 << 20) -> Ca
 
     def as_struct(results: Sequence) -> pa.StructArray:
         arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def in_batches(values: pa.Array) -> pa.Array:

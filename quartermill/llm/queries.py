@@ -79,10 +79,8 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = piece_model(tokenizer_dir)
-    decoded = sentence_pieces.decode(sentence_pieces.encode(_texts(spark, data_dir), model), model)
-    round_trip = (F.col("decoded") == text_of("text")).alias("round_trip")
-    return decoded.select("doc_id", "n_pieces", "piece_ids", F.sha2("decoded", 256).alias("decoded_sha256"), round_trip)
+    encoded = sentence_pieces.encode_and_verify(_texts(spark, data_dir), piece_model(tokenizer_dir))
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:

@@ -54,6 +54,18 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids") -> Da
     return with_fields(rows, batch_function(lambda lists: [decoder(lists)], "decoded string", 1 << 20)(ids))
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """Like ``encode``, but decode too in the same pass: ``round_trip`` says whether that gave the text back."""
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def pieces(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+        ids = encoder(texts)
+        return ids, ids.value_lengths(), pc.equal(pa.array(decoder(ids), texts.type), texts)
+
+    fields = "piece_ids array<int>, n_pieces long, round_trip boolean"
+    return with_fields(docs, batch_function(pieces, fields)(text_of(text_col)))
+
+
 class Encoder:
     """Turns a batch of texts into lists of piece ids."""
 
