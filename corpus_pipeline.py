@@ -42,10 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into SentencePiece ids, and say whether decoding them gives it back."""
-    model = queries.piece_model()
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
-    round_trip = (F.col("decoded") == text_of("text")).alias("round_trip")
-    return decoded.select("doc_id", "lang", "source", "n_pieces", "piece_ids", round_trip)
+    encoded = sentence_pieces.encode_and_verify(docs, queries.piece_model())
+    return encoded.select("doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip")
 
 
 STAGES = [
