@@ -32,12 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Fold the additions to a written table into one snapshot, which speeds up reading after many small loads.
+    """Rewrite a written table as one snapshot, which speeds up reading after many small loads or batches.
 
-    Tables that streams and the feature refresh maintain do this by themselves.
+    Tables that streams and the feature refresh maintain also lose their outdated rows.
     """
-    table = Warehouse(spark, data_dir).table(name)
-    if len(table.folders()) > 1:
+    warehouse = Warehouse(spark, data_dir)
+    table = warehouse.table(name)
+    if len(table.folders()) > 1 and name in MAINTAINED_TABLES:
+        MAINTAINED_TABLES[name](warehouse).compact()
+    elif len(table.folders()) > 1:
         table.replace(table.read())
     return read_table(spark, data_dir, name)
 

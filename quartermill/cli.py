@@ -32,6 +32,7 @@ _OPTION_TYPES = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": _positive},
+    int | None: {"type": _positive},
     float: {"type": float},
     float | None: {"type": float},
     datetime: {"type": _moment},
@@ -79,7 +80,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         elif parameter.annotation in _OPTION_TYPES and name != "token":
             flag, reading = f"--{name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
             # Without a warehouse a job writes to scratch space, which is never what a scheduled run wants.
-            if parameter.default is parameter.empty or name == "warehouse_dir":
+            if parameter.default is parameter.empty or name in ("warehouse_dir", "output_dir"):
                 command.add_argument(flag, **reading, required=True)
             else:
                 default = "now" if parameter.annotation is datetime else parameter.default

@@ -2,7 +2,7 @@
 
 Catalyst makes the same plan of SQL text as of the column API, but text reaches the JVM in one call instead of several
 per operator, which matters for short jobs and for every micro-batch. Only the library's own names and numbers go into
-this text. Symbols, sectors and other data are always passed as literal columns or as parameters.
+this text. Symbols, sectors and other data are always passed as literal columns, as parameters or through ``text``.
 """
 
 from collections.abc import Iterable
@@ -39,6 +39,11 @@ def number(value: float) -> str:
     return f"double('{float(value)}')"
 
 
+def text(value: str) -> str:
+    """Exactly this string. It is spelled in hexadecimal, so none of its characters can act as SQL."""
+    return f"string(x'{value.encode().hex()}')"
+
+
 def is_among(value: str, words: Iterable[str]) -> str:
     return f"({value} IN ({listed(*map(repr, words))}))"
 

@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from quartermill.functions.expressions import let, record
+from quartermill.functions.expressions import let, record, text
 from quartermill.functions.numbers import finite
+from quartermill.schemas import MARKET_CAP_KEY, NAME_KEY
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'mismatch')"
 
 # What a number, NaN, boolean, array or object looks like once it has been read into a string field.
 _NOT_FROM_A_STRING = r'^(?![0-9]{4}-)(?:[\[{"]|[-+.\w]+$)'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 class _Reading(NamedTuple):
@@ -30,16 +32,29 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def profile_document(body: str) -> str:
+def top_level_fields(body: str) -> str:
+    """Map from each key of the body's object to its value as a variant; null if the body is no JSON object."""
+    return f"try_cast({_sole_variant(body)} AS map<string, variant>)"
+
+
+def value_kind(value: str) -> str:
+    """Whether a variant is a JSON ``null``, a ``string``, a finite ``number`` or some ``other`` value."""
+    return f"""CASE WHEN schema_of_variant({value}) = 'VOID' THEN 'null'
+                    WHEN {_string(value)} IS NOT NULL THEN 'string'
+                    WHEN {finite(_number(value))} IS NOT NULL THEN 'number'
+                    ELSE 'other' END"""
+
+
+def profile_document(body: str, industry_key: str) -> str:
     """Struct of ``problem`` (null for a valid profile), ``name``, ``industry`` and ``market_cap``."""
-    shape = "struct<name variant, industry variant, marketCapitalization variant>"
+    name, industry, cap = (f"profile[{text(key)}]" for key in (NAME_KEY, industry_key, MARKET_CAP_KEY))
     document = record(
-        problem="CASE WHEN profile IS NULL THEN 'malformed' WHEN profile.name IS NULL THEN 'no_name' END",
-        name=_string("profile.name"),
-        industry=_string("profile.industry"),
-        market_cap=let("cap", _number("profile.marketCapitalization"), finite("cap")),
+        problem=f"CASE WHEN profile IS NULL THEN 'malformed' WHEN {name} IS NULL THEN 'no_name' END",
+        name=_string(name),
+        industry=_string(industry),
+        market_cap=let("cap", _number(cap), finite("cap")),
     )
-    return let("profile", f"try_cast({_sole_value(body, 'variant')} AS {shape})", document)
+    return let("profile", top_level_fields(body), document)
 
 
 def series_outline(body: str, period_type: str) -> str:
@@ -83,26 +98,45 @@ def _series(body: str, period_type: str, typed: _Reading, loose: _Reading, is_do
                        WHEN {metrics} IS NULL THEN 'no_{period_type}'
                        WHEN exists(map_values({metrics}), points -> points IS NULL) THEN 'bad_metric' END"""
 
-    def shape(reading: _Reading) -> str:
-        return f"struct<series struct<{period_type} map<string, array<{reading.point_type}>>>>"
+    def fields(reading: _Reading) -> str:
+        return f"series struct<{period_type} map<string, array<{reading.point_type}>>>"
 
     def document(reading: _Reading) -> str:
         return record(problem=problem, metrics=reading.result(metrics))
 
     misfits = f"reply IS NULL OR size(array_distinct(map_keys({metrics}))) < size({metrics}) OR {is_doubtful(metrics)}"
-    second_reading = let("reply", f"try_cast({_sole_value(body, 'variant')} AS {shape(loose)})", document(loose))
-    return let("reply", _sole_value(body, shape(typed)), f"if({misfits}, {second_reading}, {document(typed)})")
+    second_reading = let("reply", f"try_cast({_sole_variant(body)} AS struct<{fields(loose)}>)", document(loose))
+    return let("reply", _sole_object(body, fields(typed)), f"if({misfits}, {second_reading}, {document(typed)})")
 
 
-def _sole_value(body: str, shape: str) -> str:
-    """The body's JSON value; null if there is not exactly one or it does not fit the shape.
+def _sole_object(body: str, fields: str) -> str:
+    """The fields of the body's object; null unless it is exactly one object, not empty, whose values fit their types.
 
-    ``from_json`` ignores whatever follows the first value. Inside a frame, trailing text breaks the frame instead.
+    ``from_json`` ignores whatever follows the first value. So the body's own hash, which it cannot contain, is put in
+    before its last brace. Only an object that reaches to the very end has that seal.
     """
-    framed = f"""concat('{{"framed_body":[', {body}, '],"frame_is_closed":true}}')"""
-    fields = f"framed_body array<{shape}>, frame_is_closed boolean, mismatch string"
-    is_sound = "frame.frame_is_closed AND frame.mismatch IS NULL AND size(frame.framed_body) = 1"
-    return let("frame", f"from_json({framed}, '{fields}', {_OPTIONS})", f"if({is_sound}, frame.framed_body[0], NULL)")
+    trimmed = rf"binary(trim(TRAILING ' \t\r\n' FROM {_with_standard_numbers(body)}))"
+    opened = let("bytes", trimmed, "if(substring(bytes, -1) = binary('}'), left(bytes, length(bytes) - 1), NULL)")
+    sealed = f"""concat(string({opened}), ',"body_seal":', string(xxhash64({body})), '}}')"""
+    parsed = f"from_json({sealed}, '{fields}, body_seal bigint, mismatch string', {_OPTIONS})"
+    return let("parsed", parsed, f"if(parsed.body_seal = xxhash64({body}) AND parsed.mismatch IS NULL, parsed, NULL)")
+
+
+def _sole_variant(body: str) -> str:
+    """The body's JSON value; null if there is not exactly one. Here the seal follows the body in an array."""
+    sealed = f"concat('[', {_with_standard_numbers(body)}, ',', string(xxhash64({body})), ']')"
+    is_sound = f"size(parsed) = 2 AND try_cast(get(parsed, 1) AS bigint) = xxhash64({body})"
+    return let("parsed", f"from_json({sealed}, 'array<variant>', {_OPTIONS})", f"if({is_sound}, parsed[0], NULL)")
+
+
+def _with_standard_numbers(body: str) -> str:
+    """The body, or null if it spells an infinity as ``+INF``, ``-INF`` or ``+Infinity``, which Spark would accept."""
+
+    def has_odd_infinity(content: str) -> str:
+        return f"(contains({content}, 'INF') OR contains({content}, '+Inf'))"
+
+    outside_strings = f"regexp_replace({body}, r'{_JSON_STRING}', '')"
+    return f"if({has_odd_infinity(body)} AND {has_odd_infinity(outside_strings)}, NULL, {body})"
 
 
 def _string(value: str) -> str:

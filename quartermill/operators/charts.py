@@ -6,13 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import listed, named
+from quartermill.functions.expressions import array_of, listed, named, record
+from quartermill.functions.numbers import finite
+from quartermill.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Colour and dash pattern of the first, second and third line. They stay apart without colour vision too.
-_STYLES = (("#0072b2", "none"), ("#d55e00", "8 4"), ("#009e73", "2 3"))
+STYLES = (("#0072b2", ()), ("#d55e00", (8, 4)), ("#009e73", (2, 3)))
 
 # The plot area, in pixels of an image of 800 by 400.
-_LEFT, _TOP, _WIDTH, _HEIGHT = 80, 70, 700, 290
+LEFT, TOP, WIDTH, HEIGHT = 80, 70, 700, 290
 
 _ESCAPED_SYMBOL = r"regexp_replace(replace(replace(symbol, '&', '&amp;'), '<', '&lt;'), r'\p{Cntrl}', ' ')"
 
@@ -26,53 +30,65 @@ class Chart:
     labels: Mapping[str, str]
     is_scatter: bool = False
 
-    def draw(self, rows: DataFrame) -> DataFrame:
-        """One row of ``symbol``, ``chart``, ``points`` and ``svg`` per symbol. A symbol has one row per period."""
+    def layouts(self, rows: DataFrame) -> DataFrame:
+        """Per symbol, the extents of its finite values and their pixels as ``lines``. It has one row per period."""
+        values = listed(*map(finite, self.labels))
         extents = named(
-            points=f"sort_array(collect_list(struct({listed('period', *self.labels)})))",
+            quarters=f"sort_array(collect_list(struct({listed('period', *self.labels)})))",
             first_period="min(period)",
             last_period="max(period)",
-            low=f"min(least({listed('0D', *self.labels)}))",
-            high=f"max(greatest({listed('0D', *self.labels)}))",
+            min_value=f"min(array_min(array({values})))",
+            max_value=f"max(array_max(array({values})))",
         )
-        frame = (_ESCAPED_SYMBOL, "high", "low", "string(first_period)", "string(last_period)", _height_of("0"))
-        svg = F.format_string(self._template(), *map(F.expr, (*frame, *map(_pixels, self.labels))))
         return (
             rows.groupBy("symbol")
             .agg(*extents)
-            .select("symbol", F.lit(self.name).alias("chart"), F.size("points").alias("points"), svg.alias("svg"))
+            .selectExpr("*", "least(min_value, 0D) AS low", "greatest(max_value, 0D) AS high")
+            .selectExpr("*", f"{_height_of('0')} AS zero_height", f"{array_of(map(_pixels, self.labels))} AS lines")
+            .withColumn("quarters", F.size("quarters"))
+        )
+
+    def draw(self, rows: DataFrame) -> DataFrame:
+        """One row of ``symbol``, ``chart``, ``points`` and ``svg`` per symbol."""
+        frame = (_ESCAPED_SYMBOL, "high", "low", "string(first_period)", "string(last_period)", "zero_height")
+        lines = (
+            f"array_join(transform(lines[{index}], pixel -> concat_ws(',', pixel.x, pixel.y)), ' ')"
+            for index in range(len(self.labels))
         )
+        svg = F.format_string(self._template(), *map(F.expr, (*frame, *lines))).alias("svg")
+        return self.layouts(rows).select("symbol", F.lit(self.name).alias("chart"), *named(points="quarters"), svg)
 
     def _template(self) -> str:
-        bottom, right = _TOP + _HEIGHT, _LEFT + _WIDTH
+        bottom, right = TOP + HEIGHT, LEFT + WIDTH
         parts = [
             '<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 800 400" font-family="sans-serif" font-size="12">',
             '<rect width="800" height="400" fill="white"/>',
-            f'<text x="{_LEFT}" y="26" font-size="16">%s: {self.title}</text>',
-            f'<text x="{_LEFT - 10}" y="{_TOP + 4}" text-anchor="end">%.3g</text>',
-            f'<text x="{_LEFT - 10}" y="{bottom + 4}" text-anchor="end">%.3g</text>',
-            f'<text x="{_LEFT}" y="{bottom + 24}">%s</text>',
+            f'<text x="{LEFT}" y="26" font-size="16">%s: {self.title}</text>',
+            f'<text x="{LEFT - 10}" y="{TOP + 4}" text-anchor="end">%.3g</text>',
+            f'<text x="{LEFT - 10}" y="{bottom + 4}" text-anchor="end">%.3g</text>',
+            f'<text x="{LEFT}" y="{bottom + 24}">%s</text>',
             f'<text x="{right}" y="{bottom + 24}" text-anchor="end">%s</text>',
-            f'<path d="M{_LEFT} {_TOP}V{bottom}H{right}" fill="none" stroke="#ccc"/>',
-            f'<path d="M{_LEFT} %dH{right}" stroke="#888"/>',
+            f'<path d="M{LEFT} {TOP}V{bottom}H{right}" fill="none" stroke="#ccc"/>',
+            f'<path d="M{LEFT} %dH{right}" stroke="#888"/>',
         ]
-        for index, (label, (colour, dashes)) in enumerate(zip(self.labels.values(), _STYLES)):
-            style = f'fill="none" stroke="{colour}" stroke-width="2" stroke-dasharray="{dashes}"'
+        for index, (label, (colour, dashes)) in enumerate(zip(self.labels.values(), STYLES)):
+            pattern = " ".join(map(str, dashes)) or "none"
+            style = f'fill="none" stroke="{colour}" stroke-width="2" stroke-dasharray="{pattern}"'
             if self.is_scatter:
                 parts.append(f'<marker id="dot{index}" overflow="visible"><circle r="4" fill="{colour}"/></marker>')
                 style = f'fill="none" style="marker:url(#dot{index})"'
             parts.append(f'<polyline points="%s" {style}/>')
             if len(self.labels) > 1:
-                left = _LEFT + 150 * index
+                left = LEFT + 150 * index
                 parts.append(f'<path d="M{left} 46h28" {style}/><text x="{left + 36}" y="50">{label}</text>')
         return "".join(parts) + "</svg>"
 
 
 def _height_of(value: str) -> str:
-    return f"int({_TOP} + {_HEIGHT} * nanvl(coalesce(try_divide(high - {value}, high - low), 0.5D), 0.5D))"
+    return f"int({TOP} + {HEIGHT} * nanvl(coalesce(try_divide(high - {value}, high - low), 0.5D), 0.5D))"
 
 
 def _pixels(column: str) -> str:
     elapsed = "datediff(point.period, first_period) / greatest(datediff(last_period, first_period), 1)"
-    pixel = f"concat_ws(',', int({_LEFT} + {elapsed} * {_WIDTH}), {_height_of(f'point.{column}')})"
-    return f"array_join(transform(points, point -> {pixel}), ' ')"
+    pixel = record(x=f"int({LEFT} + {elapsed} * {WIDTH})", y=_height_of(f"point.{column}"))
+    return f"transform(filter(quarters, point -> {finite(f'point.{column}')} IS NOT NULL), point -> {pixel})"

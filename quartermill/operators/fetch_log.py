@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.dates import slot_start, within
+from quartermill.functions.dates import micros, slot_start, within
 from quartermill.functions.expressions import listed, named
 from quartermill.operators.merging import REPLY_ORDER
 from quartermill.operators.replies import ENVELOPE
@@ -43,6 +43,12 @@ def retried_calls(calls: DataFrame, crowded: Column | None) -> DataFrame:
     )
 
 
+def unanswered_calls(calls: DataFrame) -> DataFrame:
+    """The sources and symbols that got nothing but refusals."""
+    summary = named(attempts="count(*)", given_up_at="max(fetched_at)", refused=f"bool_and(status <=> {RATE_LIMITED})")
+    return calls.groupBy("source", "symbol").agg(*summary).where("refused").drop("refused")
+
+
 def hourly_health(calls: DataFrame) -> DataFrame:
     """Per source and UTC hour, how many distinct calls succeeded, were refused or failed."""
     counts = named(replies="count(*)", ok=f"count_if(status = {OK})", rate_limited=f"count_if(status = {RATE_LIMITED})")
@@ -79,6 +85,21 @@ def refusal_bursts(refusals: DataFrame) -> DataFrame:
     )
 
 
+def in_same_slots(calls: DataFrame, others: DataFrame, length: timedelta) -> DataFrame:
+    """The calls that share their source and time slot with any of the others."""
+    slot = f"{slot_start('fetched_at', length)} AS slot"
+    slots = others.selectExpr("source", slot).distinct()
+    return calls.selectExpr("*", slot).join(slots, ["source", "slot"], "left_semi").drop("slot")
+
+
+def moments_around(bursts: DataFrame, margin: timedelta) -> DataFrame:
+    """Each burst once for every retry window that it and a margin on both sides span, with a ``fetched_at`` in that."""
+    step = micros(RETRY_WINDOW)
+    first = f"unix_micros({slot_start('started_at', RETRY_WINDOW)}) - {micros(margin)}"
+    moments = f"sequence({first}, unix_micros(ended_at) + {micros(margin)}, {step})"
+    return bursts.selectExpr("*", f"explode(transform({moments}, moment -> timestamp_micros(moment))) AS fetched_at")
+
+
 def due_for_fetch(watchlist: DataFrame, decoded: DataFrame, run_at: datetime, max_age: timedelta) -> DataFrame:
     """Watchlist symbols whose metric replies are missing, all unusable or older than ``max_age`` at ``run_at``."""
     summary = named(
@@ -129,3 +150,15 @@ def load_outcomes(
         already_stored="count_if(event = 'stored_period')",
     )
     return events.groupBy("symbol").agg(*outcomes)
+
+
+def reply_outcomes(decoded_offers: DataFrame, supplied_facts: DataFrame) -> DataFrame:
+    """Per reply, what a load made of it, given the fact rows with the ``response_id`` that supplied each."""
+    offered = "if(reason IS NULL, coalesce(array_size(offers), 0), 0)"
+    outcome = "CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN rows_added > 0 THEN 'loaded' ELSE 'nothing_new' END"
+    return (
+        decoded_offers.selectExpr(*ENVELOPE, "reason", f"bigint({offered}) AS periods_offered")
+        .distinct()
+        .join(supplied_facts.groupBy("response_id").agg(*named(rows_added="count(*)")), "response_id", "left")
+        .selectExpr(*ENVELOPE, f"{outcome} AS outcome", "periods_offered", "coalesce(rows_added, 0) AS rows_added")
+    )

@@ -9,15 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import assigned, listed, named
+from quartermill.functions.expressions import assigned, listed, named, text
 
 # Independent id sequences, which is also the most tasks that can number rows at once.
 ID_LANES = 65536
 
-# The largest list of symbols that is broadcast, and what a symbol takes in it beyond its own bytes.
+# The largest list of symbols that is broadcast, the longest symbol in it, and what an entry takes beyond its own bytes.
 MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_SYMBOL_BYTES = 64
 _BYTES_PER_ENTRY = 64
 
+# Up to so many symbols are spelled out in a filter, by which Parquet can skip pages.
+_MAX_SPELLED_OUT = 1000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each key. ``order`` is never null, and rows that tie in it must be copies."""
@@ -33,11 +37,18 @@ def symbol_filter(arrivals: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """A function that keeps at least the rows whose symbol occurs in ``arrivals``.
 
     If those symbols are few enough to broadcast, it leaves the other rows out at the scan, so that a small batch does
-    not shuffle a large table. If they are not, it keeps all rows.
+    not shuffle a large table. If they are not, it keeps all rows. ``arrivals`` is read once.
     """
-    symbols = arrivals.select("symbol").distinct()
-    (size,) = symbols.selectExpr(f"coalesce(sum(octet_length(symbol) + {_BYTES_PER_ENTRY}), 0)").first()
-    return lambda rows: rows.join(F.broadcast(symbols), "symbol", "left_semi") if size <= max_bytes else rows
+    most = max_bytes // (_MAX_SYMBOL_BYTES + _BYTES_PER_ENTRY)
+    short = arrivals.selectExpr(f"if(octet_length(symbol) <= {_MAX_SYMBOL_BYTES}, symbol, NULL) AS symbol")
+    symbols = short.distinct().limit(most + 1).toArrow()
+    if len(symbols) > most or symbols["symbol"].null_count:
+        return lambda rows: rows
+    if len(symbols) <= _MAX_SPELLED_OUT:
+        spelled = listed(*map(text, symbols["symbol"].to_pylist()))
+        return lambda rows: rows.where(f"symbol IN ({spelled})" if spelled else "false")
+    wanted = F.broadcast(arrivals.sparkSession.createDataFrame(symbols))
+    return lambda rows: rows.join(wanted, "symbol", "left_semi")
 
 
 def with_new_ids(facts: DataFrame, highest_id: int) -> DataFrame:

@@ -48,6 +48,18 @@ def first_offers(offered: DataFrame, facts: DataFrame, landing_id: str) -> DataF
     )
 
 
+def winning_offers(offered: DataFrame, stored: DataFrame, key: Sequence[str], landing_id: str) -> DataFrame:
+    """Each key's first offer, but only where no stored row of that key landed before it or with it."""
+    figures = {name: f"min_by({name}, {landing_id})" for name in FIGURES}
+    return (
+        offered.unionByName(stored.selectExpr(*key, f"{landing_id} AS stored_id"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*named(**figures, **{landing_id: f"min({landing_id})"}, stored_id="min(stored_id)"))
+        .where(f"stored_id IS NULL OR {landing_id} < stored_id")
+        .drop("stored_id")
+    )
+
+
 def merged_facts(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per key with its latest figures and the ``action`` taken. Inserted rows have no ``id`` yet."""
     return _upsert(first_stored(facts), latest_staged(staged), FACT_KEY, FIGURES)
@@ -146,16 +158,14 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     Rows are reduced under the first cut-off that sees them, and only those summaries are repeated for the later ones.
     A summary's set of periods is bounded by the calendar, however often the symbol is fetched.
     """
-    days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
-    first_cutoff = f"CASE {' '.join(f'WHEN fetched_on < {day} THEN {day}' for day in days)} END"
+    days, first_cutoff = _cutoff_expressions(cutoffs)
     newest_values = (f"newest.{name}" for name in ("period", *FIGURES, "fetched_at"))
     return (
         dated(staged)
         .where(f"period_type = '{QUARTERLY}'")
-        .selectExpr("*", f"{utc_date('fetched_at')} AS fetched_on")
         .groupBy("symbol", *named(first_cutoff=first_cutoff))
         .agg(*named(newest=f"max(struct({listed('period', *STAGED_ORDER, *FIGURES)}))", periods="collect_set(period)"))
-        .selectExpr("*", f"explode({array_of(days)}) AS as_of")
+        .selectExpr("*", f"explode({days}) AS as_of")
         .where("as_of >= first_cutoff")
         .groupBy("as_of", "symbol")
         .agg(*named(newest="max(newest)", periods_known="bigint(size(array_distinct(flatten(collect_list(periods)))))"))
@@ -163,6 +173,30 @@ def known_at(staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
+def series_at(facts: DataFrame, staged: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per cut-off ``as_of`` and key, the figures that an upsert of the rows fetched strictly before it would leave.
+
+    A key is reduced to one version for each cut-off that first sees it, and only then repeated for the later ones.
+    """
+    days, first_cutoff = _cutoff_expressions(cutoffs)
+    fetched = dated(staged).selectExpr("*", f"{first_cutoff} AS since").where("since IS NOT NULL")
+    versions = last_per_key(fetched, [*FACT_KEY, "since"], STAGED_ORDER)
+    until = f"lead(since) OVER (PARTITION BY {listed(*FACT_KEY)} ORDER BY since NULLS FIRST)"
+    is_current = "(since IS NULL OR day >= since) AND (superseded IS NULL OR day < superseded)"
+    return (
+        versions.unionByName(first_stored(facts), allowMissingColumns=True)
+        .selectExpr("*", f"{until} AS superseded")
+        .selectExpr(f"explode(filter({days}, day -> {is_current})) AS as_of", *FACT_KEY, *FIGURES)
+    )
+
+
+def _cutoff_expressions(cutoffs: Sequence[date]) -> tuple[str, str]:
+    """The array of the cut-offs, and the first of them that sees a row's ``fetched_at``."""
+    days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
+    cases = (f"WHEN {utc_date('fetched_at')} < {day} THEN {day}" for day in days)
+    return array_of(days), f"CASE {' '.join(cases)} END"
+
+
 def _upsert(stored: DataFrame, arriving: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Merge two frames with unique keys. An arriving row replaces all of ``values``, nulls included."""
     action = f"""CASE WHEN is_stored IS NULL THEN 'inserted'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import array_of, let, named, number
 from quartermill.functions.numbers import NEGLIGIBLE, array_median, z_score
-from quartermill.operators.shared_models import in_fixed_layout
+from quartermill.operators.shared_models import ROWS_PER_TASK, in_fixed_layout
 from quartermill.operators.symbol_models import histories, modelled
 from quartermill.schemas import PREDICTORS
 from quartermill.sources.scratch import cached, materialize
@@ -35,12 +35,13 @@ def peer_points(features: DataFrame) -> DataFrame:
     return medians.selectExpr("symbol", *scores)
 
 
-def clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def clustered(points: DataFrame, clusters: int, seed: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add a k-means ``cluster`` and the ``distance`` to that cluster's mean."""
     size = points.count()
     if not size:
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    vectors = in_fixed_layout(points, ["symbol"], size).withColumn("features", array_to_vector(F.expr(POINT)))
+    vectors = in_fixed_layout(points, ["symbol"], size, rows_per_task)
+    vectors = vectors.withColumn("features", array_to_vector(F.expr(POINT)))
     with cached(vectors):
         found = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50).fit(vectors).clusterCenters()
         centres, means = _settled(vectors, found, clusters, MAX_MISPLACED_SHARE * size)
@@ -56,20 +57,23 @@ def _settled(points: DataFrame, centres: Centres, clusters: int, max_misplaced:
     """Centres by which to assign the points, and the means of the clusters that this gives.
 
     MLlib may leave a cluster empty, and reports centres that lag one step behind its assignment. So further steps are
-    taken until no cluster is empty, as far as there are distinct points, and few points would still move.
+    taken until no cluster is empty, as far as there are distinct points, and few points would still move. Each step is
+    one aggregate, which also counts the points that the step before left misplaced.
     """
     summary = named(mean=array_of(f"avg({name})" for name in COORDINATES), low=f"min({POINT})", high=f"max({POINT})")
+    previous = None
     while True:
-        assigned = _with_cluster(points, centres)
-        groups = sorted(assigned.groupBy("cluster").agg(*summary).collect())
+        nearer = f"array_min(gaps) < gaps[{_nearest(previous or centres)}] * (1 - {NEGLIGIBLE})"
+        moved = named(moved=f"count_if({let('gaps', _distances(centres), nearer)})")
+        groups = sorted(_with_cluster(points, centres).groupBy("cluster").agg(*summary, *moved).collect())
+        if previous and sum(group.moved for group in groups) <= max_misplaced:
+            return previous, centres
         means = [group.mean for group in groups]
+        previous = centres if len(groups) == len(centres) else None
         divisible = next((group for group in groups if group.low != group.high), None)
         if len(groups) < clusters and divisible:
             means.append(divisible.low if divisible.high == divisible.mean else divisible.high)
-        elif len(groups) == len(centres):
-            is_misplaced = let("gaps", _distances(means), f"array_min(gaps) < gaps[cluster] * (1 - {NEGLIGIBLE})")
-            if assigned.where(is_misplaced).count() <= max_misplaced:
-                return centres, means
+            previous = None
         centres = means
 
 
@@ -79,6 +83,9 @@ def _distances(centres: Centres) -> str:
     return f"transform({array_of(array_of(map(number, centre)) for centre in centres)}, centre -> sqrt({squares}))"
 
 
+def _nearest(centres: Centres) -> str:
+    return let("distances", _distances(centres), "int(array_position(distances, array_min(distances))) - 1")
+
+
 def _with_cluster(points: DataFrame, centres: Centres) -> DataFrame:
-    nearest_centre = let("distances", _distances(centres), "int(array_position(distances, array_min(distances))) - 1")
-    return points.selectExpr("*", f"{nearest_centre} AS cluster")
+    return points.selectExpr("*", f"{_nearest(centres)} AS cluster")

@@ -9,7 +9,7 @@ from quartermill.functions.dates import QUARTER_DAYS, YEAR_DAYS, amounts_to
 from quartermill.functions.expressions import any_of, array_of, is_among, named, record
 from quartermill.functions.numbers import finite, rmse
 from quartermill.operators.features import IMPUTED, IN_PERIOD_ORDER, RECENT_PAST, SO_FAR, WHOLE_SERIES
-from quartermill.operators.merging import first_stored, later_copies, latest_staged
+from quartermill.operators.merging import first_stored, later_copies
 from quartermill.operators.training import IS_CLEAN, MIN_CLEAN_ROWS
 from quartermill.schemas import ANNUAL, FACT_KEY, FIGURES, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources.scratch import materialize
@@ -20,10 +20,6 @@ COMPANY_RULES = ("no_metrics", "missing_name")
 # Half a cent of rounding in each of four quarters.
 ANNUAL_TOLERANCE = 0.02
 
-# A share split rescales at least this many stored quarters, by at least this factor in either direction.
-MIN_SPLIT_QUARTERS = 4
-MIN_SPLIT_RATIO = 1.2
-
 
 def rule_breaches(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Every fact or company row that breaks an integrity rule, once for each ``rule`` that it breaks.
@@ -80,8 +76,8 @@ def orphans(facts: DataFrame, companies: DataFrame, decoded_profiles: DataFrame)
 
 
 def near_miss_symbols(tables: Mapping[str, DataFrame], companies: DataFrame) -> DataFrame:
-    """Per named table, the symbols that are no company's but differ from one only in case or surrounding blanks."""
-    plain = "upper(trim(symbol))"
+    """Per named table, the symbols that are no company's but differ from one only in case or outer white space."""
+    plain = r"upper(regexp_replace(symbol, r'^[\s\p{Z}]+|[\s\p{Z}]+$', ''))"
     labelled = (rows.selectExpr(f"'{name}' AS source", "symbol") for name, rows in tables.items())
     mentions = reduce(DataFrame.union, labelled)
     strangers = _without_company(mentions.groupBy("source", "symbol").agg(*named(mentions="count(*)")), companies)
@@ -90,23 +86,6 @@ def near_miss_symbols(tables: Mapping[str, DataFrame], companies: DataFrame) ->
     return matched.select("source", "symbol", "likely_symbol", "mentions")
 
 
-def rescaled_histories(facts: DataFrame, staged: DataFrame) -> DataFrame:
-    """Symbols whose stored sales and earnings per share are one same multiple of their latest staged values."""
-    is_quarter = f"period_type = '{QUARTERLY}'"
-    latest = latest_staged(staged.where(is_quarter)).selectExpr(*FACT_KEY, "struct(sales_per_share, eps) AS latest")
-    # Either earnings figure may have been rounded to cents.
-    earnings_follow = "abs(eps - ratio * latest.eps) <= (1 + ratio) / 200"
-    return (
-        first_stored(facts.where(is_quarter))
-        .join(latest, list(FACT_KEY))
-        .selectExpr("*", "round(try_divide(sales_per_share, latest.sales_per_share), 2) AS ratio")
-        .where(f"ratio > 0 AND greatest(ratio, try_divide(1, ratio)) >= {MIN_SPLIT_RATIO} AND {earnings_follow}")
-        .groupBy("symbol", "ratio")
-        .agg(*named(quarters="count(*)", first_period="min(period)", last_period="max(period)"))
-        .where(f"quarters >= {MIN_SPLIT_QUARTERS}")
-    )
-
-
 def irregular_steps(series: DataFrame) -> DataFrame:
     """Pairs of consecutive rows that are not about a quarter apart, and whether a growth target spans them."""
     return (

@@ -42,6 +42,21 @@ def average_ranks(values: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.selectExpr(*key, "value", "weight_before + (weight + 1) / 2 AS rank")
 
 
+def values_at(counts: DataFrame, key: Sequence[str], places: str) -> DataFrame:
+    """Per key, its ``total_weight`` and the ascending array of the values ``found`` at some places of its order.
+
+    ``counts`` has the ``weight`` of each distinct ``value``. ``places`` is an array that counts from 1, and may depend
+    on ``total_weight``.
+    """
+    is_here = "weight_before < place AND place <= weight_before + weight"
+    return (
+        with_weight_before(counts, key, ["value"], magnitude_bucket("value", 256))
+        .selectExpr("*", f"explode(filter({places}, place -> {is_here})) AS place")
+        .groupBy(*key, "total_weight")
+        .agg(*named(found="sort_array(collect_list(value))"))
+    )
+
+
 def exact_medians(values: DataFrame, cell: Sequence[str], groups: str, max_band: int = MAX_BAND) -> DataFrame:
     """The ``median`` of the non-null ``value`` column for each ``group``. Groups may overlap, as totals do.
 

@@ -4,14 +4,26 @@ Each ``decode_`` function adds a ``reason``, which is null for a usable reply, a
 not. A reply may have landed several times; rows with the same ``response_id`` are copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quartermill.functions.dates import parse_period, period_problem
-from quartermill.functions.expressions import assigned, is_among, let, named, record
+from quartermill.functions.expressions import array_of, assigned, is_among, let, named, record, text
 from quartermill.functions.numbers import finite, finite_figures
-from quartermill.functions.payloads import accept_repeated_keys, profile_document, series_document, series_outline
+from quartermill.functions.payloads import (
+    accept_repeated_keys,
+    profile_document,
+    series_document,
+    series_outline,
+    top_level_fields,
+    value_kind,
+)
 from quartermill.functions.points import offered_and_undated
-from quartermill.schemas import FIGURES, METRIC_KEYS, OK, QUARTERLY, RATE_LIMITED, SERIES_KEY
+from quartermill.operators.keys import last_per_key
+from quartermill.operators.merging import REPLY_ORDER
+from quartermill.schemas import FIGURES, INDUSTRY_KEY, METRIC_KEYS, OK, QUARTERLY, RATE_LIMITED, SERIES_KEY
+from quartermill.sources.scratch import materialize
 
 ENVELOPE = ("response_id", "symbol", "fetched_at")
 
@@ -30,9 +42,9 @@ def calls(profile_replies: DataFrame, metric_replies: DataFrame) -> DataFrame:
     )
 
 
-def decode_profiles(replies: DataFrame) -> DataFrame:
+def decode_profiles(replies: DataFrame, industry_key: str = INDUSTRY_KEY) -> DataFrame:
     """Add ``name``, ``industry`` and ``market_cap`` to profile replies."""
-    return _decode(replies, profile_document(_ANSWERED_BODY))
+    return _decode(replies, profile_document(_ANSWERED_BODY, industry_key))
 
 
 def decode_outlines(replies: DataFrame) -> DataFrame:
@@ -67,6 +79,37 @@ def profiles(decoded_profiles: DataFrame) -> DataFrame:
     return usable(decoded_profiles).selectExpr(*ENVELOPE, "name", "industry AS sector", "industry", "market_cap")
 
 
+def field_census(replies: DataFrame, loaded_keys: Sequence[str]) -> DataFrame:
+    """Per top-level key, and per loaded key even if it never occurs, how many JSON objects have which kind of value."""
+    kinds = f"transform_values({top_level_fields(_ANSWERED_BODY)}, (field, value) -> {value_kind('value')})"
+    decoded = _decode(replies, record(problem="string(NULL)", kinds=kinds)).where("kinds IS NOT NULL")
+    objects = materialize(distinct_replies(decoded.select("response_id", "fetched_at", "kinds")), "profile-fields")
+    loaded = array_of(map(text, loaded_keys))
+    counts = {f"{kind}s": f"count_if(kind = '{kind}')" for kind in ("null", "string", "number", "other")}
+    sightings = {"first_seen_at": "min(fetched_at)", "last_seen_at": "max(fetched_at)"}
+    return (
+        objects.selectExpr("fetched_at", "explode(kinds) AS (field, kind)")
+        .unionByName(replies.sparkSession.sql(f"SELECT explode({loaded}) AS field"), allowMissingColumns=True)
+        .groupBy("field")
+        .agg(*named(present="count(kind)", **counts, **sightings))
+        .withColumn("total", objects.selectExpr("count(*)").scalar())
+        .withColumns(assigned(is_loaded=f"array_contains({loaded}, field)", absent="total - present"))
+        .select("field", "is_loaded", "absent", *counts, *sightings)
+    )
+
+
+def latest_usable(replies: DataFrame) -> DataFrame:
+    """Each symbol's latest usable metric reply with its ``metrics``, of which only the dated points may be used.
+
+    Older replies are decoded only for the symbols whose latest answer is unusable.
+    """
+    answered = replies.where(f"status = {OK}")
+    newest = materialize(decode_points(last_per_key(answered, ["symbol"], REPLY_ORDER), dates_only=True), "newest")
+    unlucky = materialize(newest.where("reason IS NOT NULL").select("symbol"), "symbols-to-search")
+    older = usable(decode_points(answered.join(unlucky, "symbol", "left_semi"), dates_only=True))
+    return usable(newest).unionByName(last_per_key(older, ["symbol"], REPLY_ORDER))
+
+
 def metric_keys(decoded_outlines: DataFrame) -> DataFrame:
     """Per metric key, how many replies and symbols have it, whatever its value."""
     return (

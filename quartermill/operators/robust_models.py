@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import array_of, named
 from quartermill.functions.huber import SUM_COUNT, Descent, descend, design_and_target, loss_sums
+from quartermill.operators.shared_models import IS_FITTABLE
 from quartermill.schemas import COEFFICIENTS, MODEL_FIELDS, PREDICTORS, TARGET
 from quartermill.sources.scratch import materialize
 
@@ -25,7 +26,8 @@ def robust_models(train: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) ->
     """Per sector, the linear model of least Huber loss.
 
     Sectors are counted first. Small ones, which need many steps, run them all inside a task. Large ones need only a
-    few; each is one pass in which all tasks sum up their rows, and nothing but those sums is collected.
+    few; each is one pass in which all tasks sum up their rows, and nothing but those sums is collected. So ``train``
+    should be cheap to scan.
     """
 
     def fit_in_task(rows: pa.Table) -> pa.Table:
@@ -33,7 +35,7 @@ def robust_models(train: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) ->
         summary = {"sector": rows["sector"][0].as_py(), "train_rows": len(rows), "mean_loss": descent.loss / len(rows)}
         return pa.Table.from_pylist([summary | dict(zip(COEFFICIENTS, descent.best))])
 
-    rows = materialize(train.select("sector", TARGET, *PREDICTORS), "robust-training")
+    rows = train.where(IS_FITTABLE).select("sector", TARGET, *PREDICTORS)
     sizes = materialize(rows.groupBy("sector").count(), "sector-sizes")
     is_small = F.col("count") <= max_rows_in_task
     small = rows.join(sizes.where(is_small), "sector", "left_semi")

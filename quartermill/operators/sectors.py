@@ -56,7 +56,7 @@ def growth_leaders(features: DataFrame, companies: DataFrame, places: int) -> Da
     """The symbols with the highest sales growth in each sector and calendar quarter.
 
     The count of candidates is an aggregate of its own, so that Spark can cut each task's rows down to the top places
-    before the shuffle.
+    before the shuffle. Both read the same written rows, so the features are computed once.
     """
     cell = ["sector", "quarter"]
     latest_in_quarter = (
@@ -65,7 +65,7 @@ def growth_leaders(features: DataFrame, companies: DataFrame, places: int) -> Da
         .selectExpr("*", f"lead(quarter) OVER ({IN_PERIOD_ORDER}) AS following")
         .where("following IS DISTINCT FROM quarter")
     )
-    entrants = with_sector(latest_in_quarter, companies, "name")
+    entrants = materialize(with_sector(latest_in_quarter.drop("following"), companies, "name"), "growth-entrants")
     ranking = "PARTITION BY sector, quarter ORDER BY sales_growth_yoy DESC, symbol"
     return (
         entrants.selectExpr("*", f"row_number() OVER ({ranking}) AS place")

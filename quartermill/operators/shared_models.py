@@ -9,26 +9,38 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.expressions import listed, named, number, record
-from quartermill.functions.regression import moments, pooled_least_squares, predict
+from quartermill.functions.expressions import all_of, assigned, listed, named, number, record
+from quartermill.functions.regression import VARIABLES, moments, pooled_least_squares, predict
 from quartermill.operators.symbol_models import SQUARED_ERRORS, next_eps
 from quartermill.schemas import COEFFICIENTS, PREDICTORS, SERIES_KEY, TARGET
 from quartermill.sources.scratch import cached
 
-# The forest learns growth cut off at this size, and its errors are capped at it too.
-GROWTH_CAP = 1
+# In the report on the forest, no single error counts for more than this.
+ERROR_CAP = 1
 
 # Next quarter's earnings exceed the current ones, whatever their sign.
 RISES = f"(current_eps * {TARGET} > 0)"
 
-_ROWS_PER_TRAINING_TASK = 2_000_000
+# Growth from next to no earnings can be so large that sums of squares overflow. One such row would spoil a shared fit.
+IS_FITTABLE = all_of(f"abs({name}) < 1e140" for name in VARIABLES)
+
+# How many rows each task of an MLlib fit gets.
+ROWS_PER_TASK = 50_000
+
+
+def unfittable_rows(train: DataFrame) -> DataFrame:
+    """The training rows that shared fits leave out, with the ``reason``."""
+    is_finite = all_of(f"abs({name}) < double('Infinity')" for name in VARIABLES)
+    reason = f"if({is_finite}, 'too_large', 'not_finite') AS reason"
+    return train.where(f"NOT {IS_FITTABLE}").selectExpr(*SERIES_KEY, *VARIABLES, reason)
 
 
 def linear_models(train: DataFrame, key: Sequence[str]) -> DataFrame:
     """One least-squares model per key, or one in all for an empty key, from the training part of split rows."""
     return (
-        train.groupBy(*key)
-        .agg(*named(symbols="count_if(position = 1)", train_rows="count(*)", moments=moments()))
+        train.withColumns(assigned(**{name: f"if({IS_FITTABLE}, {name}, NULL)" for name in VARIABLES}))
+        .groupBy(*key)
+        .agg(*named(symbols="count_if(position = 1)", train_rows=f"count({TARGET})", moments=moments()))
         .where("train_rows > 0")
         .withColumn("model", pooled_least_squares("moments"))
         .selectExpr(*key, "symbols", "train_rows", "model.*")
@@ -71,13 +83,19 @@ def scored_with_fallback(rows: DataFrame, by_symbol: DataFrame, by_sector: DataF
     )
 
 
-def direction_model(train: DataFrame) -> DataFrame:
-    """One row of logistic coefficients for ``RISES``, penalised by half the sum of the squared slopes."""
+def direction_model(train: DataFrame, max_steps: int = 500) -> DataFrame:
+    """One row of logistic coefficients for ``RISES``, penalised by half the sum of the squared slopes.
+
+    A fit that has not reached its optimum within ``max_steps`` raises an error.
+    """
+    train = train.where(IS_FITTABLE)
     rows, risen = train.selectExpr("count(*)", f"count_if({RISES})").first()
     if 0 < risen < rows:
         # MLlib averages the log loss, so the penalty is divided by the number of rows as well.
-        regression = LogisticRegression(regParam=1 / rows, standardization=False, tol=1e-12, maxIter=500)
+        regression = LogisticRegression(regParam=1 / rows, standardization=False, tol=1e-12, maxIter=max_steps)
         model = regression.fit(_labelled(train, f"double({RISES})"))
+        if model.summary.totalIterations >= max_steps:
+            raise ArithmeticError(f"the logistic fit did not converge in {max_steps} steps")
         values = [model.intercept, *model.coefficients]
     else:
         values = [math.inf if risen else -math.inf, *(0.0 for _ in PREDICTORS)]
@@ -91,20 +109,25 @@ def rise_probabilities(rows: DataFrame, model: DataFrame) -> DataFrame:
     return with_model(rows, model, []).selectExpr(*SERIES_KEY, f"{RISES} AS rises", f"{probability} AS probability")
 
 
-def growth_forest(train: DataFrame, seed: int) -> RandomForestRegressionModel | None:
+def growth_forest(
+    train: DataFrame, seed: int, growth_cap: float = 1.0, rows_per_task: int = ROWS_PER_TASK
+) -> RandomForestRegressionModel | None:
     """A random forest of earnings growth; None without training rows.
 
-    Growth after near-zero earnings runs into the thousands, so the target is cut off. It is also rounded to a binary
-    fraction, which makes its sums exact and the forest independent of the order in which tasks finish.
+    Growth after near-zero earnings runs into the thousands, so the target is cut off at ``growth_cap``, which may be
+    infinite. It is also rounded to a binary fraction, which makes its sums exact and the forest independent of the
+    order in which tasks finish.
     """
+    train = train.where(IS_FITTABLE)
     rows = train.count()
     if not rows:
         return None
-    label = f"rint(greatest(-{GROWTH_CAP}, least({TARGET}, {GROWTH_CAP})) * 256) / 256"
+    step = number(2.0 ** math.floor(math.log2(min(growth_cap, 1))) / 256)
+    label = f"rint(greatest({number(-growth_cap)}, least({TARGET}, {number(growth_cap)})) / {step}) * {step}"
     forest = RandomForestRegressor(
         numTrees=8, maxDepth=6, minInstancesPerNode=50, featureSubsetStrategy="all", seed=seed
     )
-    with cached(_labelled(in_fixed_layout(train, SERIES_KEY, rows), label)) as labelled:
+    with cached(_labelled(in_fixed_layout(train, SERIES_KEY, rows, rows_per_task), label)) as labelled:
         return forest.fit(labelled)
 
 
@@ -119,14 +142,14 @@ def capped_errors(forecasts: DataFrame) -> DataFrame:
     """One row with the mean capped absolute growth error of the forecasts and of predicting no growth."""
     return forecasts.selectExpr(
         "count(*) AS test_rows",
-        f"avg(least(abs({TARGET} - predicted_growth), {GROWTH_CAP})) AS model_error",
-        f"avg(least(abs({TARGET}), {GROWTH_CAP})) AS naive_error",
+        f"avg(least(abs({TARGET} - predicted_growth), {ERROR_CAP})) AS model_error",
+        f"avg(least(abs({TARGET}), {ERROR_CAP})) AS naive_error",
     )
 
 
-def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int, rows_per_task: int) -> DataFrame:
     """Lay rows out by their unique key alone. MLlib seeds its sampling per partition, so its results then repeat."""
-    return rows.repartition(max(8, row_count // _ROWS_PER_TRAINING_TASK), *key).sortWithinPartitions(*key)
+    return rows.repartition(max(8, math.ceil(row_count / rows_per_task)), *key).sortWithinPartitions(*key)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

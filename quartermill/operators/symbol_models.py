@@ -67,14 +67,15 @@ def fitted(packed: DataFrame) -> DataFrame:
     return with_holdout(packed).withColumn("model", least_squares("train"))
 
 
-def coefficients(fits: DataFrame) -> DataFrame:
-    """The models as a table, with the extent of their training data."""
+def coefficients(fits: DataFrame, *further: str) -> DataFrame:
+    """The models as a table, with the extent of their training data and any further columns of the fits."""
     return modelled(fits).selectExpr(
         "symbol",
         "bigint(size(train)) AS train_rows",
         "array_min(train.period) AS train_start",
         "array_max(train.period) AS train_end",
         "model.*",
+        *further,
     )
 
 

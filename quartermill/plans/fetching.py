@@ -1,20 +1,22 @@
 """Fetching from the provider, and planning and reviewing the fetches."""
 
 import math
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.operators.fetch_log import due_for_fetch, retried_calls
+from quartermill.operators.fetch_log import due_for_fetch, retried_calls, unanswered_calls
 from quartermill.operators.keys import highest
 from quartermill.operators.ranking import with_weight_before
 from quartermill.operators.replies import ENVELOPE, calls, decode_outlines
 from quartermill.operators.runs import crowded_symbols
-from quartermill.schemas import REPLY_TABLES
+from quartermill.schemas import REPLIES, REPLY_TABLES
+from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.provider import Provider, fetch
-from quartermill.sources.scratch import materialize
-from quartermill.sources.tables import Bookmark
+from quartermill.sources.scratch import materialize, scratch_path
+from quartermill.sources.tables import Bookmark, no_rows
 from quartermill.sources.warehouse import Warehouse
 
 PLANNED_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -25,29 +27,42 @@ def fetch_provider_replies(
     data_dir: str,
     provider: Provider,
     landing_dir: str,
-    callers: int = 1,
     symbols_per_task: int = 500,
     symbols_from: str = "watchlist",
 ) -> DataFrame:
     """Fetch every watchlist symbol's profile and metrics, land all replies as JSON lines, and return them.
 
-    Each of the ``callers`` pauses between symbols and waits before it retries a refused call. Refusals and errors are
-    landed too, since the reports on fetching need them. Replies are landed whenever each caller has been through about
-    ``symbols_per_task`` symbols, so a lost executor or a stop wastes no more calls than that.
+    As many callers work at once as the provider's request rate allows. Each pauses between symbols and waits before it
+    retries a refused call. Refusals and errors are landed too, since the reports on fetching need them. If the attempts
+    are limited, the calls given up are listed in ``abandoned_calls`` in the landing folder.
+
+    Replies are landed in waves of about ``symbols_per_task`` symbols for each caller. A run that was stopped goes on
+    with the symbols that it had not landed, so a stop or a lost executor wastes at most one wave.
 
     To fetch only what is due, give the warehouse as ``data_dir`` and ``refetch_worklist`` as ``symbols_from``.
     """
-    symbols = materialize(DataFolder(spark, data_dir).read(symbols_from).select("symbol").distinct(), "symbols-due")
-    waves = max(math.ceil(symbols.count() / (callers * symbols_per_task)), 1)
-    landing, this_run = DataFolder(spark, landing_dir), Warehouse(spark).table("replies")
+    landing, records = DataFolder(spark, landing_dir), Warehouse(spark, landing_dir)
+    landed_so_far = records.table("symbols_of_unfinished_fetch", "symbol string")
+    listed = DataFolder(spark, data_dir).read(symbols_from).select("symbol")
     last_ids = {source: _last_id(landing, table) for source, table in REPLY_TABLES.items()}
-    for wave in range(waves):
-        fetched = fetch(symbols.where(f"pmod(xxhash64(symbol), {waves}) = {wave}"), provider, callers)
-        replies = this_run.append(_numbered(materialize(fetched, "fetched-replies"), last_ids))
-        for source, last_id in replies.groupBy("source").max("response_id").collect():
-            last_ids[source].advance(last_id)
-            landing.land(REPLY_TABLES[source], replies.where(f"source = '{source}'").drop("source"))
-    return this_run.read()
+    earlier_ids = {source: last_id.position() for source, last_id in last_ids.items()}
+    for symbols in _waves(listed.subtract(landed_so_far.read()), provider.callers * symbols_per_task):
+        fetched = materialize(fetch(symbols, provider), "fetched-replies")
+        for source, count in fetched.groupBy("source").count().collect():
+            last_id = last_ids[source].position()
+            last_ids[source].advance(last_id + count)
+            landing.land(REPLY_TABLES[source], _numbered(fetched.where(f"source = '{source}'"), last_id))
+        if provider.max_attempts:
+            records.table("abandoned_calls").append(unanswered_calls(fetched))
+        landed_so_far.append(symbols)
+    landed_so_far.replace(no_rows(spark, landed_so_far.schema))
+
+    replies = no_rows(spark, f"source string, {REPLIES}")
+    for source, table in REPLY_TABLES.items():
+        if landing.has(table):
+            own = f"response_id > {earlier_ids[source]:d} AND response_id <= {last_ids[source].position():d}"
+            replies = replies.union(landing.read(table).where(own).selectExpr(f"'{source}'", "*"))
+    return replies
 
 
 def refetch_worklist(
@@ -82,10 +97,20 @@ def _last_id(landing: DataFolder, table: str) -> Bookmark:
     return bookmark
 
 
-def _numbered(fetched: DataFrame, last_ids: dict[str, Bookmark]) -> DataFrame:
-    """Number each source's replies in the order of the calls, after its last id so far."""
-    offsets = " ".join(f"WHEN '{source}' THEN {last_id.position():d}" for source, last_id in last_ids.items())
+def _waves(symbols: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The symbols in parts of about the given size, each in a folder of its own."""
+    spark, symbols = symbols.sparkSession, materialize(symbols, "symbols-due")
+    path, waves = scratch_path(spark, "waves"), max(math.ceil(symbols.count() / size), 1)
+    dealt = symbols.selectExpr("symbol", f"pmod(xxhash64(symbol), {waves}) AS wave").repartition("wave")
+    dealt.write.partitionBy("wave").parquet(path)
+    for name in files.names_in(spark, path):
+        if name.startswith("wave="):
+            yield spark.read.schema(symbols.schema).parquet(f"{path}/{name}")
+
+
+def _numbered(fetched: DataFrame, last_id: int) -> DataFrame:
+    """Number one source's replies in the order of the calls, after its last id so far."""
     counted = fetched.selectExpr("*", "1 AS weight")
     in_order = with_weight_before(counted, ["source"], ["fetched_at", "symbol"], "unix_seconds(fetched_at)")
-    numbered = in_order.selectExpr("*", f"CASE source {offsets} END + weight_before + 1 AS response_id")
-    return numbered.select("source", *ENVELOPE, "status", "body")
+    numbered = in_order.selectExpr("*", f"{last_id:d} + weight_before + 1 AS response_id")
+    return numbered.select(*ENVELOPE, "status", "body")

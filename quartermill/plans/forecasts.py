@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from quartermill.functions.expressions import named
 from quartermill.operators import symbol_models as models
 from quartermill.operators.baselines import dickey_fuller, persistence_errors, smoothing_choices
+from quartermill.operators.chart_files import written_as_files
 from quartermill.operators.charts import Chart
 from quartermill.operators.sectors import scorecard
 from quartermill.plans.features import publish_views, read_features, read_series
 from quartermill.plans.loads import load_companies, load_financial_metrics
-from quartermill.schemas import SERIES_KEY, TARGET
+from quartermill.schemas import INDUSTRY_KEY, SERIES_KEY, TARGET
+from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import cached
 from quartermill.sources.warehouse import Warehouse
@@ -34,14 +36,16 @@ FORECAST_CHART = Chart(
 )
 
 
-def refresh_and_evaluate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def refresh_and_evaluate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, industry_key: str = INDUSTRY_KEY
+) -> DataFrame:
     """The whole run: load both tables from the replies, publish the views, and refit and judge every symbol.
 
     Each stage either adds only what is absent or replaces its table in one commit, so after a stop at any stage the
     job is simply run again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    companies = load_companies(spark, data_dir, warehouse.path)
+    companies = load_companies(spark, data_dir, warehouse.path, industry_key)
     added = load_financial_metrics(spark, data_dir, warehouse.path)
     evaluation = evaluate(publish_views(warehouse.table("financial_metrics").read()), warehouse)
     findings = [name for name in evaluation.columns if name not in ("symbol", "total_rows")]
@@ -58,10 +62,11 @@ def evaluate_forecasts(
     """Judge every symbol's regression, or one symbol's, against the baseline, and write the three chart tables.
 
     The verdict is BEATS if the regression's root mean squared error on the held-out quarters is lower, else FAILS, or
-    INSUFFICIENT_DATA without a model. Percentage errors leave out quarters whose earnings are zero. The tables are
-    replaced, so give a run for one symbol a warehouse of its own.
+    INSUFFICIENT_DATA without a model. Percentage errors leave out quarters whose earnings are zero. A run for one
+    symbol writes its tables to that symbol's folder under ``by_symbol``, and leaves those of the full run alone.
     """
-    return evaluate(_features_of(spark, data_dir, symbol), Warehouse(spark, warehouse_dir)).drop("last_period")
+    warehouse = Warehouse(spark, warehouse_dir).of_symbol(symbol)
+    return evaluate(_features_of(spark, data_dir, symbol), warehouse).drop("last_period")
 
 
 def evaluate(features: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -95,12 +100,38 @@ def holdout_forecasts(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def draw_charts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, symbol: str | None = None
 ) -> DataFrame:
-    """Draw the growth, forecast and residual charts of every modelled symbol, or of one, as SVG in ``chart_images``."""
+    """Draw the growth, forecast and residual charts of every modelled symbol, or of one, as SVG in ``chart_images``.
+
+    A run for one symbol writes that table to the symbol's folder under ``by_symbol``.
+    """
     with cached(models.fitted(models.histories(_features_of(spark, data_dir, symbol)))) as fits:
         holdout = models.holdout_rows(fits)
         images = GROWTH_CHART.draw(models.growth_over_time(fits))
         images = images.union(FORECAST_CHART.draw(holdout)).union(RESIDUAL_CHART.draw(holdout))
-        return Warehouse(spark, warehouse_dir).publish("chart_images", images)
+        return Warehouse(spark, warehouse_dir).of_symbol(symbol).publish("chart_images", images)
+
+
+def export_chart_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, symbol: str | None = None
+) -> DataFrame:
+    """Write the three charts of every modelled symbol, or of one, as PNG files, and list them in ``chart_index``.
+
+    Both lie in ``output_dir``, which every executor must reach. A rerun replaces its files, and a run for one symbol
+    leaves the files and index rows of the others as they are.
+    """
+    output = Warehouse(spark, output_dir)
+    index, folder = output.table("chart_index"), files.qualified(spark, output.path)
+    with cached(models.fitted(models.histories(_features_of(spark, data_dir, symbol)))) as fits:
+        holdout = models.holdout_rows(fits)
+        written = (
+            written_as_files(GROWTH_CHART, models.growth_over_time(fits), "eda_stationarity", folder)
+            .union(written_as_files(RESIDUAL_CHART, holdout, "ml_residuals", folder))
+            .union(written_as_files(FORECAST_CHART, holdout, "ml_forecast", folder))
+        )
+        if symbol is None or not index.exists():
+            return index.replace(written)
+        is_named = F.col("symbol") == symbol
+        return index.replace(index.read().where(~is_named).union(written)).where(is_named)
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.operators.merging import dated, known_at, restatements
 from quartermill.operators.replies import decode_profiles, profiles
 from quartermill.operators.runs import crowded_symbols, unchanged_values
-from quartermill.schemas import FACT_KEY, FIGURES
+from quartermill.schemas import FACT_KEY, FIGURES, INDUSTRY_KEY
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.warehouse import Warehouse
 
@@ -16,7 +16,9 @@ from quartermill.sources.warehouse import Warehouse
 CUTOFFS = tuple(date(2024 + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in range(1, 9))
 
 
-def company_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def company_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, industry_key: str = INDUSTRY_KEY
+) -> DataFrame:
     """Write each company's names and industries to ``company_history``, as versions with validity intervals.
 
     A version lasts from its first valid profile until one with another name or industry. Market cap moves daily and
@@ -24,7 +26,7 @@ def company_history(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """
     replies = DataFolder(spark, data_dir).profile_replies()
     timeline = unchanged_values(["symbol"], "response_id", ["name", "industry"])
-    versions = timeline.runs(profiles(decode_profiles(replies)), crowded_symbols(replies)).selectExpr(
+    versions = timeline.runs(profiles(decode_profiles(replies, industry_key)), crowded_symbols(replies)).selectExpr(
         "symbol",
         "version",
         "opening.name",

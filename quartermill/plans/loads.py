@@ -3,6 +3,7 @@
 A stored row is never changed, even if the provider restates it; of several offers for a new key, the first to land
 wins. A warehouse that lacks one of the tables starts it from the data folder's rows, or empty. Every write is one
 commit and adds only keys that are absent, so a load can be repeated, or restarted after a stop, without any cleanup.
+A JSON line that is torn or no row of its table stops nothing, and is kept in ``unreadable_lines``.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import named
-from quartermill.operators.fetch_log import load_outcomes
+from quartermill.operators.fetch_log import load_outcomes, reply_outcomes
 from quartermill.operators.keys import first_per_key, highest, symbol_filter, with_new_ids
 from quartermill.operators.merging import dated, first_offers
 from quartermill.operators.replies import (
@@ -25,15 +26,29 @@ from quartermill.operators.replies import (
     usable,
 )
 from quartermill.plans.replies import quarantine_periods, quarantine_replies
-from quartermill.schemas import ANNUAL, COMPANY_ATTRIBUTES, FACT_KEY, FIGURES, QUARTERLY, STAGED
+from quartermill.schemas import (
+    ANNUAL,
+    COMPANY_ATTRIBUTES,
+    FACT_KEY,
+    FIGURES,
+    INDUSTRY_KEY,
+    QUARTERLY,
+    REPLY_TABLES,
+    STAGED,
+    TAKEN_REPLIES,
+)
 from quartermill.sources.inputs import DataFolder, spread
-from quartermill.sources.scratch import cached
+from quartermill.sources.scratch import cached, materialize
 from quartermill.sources.tables import Table
 from quartermill.sources.warehouse import Warehouse
 
 
 def extract_and_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    industry_key: str = INDUSTRY_KEY,
 ) -> DataFrame:
     """Load landed profile and metric replies into both tables, and write the outcome per symbol to ``load_report``.
 
@@ -44,8 +59,9 @@ def extract_and_load(
     warehouse = Warehouse(spark, warehouse_dir)
     watchlist = data.watchlist()
     companies, facts = warehouse.adopt("companies", data), warehouse.adopt("financial_metrics", data)
+    warehouse.quarantine_lines(landing.unreadable_lines(*REPLY_TABLES.values()))
     with (
-        cached(decode_profiles(landing.profile_replies())) as decoded_profiles,
+        cached(decode_profiles(landing.profile_replies(), industry_key)) as decoded_profiles,
         cached(decode_offers(spread(landing.metric_replies()))) as decoded_metrics,
         cached(_checked_offers(facts, decoded_metrics, QUARTERLY)) as offered,
     ):
@@ -56,7 +72,9 @@ def extract_and_load(
         return warehouse.publish("load_report", report)
 
 
-def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_companies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, industry_key: str = INDUSTRY_KEY
+) -> DataFrame:
     """Add a company for each new symbol from its first valid profile, and return the table with ``is_new``.
 
     Invalid replies are skipped and kept in ``rejected_replies``.
@@ -64,7 +82,8 @@ def load_companies(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     companies = warehouse.adopt("companies", data)
     stored = companies.read()
-    with cached(decode_profiles(data.profile_replies())) as decoded:
+    warehouse.quarantine_lines(data.unreadable_lines("profile_responses"))
+    with cached(decode_profiles(data.profile_replies(), industry_key)) as decoded:
         added = insert_companies(warehouse, companies, decoded)
     return stored.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
 
@@ -76,15 +95,17 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, warehouse_dir: st
     earnings entries without a date in ``bad_periods``.
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    added = load_quarters(warehouse, warehouse.adopt("financial_metrics", data), data.metric_replies())
-    return added.select(*FACT_KEY, *FIGURES)
+    facts = warehouse.adopt("financial_metrics", data)
+    with cached(decode_offers(spread(_metric_replies(data, warehouse)))) as decoded:
+        quarantine_metrics(warehouse, decoded)
+        return insert_facts(facts, _checked_offers(facts, decoded, QUARTERLY)).select(*FACT_KEY, *FIGURES)
 
 
 def load_annual_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the years in the metric replies that are not stored yet, and return them."""
-    data = DataFolder(spark, data_dir)
-    facts = Warehouse(spark, warehouse_dir).adopt("financial_metrics", data)
-    with cached(decode_offers(spread(data.metric_replies()), ANNUAL).drop("body")) as decoded:
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    facts = warehouse.adopt("financial_metrics", data)
+    with cached(decode_offers(spread(_metric_replies(data, warehouse)), ANNUAL).drop("body")) as decoded:
         return insert_facts(facts, _checked_offers(facts, decoded, ANNUAL)).select(*FACT_KEY, *FIGURES)
 
 
@@ -95,6 +116,7 @@ def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     staged, facts = data.staged(), warehouse.adopt("financial_metrics", data)
+    warehouse.quarantine_lines(data.unreadable_lines("staged_metrics"))
     undated = staged.where("period IS NULL").distinct()
     warehouse.table("undated_staged_metrics", STAGED).append_absent(undated, ["record_id"])
     offered = first_offers(dated(staged), facts.read().transform(symbol_filter(staged)), "record_id")
@@ -104,14 +126,15 @@ def append_staged_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str
 def load_new_replies(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Load, in batches, only the metric replies after the last finished batch, and return the added rows.
+    """Load, in batches, every metric reply that no earlier run took, whatever its id, and return the added rows.
 
-    This is the load to schedule: it never decodes a reply twice, and a stop costs at most one batch of work.
+    This is the load to schedule: it never decodes a reply twice, and a stop costs at most one batch of work. What
+    became of each reply is recorded in ``taken_replies``: it was ``rejected``, ``loaded``, or had ``nothing_new``.
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", data)
     before = facts.last_commit()
-    for _ in load_in_batches(warehouse, facts, data.metric_replies(), batches):
+    for _ in load_in_batches(warehouse, facts, _metric_replies(data, warehouse), batches):
         pass
     return facts.read(after_commit=before).select(*FACT_KEY, *FIGURES)
 
@@ -133,31 +156,35 @@ def resume_stopped_load(
     return facts.read().groupBy("symbol").agg(*counts, *named(last_period="max(period)"))
 
 
-def load_in_batches(warehouse: Warehouse, facts: Table, replies: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Load the replies after the bookmark in landing order, in batches of about equal size.
+def taken_replies(warehouse: Warehouse) -> Table:
+    """The record of the metric replies that batched loads have finished with."""
+    return warehouse.table("taken_replies", TAKEN_REPLIES)
 
-    Yields the rows that a batch added once they are written; asking for the next batch moves the bookmark past it.
-    """
-    bookmark = warehouse.bookmark("metric_responses")
 
-    def pending() -> DataFrame:
-        done = bookmark.position()
-        return replies if done is None else replies.where(F.col("response_id") > done)
+def load_in_batches(warehouse: Warehouse, facts: Table, replies: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Load the replies that are not recorded as taken, in landing order and in batches of about equal size.
 
+    Yields the rows that a batch added once they are written; asking for the next batch records its replies. The record
+    counts rows by the ``response_id`` in the fact files, so it is right even if a stopped attempt wrote them.
+    """
+    record = taken_replies(warehouse)
+    provenance = Table(facts.spark, facts.path, "period_type string, response_id bigint")
+    pending = materialize(replies.select("response_id").join(record.read(), "response_id", "left_anti"), "pending-ids")
     shares = [(index + 1) / batches for index in range(batches)]
-    cuts, last = pending().agg(F.percentile_approx("response_id", shares), F.max("response_id")).first()
+    extent = F.min("response_id"), F.percentile_approx("response_id", shares), F.max("response_id")
+    start, cuts, last = pending.agg(*extent).first()
     if last is None:
         return
+    highest_id = highest(facts.read(), "id")
     for end in sorted({cut for cut in cuts if cut < last} | {last}):
-        yield load_quarters(warehouse, facts, pending().where(F.col("response_id") <= end))
-        bookmark.advance(end)
-
-
-def load_quarters(warehouse: Warehouse, facts: Table, replies: DataFrame) -> DataFrame:
-    """Quarantine what is unusable in some metric replies, insert their new quarters, and return those."""
-    with cached(decode_offers(spread(replies))) as decoded:
-        quarantine_metrics(warehouse, decoded)
-        return insert_facts(facts, _checked_offers(facts, decoded, QUARTERLY))
+        batch = replies.where(F.col("response_id").between(start, end)).join(pending, "response_id", "left_semi")
+        with cached(decode_offers(spread(batch))) as decoded:
+            quarantine_metrics(warehouse, decoded)
+            added = insert_facts(facts, _checked_offers(facts, decoded, QUARTERLY), highest_id)
+            yield added
+            supplied = provenance.read().where(f"period_type = '{QUARTERLY}' AND response_id BETWEEN {start} AND {end}")
+            record.append(reply_outcomes(decoded, supplied))
+        start, highest_id = end + 1, max(highest_id, highest(added, "id"))
 
 
 def quarantine_metrics(warehouse: Warehouse, decoded_offers: DataFrame) -> None:
@@ -172,13 +199,18 @@ def insert_companies(warehouse: Warehouse, companies: Table, decoded_profiles: D
     return companies.append_absent(first.select("symbol", *COMPANY_ATTRIBUTES), ["symbol"])
 
 
-def insert_facts(facts: Table, offered: DataFrame) -> DataFrame:
+def insert_facts(facts: Table, offered: DataFrame, highest_id: int | None = None) -> DataFrame:
     """Insert, with unused ids, those of some ``first_offers`` that are not stored yet, and return them.
 
     The id of the offering reply or staged row stays in the files as provenance, outside the table's own columns.
     """
     absent = offered.where("NOT is_stored").selectExpr("bigint(NULL) AS id", "* EXCEPT (is_stored)")
-    return facts.append(with_new_ids(absent, highest(facts.read(), "id")))
+    return facts.append(with_new_ids(absent, highest(facts.read(), "id") if highest_id is None else highest_id))
+
+
+def _metric_replies(data: DataFolder, warehouse: Warehouse) -> DataFrame:
+    warehouse.quarantine_lines(data.unreadable_lines("metric_responses"))
+    return data.metric_replies()
 
 
 def _checked_offers(facts: Table, decoded_offers: DataFrame, period_type: str) -> DataFrame:

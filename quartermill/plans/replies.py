@@ -5,22 +5,39 @@ usable if its status is 200 and ``series.quarterly`` in its body is an object th
 landed twice counts once.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.operators import replies
 from quartermill.operators.features import metric_growth
-from quartermill.operators.keys import last_per_key
-from quartermill.operators.merging import REPLY_ORDER
-from quartermill.schemas import BAD_PERIODS, OK, REJECTED_REPLIES
+from quartermill.schemas import BAD_PERIODS, INDUSTRY_KEY, MARKET_CAP_KEY, NAME_KEY, OK, REJECTED_REPLIES, REPLY_TABLES
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.tables import Table
 from quartermill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
-def parse_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_company_profiles(spark: SparkSession, data_dir: str, industry_key: str = INDUSTRY_KEY) -> DataFrame:
     """The company attributes in each valid profile reply, as the loads see them."""
     landed = replies.distinct_replies(DataFolder(spark, data_dir).profile_replies())
-    return replies.profiles(replies.decode_profiles(landed))
+    return replies.profiles(replies.decode_profiles(landed, industry_key))
+
+
+def audit_profile_fields(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, industry_key: str = INDUSTRY_KEY
+) -> DataFrame:
+    """Write the profile feed's fields and the types of their values to ``profile_fields``, marking the loaded ones.
+
+    A loaded field that no reply has is logged as a warning: a misnamed industry key would leave every sector empty.
+    """
+    loaded = (NAME_KEY, industry_key, MARKET_CAP_KEY)
+    census = replies.field_census(DataFolder(spark, data_dir).profile_replies(), loaded)
+    fields = Warehouse(spark, warehouse_dir).publish("profile_fields", census)
+    for missing in fields.where("is_loaded AND first_seen_at IS NULL").collect():
+        logger.warning("loads read the profile field %r, which no reply has", missing.field)
+    return fields
 
 
 def list_metric_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +70,17 @@ def periods_without_eps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_for_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-guarded quarterly and yearly growth of every metric in each symbol's latest usable reply."""
-    decoded = replies.usable(replies.decode_points(_metric_replies(spark, data_dir), dates_only=True))
-    return metric_growth(replies.points(last_per_key(decoded, ["symbol"], REPLY_ORDER)))
+    return metric_growth(replies.points(replies.latest_usable(DataFolder(spark, data_dir).metric_replies())))
 
 
 def reject_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep every reply that loads cannot use in ``rejected_replies``, with reason and body, and list them."""
-    decoded_profiles = replies.decode_profiles(DataFolder(spark, data_dir).profile_replies())
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.quarantine_lines(data.unreadable_lines(*REPLY_TABLES.values()))
+    decoded_profiles = replies.decode_profiles(data.profile_replies())
     decoded_metrics = replies.decode_outlines(_metric_replies(spark, data_dir))
     found = replies.rejects(decoded_profiles, "profile").union(replies.rejects(decoded_metrics, "metric"))
-    return quarantine_replies(Warehouse(spark, warehouse_dir), found).read().drop("body")
+    return quarantine_replies(warehouse, found).read().drop("body")
 
 
 def quarantine_bad_periods(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

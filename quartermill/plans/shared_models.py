@@ -1,6 +1,7 @@
 """Models and groupings across symbols, so that short histories can borrow from their peers.
 
-They train and are tested on the same quarters as the per-symbol models, which makes their errors comparable.
+They train and are tested on the same quarters as the per-symbol models, which makes their errors comparable. A training
+row whose growth has overflowed is left out of a fit and listed in ``unfittable_rows``; every test row is still scored.
 """
 
 from collections.abc import Sequence
@@ -13,14 +14,15 @@ from quartermill.operators.nearest_peers import nearest_peers
 from quartermill.operators.peers import cluster_centres, clustered, peer_points
 from quartermill.operators.robust_models import robust_models
 from quartermill.operators.sectors import with_sector
-from quartermill.operators.symbol_models import IS_SCORABLE
-from quartermill.operators.training import held_out_part, split_rows, training_part
+from quartermill.operators.symbol_models import IS_SCORABLE, coefficients, fitted, histories
+from quartermill.operators.training import held_out_part, split_rows, training_part, with_split
 from quartermill.plans.features import read_features
-from quartermill.plans.forecasts import fit_symbol_models
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import materialize
 from quartermill.sources.warehouse import Warehouse
 
+_MODEL_TABLES = ("symbol_models", "sector_models", "pooled_model")
+
 
 def pooled_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit one regression on all symbols' training quarters, save it as ``pooled_model``, and test it."""
@@ -38,39 +40,59 @@ def score_latest_quarters(spark: SparkSession, data_dir: str, warehouse_dir: str
     So a history that is too short for a model of its own still gets a forecast. Only models that the warehouse lacks
     are fitted. The result is written to ``latest_scores``.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    trainers = {"symbol_models": fit_symbol_models, "sector_models": sector_models, "pooled_model": pooled_model}
-    for name, train in trainers.items():
-        if not warehouse.table(name).exists():
-            train(spark, data_dir, warehouse.path)
-    latest = last_per_key(read_features(spark, data_dir), ["symbol"], ["period"]).where(IS_SCORABLE)
-    stored = (warehouse.table(name).read() for name in trainers)
-    scores = models.scored_with_fallback(with_sector(latest, DataFolder(spark, data_dir).companies()), *stored)
-    return warehouse.publish("latest_scores", scores)
-
-
-def robust_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse, companies = Warehouse(spark, warehouse_dir), DataFolder(spark, data_dir).companies()
+    by_symbol, by_sector, pooled = tables = [warehouse.table(name) for name in _MODEL_TABLES]
+    features = read_features(spark, data_dir)
+    if not all(table.exists() for table in tables):
+        features = materialize(with_split(features), "features")
+        train = training_part(features)
+        warehouse.publish("unfittable_rows", models.unfittable_rows(train))
+        fresh = {
+            by_symbol: coefficients(fitted(histories(features))),
+            by_sector: models.linear_models(with_sector(train, companies), ["sector"]),
+            pooled: models.linear_models(train, []),
+        }
+        for table, rows in fresh.items():
+            if not table.exists():
+                table.replace(rows)
+    latest = with_sector(last_per_key(features, ["symbol"], ["period"]).where(IS_SCORABLE), companies)
+    return warehouse.publish("latest_scores", models.scored_with_fallback(latest, *(table.read() for table in tables)))
+
+
+def robust_sector_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit a Huber regression per sector, which the huge growth after near-zero earnings cannot dominate."""
-    return robust_models(training_part(_sector_split(spark, data_dir)))
+    return robust_models(_checked(training_part(_sector_split(spark, data_dir)), Warehouse(spark, warehouse_dir)))
 
 
-def growth_direction_classifier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate the chance that earnings rise in each held-out quarter, and save the logistic ``direction_model``."""
-    split = materialize(_split(spark, data_dir), "split-rows")
-    model = Warehouse(spark, warehouse_dir).publish("direction_model", models.direction_model(training_part(split)))
+def growth_direction_classifier(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_steps: int = 500
+) -> DataFrame:
+    """Estimate the chance that earnings rise in each held-out quarter, and save the logistic ``direction_model``.
+
+    The job fails, and saves no model, if the fit has not converged within ``max_steps``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    split = _checked(_split(spark, data_dir), warehouse)
+    model = warehouse.publish("direction_model", models.direction_model(training_part(split), max_steps))
     return models.rise_probabilities(held_out_part(split), model)
 
 
 def nonlinear_growth_model(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    seed: int = 42,
+    growth_cap: float = 1.0,
+    rows_per_task: int = models.ROWS_PER_TASK,
 ) -> DataFrame:
     """Forecast the held-out quarters with one random forest, for where straight lines fail to beat the baseline.
 
     The model is saved as ``growth_forest``, and its error is written beside the baseline's to ``growth_forest_errors``.
+    It learns growth cut off at plus and minus ``growth_cap``. The same seed and ``rows_per_task`` give the same forest.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    split = materialize(_split(spark, data_dir), "split-rows")
-    forest = models.growth_forest(training_part(split), seed)
+    split = _checked(_split(spark, data_dir), warehouse)
+    forest = models.growth_forest(training_part(split), seed, growth_cap, rows_per_task)
     if forest:
         warehouse.save_model("growth_forest", forest)
     forecasts = warehouse.publish("growth_forest_forecasts", models.forest_forecasts(held_out_part(split), forest))
@@ -79,11 +101,16 @@ def nonlinear_growth_model(
 
 
 def peer_clusters(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 8, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    clusters: int = 8,
+    seed: int = 42,
+    rows_per_task: int = models.ROWS_PER_TASK,
 ) -> DataFrame:
     """Group symbols with similar fundamentals by k-means, and write ``peer_clusters`` and ``peer_cluster_centres``."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    members = warehouse.publish("peer_clusters", clustered(peer_points(read_features(spark, data_dir)), clusters, seed))
+    warehouse, points = Warehouse(spark, warehouse_dir), peer_points(read_features(spark, data_dir))
+    members = warehouse.publish("peer_clusters", clustered(points, clusters, seed, rows_per_task))
     warehouse.publish("peer_cluster_centres", cluster_centres(members))
     return members
 
@@ -101,7 +128,14 @@ def _sector_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sector(_split(spark, data_dir), DataFolder(spark, data_dir).companies())
 
 
-def _fit_and_test(split: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
+def _checked(split: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows written down for a fit's passes, once those that it will leave out have been reported."""
     split = materialize(split, "split-rows")
+    warehouse.publish("unfittable_rows", models.unfittable_rows(training_part(split)))
+    return split
+
+
+def _fit_and_test(split: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
+    split = _checked(split, warehouse)
     stored = warehouse.publish(name, models.linear_models(training_part(split), key))
     return models.with_holdout_errors(stored, held_out_part(split), key)

@@ -97,23 +97,33 @@ SELECT symbol, period, annual_eps, quarters, round(summed, 6) AS quarterly_eps,
 FROM years
 """
 
-MISTYPED_SYMBOLS = """
-SELECT source, symbol,
-       (SELECT min(c.symbol) FROM companies c WHERE upper(trim(c.symbol)) = upper(trim(m.symbol))) AS likely_symbol,
-       mentions
+_PLAIN_SYMBOL = r"upper(regexp_replace(symbol, '^[\t-\r\pZ]+|[\t-\r\pZ]+$', '', 'g'))"
+
+MISTYPED_SYMBOLS = f"""
+SELECT source, symbol, likely_symbol, mentions
 FROM (SELECT 'watchlist' AS source, symbol, count(*) AS mentions FROM watchlist GROUP BY symbol
       UNION ALL SELECT 'staged_metrics', symbol, count(*) FROM staged_metrics GROUP BY symbol
-      UNION ALL SELECT 'financial_metrics', symbol, count(*) FROM financial_metrics GROUP BY symbol) m
+      UNION ALL SELECT 'financial_metrics', symbol, count(*) FROM financial_metrics GROUP BY symbol)
+JOIN (SELECT {_PLAIN_SYMBOL} AS plain, min(symbol) AS likely_symbol FROM companies GROUP BY plain)
+  ON plain = {_PLAIN_SYMBOL}
 WHERE symbol NOT IN (SELECT symbol FROM companies)
-  AND upper(trim(symbol)) IN (SELECT upper(trim(symbol)) FROM companies)
 """
 
 SHARE_SPLITS = f"""
-WITH {STORED_CLAUSES}, {STAGED_CLAUSES}
-SELECT symbol, round(s.sales_per_share / nullif(l.sales_per_share, 0), 2) AS ratio, count(*) AS quarters,
-       min(period) AS first_period, max(period) AS last_period
-FROM stored s JOIN latest_staged l USING ({KEY})
-WHERE period_type = 'quarterly' AND (ratio >= 1.2 OR ratio BETWEEN 0.01 AND 0.83)
-  AND abs(s.eps - ratio * l.eps) <= (1 + ratio) / 200
-GROUP BY symbol, ratio HAVING count(*) >= 4
+WITH {STORED_CLAUSES}, {STAGED_CLAUSES}, rescaled AS (
+    SELECT symbol, period, fetched_at, s.sales_per_share / nullif(l.sales_per_share, 0) AS ratio,
+           (1 + ratio) * 0.005 / abs(l.sales_per_share) AS slack
+    FROM stored s JOIN latest_staged l USING ({KEY})
+    WHERE period_type = 'quarterly' AND ratio > 0 AND greatest(ratio, 1 / ratio) * 1.01 >= 1.2
+      AND abs(s.eps - ratio * l.eps) <= (1 + ratio) * 0.005 + slack * abs(l.eps)
+), factors AS (
+    SELECT symbol, coalesce(arg_min(fraction, whole) FILTER (abs(fraction / middle - 1) <= 0.01), middle) AS factor
+    FROM (SELECT *, if(middle >= 1, round(middle * whole) / whole, whole / round(whole / middle)) AS fraction
+          FROM (SELECT symbol, median(ratio) AS middle, unnest([1, 2, 3, 4, 5]) AS whole FROM rescaled GROUP BY symbol))
+    GROUP BY symbol, middle
+)
+SELECT symbol, factor, count(*) AS quarters, min(period) AS first_period, max(period) AS last_period,
+       min(fetched_at) AS seen_at
+FROM rescaled JOIN factors USING (symbol) WHERE abs(ratio - factor) <= slack + factor * 0.01
+GROUP BY symbol, factor HAVING count(*) >= 4
 """

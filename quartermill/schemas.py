@@ -12,6 +12,11 @@ SERIES_KEY = ("symbol", "period")
 FIGURES = ("sales_per_share", "eps", "net_margin", "total_debt_to_equity")
 COMPANY_ATTRIBUTES = ("name", "sector", "industry", "market_cap")
 
+# The keys of a profile that loads read. Providers differ in what they call the industry, so that one is an option.
+NAME_KEY = "name"
+INDUSTRY_KEY = "industry"
+MARKET_CAP_KEY = "marketCapitalization"
+
 # The provider's metric key for each stored figure.
 METRIC_KEYS = {
     "sales_per_share": "salesPerShare",
@@ -39,6 +44,13 @@ REJECTED_REPLIES = (
     "source string, response_id bigint, symbol string, fetched_at timestamp, status int, reason string, body string"
 )
 BAD_PERIODS = "response_id bigint, symbol string, position int, period_text string, v double, reason string"
+UNREADABLE_LINES = "file string, line string"
+TAKEN_REPLIES = (
+    "response_id bigint, symbol string, fetched_at timestamp, outcome string, periods_offered bigint, rows_added bigint"
+)
+
+# Columns that are never null in any input table that has them.
+REQUIRED_COLUMNS = ("id", "record_id", "response_id", "symbol", "fetched_at", "period_type")
 
 INPUT_SCHEMAS = {
     "watchlist": WATCHLIST,

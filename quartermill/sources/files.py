@@ -1,7 +1,14 @@
 """Listing and marking files on whichever file system a path names. Nothing here deletes."""
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
+from quartermill.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -33,6 +40,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def folder_for(symbol: str) -> str:
+    """A relative folder of the symbol's own, whatever characters it holds and even where names ignore case."""
+    digest = hashlib.sha256(symbol.encode()).hexdigest()
+    return f"{digest[:2]}/{'-'.join([*re.findall('[A-Za-z0-9]+', symbol[:32]), digest[2:26]])}"
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

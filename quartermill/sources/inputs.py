@@ -2,17 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from quartermill.schemas import INPUT_SCHEMAS
+from quartermill.functions.expressions import all_known, listed, record
+from quartermill.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
 from quartermill.sources import files
 from quartermill.sources.tables import Table
 
 # File suffix and Spark format of the ways in which a table can be delivered.
 FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
-# A broken line has lost its id and symbol, so it cannot be quarantined as a reply; reading it fails loudly instead.
-READ_OPTIONS = {"mode": "FAILFAST"}
+# The column in which a scan of JSON lines gives file and text of a line that is no row of its table.
+UNREADABLE = "unreadable"
 
 _TASKS_PER_SPLIT = 16
 
@@ -44,7 +46,12 @@ class DataFolder:
         raise FileNotFoundError(f"{self.path} holds no table {name}")
 
     def read_delivery(self, name: str, path: str, file_format: str) -> DataFrame:
-        return self.spark.read.load(path, file_format, INPUT_SCHEMAS.get(name), **READ_OPTIONS)
+        return readable(scan(self.spark.read, name, path, file_format))
+
+    def unreadable_lines(self, *names: str) -> list[DataFrame]:
+        """The lines that reading these tables skips, for each of them that is delivered as JSON lines."""
+        scans = (scan(self.spark.read, name, *delivery) for name in names for delivery in self.deliveries(name))
+        return [lines for scanned in scans for lines in unreadable(scanned)]
 
     def facts(self) -> DataFrame:
         return self.read("financial_metrics")
@@ -72,10 +79,30 @@ class DataFolder:
         return Table(self.spark, f"{self.path}/{name}", INPUT_SCHEMAS.get(name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def scan(reader: DataFrameReader | DataStreamReader, name: str, path: str, file_format: str) -> DataFrame:
+    """A delivery's rows. JSON lines that are torn, mistyped or lack a required column are marked in ``UNREADABLE``."""
+    if file_format != "json" or name not in INPUT_SCHEMAS:
+        return reader.load(path, file_format, INPUT_SCHEMAS.get(name))
+    lines = reader.load(path, file_format, f"{INPUT_SCHEMAS[name]}, torn string", columnNameOfCorruptRecord="torn")
+    columns = lines.columns[:-1]
+    is_sound = f"torn IS NULL AND {all_known(column for column in columns if column in REQUIRED_COLUMNS)}"
+    finding = record(file="_metadata.file_path", line=f"coalesce(torn, to_json(struct({listed(*columns)})))")
+    return lines.selectExpr(*columns, f"if({is_sound}, NULL, {finding}) AS {UNREADABLE}")
+
+
+def readable(scanned: DataFrame) -> DataFrame:
+    return scanned.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE) if UNREADABLE in scanned.columns else scanned
+
+
+def unreadable(scanned: DataFrame) -> list[DataFrame]:
+    """A list with the ``file`` and ``line`` of a scan's marked lines, or an empty one if its format has no lines."""
+    return [scanned.dropna(subset=UNREADABLE).select(f"{UNREADABLE}.*")] if UNREADABLE in scanned.columns else []
+
+
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to more tasks if it would leave most cores idle; a large scan is left unshuffled.
 
     Reply bodies compress tenfold and are costly to decode, so a small file is a lot of work for one task.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else scan
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else rows

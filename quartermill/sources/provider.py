@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,24 +53,31 @@ def http_get(url: str, timeout: float = 30) -> tuple[int | None, str | None]:
 class Provider:
     """Where and how politely to fetch. The URLs are templates with ``{symbol}`` and, if needed, ``{token}``.
 
-    A caller waits ``symbol_pause`` seconds before each symbol, and ``retry_pause`` seconds after each refusal.
+    A caller waits ``symbol_pause`` seconds before each symbol, and ``retry_pause`` seconds after each refusal. It
+    retries until it is answered, unless ``max_attempts`` is set. Together they stay within ``requests_per_second``.
     """
 
     profile_url: str
     metric_url: str
     token: str = field(default_factory=lambda: os.environ.get(TOKEN_VARIABLE, ""), repr=False)
+    requests_per_second: float = 20
     symbol_pause: float = 1
     retry_pause: float = 60
-    max_attempts: int = 10
+    max_attempts: int | None = None
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    @property
+    def callers(self) -> int:
+        """How many callers the request rate allows, given that each makes two calls per pause."""
+        return max(int(self.requests_per_second * self.symbol_pause / 2), 1)
+
     def calls_for(self, symbol: str) -> Iterator[dict]:
         """Fetch a symbol's profile and metrics, and yield every reply, refusals included."""
-        self.sleep(self.symbol_pause)
+        self.sleep(max(self.symbol_pause, 2 / self.requests_per_second))
         values = {"symbol": urllib.parse.quote(symbol, safe=""), "token": urllib.parse.quote(self.token, safe="")}
         for source, template in (("profile", self.profile_url), ("metric", self.metric_url)):
-            for attempt in range(self.max_attempts):
+            for attempt in islice(count(), self.max_attempts):
                 if attempt:
                     self.sleep(self.retry_pause)
                 fetched_at = datetime.now(timezone.utc)
@@ -79,8 +87,8 @@ class Provider:
                     break
 
 
-def fetch(symbols: DataFrame, provider: Provider, callers: int) -> DataFrame:
-    """The replies for each symbol. At most ``callers`` tasks call at once, which bounds the request rate.
+def fetch(symbols: DataFrame, provider: Provider) -> DataFrame:
+    """The replies for each symbol. Each of the provider's callers is one task, which bounds the request rate.
 
     Every action on the result calls the provider anew, so write it down before doing anything else with it.
     """
@@ -90,4 +98,4 @@ def fetch(symbols: DataFrame, provider: Provider, callers: int) -> DataFrame:
             for symbol in batch["symbol"].to_pylist():
                 yield pa.RecordBatch.from_pylist(list(provider.calls_for(symbol)), _CALL_SCHEMA)
 
-    return symbols.select("symbol").repartition(callers).mapInArrow(call, _CALL_FIELDS)
+    return symbols.select("symbol").repartition(provider.callers).mapInArrow(call, _CALL_FIELDS)

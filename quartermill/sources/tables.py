@@ -1,9 +1,10 @@
 """Written tables: plain Parquet, with one numbered folder for each write.
 
 Overwriting Parquet in place loses the table if the job stops, and a stopped append can leave half its files. So each
-write, a commit, goes to a new folder: a ``snapshot`` of the whole table or an ``addition`` to it. It counts once Spark
-has put ``_SUCCESS`` there. Nothing is ever changed or removed, so a job that stops midway leaves the table as it was,
-and a job may read the table that it is replacing. A table takes one writer at a time.
+write, a commit, goes to a new folder: a ``snapshot`` of the whole table, an ``addition`` to it, or a ``fold`` that
+stands for the additions just before it. It counts once Spark has put ``_SUCCESS`` there. Nothing is ever changed or
+removed, so a job that stops midway leaves the table as it was, and a job may read the table that it is replacing. A
+table takes one writer at a time.
 """
 
 import logging
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermill.operators.keys import last_per_key
 from quartermill.sources import files
 
-# A merged table is folded into one snapshot when it has this many commits.
+# A merged table folds its latest additions into one folder when it has this many of them.
 MAX_COMMITS = 64
 
-_COMMIT_NAME = re.compile(r"[0-9]{10}-(snapshot|addition)")
+_COMMIT_NAME = re.compile(r"[0-9]{10}-(snapshot|fold|addition)")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -35,11 +36,14 @@ class Table:
         self.schema = schema
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now: the newest snapshot and the additions after it."""
-        current = []
+        """The Parquet folders that make up the table now: the newest snapshot, later folds, and unfolded additions."""
+        current, is_folded = [], False
         for name in reversed(self._commit_names()):
+            if is_folded and name.endswith("addition"):
+                continue
             if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 current.append(f"{self.path}/{name}")
+                is_folded |= name.endswith("fold")
                 if name.endswith("snapshot"):
                     break
         return current[::-1]
@@ -70,6 +74,12 @@ class Table:
             rows = rows.join(self.read(), list(key), "left_anti").selectExpr(*rows.columns)
         return self.append(rows)
 
+    def fold(self, reduce: Transformation, min_additions: int) -> None:
+        """Once there are so many additions, write their reduced rows as one folder. Older data is not touched."""
+        additions = [folder for folder in self.folders() if folder.endswith("addition")]
+        if len(additions) >= min_additions:
+            self._commit(reduce(self.read(after_commit=_number(additions[0]) - 1)), "fold", {})
+
     def last_commit(self) -> int:
         """The number of the last commit begun so far, finished or not; 0 without any."""
         return max(map(_number, self._commit_names()), default=0)
@@ -91,12 +101,14 @@ class MergedTable:
     """A table with one row per key that is updated by appending only what arrived to its ``log``.
 
     ``reduce`` leaves one row per key of the rows it is given, in the same columns, and is applied when the table is
-    read. If it ignores repeats and order, as a minimum or maximum does, then so does the table.
+    read. If it ignores repeats and order, as a minimum or maximum does, then so does the table. Files are sorted by the
+    column ``sorted_by``, so that a filter on it skips most of their pages.
     """
 
-    def __init__(self, log: Table, reduce: Transformation, max_commits: int = MAX_COMMITS):
+    def __init__(self, log: Table, reduce: Transformation, sorted_by: str = "symbol", max_commits: int = MAX_COMMITS):
         self.log = log
         self.reduce = reduce
+        self.sorted_by = sorted_by
         self.max_commits = max_commits
 
     def exists(self) -> bool:
@@ -107,37 +119,46 @@ class MergedTable:
         return self.reduce(key_filter(self.log.read()) if key_filter else self.log.read())
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Take the rows in, and return them as written."""
-        written = self.log.append(rows)
-        if len(self.log.folders()) >= self.max_commits:
-            self.log.replace(self.read())
-        return written
+        """Take the rows in, and return them as written. A row is rewritten at most once more, by a fold."""
+        self.fold()
+        write = self.log.append if self.exists() else self.log.replace
+        return write(rows.sortWithinPartitions(self.sorted_by))
+
+    def fold(self) -> None:
+        self.log.fold(self._clustered, self.max_commits)
+
+    def compact(self) -> None:
+        """Rewrite the whole table as one folder without outdated rows."""
+        self.log.replace(self._clustered(self.log.read()))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows).orderBy(self.sorted_by)
 
 
 class KeyedTable:
     """A merged table in which the row written last for a key counts, and which can withdraw keys."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_commits: int = MAX_COMMITS):
-        def current(versions: DataFrame) -> DataFrame:
-            return last_per_key(versions, key, ["revision"]).where("NOT withdrawn")
-
         log = Table(spark, path, f"{schema}, revision bigint, withdrawn boolean")
-        self._versions = MergedTable(log, current, max_commits)
+        self._versions = MergedTable(log, lambda rows: last_per_key(rows, key, ["revision"]), key[0], max_commits)
 
     def exists(self) -> bool:
         return self._versions.exists()
 
     def read(self, key_filter: Transformation | None = None) -> DataFrame:
-        return self._versions.read(key_filter).drop("revision", "withdrawn")
+        return self._versions.read(key_filter).where("NOT withdrawn").drop("revision", "withdrawn")
 
     def upsert(self, rows: DataFrame, withdraw_if: str = "false") -> None:
         """Write rows with distinct keys. The keys of those that meet the SQL condition leave the table."""
         revision = self._versions.log.last_commit() + 1
         self._versions.merge(rows.selectExpr("*", f"bigint({revision}) AS revision", f"{withdraw_if} AS withdrawn"))
 
+    def compact(self) -> None:
+        self._versions.compact()
+
 
 class Bookmark:
-    """The highest id that a job has finished with, kept as the names of empty files."""
+    """The highest number that a job has handed out or finished with, kept as the names of empty files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.schemas import INPUT_SCHEMAS
+from quartermill.schemas import INPUT_SCHEMAS, UNREADABLE_LINES
 from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import scratch_path
@@ -32,6 +32,15 @@ class Warehouse:
         """Replace a table with the rows, and return them as written."""
         return self.table(name).replace(rows)
 
+    def quarantine_lines(self, findings: Sequence[DataFrame]) -> None:
+        """Keep input lines that are no rows in ``unreadable_lines``, each once, with the files they came from."""
+        for lines in findings:
+            self.table("unreadable_lines", UNREADABLE_LINES).append_absent(lines.distinct(), lines.columns)
+
+    def of_symbol(self, symbol: str | None) -> "Warehouse":
+        """Where a run for one symbol keeps its tables, apart from everyone else's; without a symbol, this warehouse."""
+        return self if symbol is None else Warehouse(self.spark, f"{self.path}/by_symbol/{files.folder_for(symbol)}")
+
     def save_model(self, name: str, model: MLWritable) -> None:
         """Save an MLlib model as the newest version under its name."""
         folder = self.table(name).next_folder("snapshot")

@@ -7,9 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quartermill.schemas import INPUT_SCHEMAS
 from quartermill.sources import files
-from quartermill.sources.inputs import READ_OPTIONS, DataFolder
+from quartermill.sources.inputs import DataFolder, readable, scan, unreadable
 from quartermill.sources.warehouse import Warehouse
 
 # Small row groups let all cores share a batch of only a few files.
@@ -47,25 +46,38 @@ def open_stream(
         if not files.is_folder(data.spark, path):
             replay = warehouse.table(f"replays/{file_format}/{'-without-'.join([name, *without])}")
             if not replay.exists():
-                archive = data.read_delivery(name, path, file_format).drop(*without)
+                scanned = scan(data.spark.read, name, path, file_format)
+                warehouse.quarantine_lines(unreadable(scanned))
+                archive = readable(scanned).drop(*without)
                 replay.replace(archive, maxRecordsPerFile=math.ceil(archive.count() / pace.batches), **_SPLITTABLE)
             path, file_format = replay.folders()[0], "parquet"
-        options = READ_OPTIONS | {"maxFilesPerTrigger": pace.files_per_batch(files.count_data_files(data.spark, path))}
-        streams.append(data.spark.readStream.load(path, file_format, INPUT_SCHEMAS[name], **options))
+        files_per_batch = pace.files_per_batch(files.count_data_files(data.spark, path))
+        reader = data.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        streams.append(scan(reader, name, path, file_format))
     if not streams:
         raise FileNotFoundError(f"{data.path} holds no files of table {name} to stream")
-    return reduce(DataFrame.union, streams).drop(*without)
+    return united(streams).drop(*without)
+
+
+def united(streams: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame], None], warehouse: Warehouse, job: str, pace: Pace) -> None:
-    """Feed each batch to ``handle``, resuming from the job's checkpoint in the warehouse.
+    """Feed each batch of an ``open_stream`` to ``handle``, resuming from the job's checkpoint in the warehouse.
 
-    After a stop the last batch is delivered again, so ``handle`` must be safe to repeat.
+    Unreadable lines go to quarantine instead. After a stop the last batch is delivered again, so ``handle`` must be
+    safe to repeat.
     """
+
+    def take(batch: DataFrame, _: int) -> None:
+        warehouse.quarantine_lines(unreadable(batch))
+        handle(readable(batch))
+
     keeps_polling = pace.poll_seconds is not None
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if keeps_polling else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{job}")
         .trigger(**trigger)
         .start()

@@ -1,5 +1,7 @@
 """Features and forecasts that follow the staging stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.functions.expressions import named
@@ -14,7 +16,7 @@ from quartermill.operators.features import (
     with_growth,
 )
 from quartermill.operators.keys import first_per_key, symbol_filter
-from quartermill.operators.merging import dated
+from quartermill.operators.merging import dated, winning_offers
 from quartermill.operators.shared_models import with_model
 from quartermill.operators.symbol_models import IS_SCORABLE, next_eps
 from quartermill.plans.forecasts import fit_symbol_models
@@ -34,34 +36,23 @@ class GrowingSeries:
     def __init__(self, warehouse: Warehouse, name: str, facts: DataFrame):
         log = warehouse.table(name, f"symbol string, period date, {FIGURE_FIELDS}, record_id bigint")
         self.table = MergedTable(log, lambda rows: first_per_key(rows, SERIES_KEY, ["record_id"]))
+        self.revised_until = warehouse.bookmark(name)
         if not self.table.exists():
             self.table.merge(quarterly_series(facts).selectExpr("*", f"{_STORED} AS record_id"))
 
-    def extend(self, staged: DataFrame) -> DataFrame:
-        """Take in staged rows, and return the feature rows that they may have added or revised.
+    def extend(self, staged: DataFrame, revise: Callable[[DataFrame], None]) -> None:
+        """Store the staged rows that bring or outrank a quarter, and pass the feature rows they affect to ``revise``.
 
-        A quarter bears on the target of the row before it and on the features of the four rows after it. Only those
-        rows are returned, and the same ones if the batch is repeated.
+        Rows count as dealt with only after that, so a batch that is delivered again after a stop still revises them.
         """
         quarters = dated(staged).where(f"period_type = '{QUARTERLY}'").select(*SERIES_KEY, *FIGURES, "record_id")
-        earlier = self.table.log.read()
-        arrived = self.table.merge(self.table.reduce(quarters))
-        known = earlier.transform(symbol_filter(arrived))
-        firsts = named(
-            **{name: f"min_by({name}, record_id)" for name in FIGURES},
-            is_streamed=f"min(record_id) <> {_STORED}",
-            is_arrival="min(record_id) <=> min(arrived_id)",
-        )
-        # Every commit has at most one row per symbol and date, so one shuffle by symbol serves all further steps.
-        series = (
-            known.unionByName(arrived.selectExpr("*", "record_id AS arrived_id"), allowMissingColumns=True)
-            .repartition("symbol")
-            .groupBy(*SERIES_KEY)
-            .agg(*firsts)
-        )
-        neighbours = f"{IN_PERIOD_ORDER} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 FOLLOWING"
-        marked = with_growth(imputed(series)).selectExpr("*", f"max(is_arrival) OVER ({neighbours}) AS is_affected")
-        return marked.where("is_affected")
+        log = self.table.log
+        known = log.read().transform(symbol_filter(quarters))
+        self.table.merge(winning_offers(quarters, known, SERIES_KEY, "record_id"))
+        arrived = log.read(after_commit=self.revised_until.position() or 0).where(f"record_id > {_STORED}")
+        revise(_affected_rows(log.read().transform(symbol_filter(arrived)), arrived))
+        self.table.fold()
+        self.revised_until.advance(log.last_commit())
 
 
 def streamed_features(warehouse: Warehouse) -> KeyedTable:
@@ -84,10 +75,11 @@ def stream_features(
     if not table.exists():
         table.upsert(feature_rows(series.table.log.read()))
 
-    def revise(staged: DataFrame) -> None:
-        table.upsert(feature_columns(series.extend(staged)))
+    def revise(affected: DataFrame) -> None:
+        table.upsert(feature_columns(affected))
 
-    run(open_stream(data, "staged_metrics", warehouse, pace), revise, warehouse, "features", pace)
+    stream = open_stream(data, "staged_metrics", warehouse, pace)
+    run(stream, lambda staged: series.extend(staged, revise), warehouse, "features", pace)
     return table.read()
 
 
@@ -105,9 +97,9 @@ def stream_score_forecasts(
     models = warehouse.table("symbol_models").read()
     series, table = GrowingSeries(warehouse, "forecast_series", data.facts()), streamed_forecasts(warehouse)
 
-    def score(staged: DataFrame) -> None:
+    def score(affected: DataFrame) -> None:
         forecasts = (
-            with_model(series.extend(staged).where("is_streamed"), models, ["symbol"])
+            with_model(affected.where("is_streamed"), models, ["symbol"])
             .where("model IS NOT NULL")
             .selectExpr("*", f"if({IS_SCORABLE}, {predict('model')}, NULL) AS predicted_growth")
             .selectExpr(
@@ -121,5 +113,25 @@ def stream_score_forecasts(
         )
         table.upsert(forecasts, withdraw_if="predicted_growth IS NULL")
 
-    run(open_stream(data, "staged_metrics", warehouse, pace), score, warehouse, "score_forecasts", pace)
+    stream = open_stream(data, "staged_metrics", warehouse, pace)
+    run(stream, lambda staged: series.extend(staged, score), warehouse, "score_forecasts", pace)
     return table.read()
+
+
+def _affected_rows(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The feature rows that arrivals bear on: their own, the target of the row before and the four rows after."""
+    firsts = named(
+        **{name: f"min_by({name}, record_id)" for name in FIGURES},
+        is_streamed=f"min(record_id) <> {_STORED}",
+        is_arrival="min(record_id) <=> min(arrived_id)",
+    )
+    # Every commit has at most one row per symbol and date, so one shuffle by symbol serves all further steps.
+    series = (
+        known.unionByName(arrived.selectExpr(*SERIES_KEY, "record_id AS arrived_id"), allowMissingColumns=True)
+        .repartition("symbol")
+        .groupBy(*SERIES_KEY)
+        .agg(*firsts)
+    )
+    neighbours = f"{IN_PERIOD_ORDER} ROWS BETWEEN {LOOKBACK} PRECEDING AND 1 FOLLOWING"
+    marked = with_growth(imputed(series)).selectExpr("*", f"max(is_arrival) OVER ({neighbours}) AS is_affected")
+    return marked.where("is_affected")

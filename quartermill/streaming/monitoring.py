@@ -1,19 +1,35 @@
 """Watching the provider through both reply streams.
 
-Each job keeps a log of the calls it has seen, without bodies, and after a batch recounts only the stretch of time that
-the batch touches. That stretch reaches as far back as the latest straggler, however late it is.
+Each job keeps a log of the calls it has seen, without bodies and sorted by time. A batch recounts only the hours that
+it touches, or the bursts next to its refusals, and reads only their days from the log, however late a reply is.
 """
 
+from datetime import timedelta
+from itertools import chain, pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.functions.dates import micros, slot_start
-from quartermill.operators.fetch_log import HOUR, RETRY_WINDOW, hourly_health, refusal_bursts
-from quartermill.operators.replies import calls
+from quartermill.functions.expressions import any_of
+from quartermill.operators.fetch_log import (
+    HOUR,
+    RETRY_WINDOW,
+    hourly_health,
+    in_same_slots,
+    moments_around,
+    refusal_bursts,
+)
 from quartermill.schemas import RATE_LIMITED, REPLY_TABLES
 from quartermill.sources.inputs import DataFolder
+from quartermill.sources.scratch import materialize
 from quartermill.sources.tables import KeyedTable, MergedTable
 from quartermill.sources.warehouse import Warehouse
-from quartermill.streaming.arrivals import Pace, open_stream, run
+from quartermill.streaming.arrivals import Pace, open_stream, run, united
+
+_DAY = timedelta(days=1)
+
+# The filter on the log has at most so many ranges of days. Beyond that, the shortest gaps between them are read too.
+_MAX_RANGES = 64
 
 _BURST_KEY = ("source", "started_at")
 
@@ -36,12 +52,9 @@ def stream_fetch_health(
     """Count successful, rate-limited and failed calls per source and hour in ``fetch_health``."""
     warehouse = Warehouse(spark, warehouse_dir)
     seen, table = _call_log(warehouse, "seen_calls"), fetch_health(warehouse)
-    first_hour = f"unix_micros({slot_start('min(fetched_at)', HOUR)})"
 
     def recount(batch: DataFrame) -> None:
-        (since,) = seen.merge(batch).selectExpr(first_hour).first()
-        if since is not None:
-            table.upsert(hourly_health(seen.log.read().where(f"moment >= {since:d}")))
+        table.upsert(hourly_health(_logged_beside(seen, seen.merge(batch), HOUR)))
 
     run(_call_stream(DataFolder(spark, data_dir), warehouse, pace), recount, warehouse, "fetch_health", pace)
     return table.read()
@@ -58,27 +71,38 @@ def stream_rate_limit_bursts(
     seen, table = _call_log(warehouse, "seen_refusals"), rate_limit_bursts(warehouse)
 
     def regroup(batch: DataFrame) -> None:
-        (earliest,) = seen.merge(batch).selectExpr("min(moment)").first()
-        if earliest is None:
-            return
-        reachable = table.read().where(f"unix_micros(ended_at) >= {earliest - micros(RETRY_WINDOW):d}")
-        (since,) = reachable.selectExpr(f"least(unix_micros(min(started_at)), {earliest:d})").first()
-        bursts = refusal_bursts(seen.log.read().where(f"moment >= {since:d}"))
-        revised = bursts.join(reachable.select(*_BURST_KEY), list(_BURST_KEY), "full")
-        table.upsert(revised, withdraw_if="ended_at IS NULL")
-
-    refusals = _call_stream(DataFolder(spark, data_dir), warehouse, pace).where(f"status = {RATE_LIMITED}")
-    run(refusals, regroup, warehouse, "rate_limit_bursts", pace)
+        arrived = seen.merge(batch.where(f"status = {RATE_LIMITED}"))
+        nearby = in_same_slots(moments_around(table.read(), RETRY_WINDOW), arrived, RETRY_WINDOW)
+        nearby = materialize(nearby.select(*_BURST_KEY, "ended_at").distinct(), "nearby-bursts")
+        moments = moments_around(nearby, timedelta(0)).unionByName(arrived, allowMissingColumns=True)
+        bursts = refusal_bursts(_logged_beside(seen, moments, RETRY_WINDOW))
+        table.upsert(bursts.join(nearby.select(*_BURST_KEY), list(_BURST_KEY), "full"), withdraw_if="ended_at IS NULL")
+
+    run(_call_stream(DataFolder(spark, data_dir), warehouse, pace), regroup, warehouse, "rate_limit_bursts", pace)
     return table.read()
 
 
 def _call_stream(data: DataFolder, warehouse: Warehouse, pace: Pace) -> DataFrame:
-    """Both reply streams. ``moment`` repeats the time as a number, by which Parquet can skip old files."""
-    streams = (open_stream(data, name, warehouse, pace, without=["body"]) for name in REPLY_TABLES.values())
-    return calls(*streams).selectExpr("*", "unix_micros(fetched_at) AS moment")
+    """Both reply streams. ``moment`` repeats the time as a number, by which Parquet can skip files and pages."""
+    streams = [
+        open_stream(data, name, warehouse, pace, without=["body"]).selectExpr(f"'{source}' AS source", "*")
+        for source, name in REPLY_TABLES.items()
+    ]
+    return united(streams).selectExpr("*", "unix_micros(fetched_at) AS moment")
 
 
 def _call_log(warehouse: Warehouse, name: str) -> MergedTable:
-    """The calls seen so far. They are folded in order of time, so that old files can still be skipped afterwards."""
     fields = "source string, response_id bigint, symbol string, fetched_at timestamp, status int, moment bigint"
-    return MergedTable(warehouse.table(name, fields), lambda rows: rows.distinct().orderBy("moment"))
+    return MergedTable(warehouse.table(name, fields), lambda rows: rows.distinct(), sorted_by="moment")
+
+
+def _logged_beside(seen: MergedTable, moments: DataFrame, slot: timedelta) -> DataFrame:
+    """The logged calls in the same time slots as some moments. The calendar bounds the list of their days."""
+    days = moments.selectExpr(f"unix_micros({slot_start('fetched_at', _DAY)})").distinct()
+    starts = sorted(start for (start,) in days.collect())
+    gaps = [(left + micros(_DAY), right) for left, right in pairwise(starts) if right - left > micros(_DAY)]
+    skipped = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    extent = [starts[0], starts[-1] + micros(_DAY)] if starts else [0, 0]
+    bounds = sorted(chain(extent, *skipped))
+    on_those_days = any_of(f"moment >= {low:d} AND moment < {high:d}" for low, high in zip(bounds[::2], bounds[1::2]))
+    return in_same_slots(seen.log.read().where(on_those_days), moments, slot)

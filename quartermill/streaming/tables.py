@@ -10,10 +10,11 @@ from quartermill.operators.merging import (
     dated,
     latest_with_first_time,
     stored_earnings,
+    winning_offers,
 )
 from quartermill.operators.replies import decode_offers, decode_profiles, offered_facts, profiles
 from quartermill.plans.loads import quarantine_metrics
-from quartermill.schemas import COMPANIES, FACT_KEY, FIGURE_FIELDS
+from quartermill.schemas import COMPANIES, FACT_KEY, FIGURE_FIELDS, INDUSTRY_KEY
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.scratch import cached
 from quartermill.sources.tables import MergedTable
@@ -56,7 +57,8 @@ def stream_load_metrics(
 ) -> DataFrame:
     """Load quarters into ``first_reported_metrics`` as metric replies land, ignoring restatements.
 
-    The table starts empty. Unusable replies and bad periods go to quarantine and do not stop the stream.
+    The table starts empty, and a stored quarter is written again only if a reply with a lower id turns up late.
+    Unusable replies and bad periods go to quarantine and do not stop the stream.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = first_reported_metrics(warehouse)
@@ -64,7 +66,8 @@ def stream_load_metrics(
     def load(replies: DataFrame) -> None:
         with cached(decode_offers(spread(replies))) as decoded:
             quarantine_metrics(warehouse, decoded)
-            table.merge(table.reduce(offered_facts(decoded)))
+            stored = table.log.read().transform(symbol_filter(decoded))
+            table.merge(winning_offers(offered_facts(decoded), stored, FACT_KEY, "response_id"))
 
     stream = open_stream(DataFolder(spark, data_dir), "metric_responses", warehouse, pace)
     run(stream, load, warehouse, "load_metrics", pace)
@@ -72,14 +75,22 @@ def stream_load_metrics(
 
 
 def stream_company_profiles(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = Pace(),
+    industry_key: str = INDUSTRY_KEY,
 ) -> DataFrame:
     """Keep each company's newest profile in ``current_profiles``; a late reply never replaces a newer one."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = current_profiles(warehouse)
-    replies = open_stream(DataFolder(spark, data_dir), "profile_responses", warehouse, pace)
-    stream = profiles(decode_profiles(replies)).selectExpr("*", "fetched_at AS first_seen_at")
-    run(stream, lambda batch: table.merge(table.reduce(batch)), warehouse, "company_profiles", pace)
+
+    def update(replies: DataFrame) -> None:
+        valid = profiles(decode_profiles(replies, industry_key))
+        table.merge(table.reduce(valid.selectExpr("*", "fetched_at AS first_seen_at")))
+
+    stream = open_stream(DataFolder(spark, data_dir), "profile_responses", warehouse, pace)
+    run(stream, update, warehouse, "company_profiles", pace)
     return table.read().drop("response_id")
 
 
@@ -89,9 +100,12 @@ def stream_upsert_metrics(
     """Keep every reported period's newest figures in ``latest_metrics``, despite late and repeated deliveries."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = latest_metrics(warehouse)
-    staged = open_stream(DataFolder(spark, data_dir), "staged_metrics", warehouse, pace)
-    stream = dated(staged).selectExpr("*", "fetched_at AS first_fetched_at")
-    run(stream, lambda batch: table.merge(table.reduce(batch)), warehouse, "upsert_metrics", pace)
+
+    def update(staged: DataFrame) -> None:
+        table.merge(table.reduce(dated(staged).selectExpr("*", "fetched_at AS first_fetched_at")))
+
+    stream = open_stream(DataFolder(spark, data_dir), "staged_metrics", warehouse, pace)
+    run(stream, update, warehouse, "upsert_metrics", pace)
     return table.read()
 
 

@@ -42,6 +42,12 @@ def profile_body(name: object, industry: object = "Tools", market_cap: object =
     return json.dumps({"name": name, "industry": industry, "marketCapitalization": market_cap, "ticker": "IGNORED"})
 
 
+# A landed metric reply, and deliberately corrupted lines: cut off, mistyped, without its envelope, and no JSON at all.
+_ENVELOPE = {"response_id": 1, "symbol": "A", "fetched_at": START.isoformat(), "status": 200}
+SOUND_LINE = json.dumps(_ENVELOPE | {"body": metric_body(eps=[(quarter(0), 1)])})
+TORN_LINES = [SOUND_LINE[:-20], SOUND_LINE.replace(": 200", ': "fine"'), '{"status":200}', "garbage"]
+
+
 def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))})
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

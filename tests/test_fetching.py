@@ -34,9 +34,22 @@ def test_a_refusal_is_retried_after_a_minute_and_other_failures_are_not():
     assert events == [1, profile_url, 60, profile_url, 60, profile_url, "m?s=A%26B"]
 
 
-def test_retries_end():
-    provider, _ = _scripted([429, 429, None], max_attempts=2)
-    assert [call["status"] for call in provider.calls_for("A")] == [429, 429, None]
+def _instant(transport, **settings) -> Provider:
+    """A provider with two callers who never wait."""
+    return Provider("p/{symbol}", "m/{symbol}", "", 4, transport=transport, sleep=lambda _: None, **settings)
+
+
+def test_a_call_is_retried_until_it_is_answered():
+    provider, _ = _scripted([429] * 25 + [200, 200])
+    assert [call["status"] for call in provider.calls_for("A") if call["source"] == "profile"] == [429] * 25 + [200]
+
+
+def test_calls_given_up_under_a_limit_are_listed(spark, tmp_path):
+    provider = _instant(lambda url: (429, None) if url == "p/A" else NO_ANSWER, max_attempts=2)
+    data_dir = write_tables(tmp_path, watchlist=[("A", None), ("B", None)])
+    assert fetching.fetch_provider_replies(spark, data_dir, provider, data_dir).count() == 5
+    abandoned = DataFolder(spark, data_dir).read("abandoned_calls")
+    assert tuples_of(abandoned, "source", "symbol", "attempts") == [("profile", "A", 2)]
 
 
 def test_the_token_comes_from_the_environment_and_is_never_shown(monkeypatch):
@@ -57,18 +70,22 @@ def test_failed_calls_become_replies(monkeypatch, failure, expected):
     assert http_get("https://provider.invalid/") == expected
 
 
-@pytest.mark.parametrize("callers", [1, 8])
-def test_the_number_of_callers_is_the_number_of_tasks(spark, callers):
+@pytest.mark.parametrize(("rate", "pause", "callers", "wait"), [(0.5, 1, 1, 4), (16, 1, 8, 1), (2, 3, 3, 3)])
+def test_the_callers_follow_from_the_request_rate(spark, rate, pause, callers, wait):
+    pace = {"requests_per_second": rate, "symbol_pause": pause}
     symbols = spark.range(100).selectExpr("string(id) AS symbol")
-    assert fetch(symbols, Provider("p", "m"), callers).rdd.getNumPartitions() == callers
+    assert fetch(symbols, Provider("p", "m", **pace)).rdd.getNumPartitions() == callers
+    provider, events = _scripted([200, 200], **pace)
+    list(provider.calls_for("A"))
+    assert events[0] == wait
 
 
 def test_fetched_replies_are_numbered_landed_and_loaded(spark, warehouse, tmp_path):
     answers = {"p/A": (200, profile_body("Ä Inc")), "m/A": (200, metric_body(eps=[(quarter(0), 2)]))}
-    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: answers.get(url, NO_ANSWER))
+    provider = _instant(lambda url: answers.get(url, NO_ANSWER))
     data_dir = write_tables(tmp_path / "data", watchlist=[("A", None), ("A", None), ("B", None)])
     for _ in range(2):
-        assert fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, callers=2).count() == 4
+        assert fetching.fetch_provider_replies(spark, data_dir, provider, data_dir).count() == 4
     ids, times = zip(*tuples_of(DataFolder(spark, data_dir).metric_replies(), "response_id", "fetched_at"))
     assert ids == (1, 2, 3, 4) and list(times) == sorted(times)
     assert tuples_of(loads.extract_and_load(spark, data_dir, warehouse.path)) == [
@@ -78,17 +95,36 @@ def test_fetched_replies_are_numbered_landed_and_loaded(spark, warehouse, tmp_pa
 
 
 def test_a_long_list_is_landed_in_waves_that_miss_no_symbol(spark, tmp_path):
-    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: (200, url))
+    provider = _instant(lambda url: (200, url))
     symbols = [f"S{number:02d}" for number in range(30)]
     data_dir = write_tables(tmp_path, watchlist=[(symbol, None) for symbol in symbols])
-    returned = fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, callers=2, symbols_per_task=5)
+    returned = fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, symbols_per_task=5)
     ids, bodies = zip(*tuples_of(DataFolder(spark, data_dir).profile_replies(), "response_id", "body"))
     assert ids == tuple(range(1, 31)) and sorted(bodies) == [f"p/{symbol}" for symbol in symbols]
     assert returned.count() == 60
 
 
+def test_a_stopped_fetch_goes_on_with_the_unfinished_symbols(spark, tmp_path, monkeypatch):
+    provider, waves = _instant(lambda url: (200, url)), []
+    data_dir = write_tables(tmp_path, watchlist=[(f"S{number:02d}", None) for number in range(30)])
+
+    def stopping(symbols, *arguments):
+        waves.append(set(symbols.inputFiles()))
+        if len(waves) == 3:
+            raise InterruptedError
+        return fetch(symbols, *arguments)
+
+    monkeypatch.setattr(fetching, "fetch", stopping)
+    with pytest.raises(InterruptedError):
+        fetching.fetch_provider_replies(spark, data_dir, provider, data_dir, symbols_per_task=5)
+    assert not waves[0] & waves[1]
+    assert 0 < fetching.fetch_provider_replies(spark, data_dir, provider, data_dir).count() < 40
+    data = DataFolder(spark, data_dir)
+    assert tuples_of(data.metric_replies(), "symbol") == tuples_of(data.watchlist(), "symbol")
+
+
 def test_ids_continue_after_a_fetch_that_ended_in_the_meantime(spark, tmp_path, monkeypatch):
-    provider = Provider("p/{symbol}", "m/{symbol}", symbol_pause=0, transport=lambda url: (200, url))
+    provider = _instant(lambda url: (200, url))
     data_dir = write_tables(tmp_path, watchlist=[("A", None), ("B", None)])
 
     def overtaken(*arguments):

@@ -13,9 +13,10 @@ from quartermill.operators.keys import symbol_filter
 from quartermill.operators.ranking import average_ranks, exact_medians
 from quartermill.plans import features_sql
 from quartermill.plans.features import refresh_changed_features
+from quartermill.plans.upkeep import metrics_with_company
 from quartermill.streaming.features import stream_features
 from tests.support.comparison import assert_matches_sql, tuples_of
-from tests.support.made_up import at, frame
+from tests.support.made_up import at, deliver, frame, quarter, write_tables
 
 CALLS = "source string, response_id bigint, symbol string, fetched_at timestamp, status int"
 
@@ -49,6 +50,27 @@ def test_rows_are_narrowed_only_while_the_symbols_fit_a_broadcast(calls):
     assert calls.transform(symbol_filter(arrivals, max_bytes=10)) is calls
 
 
+def test_many_symbols_are_broadcast_and_an_overlong_one_is_not(spark):
+    rows = spark.range(4000).selectExpr("concat('O\\'', id) AS symbol", "id")
+    assert [rows.transform(symbol_filter(rows.where(f"id < {size}"))).count() for size in (0, 3000)] == [0, 3000]
+    assert rows.transform(symbol_filter(rows.selectExpr("repeat('A', 65) AS symbol"))) is rows
+
+
+def test_a_hot_symbol_is_split_in_the_join_with_companies(spark, tmp_path, capsys):
+    facts = [(n, f"S{n}" if n % 3 else "HOT", quarter(0), "quarterly", n, n, n, n) for n in range(30_000)]
+    for part in range(6):
+        deliver(tmp_path, "financial_metrics", facts[part * 5000 : (part + 1) * 5000])
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    joined = metrics_with_company(session, write_tables(tmp_path, companies=[("HOT", "Hot Inc", None, None, None)]))
+    assert sum(row.has_company for row in joined.collect()) == 10_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_sliced_retry_chains_are_stitched_together(calls):
     assert tuples_of(retried_calls(calls, F.col("symbol") == "HOT")) == tuples_of(retried_calls(calls, None))
 

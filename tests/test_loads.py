@@ -10,7 +10,17 @@ from quartermill.schemas import FACT_KEY, FACTS, FIGURES, REPLY_TABLES
 from quartermill.sources.inputs import DataFolder
 from tests.support import brute_force
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
-from tests.support.made_up import at, deliver, frame, metric_body, profile_body, quarter, write_tables
+from tests.support.made_up import (
+    SOUND_LINE,
+    TORN_LINES,
+    at,
+    deliver,
+    frame,
+    metric_body,
+    profile_body,
+    quarter,
+    write_tables,
+)
 
 
 def assert_holds_stored_and_added_rows(warehouse, data_dir: str, added_statement: str) -> None:
@@ -79,6 +89,36 @@ def test_the_batched_load_skips_finished_replies(spark, warehouse, tmp_path):
     assert warehouse.table("financial_metrics").last_commit() == commits
 
 
+def test_a_lower_id_that_lands_later_is_loaded_and_recorded_once(spark, warehouse, stopped_after, tmp_path):
+    first = (6, "A", at(), 200, metric_body(eps=[(quarter(0), 1)]))
+    deliver(tmp_path, "metric_responses", [first])
+    loads.load_new_replies(spark, str(tmp_path), warehouse.path)
+    late = (5, "B", at(), 200, metric_body(eps=[(quarter(0), 2), (quarter(1), 3), ("soon", 4)]))
+    deliver(tmp_path, "metric_responses", [first, late, late, (4, *first[1:]), (3, "A", at(), 429, None)])
+    with stopped_after("financial_metrics"):
+        loads.load_new_replies(spark, str(tmp_path), warehouse.path, batches=1)
+    loads.load_new_replies(spark, str(tmp_path), warehouse.path, batches=1)
+    assert tuples_of(warehouse.table("financial_metrics").read(), "symbol", "eps") == [("A", 1), ("B", 2), ("B", 3)]
+    assert tuples_of(loads.taken_replies(warehouse).read().drop("fetched_at")) == [
+        (3, "A", "rejected", 0, 0),
+        (4, "A", "nothing_new", 1, 0),
+        (5, "B", "loaded", 2, 2),
+        (6, "A", "loaded", 1, 1),
+    ]
+
+
+def test_torn_lines_are_quarantined_and_the_others_load(spark, warehouse, tmp_path):
+    profile = '{"name":"A Inc","branch":"Tools"}'
+    data_dir = write_tables(tmp_path, watchlist=[], profile_responses=[(1, "A", at(), 200, profile)])
+    (tmp_path / "metric_responses.jsonl").write_text("\n".join([TORN_LINES[0], SOUND_LINE, *TORN_LINES]))
+    for added in (1, 0):
+        report = loads.extract_and_load(spark, data_dir, warehouse.path, industry_key="branch")
+        assert tuples_of(report, "symbol", "new_records") == [("A", added)]
+    files, lines = zip(*tuples_of(warehouse.table("unreadable_lines").read()))
+    assert list(lines) == sorted(TORN_LINES) and files[0].endswith("metric_responses.jsonl")
+    assert tuples_of(warehouse.table("companies").read(), "sector") == [("Tools",)]
+
+
 def test_the_whole_run_survives_a_stop_at_every_stage(spark, awkward_dir, warehouse, stopped_after, tmp_path):
     for table in ("rejected_replies", "companies", "bad_periods", "financial_metrics", "forecast_chart"):
         with stopped_after(table):

@@ -9,16 +9,27 @@ from datetime import date
 import pytest
 
 from quartermill.operators import replies
+from quartermill.plans.replies import audit_profile_fields
 from quartermill.schemas import FIGURES, METRIC_KEYS, REPLIES
 from tests.support.awkward_tables import BROKEN_BODIES, ODD_METRIC_BODIES, ODD_PROFILE_BODIES
 from tests.support.comparison import tuples_of
-from tests.support.made_up import at, frame, metric_body
+from tests.support.made_up import at, frame, metric_body, write_tables
 
 SCALARS = ["null", "true", "0", "-7", "1.5", "1E-5", "1e400", "12345678901234567890123", "NaN", "-Infinity", "[]", "{}"]
 TEXTS = ['""', '"N/A"', '"1.5"', '"NaN"', '"2024"', '"[1]"', '"\\u00e9\\n"', '"2024-02-30"', '"2024-03-31\\n"']
 SPELLINGS_OF_ONE_DAY = ['"2024-03-01"', '"2024-3-01"', '"2024-03-1"', '"2024-3-1"']
 DATES = [*SPELLINGS_OF_ONE_DAY, '"2024-12-31"', '"0001-01-01"', '"2024\\u002d06-30"']
 
+# Bodies that a lenient reader would take for one JSON object, and sound ones that only look like those.
+_SOUND = '{"name":"X","series":{"quarterly":{"eps":[{"period":"2024-03-31","v":1}]}}}'
+DECEPTIVE_BODIES = [
+    *(_SOUND + rest for rest in ('],"more":[{"a":1}', ',"more":{}', ",1]", "}", " }", ',"body_seal":1}', " \r\n\t")),
+    *(_SOUND.replace(":1}", f":{value}}}") for value in ("+INF", "-INF", "INF", "+Infinity")),
+    *(_SOUND.replace(":1}", f":{value}}}") for value in ('"-INF"', '"\\" +Infinity"')),
+    *(_SOUND[:-1] + ending for ending in ("", ",}", ',"body_seal":1}', ',"mismatch":"x"}', ',"body_seal":1} {}')),
+    *(f"[{_SOUND}", f"\n {_SOUND}", "{ }"),
+]
+
 
 def _object(luck: random.Random, members: dict) -> str:
     """JSON text in which a member is sometimes missing, repeated or of a wrong type."""
@@ -50,13 +61,14 @@ def _metric_bodies() -> list[str | None]:
         return _object(luck, {"annual": metrics, "quarterly": metrics})
 
     made = (_object(luck, {"series": series}) for _ in range(2000))
-    return [*(_damaged(luck, body) for body in made), *ODD_METRIC_BODIES, *BROKEN_BODIES]
+    return [*(_damaged(luck, body) for body in made), *ODD_METRIC_BODIES, *BROKEN_BODIES, *DECEPTIVE_BODIES]
 
 
 def _profile_bodies() -> list[str | None]:
     luck = random.Random(2)
     members = dict.fromkeys(["name", "industry", "marketCapitalization", "NAME"], lambda: luck.choice(SCALARS + TEXTS))
-    return [*(_damaged(luck, _object(luck, members)) for _ in range(1000)), *ODD_PROFILE_BODIES, *BROKEN_BODIES]
+    made = (_damaged(luck, _object(luck, members)) for _ in range(1000))
+    return [*made, *ODD_PROFILE_BODIES, *BROKEN_BODIES, *DECEPTIVE_BODIES]
 
 
 METRIC_BODIES, PROFILE_BODIES = _metric_bodies(), _profile_bodies()
@@ -149,6 +161,30 @@ def test_profiles(spark):
     assert tuples_of(found, "response_id", "name", "sector", "market_cap") == expected
 
 
+@pytest.mark.parametrize("key", ["NAME", "name", "it's `odd`"])
+def test_the_industry_may_have_any_key(spark, key):
+    bodies = [*PROFILE_BODIES[:200], json.dumps({"name": "X", key: "Tools"})]
+    valid = [profile for profile in map(_parsed, bodies) if isinstance(profile, dict) and "name" in profile]
+    found = tuples_of(replies.profiles(replies.decode_profiles(_landed(spark, bodies), key)), "response_id", "sector")
+    assert [sector for _, sector in found] == [_text(profile.get(key)) for profile in valid]
+
+
+def test_the_audit_counts_every_field_by_type_and_warns_of_a_missing_one(spark, tmp_path, caplog):
+    def kind(value: object) -> int:
+        return 0 if value is None else 1 if isinstance(value, str) else 2 if _number(value) is not None else 3
+
+    rows = [(index, "A", at(index), 200, body) for index, body in enumerate(PROFILE_BODIES)]
+    objects = {at(index): _parsed(body) for index, *_, body in rows if isinstance(_parsed(body), dict)}
+    loaded, expected = {"name", "marketCapitalization", "branch"}, []
+    for field in sorted(loaded.union(*objects.values())):
+        kinds = {moment: kind(fields[field]) for moment, fields in objects.items() if field in fields}
+        counts = len(objects) - len(kinds), *map(list(kinds.values()).count, range(4))
+        expected.append((field, field in loaded, *counts, min(kinds, default=None), max(kinds, default=None)))
+    data_dir = write_tables(tmp_path, profile_responses=[*rows, *rows[:50], (-1, "A", at(), 500, '{"branch":1}')])
+    assert tuples_of(audit_profile_fields(spark, data_dir, industry_key="branch")) == expected
+    assert "'branch', which no reply has" in caplog.text
+
+
 def test_a_very_long_reply_is_taken_whole(spark):
     points = [(date.fromordinal(650_000 + day), day) for day in range(60_000)]
     body = metric_body(eps=points + points[:1], netMargin=points[::-1])

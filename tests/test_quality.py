@@ -1,15 +1,18 @@
 """The reports that guess at causes flag what they should and nothing else."""
 
-from quartermill.operators.quality import near_miss_symbols, rescaled_histories
+from quartermill.operators.quality import near_miss_symbols
+from quartermill.operators.share_splits import rescaled_histories
+from quartermill.plans.upkeep import repair_share_splits, suspected_share_splits
 from quartermill.schemas import FACTS, STAGED
 from tests.support.comparison import tuples_of
-from tests.support.made_up import at, frame, quarter
+from tests.support.made_up import at, frame, quarter, write_tables
 
 
 def test_only_case_and_blanks_make_a_near_miss(spark):
     companies = frame(spark, "symbol string", [("ABC",), ("DEF",), ("def",)])
-    listed = frame(spark, "symbol string", [("ABC",), ("abc",), ("abc",), ("DEF ",), ("def",), ("ABD",)])
+    listed = frame(spark, "symbol string", [("ABC",), ("abc",), ("abc",), ("DEF ",), ("def",), ("ABD",), ("ABC\t\r",)])
     assert tuples_of(near_miss_symbols({"list": listed}, companies)) == [
+        ("list", "ABC\t\r", "ABC", 1),
         ("list", "DEF ", "DEF", 1),
         ("list", "abc", "ABC", 2),
     ]
@@ -31,6 +34,50 @@ def test_a_split_rescales_sales_and_earnings_alike_over_several_quarters(spark):
             facts.append((len(facts), symbol, quarter(number), "quarterly", 10.0, 1.25, None, None))
             staged.append((len(staged), symbol, at(), quarter(number), "quarterly", sales, eps, None, None))
     assert tuples_of(rescaled_histories(frame(spark, FACTS, facts), frame(spark, STAGED, staged))) == [
-        ("MERGED", 0.1, 4, quarter(0), quarter(3)),
-        ("SPLIT", 2.0, 5, quarter(0), quarter(4)),
+        ("MERGED", 0.1, 4, quarter(0), quarter(3), at()),
+        ("SPLIT", 2.0, 5, quarter(0), quarter(4), at()),
     ]
+
+
+def test_every_usual_split_gives_one_row_with_its_true_factor(spark):
+    facts, staged, expected = [], [], []
+    for factor in (2, 3 / 2, 5 / 4, 20, 1 / 3, 1 / 8, 1 / 15, 1 / 30):
+        for earnings in (0.04, 2, -75):
+            for digits in (2, 12):
+                expected.append((symbol := f"{factor} {earnings} {digits}", factor, 8))
+                for number in range(8):
+                    figures = (43.217 + number * 1.713, earnings * (1 + number / 20))
+                    old, new = ([round(value / by, digits) for value in figures] for by in (1, factor))
+                    facts.append((len(facts), symbol, quarter(number), "quarterly", *old, None, None))
+                    staged.append((len(staged), symbol, at(), quarter(number), "quarterly", *new, None, None))
+    found = rescaled_histories(frame(spark, FACTS, facts), frame(spark, STAGED, staged))
+    assert tuples_of(found, "symbol", "factor", "quarters") == sorted(expected)
+
+
+def test_no_sample_symbol_is_reported_twice(spark, sample_root):
+    symbols = tuples_of(suspected_share_splits(spark, str(sample_root / "sf0.1")), "symbol")
+    assert len(symbols) == len(set(symbols)) > 0
+
+
+def test_a_repair_reaches_the_whole_history_once(spark, warehouse, stopped_after, tmp_path):
+    facts = [(n, "SPLIT", quarter(n), "quarterly", 10.0, 1.0, 0.1, 2.0) for n in range(7)]
+    facts += [(7, "SPLIT", quarter(3), "annual", 40.0, None, 0.1, 2.0), (8, "OTHER", *facts[0][2:]), (9, *facts[0][1:])]
+    staged = [(n, "SPLIT", at(days=9), quarter(n), "quarterly", 5.0, 0.5, None, 2.0) for n in (2, 3, 4, 5, 7, 7)]
+    staged += [(20, "SPLIT", at(), quarter(1), "quarterly", 11.0, 1.1, 0.1, 2.0)]
+    data_dir = write_tables(tmp_path, financial_metrics=facts, staged_metrics=staged)
+    with stopped_after("metrics_before_splits"):
+        repair_share_splits(spark, data_dir, warehouse.path)
+    repaired = repair_share_splits(spark, data_dir, warehouse.path)
+    assert set(tuples_of(repaired, "period", "sales_per_share", "eps", "net_margin", "factor", "action")) == {
+        *((quarter(n), 5, 0.5, 0.1, 2, "rescaled") for n in (0, 1)),
+        *((quarter(n), 5, 0.5, None, 2, "replaced") for n in (2, 3, 4, 5)),
+        (quarter(3), 20, None, 0.1, 2, "rescaled"),
+        (quarter(6), 10, 1, 0.1, 2, "unchanged"),
+        (quarter(7), 5, 0.5, None, 2, "inserted"),
+    }
+    written = tuples_of(warehouse.table("financial_metrics").read())
+    assert facts[8] in written and len({row[0] for row in written}) == len(written) == 10
+    assert repair_share_splits(spark, data_dir, warehouse.path).count() == 0
+    assert tuples_of(warehouse.table("financial_metrics").read()) == written
+    saved = warehouse.table("metrics_before_splits").read().drop("factor", "seen_at")
+    assert tuples_of(saved, "id") == [(n,) for n in (0, 1, 2, 3, 4, 5, 7, 9)]

@@ -13,7 +13,9 @@ from quartermill.plans.features import read_features
 from quartermill.schemas import COEFFICIENTS, TARGET
 from quartermill.sources.inputs import DataFolder
 from tests.support import brute_force
+from tests.support.awkward_tables import awkward_tables
 from tests.support.comparison import assert_same_rows, rows_of, tuples_of
+from tests.support.made_up import quarter, write_tables
 
 
 def _design(rows: list[dict]) -> np.ndarray:
@@ -90,3 +92,37 @@ def test_the_forest_scores_every_held_out_row_of_odd_series(spark, awkward_dir):
     expected = {(row["symbol"], row["period"]) for row in brute_force.holdout_forecasts(awkward_dir)}
     assert sorted((row["symbol"], row["period"]) for row in found) == sorted(expected)
     assert np.isfinite(brute_force.column(found, "forecast_eps")).all()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        shared_models.pooled_model,
+        shared_models.sector_models,
+        shared_models.robust_sector_models,
+        shared_models.growth_direction_classifier,
+        shared_models.nonlinear_growth_model,
+    ],
+)
+def test_an_overflowed_growth_rate_is_set_aside(spark, warehouse, tmp_path, job):
+    tiny = [(9000 + n, "TINY", quarter(n), "quarterly", 9 + n % 3, 1e-310 if n == 8 else 1, 0.1, 1) for n in range(24)]
+    data_dir = write_tables(tmp_path, companies=[], financial_metrics=awkward_tables()["financial_metrics"] + tiny)
+    found = rows_of(job(spark, data_dir, warehouse.path))
+    assert np.isfinite([value for row in found for value in row.values() if isinstance(value, float)]).all()
+    assert len(found) == (len(brute_force.pooled_splits(data_dir, False)[None][1]) if "period" in found[0] else 1)
+    set_aside = tuples_of(warehouse.table("unfittable_rows").read(), "symbol", "period", "reason")
+    assert set_aside == [("TINY", quarter(8), "not_finite"), ("TINY", quarter(9), "not_finite")]
+
+
+def test_a_classifier_that_has_not_converged_is_not_saved(spark, awkward_dir, warehouse):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        shared_models.growth_direction_classifier(spark, awkward_dir, warehouse.path, max_steps=2)
+    assert not warehouse.table("direction_model").exists()
+
+
+def test_the_forest_obeys_its_cap_and_repeats_over_more_tasks(spark, awkward_dir):
+    split = split_rows(read_features(spark, awkward_dir))
+    assert models.in_fixed_layout(split, ["symbol"], 10**6, models.ROWS_PER_TASK).rdd.getNumPartitions() == 20
+    forests = (models.growth_forest(split.repartition(parts), 1, 1 / 64, rows_per_task=60) for parts in (1, 3))
+    first, second = (tuples_of(models.forest_forecasts(split, forest), "predicted_growth") for forest in forests)
+    assert first == second and 0 < np.abs(first).max() <= 1 / 64

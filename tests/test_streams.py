@@ -10,7 +10,7 @@ from quartermill.streaming import features, monitoring, monitoring_sql, tables,
 from quartermill.streaming.arrivals import Pace
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparison import assert_matches_sql, tuples_of
-from tests.support.made_up import at, deliver, frame, profile_body, quarter, write_tables
+from tests.support.made_up import SOUND_LINE, TORN_LINES, at, deliver, frame, profile_body, quarter, write_tables
 
 STREAMS = {
     tables.stream_load_metrics: ("first_reported_metrics", tables_sql.FIRST_REPORTED_METRICS),
@@ -76,6 +76,44 @@ def test_a_late_refusal_unites_two_bursts(spark, warehouse, tmp_path):
     assert bursts_after((3, "A", at(120)), (1, "A", at(0))) == [(at(0), at(240), 3, 2)]
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "written"),
+    [
+        (tables.stream_load_metrics, "metric_responses", ["first_reported_metrics"]),
+        (features.stream_features, "staged_metrics", ["feature_series", "streamed_features"]),
+    ],
+)
+def test_a_batch_of_repeats_writes_no_row(spark, warehouse, tmp_path, job, source, written):
+    rows, sizes = awkward_tables(), []
+    data_dir = write_tables(tmp_path, financial_metrics=rows["financial_metrics"])
+    for delivery in (rows[source], [*rows[source], *((row[0] + 10**6, *row[1:]) for row in rows[source])]):
+        deliver(tmp_path, source, delivery)
+        job(spark, data_dir, warehouse.path)
+        sizes.append([warehouse.table(name).read().count() for name in written])
+    assert sizes[0] == sizes[1]
+
+
+@pytest.mark.parametrize("job", [monitoring.stream_fetch_health, monitoring.stream_rate_limit_bursts])
+def test_a_late_reply_rewrites_one_row(spark, warehouse, tmp_path, job):
+    name, statement = STREAMS[job]
+    deliver(tmp_path, "metric_responses", [(1, "A", at(), 429, None)])
+    deliver(tmp_path, "profile_responses", [(day, "A", at(days=day * 2), 429, None) for day in range(100)])
+    job(spark, str(tmp_path), warehouse.path)
+    before = warehouse.table(name).last_commit()
+    deliver(tmp_path, "profile_responses", [(100, "B", at(30), 429, None)])
+    assert_matches_sql(job(spark, str(tmp_path), warehouse.path), statement, str(tmp_path))
+    assert warehouse.table(name).read(after_commit=before).count() == 1
+
+
+@pytest.mark.parametrize("job", [tables.stream_load_metrics, monitoring.stream_fetch_health])
+def test_torn_lines_do_not_stop_a_stream(spark, warehouse, tmp_path, job):
+    deliver(tmp_path, "profile_responses", [])
+    (tmp_path / "metric_responses.jsonl").mkdir()
+    (tmp_path / "metric_responses.jsonl" / "0.json").write_text("\n".join([SOUND_LINE, *TORN_LINES]))
+    assert job(spark, str(tmp_path), warehouse.path).count() == 1
+    assert [line for _, line in tuples_of(warehouse.table("unreadable_lines").read())] == sorted(TORN_LINES)
+
+
 def test_a_forecast_gets_its_actual_and_is_withdrawn_by_a_late_quarter(spark, warehouse, tmp_path):
     def forecasts_after(record_id: int, period) -> list[tuple]:
         deliver(tmp_path, "staged_metrics", [(record_id, "CLEAN11", at(), period, "quarterly", 9.0, 1.25, 0.1, 1.0)])

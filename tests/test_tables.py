@@ -38,14 +38,18 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples_of(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_a_keyed_table_updates_withdraws_and_folds_its_commits(spark, warehouse):
-    schema = "name string, amount double"
-    table = KeyedTable(spark, f"{warehouse.path}/amounts", schema, ["name"], max_commits=3)
-    table.upsert(frame(spark, schema, [("a", 1.0), ("b", 1.0), ("c", 1.0)]))
+def test_a_keyed_table_updates_withdraws_and_folds_only_its_additions(spark, warehouse):
+    schema, log = "name string, amount double", warehouse.table("amounts")
+    table = KeyedTable(spark, log.path, schema, ["name"], max_commits=2)
+    table.upsert(frame(spark, schema, [("a", 1.0), ("b", 1.0), ("c", 1.0), ("e", 1.0)]))
     for rows in ([("a", None), ("b", -1.0), ("c", -1.0)], [("d", 2.0)], [("c", 3.0)]):
         table.upsert(frame(spark, schema, rows), withdraw_if="amount <=> -1")
-    assert tuples_of(table.read()) == [("a", None), ("c", 3), ("d", 2)]
-    assert len(warehouse.table("amounts").folders()) == 2
+    expected = [("a", None), ("c", 3), ("d", 2), ("e", 1)]
+    assert tuples_of(table.read()) == expected
+    assert [folder.rpartition("-")[2] for folder in log.folders()] == ["snapshot", "fold", "addition"]
+    assert ("e",) not in tuples_of(log.read(after_commit=1), "name")
+    table.compact()
+    assert tuples_of(table.read()) == expected and len(log.folders()) == 1
 
 
 def test_compacting_leaves_the_same_rows_in_one_folder(spark, warehouse):
