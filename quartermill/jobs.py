@@ -1,7 +1,18 @@
 """Every job that the command line offers, in the order in which data flows through them."""
 
 from quartermill import catalog
-from quartermill.plans import exploration, features, fetching, forecasts, history, loads, replies, shared_models, upkeep
+from quartermill.plans import (
+    exploration,
+    features,
+    fetching,
+    forecasts,
+    history,
+    loads,
+    model_upkeep,
+    replies,
+    shared_models,
+    upkeep,
+)
 from quartermill.streaming import features as streamed_features
 from quartermill.streaming import monitoring
 from quartermill.streaming import tables as streamed_tables
@@ -11,6 +22,7 @@ _FUNCTIONS = (
     fetching.refetch_worklist,
     fetching.retry_chains,
     replies.parse_company_profiles,
+    replies.audit_profile_fields,
     replies.list_metric_keys,
     replies.flatten_metric_series,
     replies.pivot_quarterly_series,
@@ -34,6 +46,7 @@ _FUNCTIONS = (
     upkeep.reconcile_annual_eps,
     upkeep.mistyped_symbols,
     upkeep.suspected_share_splits,
+    upkeep.repair_share_splits,
     history.company_history,
     history.metric_revision_history,
     history.ignored_restatements,
@@ -68,6 +81,7 @@ _FUNCTIONS = (
     forecasts.stationarity_series,
     forecasts.holdout_forecasts,
     forecasts.draw_charts,
+    forecasts.export_chart_files,
     forecasts.residual_diagnostics,
     forecasts.bootstrap_verdict_confidence,
     forecasts.sector_scorecard,
@@ -87,6 +101,10 @@ _FUNCTIONS = (
     shared_models.nonlinear_growth_model,
     shared_models.peer_clusters,
     shared_models.approx_nearest_peers,
+    model_upkeep.feature_drift,
+    model_upkeep.retrain_and_promote,
+    model_upkeep.forecast_intervals,
+    model_upkeep.point_in_time_backtest,
     streamed_tables.stream_load_metrics,
     streamed_tables.stream_company_profiles,
     streamed_tables.stream_upsert_metrics,
