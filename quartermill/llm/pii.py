@@ -53,7 +53,8 @@ class SpanModel:
         counts = -(-lengths // STRIDE)
         slots = ragged.offsets_of(counts * STRIDE + 2 * MARGIN)
         padded = np.full(slots[-1] + STRIDE, tagger.PADDING, np.uint8)
-        padded[ragged.ranges(slots[:-1] + MARGIN, lengths)] = tagger.SYMBOLS.take(points, mode="clip")
+        for start, symbols in zip(slots + MARGIN, np.split(tagger.symbols_of(points), offsets[1:-1])):
+            padded[start : start + len(symbols)] = symbols
         starts = np.repeat(slots[:-1], counts) + ragged.ranges(0, counts) * STRIDE
         windows = sliding_window_view(padded, STRIDE + 2 * MARGIN)
 
@@ -168,7 +169,7 @@ def _masked(text: str, spans: list[Span]) -> str:
 def _tagged_windows(text: str, spans: list[dict], kinds: Sequence[str]) -> np.ndarray:
     """Symbols and tags of a text, each cut into training windows."""
     filled = text + chr(tagger.PADDING) * (-len(text) % EXAMPLE_LENGTH)
-    symbols = tagger.SYMBOLS.take(np.frombuffer(filled.encode("utf-32-le"), np.uint32), mode="clip")
+    symbols = tagger.symbols_of(np.frombuffer(filled.encode("utf-32-le"), np.uint32))
     tags = np.zeros(len(filled), np.int16)
     for span in spans:
         if span["kind"] in kinds and None not in (span["start"], span["end"]):

@@ -9,6 +9,7 @@ that cannot be added; there the edge wins that can follow the path's last piece,
 import re
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,15 @@ from quartermill.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, Neigh
 # What a unigram model charges for an unknown character, beyond its rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
-# Starts, ends and piece ids of the edges that end at the same position of their words, position by position.
-Edges = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Words are relaxed in step up to this position. Too few are longer for arrays to pay off, so those go on edge by edge.
+_POSITIONS_IN_STEP = 64
+
+
+class Lattice(NamedTuple):
+    """Start, end and piece id of all edges, ordered by the position in its word at which each ends."""
+
+    steps: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    rest: Iterator[tuple[int, int, int]]
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
@@ -108,7 +116,7 @@ class Encoder:
         codes[offsets[1:] - 1] = 0
         last_pieces = np.full(len(codes), self.unknown, np.int32)
         relax = self._relax_by_neighbours if self.model.is_bpe else self._relax_by_score
-        relax(self._edges(codes, offsets), last_pieces)
+        relax(self._lattice(codes, offsets), last_pieces)
         ends = self._path_ends(last_pieces, offsets)
         ends, ids = self._spell_out_unknown(ends, last_pieces[ends], characters)
         return ragged.as_lists(ids, np.searchsorted(ends, offsets))
@@ -122,7 +130,7 @@ class Encoder:
         counts = np.searchsorted(suffixes, self.last_suffixes, "right", suffix_array) - first
         return suffix_array.astype(np.int32).take(ragged.ranges(first, counts)), np.repeat(self.shortest_first, counts)
 
-    def _edges(self, codes: np.ndarray, offsets: np.ndarray) -> Edges:
+    def _lattice(self, codes: np.ndarray, offsets: np.ndarray) -> Lattice:
         starts, ids = self._occurrences(codes)
         covered = np.concatenate([starts[self.lengths.take(ids) == 1], offsets[1:] - 1])
         unmatched = np.delete(np.arange(len(codes), dtype=np.int32), covered)
@@ -130,29 +138,39 @@ class Encoder:
         ids = np.concatenate([np.full(len(unmatched), self.unknown, np.int32), ids])
         ends, sizes = starts + self.lengths.take(ids), np.diff(offsets)
         positions = ragged.ranges(0, sizes).astype(np.min_scalar_type(sizes.max(initial=0))).take(ends)
-        order = np.argsort(positions, kind="stable")
-        for low, high in pairwise(ragged.offsets_of(np.bincount(positions))):
-            yield starts.take(order[low:high]), ends.take(order[low:high]), ids.take(order[low:high])
-
-    def _relax_by_neighbours(self, edges: Edges, last_pieces: np.ndarray) -> None:
+        bounds = np.cumsum(np.bincount(positions)[:_POSITIONS_IN_STEP])
+        *steps, rest = np.split(np.argsort(positions, kind="stable"), bounds)
+        return Lattice(
+            ((starts.take(step), ends.take(step), ids.take(step)) for step in steps),
+            zip(*(memoryview(values.take(rest)) for values in (starts, ends, ids))),
+        )
+
+    def _relax_by_neighbours(self, lattice: Lattice, last_pieces: np.ndarray) -> None:
         """Note at each position the last piece of the BPE encoding of its word up to there."""
-        for starts, ends, ids in edges:
+        for starts, ends, ids in lattice.steps:
             pairs = pa.array(last_pieces[starts].astype(np.int64) << 32 | ids).dictionary_encode()
             answers = map(self.neighbours.__getitem__, pairs.dictionary.to_numpy().tolist())
             wins = np.fromiter(answers, bool)[pairs.indices.to_numpy()]
             last_pieces[ends[wins]] = ids[wins]
+        for start, end, piece in lattice.rest:
+            if self.neighbours[last_pieces.item(start) << 32 | piece]:
+                last_pieces[end] = piece
 
-    def _relax_by_score(self, edges: Edges, last_pieces: np.ndarray) -> None:
+    def _relax_by_score(self, lattice: Lattice, last_pieces: np.ndarray) -> None:
         """Note at each position the last piece of the best-scoring path to it; the longer piece on a tie."""
         scores = np.array(self.model.scores)
         scores[self.unknown] = scores[self.shortest_first].min() - _UNKNOWN_PENALTY
         best = np.zeros(len(last_pieces))
-        for starts, ends, ids in edges:
+        for starts, ends, ids in lattice.steps:
             offers = best[starts] + scores[ids]
             best[ends] = -np.inf
             np.maximum.at(best, ends, offers)
             wins = offers == best[ends]
             last_pieces[ends[wins]] = ids[wins]
+        reached = np.zeros(len(best), bool)
+        for start, end, piece in lattice.rest:
+            if (offer := best[start] + scores[piece]) >= best[end] or not reached[end]:
+                best[end], last_pieces[end], reached[end] = offer, piece, True
 
     def _path_ends(self, last_pieces: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the chosen pieces end, found by walking back from the end of every word."""

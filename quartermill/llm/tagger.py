@@ -25,6 +25,10 @@ class Network(NamedTuple):
     transitions: np.ndarray  # from tag, to tag
 
 
+def symbols_of(code_points: np.ndarray) -> np.ndarray:
+    return SYMBOLS[np.minimum(code_points, len(SYMBOLS) - 1)]
+
+
 def best_tags(network: Network, symbols: np.ndarray) -> np.ndarray:
     """The highest-scoring tag sequence of each window, by Viterbi's algorithm."""
     emissions, transitions = _emissions(network, _states(network, symbols)), network.transitions
