@@ -21,6 +21,7 @@ def written_as_files(chart: Chart, rows: DataFrame, name: str, folder_uri: str)
 
     Every action on the result writes the files anew, with the same content, so a task can safely be run again.
     """
+    look = chart.title, list(chart.labels.values()), chart.is_scatter
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder_uri)
@@ -31,7 +32,7 @@ def written_as_files(chart: Chart, rows: DataFrame, name: str, folder_uri: str)
                 system.create_dir(f"{root}/{folder}")
                 paths.append(f"{folder}/{name}.png")
                 with system.open_output_stream(f"{root}/{paths[-1]}") as file:
-                    sizes.append(file.write(_painted(chart, layout)))
+                    sizes.append(file.write(_painted(layout, *look)))
             yield pa.record_batch({column: batch[column] for column in _SUMMARY} | {"path": paths, "file_bytes": sizes})
 
     layouts = chart.layouts(rows).selectExpr("*", f"'{name}' AS chart", "bigint(size(flatten(lines))) AS points")
@@ -39,22 +40,22 @@ def written_as_files(chart: Chart, rows: DataFrame, name: str, folder_uri: str)
     return layouts.mapInArrow(write, described.toNullable())
 
 
-def _painted(chart: Chart, layout: dict) -> bytes:
+def _painted(layout: dict, title: str, labels: list[str], is_scatter: bool) -> bytes:
     sheet, right, bottom = Sheet(800, 400), LEFT + WIDTH, TOP + HEIGHT
-    sheet.caption(LEFT, 16, f"{layout['symbol'][:40]}: {chart.title}")
+    sheet.caption(LEFT, 16, f"{layout['symbol'][:40]}: {title}")
     sheet.caption(LEFT, bottom + 14, str(layout["first_period"]))
     sheet.caption(right - 10 * CHARACTER_WIDTH, bottom + 14, str(layout["last_period"]))
     for height, end in ((TOP, "high"), (bottom, "low")):
         sheet.caption(0, height - 5, f"{layout[end]:>9.3g}")
     sheet.line([LEFT, LEFT, right], [TOP, bottom, bottom], "#cccccc", 1)
     sheet.line([LEFT, right], [layout["zero_height"]] * 2, "#888888", 1)
-    for index, (label, points, (colour, dashes)) in enumerate(zip(chart.labels.values(), layout["lines"], STYLES)):
+    for index, (label, points, (colour, dashes)) in enumerate(zip(labels, layout["lines"], STYLES)):
         xs, ys = [point["x"] for point in points], [point["y"] for point in points]
-        if chart.is_scatter:
+        if is_scatter:
             sheet.dots(xs, ys, colour, 7)
         elif points:
             sheet.line(xs, ys, colour, 2, dashes)
-        if len(chart.labels) > 1:
+        if len(labels) > 1:
             sheet.line([LEFT + 150 * index, LEFT + 150 * index + 28], [46, 46], colour, 2, dashes)
             sheet.caption(LEFT + 150 * index + 36, 41, label)
     return sheet.as_png()

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.expressions import array_of, listed, named, record
 from quartermill.functions.numbers import finite
-from quartermill.functions.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Colour and dash pattern of the first, second and third line. They stay apart without colour vision too.
 STYLES = (("#0072b2", ()), ("#d55e00", (8, 4)), ("#009e73", (2, 3)))

@@ -7,6 +7,7 @@ A JSON line that is torn or no row of its table stops nothing, and is kept in ``
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,10 @@ from quartermill.schemas import (
     FIGURES,
     INDUSTRY_KEY,
     QUARTERLY,
-    REPLY_TABLES,
     STAGED,
     TAKEN_REPLIES,
 )
-from quartermill.sources.inputs import DataFolder, spread
+from quartermill.sources.inputs import DataFolder, readable, spread, unreadable
 from quartermill.sources.scratch import cached, materialize
 from quartermill.sources.tables import Table
 from quartermill.sources.warehouse import Warehouse
@@ -59,10 +59,10 @@ def extract_and_load(
     warehouse = Warehouse(spark, warehouse_dir)
     watchlist = data.watchlist()
     companies, facts = warehouse.adopt("companies", data), warehouse.adopt("financial_metrics", data)
-    warehouse.quarantine_lines(landing.unreadable_lines(*REPLY_TABLES.values()))
+    profile_lines, metric_lines = landing.scan("profile_responses"), spread(landing.scan("metric_responses"))
     with (
-        cached(decode_profiles(landing.profile_replies(), industry_key)) as decoded_profiles,
-        cached(decode_offers(spread(landing.metric_replies()))) as decoded_metrics,
+        _decoded_once(decode_profiles(profile_lines, industry_key), warehouse) as decoded_profiles,
+        _decoded_once(decode_offers(metric_lines), warehouse) as decoded_metrics,
         cached(_checked_offers(facts, decoded_metrics, QUARTERLY)) as offered,
     ):
         added_companies = insert_companies(warehouse, companies, decoded_profiles)
@@ -82,8 +82,7 @@ def load_companies(
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     companies = warehouse.adopt("companies", data)
     stored = companies.read()
-    warehouse.quarantine_lines(data.unreadable_lines("profile_responses"))
-    with cached(decode_profiles(data.profile_replies(), industry_key)) as decoded:
+    with _decoded_once(decode_profiles(data.scan("profile_responses"), industry_key), warehouse) as decoded:
         added = insert_companies(warehouse, companies, decoded)
     return stored.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
 
@@ -96,7 +95,7 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, warehouse_dir: st
     """
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", data)
-    with cached(decode_offers(spread(_metric_replies(data, warehouse)))) as decoded:
+    with _decoded_once(decode_offers(spread(data.scan("metric_responses"))), warehouse) as decoded:
         quarantine_metrics(warehouse, decoded)
         return insert_facts(facts, _checked_offers(facts, decoded, QUARTERLY)).select(*FACT_KEY, *FIGURES)
 
@@ -105,7 +104,8 @@ def load_annual_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Add the years in the metric replies that are not stored yet, and return them."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", data)
-    with cached(decode_offers(spread(_metric_replies(data, warehouse)), ANNUAL).drop("body")) as decoded:
+    years = decode_offers(spread(data.scan("metric_responses")), ANNUAL).drop("body")
+    with _decoded_once(years, warehouse) as decoded:
         return insert_facts(facts, _checked_offers(facts, decoded, ANNUAL)).select(*FACT_KEY, *FIGURES)
 
 
@@ -134,7 +134,8 @@ def load_new_replies(
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     facts = warehouse.adopt("financial_metrics", data)
     before = facts.last_commit()
-    for _ in load_in_batches(warehouse, facts, _metric_replies(data, warehouse), batches):
+    warehouse.quarantine_lines(data.unreadable_lines("metric_responses"))
+    for _ in load_in_batches(warehouse, facts, data.metric_replies(), batches):
         pass
     return facts.read(after_commit=before).select(*FACT_KEY, *FIGURES)
 
@@ -208,9 +209,12 @@ def insert_facts(facts: Table, offered: DataFrame, highest_id: int | None = None
     return facts.append(with_new_ids(absent, highest(facts.read(), "id") if highest_id is None else highest_id))
 
 
-def _metric_replies(data: DataFolder, warehouse: Warehouse) -> DataFrame:
-    warehouse.quarantine_lines(data.unreadable_lines("metric_responses"))
-    return data.metric_replies()
+@contextmanager
+def _decoded_once(decoded_scan: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """Cache decoded replies for a load's writes. Unreadable lines come out of the same pass and go to quarantine."""
+    with cached(decoded_scan):
+        warehouse.quarantine_lines(unreadable(decoded_scan))
+        yield readable(decoded_scan)
 
 
 def _checked_offers(facts: Table, decoded_offers: DataFrame, period_type: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the input tables of a data folder, always with their declared schemas."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -39,19 +40,19 @@ class DataFolder:
         return bool(self.deliveries(name)) or self._written(name).exists()
 
     def read(self, name: str) -> DataFrame:
+        return readable(self.scan(name))
+
+    def scan(self, name: str) -> DataFrame:
+        """A table's rows together with its unreadable lines, for jobs that deal with both in one pass."""
         if self._written(name).exists():
             return self._written(name).read()
         if deliveries := self.deliveries(name):
-            return reduce(DataFrame.union, (self.read_delivery(name, *delivery) for delivery in deliveries))
+            return united([scan(self.spark.read, name, *delivery) for delivery in deliveries])
         raise FileNotFoundError(f"{self.path} holds no table {name}")
 
-    def read_delivery(self, name: str, path: str, file_format: str) -> DataFrame:
-        return readable(scan(self.spark.read, name, path, file_format))
-
     def unreadable_lines(self, *names: str) -> list[DataFrame]:
         """The lines that reading these tables skips, for each of them that is delivered as JSON lines."""
-        scans = (scan(self.spark.read, name, *delivery) for name in names for delivery in self.deliveries(name))
-        return [lines for scanned in scans for lines in unreadable(scanned)]
+        return [lines for name in names for lines in unreadable(self.scan(name))]
 
     def facts(self) -> DataFrame:
         return self.read("financial_metrics")
@@ -90,6 +91,10 @@ def scan(reader: DataFrameReader | DataStreamReader, name: str, path: str, file_
     return lines.selectExpr(*columns, f"if({is_sound}, NULL, {finding}) AS {UNREADABLE}")
 
 
+def united(scans: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
 def readable(scanned: DataFrame) -> DataFrame:
     return scanned.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE) if UNREADABLE in scanned.columns else scanned
 

@@ -71,6 +71,7 @@ class Table:
     def append_absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, and return those."""
         if self.exists():
+            self.fold(lambda additions: additions, MAX_COMMITS)
             rows = rows.join(self.read(), list(key), "left_anti").selectExpr(*rows.columns)
         return self.append(rows)
 

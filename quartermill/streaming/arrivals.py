@@ -3,12 +3,11 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from quartermill.sources import files
-from quartermill.sources.inputs import DataFolder, readable, scan, unreadable
+from quartermill.sources.inputs import DataFolder, readable, scan, united, unreadable
 from quartermill.sources.warehouse import Warehouse
 
 # Small row groups let all cores share a batch of only a few files.
@@ -59,10 +58,6 @@ def open_stream(
     return united(streams).drop(*without)
 
 
-def united(streams: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-
-
 def run(stream: DataFrame, handle: Callable[[DataFrame], None], warehouse: Warehouse, job: str, pace: Pace) -> None:
     """Feed each batch of an ``open_stream`` to ``handle``, resuming from the job's checkpoint in the warehouse.
 

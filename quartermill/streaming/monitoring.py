@@ -20,11 +20,11 @@ from quartermill.operators.fetch_log import (
     refusal_bursts,
 )
 from quartermill.schemas import RATE_LIMITED, REPLY_TABLES
-from quartermill.sources.inputs import DataFolder
+from quartermill.sources.inputs import DataFolder, united
 from quartermill.sources.scratch import materialize
 from quartermill.sources.tables import KeyedTable, MergedTable
 from quartermill.sources.warehouse import Warehouse
-from quartermill.streaming.arrivals import Pace, open_stream, run, united
+from quartermill.streaming.arrivals import Pace, open_stream, run
 
 _DAY = timedelta(days=1)
 
