@@ -1,11 +1,11 @@
 """Naming, adding and computing columns without disturbing the caller's own."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from quartermill.llm.ragged import batches
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
@@ -61,13 +63,20 @@ def batch_function(kernel: Kernel, fields: str, batch_size: int = 4 << 20) -> Ca
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
-    def as_struct(results: Sequence) -> pa.StructArray:
-        arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
-        pa.default_memory_pool().release_unused()
-        return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
-
-    def in_batches(values: pa.Array) -> pa.Array:
-        parts = [as_struct(kernel(batch)) for batch in batches(values, batch_size)]
-        return pa.chunked_array(parts, pa.struct(arrow_fields)).combine_chunks()
+    def in_batches(received: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in received:
+            for results in map(kernel, batches(values, batch_size)):
+                arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_fields, strict=True)]
+                pa.default_memory_pool().release_unused()
+                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     return F.arrow_udf(in_batches, schema)
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Have the session send Python about one kernel batch at a time, unless it has a limit of its own.
+
+    With Spark's default of 64 MB, the buffers on both sides take more memory outside the heap than the work itself.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, "4000000")

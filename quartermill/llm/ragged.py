@@ -23,7 +23,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``start, start + 1, ...`` of the given lengths, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    runs = np.arange(offsets[-1])
+    runs += np.repeat(starts - offsets[:-1], lengths)
+    return runs
 
 
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
