@@ -4,11 +4,11 @@ Every stage takes the session, the documents that the stage before it kept, and
 trained. All but the last return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm import mixing, pii, quality, queries, sentence_pieces
-from quartermill.llm.columns import column, text_of
+from quartermill.llm.columns import column, use_small_transfers
 from quartermill.llm.near_duplicates import drop_near_duplicates
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.scratch import materialize
@@ -16,17 +16,20 @@ from quartermill.sources.scratch import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    use_small_transfers(spark)
     scored = quality.score_quality(_packed(spread(docs), "text"), queries.quality_model(spark, sf_dir))
     return scored.where("predicted = 1").select(_unpacked(docs, "text"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share at least 80% of their five-word shingles."""
+    use_small_transfers(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and correct ``n_chars``. Documents without any stay exactly as they are."""
+    use_small_transfers(spark)
     masked = pii.mask_personal_data(_packed(docs, "text", "n_chars"), queries.personal_data_model(spark, sf_dir))
     changed = F.col("n_masked") > 0
     text = F.when(changed, F.col("masked")).otherwise(F.col("text"))
@@ -42,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into SentencePiece ids, and say whether decoding them gives it back."""
+    use_small_transfers(spark)
     encoded = sentence_pieces.encode_and_verify(docs, queries.piece_model())
     return encoded.select("doc_id", "lang", "source", "n_pieces", "piece_ids", "round_trip")
 
@@ -68,5 +72,5 @@ def _packed(docs: DataFrame, *used: str) -> DataFrame:
     return docs.select(*used, F.struct(*(column(name) for name in docs.columns if name not in used)).alias("others"))
 
 
-def _unpacked(docs: DataFrame, *used: str) -> list:
+def _unpacked(docs: DataFrame, *used: str) -> list[Column]:
     return [F.col(name) if name in used else F.col("others")[name].alias(name) for name in docs.columns]
