@@ -78,15 +78,15 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     """Links that connect the distinct sets just as all their verified candidate pairs would."""
     postings = originals.select("id", F.col("id").alias("group"), F.explode("bands").alias("key"))
     members = materialize(_contested(postings), "bucket-members")
-    candidates = lookup(texts, members.select("id").distinct(), ["id"]).distinct()
-    sets = candidates.select("id", minhash.shingle_set(F.col("text"), similarity).alias("shingles"))
+    candidates = lookup(texts, _roles(members), ["id"]).distinct()
+    sets = candidates.withColumn("shingles", minhash.shingle_set(F.col("text"), similarity)).drop("text")
     sets = materialize(sets, "shingle-sets")
 
-    groups = connected_components(_leader_links(members, sets, similarity))
+    groups = connected_components(_leader_links(sets, similarity))
     regrouped = members.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("group"), "key")
     unsettled = materialize(_contested(regrouped), "unsettled-members")
-    suspects = _with_enough_in_common(sets.join(unsettled.select("id", "group").distinct(), "id"), similarity)
-    suspects = materialize(suspects, "suspects")
+    in_question = lookup(sets.select("id", "shingles"), unsettled.select("id", "group").distinct(), ["id"])
+    suspects = materialize(_with_enough_in_common(materialize(in_question, "unsettled-sets"), similarity), "suspects")
     links = groups.toDF("a", "b")
     if suspects.isEmpty():
         return links
@@ -102,9 +102,16 @@ def _contested(holdings: DataFrame) -> DataFrame:
     return lookup(holdings.drop("leader"), holders.where("leader < last").drop("last"), ["key"])
 
 
-def _leader_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    followers = members.where("id != leader").groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader"))
-    pairs = salted_join(sets.join(followers, "id"), sets.toDF("leader", "leading"), ["leader"])
+def _roles(members: DataFrame) -> DataFrame:
+    """For each text that shares a bucket: its most frequent other ``leader``, if any, and whether it ``leads``."""
+    other = F.nullif(F.col("leader"), F.col("id"))
+    leader, leads = F.mode(other, deterministic=True).alias("leader"), F.bool_or(other.isNull()).alias("leads")
+    return members.groupBy("id").agg(leader, leads)
+
+
+def _leader_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    leaders = sets.where("leads").selectExpr("id AS leader", "shingles AS leading")
+    pairs = salted_join(sets.dropna(subset="leader"), leaders, ["leader"])
     shared = F.size(F.array_intersect("shingles", "leading")).cast("long")
     sizes = with_fields(pairs, F.struct(shared.alias("shared"), (F.size("shingles") + F.size("leading")).alias("both")))
     linked = sizes.where(similarity.holds(F.col("shared"), F.col("both") - F.col("shared")))
@@ -113,9 +120,10 @@ def _leader_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 def _with_enough_in_common(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that could have a near duplicate in another group, given how many of their shingles occur in any."""
-    holdings = sets.select("id", "group", F.explode("shingles").alias("key"))
-    in_common = _contested(holdings).groupBy("id").count()
-    return sets.join(in_common, "id").where(similarity.holds(F.col("count"), F.size("shingles").cast("long")))
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    holdings = sized.select("id", "group", "size", F.explode("shingles").alias("key"))
+    in_common = _contested(holdings).groupBy("id", "size").count()
+    return lookup(sets, in_common.where(similarity.holds(F.col("count"), F.col("size"))), ["id"], "left_semi")
 
 
 def _tile_links(clustered: DataFrame, similarity: Similarity) -> DataFrame:
