@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm import ragged
 from quartermill.llm.columns import batch_function, column, with_fields
-from quartermill.llm.skew import lookup
+from quartermill.llm.skew import lookup, lowest_draws
 from quartermill.sources.scratch import materialize
 
 # A sampled pivot at a higher cosine than this to an earlier one adds nothing to the orders.
@@ -229,7 +229,7 @@ def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int, purpose: str) -> pa.Table:
-    return rows.select("id", "vector").orderBy(F.xxhash64("id", F.lit(purpose))).limit(size).toArrow()
+    return lowest_draws(rows.select("id", "vector"), F.xxhash64("id", F.lit(purpose)), size).toArrow()
 
 
 def _nearest_first(found: DataFrame, k: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.columns import batch_function, text_of, with_fields
 from quartermill.llm.pii_patterns import SPANS, Span, pattern_spans
+from quartermill.llm.skew import lowest_draws
 from quartermill.sources.scratch import materialize
 
 EXAMPLE_LENGTH = 80
@@ -50,8 +51,9 @@ def planted_examples(docs: DataFrame, count: int = 8_000, text_col: str = "text"
     """
     text = text_of(text_col)
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXAMPLE_LENGTH, F.lit(1))) + 1
-    excerpts = docs.select(F.substring(text, start.cast("int"), EXAMPLE_LENGTH).alias("excerpt")).where("excerpt != ''")
-    excerpts = materialize(excerpts.orderBy(F.xxhash64("excerpt")).limit(count).distinct(), "excerpts")
+    excerpt = F.struct(F.substring(text, start.cast("int"), EXAMPLE_LENGTH).alias("excerpt"))
+    excerpts = with_fields(docs, excerpt).select("excerpt").where("excerpt != ''")
+    excerpts = materialize(lowest_draws(excerpts, F.xxhash64("excerpt"), count, docs.count()), "excerpts")
     variants = math.ceil(count / max(excerpts.count(), 1))
 
     def plant_in_all(batch: pa.Array) -> list[list]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quartermill.llm import ragged
 from quartermill.llm.columns import batch_function, column, text_of, with_fields
 from quartermill.llm.ngrams import character_ngrams, top_bits, word_hashes
+from quartermill.llm.skew import lowest_draws
 from quartermill.sources.scratch import materialize
 
 NGRAM_SIZES = (2, 3, 4)
@@ -69,14 +70,9 @@ def fit_quality_model(
     """
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("label"))
-    chosen = (
-        marks.where(F.col("label").isin(0, 1))
-        .groupBy("id")
-        .agg(F.avg("label").alias("label"))
-        .join(texts.select("id").distinct(), "id")
-        .orderBy(F.xxhash64("id", F.lit(training.seed)), "id")
-        .limit(training.max_examples)
-    )
+    known = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
+    known = materialize(known.join(texts.select("id").distinct(), "id"), "known-labels")
+    chosen = lowest_draws(known, F.xxhash64("id", F.lit(training.seed)), training.max_examples)
     bags = batch_function(_feature_bags, "buckets array<int>, shares array<float>")
     examples = (
         texts.join(F.broadcast(chosen), "id")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.llm import chat, language, mixing, permutation_index, pii, quality, sentence_pieces, token_counts
-from quartermill.llm.columns import text_of
 from quartermill.llm.minhash import Similarity
 from quartermill.llm.near_duplicates import near_duplicate_groups
 from quartermill.llm.piece_model import PieceModel, read_piece_model

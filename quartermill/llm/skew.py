@@ -1,8 +1,8 @@
-"""Joins and running totals that stay spread over the cluster when one key holds a large share of the rows."""
+"""Joins, running totals and samples that overload no task, however many rows there are and whatever their keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.llm.columns import private_name
@@ -56,3 +56,13 @@ def totals_before(rows: DataFrame, group: str, steps: Sequence[str]) -> DataFram
         return within
     coarser = totals_before(cells, group, steps[:-1]).select(*parent, F.col("before").alias("earlier"))
     return within.join(coarser, parent).withColumn("before", F.col("before") + F.col("earlier")).drop("earlier")
+
+
+def lowest_draws(rows: DataFrame, draw: Column, count: int, population: int | None = None) -> DataFrame:
+    """A sample of at most ``count`` distinct rows: those with the lowest values of a 64-bit hash.
+
+    Sorting with a limit alone would send that many rows from every task to a single one. So the rows are first thinned
+    by their hash to a few times the sample, for which they are counted unless the caller knows their ``population``.
+    """
+    share = min((3 * count + 100) / max(rows.count() if population is None else population, 1), 1)
+    return rows.where(draw <= min(int(share * 2**64) - 2**63, 2**63 - 1)).distinct().orderBy(draw).limit(count)

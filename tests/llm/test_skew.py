@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from quartermill.llm import components, skew
 from tests.support.comparison import tuples_of
@@ -33,6 +34,12 @@ def test_running_totals_over_nested_cells(spark):
         assert [found[number] for number in own] == [0, *accumulate(own)][:-1]
 
 
+@pytest.mark.parametrize("size", [0, 7, 50_000])
+def test_thinning_does_not_change_a_sample(spark, size):
+    rows, draw = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS id"), F.xxhash64("id")
+    assert skew.lowest_draws(rows, draw, 20).collect() == rows.distinct().orderBy(draw).limit(20).collect()
+
+
 def test_a_graph_too_large_for_one_task_is_contracted(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_LINKS_IN_TASK", 100)
     chain = random.Random(0).sample(range(-100, 200), 300)
