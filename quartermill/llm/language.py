@@ -109,16 +109,23 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", language_col: st
 
 
 def identify_languages(
-    pages: DataFrame, model: LanguageModel, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    model: LanguageModel,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    text_col: str | None = None,
 ) -> DataFrame:
     """For each row its id, ``host``, ``declared_lang``, ``text_lang``, the fused ``lang`` and its ``confidence``.
 
+    The text is that of ``text_col`` where a row has one, and otherwise what its markup shows outside menus and footers.
+
     Missing evidence is left out: a page without letters has no ``text_lang``, one without a host starts from the
     languages of all pages, and a declaration outside the model's languages says nothing. With none of the three, the
     language is ``und`` at confidence 0. A page is never part of its own host's prior; repeated rows count separately.
     Only the evidence, a few numbers per page, is stored and joined.
     """
-    evidence = materialize(_evidence(pages, model, id_col, url_col, html_col), "language-evidence")
+    evidence = materialize(_evidence(pages, model, id_col, url_col, html_col, text_col), "language-evidence")
     size = len(model.languages)
     overall, declaration_odds = _declaration_model(evidence, model.languages)
     with_votes = lookup(evidence, _address_votes(evidence, size), ["host"], "left")
@@ -148,7 +155,9 @@ def identify_languages(
     )
 
 
-def _evidence(pages: DataFrame, model: LanguageModel, id_col: str, url_col: str, html_col: str) -> DataFrame:
+def _evidence(
+    pages: DataFrame, model: LanguageModel, id_col: str, url_col: str, html_col: str, text_col: str | None
+) -> DataFrame:
     """A page's own evidence. Its ``votes`` are decimals, whose sums do not depend on the order of the rows."""
 
     def read(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -160,11 +169,13 @@ def _evidence(pages: DataFrame, model: LanguageModel, id_col: str, url_col: str,
         return F.nullif(F.rtrim(F.regexp_extract(text, pattern, 1), F.lit(".")), F.lit(""))
 
     markup = text_of(html_col)
+    shown = F.regexp_replace(markup, f"{_HIDDEN}|{_TAG}", " ")
+    visible = F.when(column(text_col).isNotNull(), text_of(text_col)).otherwise(shown) if text_col else shown
     parsed = pages.select(
         column(id_col).alias("id"),
         found(F.lower(text_of(url_col)), _HOST).alias("host"),
         F.lower(F.coalesce(*(found(markup, pattern) for pattern in _DECLARATIONS))).alias("declared_lang"),
-        F.regexp_replace(markup, f"{_HIDDEN}|{_TAG}", " ").alias("visible"),
+        visible.alias("visible"),
     )
     scored = with_fields(parsed, batch_function(read, "likelihoods array<double>, has_text boolean")("visible"))
     votes = F.transform("likelihoods", lambda share: (share * F.col("has_text").cast("int")).cast("decimal(8,4)"))

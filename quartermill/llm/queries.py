@@ -31,10 +31,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every web page, under a text model counted from all documents."""
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, under a text model counted from all documents.
+
+    A row has either a ``page_id`` or a ``doc_id``. A document has no markup, and its source stands in for the host; its
+    own label is no evidence, so the result shows where labels are missing or wrong.
+    """
     data = DataFolder(spark, data_dir)
-    return language.identify_languages(data.read("pages"), language.fit_language_model(data.read("documents")))
+    documents = data.read("documents")
+    plain = documents.select("doc_id", F.col("source").alias("url"), "text")
+    both = data.read("pages").select("page_id", "url", "html").unionByName(plain, allowMissingColumns=True)
+    keyed = both.withColumn("ids", F.struct("page_id", "doc_id"))
+    found = language.identify_languages(keyed, language.fit_language_model(documents), "ids", text_col="text")
+    return found.select("ids.*", *found.columns[1:])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,15 @@ def model(spark):
 
 
 def test_sample_pages_get_the_language_of_their_path_which_the_operator_never_reads(spark, sample_dir):
-    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
-    truth = dict(pages.selectExpr("page_id", "split(url, '/')[3]").collect())
-    found = rows_of(queries.page_languages(spark, sample_dir))
-    assert len(found) == len(truth)
-    for column, least in (("text_lang", 0.93), ("lang", 0.95)):
-        assert sum(row[column] == truth[row["page_id"]] for row in found) >= least * len(found)
+    pages, documents = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("pages", "documents"))
+    known = pages.selectExpr("page_id", "split(url, '/')[3]"), documents.select("doc_id", "lang")
+    found = rows_of(queries.corpus_languages(spark, sample_dir))
+    for table in known:
+        key, truth = table.columns[0], dict(table.collect())
+        own = [row for row in found if row[key] is not None]
+        assert len(own) == len(truth)
+        for column, least in (("text_lang", 0.93), ("lang", 0.95)):
+            assert sum(row[column] == truth[row[key]] for row in own) >= least * len(own)
 
 
 def test_evidence_is_fused(spark, model):
