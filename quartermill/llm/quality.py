@@ -2,10 +2,12 @@
 
 A text's features are its hashed words, word pairs and character n-grams. Each has a learned vector; their average goes
 through a linear layer and a softmax. Spark picks a bounded sample and extracts its features, stochastic gradient
-descent fits the vectors, and scoring is one pass over the corpus without a shuffle.
+descent fits the vectors in one task, and scoring is one pass over the corpus without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +43,7 @@ class Training:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class QualityModel:
+class QualityModel(NamedTuple):
     embeddings: np.ndarray  # a vector for each bucket
     output: np.ndarray  # a column for each of the labels 0 and 1
     bias: np.ndarray
@@ -80,7 +81,7 @@ def fit_quality_model(
         .select(F.xxhash64("id", "text").alias("draw"), "label", bags("text").alias("bag"))
         .select("draw", "label", "bag.*")
     )
-    return _descend(_within_bounds(materialize(examples, "quality-examples"), training), training)
+    return _fit_in_task(_within_bounds(materialize(examples, "quality-examples"), training), training)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -134,16 +135,25 @@ def _feature_bags(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return [buckets for buckets, _ in bags], [(counts / counts.sum()).astype(np.float32) for _, counts in bags]
 
 
-def _within_bounds(examples: DataFrame, training: Training) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Buckets, shares and label of the examples that fit the bounds, which are checked before anything is fetched."""
+def _within_bounds(examples: DataFrame, training: Training) -> DataFrame:
+    """The examples that fit the bounds, which are checked on their sizes before any of them is moved."""
     sizes = examples.select("draw", F.size("buckets")).orderBy("draw").limit(training.max_examples).collect()
     fitting = int(np.searchsorted(np.cumsum([size for _, size in sizes]), training.max_features, "right"))
-    if not fitting:
-        return []
-    table = examples.where(F.col("draw") <= sizes[fitting - 1].draw).toArrow()
-    buckets, shares, labels = table["buckets"], table["shares"], table["label"].to_pylist()
-    order = np.argsort(table["draw"].to_numpy()).tolist()
-    return [(np.asarray(buckets[i].values), np.asarray(shares[i].values), labels[i]) for i in order]
+    return examples.where(F.col("draw") <= sizes[fitting - 1].draw) if fitting else examples.limit(0)
+
+
+def _fit_in_task(sample: DataFrame, training: Training) -> QualityModel:
+    """Run the descent on an executor, from which only the weights come back."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in zip(*batch.columns)), key=lambda row: row[0].as_py())
+        examples = [(ids.values.to_numpy(), shares.values.to_numpy(), label.as_py()) for _, label, ids, shares in rows]
+        yield pa.record_batch({"weights": [part.tobytes() for part in _descend(examples, training)]})
+
+    untrained = _descend([], training)
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").collect()
+    parts = [np.frombuffer(row.weights, part.dtype).reshape(part.shape) for row, part in zip(fitted, untrained)]
+    return QualityModel(*parts) if parts else untrained
 
 
 def _descend(examples: list[tuple[np.ndarray, np.ndarray, float]], training: Training) -> QualityModel:

@@ -51,7 +51,7 @@ def test_odd_rows_and_labels_in_any_layout(spark, odd_documents):
 @pytest.mark.parametrize(("bounds", "examples"), [({"max_examples": 4}, 4), ({"max_features": 12}, 2), ({}, 9)])
 def test_the_sample_keeps_its_bounds(spark, monkeypatch, bounds, examples):
     # A text of one digit has five features.
-    monkeypatch.setattr(quality, "_descend", lambda sample, _: sample)
+    monkeypatch.setattr(quality, "_fit_in_task", lambda sample, _: sample.collect())
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(50)])
     assert len(fit_quality_model(documents(spark, list("123456789")), labels, Training(**bounds))) == examples
 
