@@ -10,6 +10,8 @@ No step lists the pairs within a bucket, and still none is lost:
 4. What is left is compared exactly, in tiles of bounded size that return only the links that join groups.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -96,10 +98,10 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     return links.union(_tile_links(clustered, similarity))
 
 
-def _contested(holdings: DataFrame) -> DataFrame:
+def _contested(holdings: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     """The rows whose ``key`` is held by more than one ``group``, each with the smallest such group as ``leader``."""
     holders = holdings.groupBy("key").agg(F.min("group").alias("leader"), F.max("group").alias("last"))
-    return lookup(holdings.drop("leader"), holders.where("leader < last").drop("last"), ["key"])
+    return join(holdings.drop("leader"), holders.where("leader < last").drop("last"), ["key"])
 
 
 def _roles(members: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def _with_enough_in_common(sets: DataFrame, similarity: Similarity) -> DataFrame
     """The sets that could have a near duplicate in another group, given how many of their shingles occur in any."""
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     holdings = sized.select("id", "group", "size", F.explode("shingles").alias("key"))
-    in_common = _contested(holdings).groupBy("id", "size").count()
+    in_common = _contested(holdings, salted_join).groupBy("id", "size").count()
     return lookup(sets, in_common.where(similarity.holds(F.col("count"), F.col("size"))), ["id"], "left_semi")
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from quartermill.llm.columns import private_name
 from quartermill.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 10 << 20
 _ROW_OVERHEAD_BYTES = 32
 
-# A key with more than this share of the rows is dealt out to so many tasks.
-_HOT_SHARE = 1 / 1024
-_SALTS = 256
+# A hot key is dealt out to one task for every so many of its rows, up to a limit. Keys are counted in a sample, and
+# only the most frequent are listed: any other holds less than a thousandth of the rows.
+_ROWS_PER_SALT = 1000
+_MAX_SALTS = 1024
+_MAX_HOT_KEYS = 1024
+_COUNTED_SHARE = 0.01
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,14 +31,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key, which is repeated only for the keys that are hot among the rows.
 
-    Hot keys are found in one pass with a summary of fixed size. A row's salt is the number of its partition, which
-    stays the same when a task is run again.
+    A row's salt is the number of its partition, which stays the same when a task is run again. Which keys count as hot
+    changes only how the work is spread, never the result.
     """
     hashed = f"xxhash64({', '.join(key)})"
-    hot = rows.selectExpr(f"{hashed} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+    counted = rows.selectExpr(f"{hashed} AS key").sample(_COUNTED_SHARE, seed=0).groupBy("key").count()
+    needs = counted.select("key", F.round(F.col("count") / (_COUNTED_SHARE * _ROWS_PER_SALT)).alias("salts"))
+    hot = dict(needs.where("salts > 1").orderBy(F.desc("salts")).take(_MAX_HOT_KEYS))
     if not hot:
         return rows.join(table, list(key), how)
-    salt, salts = private_name("salt"), F.expr(f"if({hashed} IN ({', '.join(f'{h}L' for h in hot)}), {_SALTS}, 1)")
+    listed = ", ".join(f"{value}L" for value in hot)
+    entries = ", ".join(f"{value}L, {min(int(salts), _MAX_SALTS)}" for value, salts in hot.items())
+    salt, salts = private_name("salt"), F.expr(f"if({hashed} IN ({listed}), map({entries})[{hashed}], 1)")
     dealt = rows.withColumn(salt, F.spark_partition_id() % salts)
     repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*key, salt], how).drop(salt)

@@ -17,7 +17,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(9000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 7)) AS key")
+    rows = session.range(36_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 7)) AS key")
     table = session.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
     joined = skew.lookup(rows, table, ["key"], how)
     assert tuples_of(joined) == tuples_of(rows.join(table, "key", how))
