@@ -34,10 +34,10 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
     return len(system.globStatus(pattern))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists, and tell whether this call made it."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    return system.createNewFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,9 +2,11 @@
 
 Overwriting Parquet in place loses the table if the job stops, and a stopped append can leave half its files. So each
 write, a commit, goes to a new folder: a ``snapshot`` of the whole table, an ``addition`` to it, or a ``fold`` that
-stands for the additions just before it. It counts once Spark has put ``_SUCCESS`` there. Nothing is ever changed or
-removed, so a job that stops midway leaves the table as it was, and a job may read the table that it is replacing. A
-table takes one writer at a time.
+stands for the additions just before it. It counts once it holds ``_SUCCESS``. Nothing is ever changed or removed, so a
+job that stops midway leaves the table as it was, and a job may read the table that it is replacing.
+
+A table takes one writer at a time. A commit is refused if another began after it, or finished after this writer read
+the table, since its keys and ids may then be taken. No lock is held, so a job that dies blocks nobody.
 """
 
 import logging
@@ -20,13 +22,17 @@ from quartermill.sources import files
 MAX_COMMITS = 64
 
 _COMMIT_NAME = re.compile(r"[0-9]{10}-(snapshot|fold|addition)")
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger(__name__)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. The refused rows are no part of it, and the job can be run again."""
+
+
 class Table:
     """A table that is appended to or replaced. With a declared schema it reads as empty until it is first written."""
 
@@ -34,6 +40,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._folders_read: list[str] | None = None
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now: the newest snapshot, later folds, and unfolded additions."""
@@ -53,8 +60,10 @@ class Table:
 
     def read(self, after_commit: int = 0) -> DataFrame:
         """The table as it stands, or its part written after a commit. Later commits do not change the result."""
-        folders = [folder for folder in self.folders() if _number(folder) > after_commit]
-        if folders:
+        current = self.folders()
+        if self._folders_read is None:
+            self._folders_read = current
+        if folders := [folder for folder in current if _number(folder) > after_commit]:
             return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
         if self.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -73,6 +82,8 @@ class Table:
         if self.exists():
             self.fold(lambda additions: additions, MAX_COMMITS)
             rows = rows.join(self.read(), list(key), "left_anti").selectExpr(*rows.columns)
+        else:
+            self._folders_read = []
         return self.append(rows)
 
     def fold(self, reduce: Transformation, min_additions: int) -> None:
@@ -85,12 +96,25 @@ class Table:
         """The number of the last commit begun so far, finished or not; 0 without any."""
         return max(map(_number, self._commit_names()), default=0)
 
+    def last_finished_commit(self) -> int:
+        return max(map(_number, self.folders()), default=0)
+
+    def is_replaced_since(self, commit: int) -> bool:
+        """Whether rows that the table held at a commit may have changed or gone, rather than only been added to."""
+        return any(folder.endswith("snapshot") and _number(folder) > commit for folder in self.folders())
+
     def next_folder(self, kind: str) -> str:
         return f"{self.path}/{self.last_commit() + 1:010d}-{kind}"
 
     def _commit(self, rows: DataFrame, kind: str, write_options: dict[str, int | str]) -> DataFrame:
-        folder = self.next_folder(kind)
-        rows.write.options(**_WRITE_OPTIONS, **write_options).parquet(folder)
+        folder, basis, self._folders_read = self.next_folder(kind), self._folders_read, None
+        if not files.touch(self.spark, f"{folder}/_CLAIMED"):
+            raise ConcurrentWriteError(f"another job is writing {folder}")
+        rows.write.options(**_WRITE_OPTIONS, **write_options).parquet(folder, mode="append")
+        is_overtaken = sum(_number(name) >= _number(folder) for name in self._commit_names()) > 1
+        if is_overtaken or (basis is not None and basis != self.folders()):
+            raise ConcurrentWriteError(f"another job wrote to {self.path} meanwhile; run this one again")
+        files.touch(self.spark, f"{folder}/_SUCCESS")
         logger.info("wrote %s", folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from quartermill.catalog import compact_table, run_sql
+from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import materialize, scratch_path
-from quartermill.sources.tables import KeyedTable
+from quartermill.sources.tables import ConcurrentWriteError, KeyedTable
 from tests.support.comparison import tuples_of
 from tests.support.made_up import frame, write_tables
 
@@ -38,6 +39,42 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples_of(table.read()) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_a_write_from_an_outdated_reading_is_refused_and_can_be_repeated(spark, warehouse, write):
+    slow, quick = warehouse.table("numbers"), warehouse.table("numbers")
+    quick.replace(spark.range(1))
+    following = slow.read().selectExpr("max(id) + 1 AS id")
+    quick.append(spark.range(1, 2))
+    slow.read()
+    with pytest.raises(ConcurrentWriteError):
+        getattr(slow, write)(following)
+    slow.append(slow.read().selectExpr("max(id) + 1 AS id"))
+    assert tuples_of(quick.read()) == [(0,), (1,), (2,)]
+
+
+def test_of_two_overlapping_writes_only_the_later_counts(spark, warehouse, monkeypatch):
+    def claim_and_be_overtaken(*arguments) -> bool:
+        monkeypatch.undo()
+        claimed = files.touch(*arguments)
+        warehouse.table("numbers").append_absent(spark.range(2), ["id"])
+        return claimed
+
+    monkeypatch.setattr(files, "touch", claim_and_be_overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.table("numbers").append_absent(spark.range(3), ["id"])
+    assert tuples_of(warehouse.table("numbers").read()) == [(0,), (1,)]
+
+
+def test_two_writers_cannot_share_a_folder(spark, warehouse, monkeypatch):
+    first, second = warehouse.table("numbers"), warehouse.table("numbers")
+    folder = second.next_folder("addition")
+    monkeypatch.setattr(second, "next_folder", lambda kind: folder)
+    first.append(spark.range(1))
+    with pytest.raises(ConcurrentWriteError):
+        second.append(spark.range(1))
+    assert tuples_of(first.read()) == [(0,)]
+
+
 def test_a_keyed_table_updates_withdraws_and_folds_only_its_additions(spark, warehouse):
     schema, log = "name string, amount double", warehouse.table("amounts")
     table = KeyedTable(spark, log.path, schema, ["name"], max_commits=2)
