@@ -15,18 +15,22 @@ from quartermill.operators import symbol_models as models
 from quartermill.operators.baselines import dickey_fuller, persistence_errors, smoothing_choices
 from quartermill.operators.chart_files import written_as_files
 from quartermill.operators.charts import Chart
+from quartermill.operators.keys import symbol_filter
 from quartermill.operators.sectors import scorecard
 from quartermill.plans.features import publish_views, read_features, read_series
 from quartermill.plans.loads import load_companies, load_financial_metrics
-from quartermill.schemas import INDUSTRY_KEY, SERIES_KEY, TARGET
+from quartermill.schemas import INDUSTRY_KEY, QUARTERLY, SERIES_KEY, TARGET
 from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder
 from quartermill.sources.scratch import cached
+from quartermill.sources.tables import Bookmark, Table
 from quartermill.sources.warehouse import Warehouse
 
 RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 SMOOTHING_WEIGHTS = tuple(tenths / 10 for tenths in range(1, 11))
 
+EVALUATION_TABLES = ("growth_chart", "forecast_chart", "residual_chart", "evaluation")
+
 GROWTH_CHART = Chart("growth", "earnings growth to the next quarter", {TARGET: "Growth rate"})
 RESIDUAL_CHART = Chart("residual", "actual less forecast earnings", {"residual": "Residual"}, is_scatter=True)
 FORECAST_CHART = Chart(
@@ -39,7 +43,9 @@ FORECAST_CHART = Chart(
 def refresh_and_evaluate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, industry_key: str = INDUSTRY_KEY
 ) -> DataFrame:
-    """The whole run: load both tables from the replies, publish the views, and refit and judge every symbol.
+    """The whole run: load both tables from the replies, publish the views, and judge every symbol's model.
+
+    In a kept warehouse only the symbols with new quarters are refitted, and the others keep their results.
 
     Each stage either adds only what is absent or replaces its table in one commit, so after a stop at any stage the
     job is simply run again.
@@ -47,7 +53,7 @@ def refresh_and_evaluate(
     warehouse = Warehouse(spark, warehouse_dir)
     companies = load_companies(spark, data_dir, warehouse.path, industry_key)
     added = load_financial_metrics(spark, data_dir, warehouse.path)
-    evaluation = evaluate(publish_views(warehouse.table("financial_metrics").read()), warehouse)
+    evaluation = refresh_evaluation(warehouse.table("financial_metrics"), warehouse)
     findings = [name for name in evaluation.columns if name not in ("symbol", "total_rows")]
     return (
         evaluation.join(companies.select("symbol", "name"), "symbol", "left")
@@ -69,12 +75,38 @@ def evaluate_forecasts(
     return evaluate(_features_of(spark, data_dir, symbol), warehouse).drop("last_period")
 
 
-def evaluate(features: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fit once, write the three chart tables and the ``evaluation``, and return the latter."""
+def evaluate(features: DataFrame, warehouse: Warehouse, keep_others: bool = False) -> DataFrame:
+    """Fit once, write the three chart tables and the ``evaluation``, and return the latter.
+
+    With ``keep_others``, symbols that are not among the features keep the rows that they have in those tables.
+    """
     with cached(models.fitted(models.histories(features))) as fits:
-        warehouse.publish("growth_chart", models.growth_over_time(fits))
-        _publish_holdout_charts(fits, warehouse)
-        return warehouse.publish("evaluation", models.verdicts(fits))
+
+        def publish(name: str, rows: DataFrame) -> DataFrame:
+            if keep_others:
+                rows = rows.unionByName(warehouse.table(name).read().join(fits, "symbol", "left_anti"))
+            return warehouse.publish(name, rows)
+
+        publish("growth_chart", models.growth_over_time(fits))
+        _publish_residuals(publish("forecast_chart", models.holdout_rows(fits)), warehouse)
+        return publish("evaluation", models.verdicts(fits))
+
+
+def refresh_evaluation(facts: Table, warehouse: Warehouse) -> DataFrame:
+    """Publish the views over a fact table, and bring the chart tables and the ``evaluation`` up to date with it.
+
+    Only symbols that got a quarter since the last refresh, from whichever job, are refitted. All are if the fact table
+    was rewritten, or if a stopped run or another job has touched the results.
+    """
+    latest, evaluated = facts.last_finished_commit(), _evaluated_commit(warehouse).position()
+    features = publish_views(facts.read())
+    is_partial = evaluated is not None and not facts.is_replaced_since(evaluated)
+    if is_partial:
+        recent = facts.read(after_commit=evaluated).where(f"period_type = '{QUARTERLY}'")
+        features = features.transform(symbol_filter(recent))
+    evaluation = evaluate(features, warehouse, keep_others=is_partial)
+    _evaluated_commit(warehouse).advance(latest)
+    return evaluation
 
 
 def evaluate_forecasts_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +126,10 @@ def stationarity_series(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def holdout_forecasts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write actual and forecast earnings of every held-out quarter to ``forecast_chart`` and ``residual_chart``."""
-    return _publish_holdout_charts(_fits(spark, data_dir), Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    forecasts = warehouse.publish("forecast_chart", models.holdout_rows(_fits(spark, data_dir)))
+    _publish_residuals(forecasts, warehouse)
+    return forecasts
 
 
 def draw_charts(
@@ -208,7 +243,11 @@ def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fitted(_histories(spark, data_dir))
 
 
-def _publish_holdout_charts(fits: DataFrame, warehouse: Warehouse) -> DataFrame:
-    forecasts = warehouse.publish("forecast_chart", models.holdout_rows(fits))
+def _publish_residuals(forecasts: DataFrame, warehouse: Warehouse) -> None:
     warehouse.publish("residual_chart", forecasts.selectExpr(*SERIES_KEY, "residual", "0D AS zero_line"))
-    return forecasts
+
+
+def _evaluated_commit(warehouse: Warehouse) -> Bookmark:
+    """The commit of the fact table that the results stand for. Its name holds their versions, so any write voids it."""
+    versions = "-".join(str(warehouse.table(name).last_commit()) for name in EVALUATION_TABLES)
+    return warehouse.bookmark(f"evaluation/{versions}")
