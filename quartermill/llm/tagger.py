@@ -2,6 +2,9 @@
 
 Arrays have the position in the window first and the window last, so every step works on long contiguous rows. Both
 directions run as one stacked product. Tag 0 is outside any span, and tag ``k + 1`` inside one of kind ``k``.
+
+Gates and cells are squashed by ``x / sqrt(1 + x * x)`` (Carlile et al. 2017). It has the shape of the hyperbolic
+tangent, which would take more time than the rest of the network together.
 """
 
 from typing import NamedTuple
@@ -88,11 +91,11 @@ def gradient(network: Network, symbols: np.ndarray, tags: np.ndarray) -> Network
 
     gates, cells = map(np.stack, zip(*trace))
     out, entry, forget, news = np.split(gates, 4, axis=2)
-    squashed, earlier = np.tanh(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
-    through_output = out * (1 - squashed**2)
+    squashed, earlier = _squash(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
+    through_output = out * _slope(squashed)
     sigmoids = gates[:, :, : 3 * hidden]
-    at_gates = np.concatenate([squashed, news, earlier, entry * (1 - news**2)], axis=2)
-    at_gates[:, :, : 3 * hidden] *= 2 * sigmoids * (1 - sigmoids)
+    at_gates = np.concatenate([squashed, news, earlier, entry * _slope(news)], axis=2)
+    at_gates[:, :, : 3 * hidden] *= _slope(2 * sigmoids - 1) / 2
     per_gate = at_gates.reshape(len(symbols), 2, 4, hidden, -1)
     recurrent, from_later, at_cell = network.gates[:, :, :hidden].swapaxes(1, 2).copy(), 0, 0
     for position in reversed(range(len(symbols))):
@@ -123,18 +126,30 @@ def _states(network: Network, symbols: np.ndarray, trace: list | None = None) ->
     cell = np.zeros_like(states[0, :, :hidden])
     for position in range(length):
         gates = network.gates @ states[position]
-        np.tanh(gates, out=gates)
+        _squash(gates, out=gates)
         sigmoids = gates[:, : 3 * hidden]
         sigmoids *= 0.5
         sigmoids += 0.5
         cell = cell * gates[:, 2 * hidden : 3 * hidden]
         cell += gates[:, hidden : 2 * hidden] * gates[:, 3 * hidden :]
-        np.multiply(gates[:, :hidden], np.tanh(cell), out=states[position + 1, :, :hidden])
+        np.multiply(gates[:, :hidden], _squash(cell), out=states[position + 1, :, :hidden])
         if trace is not None:
             trace.append((gates, cell))
     return states
 
 
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    scale = np.square(values)
+    scale += 1
+    return np.divide(values, np.sqrt(scale, out=scale), out=out)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash``, from its result."""
+    rest = np.maximum(1 - squashed**2, 0)
+    return rest * np.sqrt(rest)
+
+
 def _emissions(network: Network, states: np.ndarray) -> np.ndarray:
     hidden = network.output.shape[2]
     emissions = network.output[0] @ states[1:, 0, :hidden]
