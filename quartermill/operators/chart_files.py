@@ -1,7 +1,9 @@
 """Chart tables as PNG files. Spark scales each symbol's points to pixels; its task paints them and writes the file."""
 
 from collections.abc import Iterator
+from itertools import accumulate, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -14,48 +16,79 @@ from quartermill.sources.files import folder_for
 ship_with_tasks(__name__)
 
 _SUMMARY = ("symbol", "chart", "points", "min_value", "max_value", "first_period", "last_period")
+_CAPTIONED = ("symbol", "first_period", "last_period", "high", "low", "zero_height")
+
+_SHEET_SIZE = (800, 400)
+_RIGHT, _BOTTOM = LEFT + WIDTH, TOP + HEIGHT
+_AXIS_COLOUR, _ZERO_COLOUR = "#cccccc", "#888888"
+
+# More tasks than cores, so that a slow machine takes fewer of them.
+_TASKS_PER_CORE = 2
+
+# The horizontal and the vertical pixels of one line's points.
+_Line = tuple[np.ndarray, np.ndarray]
 
 
 def written_as_files(chart: Chart, rows: DataFrame, name: str, folder_uri: str) -> DataFrame:
     """Write one picture per symbol as ``<name>.png`` in a folder of its own, and return a row that describes each file.
 
     Every action on the result writes the files anew, with the same content, so a task can safely be run again.
+
+    A picture costs much the same however few points it shows. Symbols are therefore dealt evenly over all cores; left
+    to itself, Spark would size the tasks by their bytes and give most pictures to a few of them.
     """
-    look = chart.title, list(chart.labels.values()), chart.is_scatter
+    title, labels, is_scatter = chart.title, list(chart.labels.values()), chart.is_scatter
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder_uri)
+        sheet, background = Sheet(*_SHEET_SIZE), _background(labels)
         for batch in batches:
             paths, sizes = [], []
-            for layout in batch.to_pylist():
+            for layout, lines in zip(batch.select(_CAPTIONED).to_pylist(), _lines(batch["lines"])):
+                sheet.reset_to(background)
+                _paint(sheet, layout, lines, title, is_scatter)
                 folder = folder_for(layout["symbol"])
                 system.create_dir(f"{root}/{folder}")
                 paths.append(f"{folder}/{name}.png")
-                with system.open_output_stream(f"{root}/{paths[-1]}") as file:
-                    sizes.append(file.write(_painted(layout, *look)))
+                with system.open_output_stream(f"{root}/{paths[-1]}", compression=None) as file:
+                    sizes.append(file.write(sheet.as_png()))
             yield pa.record_batch({column: batch[column] for column in _SUMMARY} | {"path": paths, "file_bytes": sizes})
 
-    layouts = chart.layouts(rows).selectExpr("*", f"'{name}' AS chart", "bigint(size(flatten(lines))) AS points")
+    dealt = rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, "symbol")
+    layouts = chart.layouts(dealt).selectExpr("*", f"'{name}' AS chart", "bigint(size(flatten(lines))) AS points")
     described = layouts.selectExpr(*_SUMMARY, "'' AS path", "0L AS file_bytes").schema
     return layouts.mapInArrow(write, described.toNullable())
 
 
-def _painted(layout: dict, title: str, labels: list[str], is_scatter: bool) -> bytes:
-    sheet, right, bottom = Sheet(800, 400), LEFT + WIDTH, TOP + HEIGHT
+def _lines(column: pa.ListArray) -> Iterator[list[_Line]]:
+    """Each layout's lines as views of the batch, which spares a Python object for every point."""
+    lines = column.flatten()
+    xs, ys = (lines.flatten().field(axis).to_numpy() for axis in ("x", "y"))
+    bounds = accumulate(lines.value_lengths().to_pylist(), initial=0)
+    in_order = ((xs[start:end], ys[start:end]) for start, end in pairwise(bounds))
+    return (list(islice(in_order, count)) for count in column.value_lengths().to_pylist())
+
+
+def _background(labels: list[str]) -> Sheet:
+    """What all pictures of a chart share: the axes and, for several lines, the legend."""
+    sheet = Sheet(*_SHEET_SIZE, colours=(_AXIS_COLOUR, _ZERO_COLOUR))
+    sheet.line([LEFT, LEFT, _RIGHT], [TOP, _BOTTOM, _BOTTOM], _AXIS_COLOUR, 1)
+    if len(labels) > 1:
+        for index, (label, (colour, dashes)) in enumerate(zip(labels, STYLES)):
+            sheet.line([LEFT + 150 * index, LEFT + 150 * index + 28], [46, 46], colour, 2, dashes)
+            sheet.caption(LEFT + 150 * index + 36, 41, label)
+    return sheet
+
+
+def _paint(sheet: Sheet, layout: dict, lines: list[_Line], title: str, is_scatter: bool) -> None:
     sheet.caption(LEFT, 16, f"{layout['symbol'][:40]}: {title}")
-    sheet.caption(LEFT, bottom + 14, str(layout["first_period"]))
-    sheet.caption(right - 10 * CHARACTER_WIDTH, bottom + 14, str(layout["last_period"]))
-    for height, end in ((TOP, "high"), (bottom, "low")):
+    sheet.caption(LEFT, _BOTTOM + 14, str(layout["first_period"]))
+    sheet.caption(_RIGHT - 10 * CHARACTER_WIDTH, _BOTTOM + 14, str(layout["last_period"]))
+    for height, end in ((TOP, "high"), (_BOTTOM, "low")):
         sheet.caption(0, height - 5, f"{layout[end]:>9.3g}")
-    sheet.line([LEFT, LEFT, right], [TOP, bottom, bottom], "#cccccc", 1)
-    sheet.line([LEFT, right], [layout["zero_height"]] * 2, "#888888", 1)
-    for index, (label, points, (colour, dashes)) in enumerate(zip(labels, layout["lines"], STYLES)):
-        xs, ys = [point["x"] for point in points], [point["y"] for point in points]
+    sheet.rule(LEFT, _RIGHT, layout["zero_height"], _ZERO_COLOUR)
+    for (xs, ys), (colour, dashes) in zip(lines, STYLES):
         if is_scatter:
             sheet.dots(xs, ys, colour, 7)
-        elif points:
+        elif len(xs):
             sheet.line(xs, ys, colour, 2, dashes)
-        if len(labels) > 1:
-            sheet.line([LEFT + 150 * index, LEFT + 150 * index + 28], [46, 46], colour, 2, dashes)
-            sheet.caption(LEFT + 150 * index + 36, 41, label)
-    return sheet.as_png()

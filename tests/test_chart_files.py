@@ -2,18 +2,21 @@
 
 import struct
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from quartermill.functions.pictures import Sheet
+from quartermill.operators.chart_files import written_as_files
 from quartermill.operators.charts import HEIGHT, LEFT, STYLES, TOP, WIDTH
 from quartermill.plans import forecasts
 from quartermill.schemas import TARGET
 from tests.support import brute_force
 from tests.support.awkward_tables import awkward_tables
 from tests.support.comparison import rows_of, tuples_of
-from tests.support.made_up import write_tables
+from tests.support.made_up import frame, quarter, write_tables
 
 SYMBOLS = ["ABC", "abc", "ABC ", "../A/B", "日本"]
 
@@ -75,3 +78,40 @@ def test_a_run_for_one_symbol_leaves_the_others(spark, twins_dir, warehouse):
 
     assert run(None) == run("abc")
     assert tuples_of(warehouse.of_symbol("abc").table("evaluation").read(), "symbol") == [("abc",)]
+
+
+def test_small_histories_are_painted_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores).selectExpr("concat('S', id) AS symbol", "date'2020-03-31' period", "1D residual")
+    written = written_as_files(forecasts.RESIDUAL_CHART, rows, "dots", tmp_path.as_uri())
+    per_task = Counter(tuples_of(written.selectExpr("spark_partition_id() AS task")))
+    assert per_task.total() == len(list(tmp_path.rglob("dots.png"))) == 100 * cores
+    assert max(per_task.values()) < 100
+
+
+def test_a_picture_shows_nothing_of_those_painted_before_it(spark, tmp_path):
+    def pictures(rows: list[tuple], name: str) -> dict[str, bytes]:
+        schema = "symbol string, period date, actual_eps double, forecast_lr double, forecast_naive double"
+        written = written_as_files(forecasts.FORECAST_CHART, frame(spark, schema, rows), name, tmp_path.as_uri())
+        return {row["symbol"]: (tmp_path / row["path"]).read_bytes() for row in rows_of(written)}
+
+    rows = [
+        (f"S{number}", quarter(step), float(number * step % 7 - 3), 0.5 * step if number % 3 else None, float(number))
+        for number in range(200)
+        for step in range(1 + number % 5)
+    ]
+    together, apart = pictures(rows, "together"), pictures([row for row in rows if row[0] > "S95"], "apart")
+    assert len(apart) == 4 and apart.items() <= together.items()
+
+
+def test_what_is_drawn_past_an_edge_is_lost(tmp_path):
+    def drawn(margin: int) -> np.ndarray:
+        sheet, path = Sheet(30 + 2 * margin, 20 + 2 * margin), tmp_path / f"{margin}.png"
+        for left, top in ((-5, -3), (18, 15), (-28, 4)):
+            sheet.caption(left + margin, top + margin, "AB8")
+        sheet.dots(np.add([0, 29, -9], margin), np.add([19, 0, 9], margin), "#0072b2", 7)
+        sheet.line(np.add([-6, 36], margin), np.add([10, 10], margin), "#d55e00", 2, (8, 4))
+        path.write_bytes(sheet.as_png())
+        return _colours(path)[margin : margin + 20, margin : margin + 30]
+
+    assert (drawn(0) == drawn(40)).all()
