@@ -16,7 +16,7 @@ from quartermill.sources import files
 from quartermill.sources.inputs import DataFolder, spread
 from quartermill.sources.provider import Provider, fetch
 from quartermill.sources.scratch import materialize, scratch_path
-from quartermill.sources.tables import Bookmark, no_rows
+from quartermill.sources.tables import Bookmark, Table, no_rows
 from quartermill.sources.warehouse import Warehouse
 
 PLANNED_RUN = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -46,7 +46,9 @@ def fetch_provider_replies(
     listed = DataFolder(spark, data_dir).read(symbols_from).select("symbol")
     last_ids = {source: _last_id(landing, table) for source, table in REPLY_TABLES.items()}
     earlier_ids = {source: last_id.position() for source, last_id in last_ids.items()}
-    for symbols in _waves(listed.subtract(landed_so_far.read()), provider.callers * symbols_per_task):
+    # Read apart from the writer: a landed wave must be recorded even if another fetch has written here since.
+    landed_before = Table(spark, landed_so_far.path, landed_so_far.schema).read()
+    for symbols in _waves(listed.subtract(landed_before), provider.callers * symbols_per_task):
         fetched = materialize(fetch(symbols, provider), "fetched-replies")
         for source, count in fetched.groupBy("source").count().collect():
             last_id = last_ids[source].position()
