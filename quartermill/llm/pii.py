@@ -97,7 +97,8 @@ def fit_span_model(
     sample = marked.union(plain).withColumn("draw", draw).toArrow().sort_by("draw")
     symbols, tags = (ragged.from_lists(sample[name])[0].reshape(-1, EXAMPLE_LENGTH).T for name in ("symbols", "tags"))
     settings = training.hidden_units, training.steps, training.learning_rate, training.seed
-    return SpanModel(tuple(kinds), tagger.train(symbols, tags, len(kinds), *settings))
+    padding = MARGIN, STRIDE + MARGIN - EXAMPLE_LENGTH
+    return SpanModel(tuple(kinds), tagger.train(symbols, tags, len(kinds), *settings, padding))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:

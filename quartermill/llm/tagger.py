@@ -18,6 +18,9 @@ PADDING = ord("\n")
 _EMBEDDING_SIZE = 7
 _BATCH_WINDOWS = 32
 _MAX_GRADIENT_NORM = 5.0
+_MAX_ATTEMPTS = 4
+_CHECKED_WINDOWS = 1024
+_TOLERATED_SHARE = 0.05
 
 
 class Network(NamedTuple):
@@ -52,13 +55,46 @@ def best_tags(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 
 def train(
-    symbols: np.ndarray, tags: np.ndarray, kinds: int, hidden: int, steps: int, learning_rate: float, seed: int
+    symbols: np.ndarray,
+    tags: np.ndarray,
+    kinds: int,
+    hidden: int,
+    steps: int,
+    learning_rate: float,
+    seed: int,
+    padding: tuple[int, int] = (0, 0),
+) -> Network:
+    """Maximise the likelihood of the windows' tags with Adam. Without windows the network tags nothing.
+
+    From some random weights so small a network learns the bare windows, yet confuses similar kinds once they are read
+    with ``padding`` before and after them. A fit is therefore checked on padded training windows. If it mistags too
+    many, training begins again from other weights, a few times at most, and the best fit is kept.
+    """
+    random, attempts = np.random.default_rng(seed), []
+    if not symbols.size:
+        return initial_network(kinds, hidden, random)
+    every = -(-symbols.shape[1] // _CHECKED_WINDOWS)
+    checked = np.pad(symbols[:, ::every], (padding, (0, 0)), constant_values=PADDING)
+    wanted = np.pad(tags[:, ::every], (padding, (0, 0)))
+    for _ in range(_MAX_ATTEMPTS):
+        network = _descend(initial_network(kinds, hidden, random), symbols, tags, steps, learning_rate, random)
+        mistagged = (best_tags(network, checked) != wanted).any(axis=0).sum()
+        attempts.append((mistagged, network))
+        if mistagged <= _TOLERATED_SHARE * wanted.any(axis=0).sum():
+            break
+    return min(attempts, key=lambda attempt: attempt[0])[1]
+
+
+def _descend(
+    network: Network,
+    symbols: np.ndarray,
+    tags: np.ndarray,
+    steps: int,
+    learning_rate: float,
+    random: np.random.Generator,
 ) -> Network:
-    """Maximise the likelihood of the windows' tags with Adam. Without windows the network tags nothing."""
-    random = np.random.default_rng(seed)
-    network = initial_network(kinds, hidden, random)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if symbols.size else 1):
+    for step in range(1, steps + 1):
         batch = random.integers(symbols.shape[1], size=_BATCH_WINDOWS)
         slopes = gradient(network, symbols[:, batch], tags[:, batch])
         shrink = max(1.0, np.sqrt(sum((slope**2).sum() for slope in slopes)) / _MAX_GRADIENT_NORM)
